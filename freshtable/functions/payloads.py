@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    DataType,
     IntegralType,
     MapType,
     StringType,
@@ -18,13 +17,18 @@ from pyspark.sql.types import (
 
 from freshtable.functions.timestamps import WIRE_FORMAT, parse_wire_timestamp
 
+# The field names of the wrapper in ``parse_document``, chosen so that no payload has them.
+_VALUES, _END, _CORRUPT = "_wrapped_values", "_end_of_text", "_unreadable_text"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": _CORRUPT,
 }
 _WIRE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": WIRE_FORMAT}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# What may stand between the quotes of a JSON string.
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 
 
 def encode_key(key: Column) -> Column:
@@ -56,21 +60,24 @@ def raw_schema(schema: StructType) -> StructType:
     )
 
 
-def parse_document(text: Column, shape: DataType) -> Column:
+def parse_document(text: Column, shape: StructType | MapType) -> Column:
     """Parse text as strict JSON; pass the result to ``sole_object``.
 
-    ``from_json`` stops after the first value and overlooks whatever follows it. Parsing the
-    text as the first of two array elements makes the parser read it to its end.
+    ``from_json`` stops after the first value and overlooks whatever follows it. So the text is
+    wrapped in an array and followed by a marker, which is the second element only if the text
+    was one value and nothing more.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-    wrapper = StructType().add("values", ArrayType(shape)).add("corrupt", StringType())
+    wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    if isinstance(shape, StructType):
+        shape = StructType([*shape, StructField(_END, StringType())])
+    wrapper = StructType().add(_VALUES, ArrayType(shape)).add(_CORRUPT, StringType())
     return F.from_json(wrapped, wrapper, _STRICT_JSON)
 
 
 def sole_object(document: Column) -> Column:
     """The object in a parsed document; null unless the text was exactly one JSON object."""
-    values = document["values"]
-    is_sole = document["corrupt"].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull()
+    values = document[_VALUES]
+    is_sole = document[_CORRUPT].isNull() & F.get(values, 1)[_END].isNotNull()
     return F.when(is_sole, F.get(values, 0))
 
 
@@ -94,35 +101,31 @@ def is_given(payload: Column, field: StructField) -> Column:
     return raw.isNotNull() & ~F.is_variant_null(raw)
 
 
-def parse_untyped_document(text: Column) -> Column:
-    """Parse text without a schema; pass the result to ``field_types``.
+def outline(text: Column) -> Column:
+    """JSON text with its string values emptied and its numbers cut short.
 
-    Every JSON string gets a leading ``s`` first, which tells ``"31"`` from ``31`` once all
-    values have been read as text.
+    Field names, types and any faults stay, so most payloads of a topic share a few outlines.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    return parse_document(marked, MapType(StringType(), StringType()))
-
-
-def field_types(document: Column) -> Column:
-    """An object's top-level fields in order, as an array of ``field_name`` and ``json_type``."""
-    return F.transform(
-        F.map_entries(sole_object(document)),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _json_type(entry["value"]).alias("json_type"),
-        ),
-    )
+    field_name, string_value = rf'("{_STRING_BODY}"\s*:)', f'("){_STRING_BODY}(")'
+    digits, rest_from_broken_string = r"([1-9])\d*", '(".*)'
+    pattern = "|".join([field_name, string_value, digits, rest_from_broken_string])
+    return F.regexp_replace(text, f"(?s){pattern}", "$1$2$3$4$5")
+
+
+def parse_outline(text: Column) -> Column:
+    """An outline's top-level fields as a map, repeated names included; null if it's no object."""
+    return sole_object(parse_document(text, MapType(StringType(), StringType())))
 
 
-def _json_type(marked: Column) -> Column:
+def json_type(value: Column) -> Column:
+    """The JSON type of a value from ``parse_outline``; a number is an integer or a decimal."""
     return (
-        F.when(marked.isNull(), "null")
-        .when(marked.startswith("s"), "string")
-        .when(marked.startswith("{"), "object")
-        .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
-        .when(marked.rlike(r"\A-?\d+\z"), "integer")
+        F.when(value.isNull(), "null")
+        .when(value == "", "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?\d+\z"), "integer")
         .otherwise("decimal")
     )
 

@@ -2,9 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DatetimeType,
+    NumericType,
+    StructField,
+    StructType,
+)
 
-# About 100 MB in memory for rows of a few numbers.
-BROADCAST_ROWS = 2_000_000
+# The most that is ever marked for broadcast, as measured by ``total_bytes``.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+_BYTES_PER_FIELD = 16
 
 # Bins are 16, 16 * 1024, ... offsets wide. A range takes the finest ones that it covers at most
 # about 64 of, so it is also at least a sixteenth of a bin long.
@@ -25,12 +35,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return joined.drop("_key_hash")
 
 
-def broadcast_if_few(numbers: DataFrame) -> DataFrame:
-    """Count rows of fixed width, and mark them for broadcast if within ``BROADCAST_ROWS``.
+def total_bytes(schema: StructType) -> Column:
+    """An aggregate: about how much memory rows of this schema take, long values included."""
+    lengths = [F.zeroifnull(_length(field)) for field in schema if not _has_fixed_width(field)]
+    return F.zeroifnull(F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(schema)).cast("bigint"))))
+
+
+def fits_broadcast(size_in_bytes: int) -> bool:
+    return size_in_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a lookup, and mark it for broadcast if it is within ``BROADCAST_BYTES``.
 
     Left alone, Spark learns that an aggregate is small only after shuffling the other side.
     """
-    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+    (size,) = lookup.agg(total_bytes(lookup.schema)).first()
+    return F.broadcast(lookup) if fits_broadcast(size) else lookup
 
 
 def join_offset_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -59,3 +80,12 @@ def join_offset_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def _bin(offset: Column) -> Column:
     return F.call_function("shiftright", offset, F.col("_bits"))
+
+
+def _has_fixed_width(field: StructField) -> bool:
+    return isinstance(field.dataType, (BooleanType, DatetimeType, NumericType))
+
+
+def _length(field: StructField) -> Column:
+    value = F.col(field.name)
+    return F.octet_length(value if field.dataType == BinaryType() else value.cast("string"))

@@ -1,4 +1,9 @@
-"""The steps of a merge: stage a batch, update stored rows from it, and find what to insert."""
+"""The steps of a merge, as transformations that neither read nor write a table.
+
+A batch is first reduced to the newest record of each key, its *winner*. The merged table is
+then the stored rows that no winner supersedes, a copy of the winner for each row that one
+does, and the winners whose key isn't stored.
+"""
 
 from dataclasses import dataclass
 
@@ -11,17 +16,19 @@ from freshtable.operators.versions import Versioning, latest_per_key
 
 ARRIVAL = "_arrival"
 RECEIVED = "_received"
-WINNER = "_winner"
-SUPERSEDED = "_superseded"
+REPLACEMENT = "_replacement"
+
+_WINNER = "_winner"
+_SUPERSEDED = "_superseded"
 
 
 @dataclass(frozen=True)
 class MergeRule(Versioning):
-    """What the newest record of each key in a batch, its winner, does to a table.
+    """What a winner does to a table.
 
-    By default a winner replaces each stored row of its key that is strictly older, nulls and
-    all, and is inserted if its key isn't stored. A null version on either side replaces
-    nothing. A null key never matches, so a batch's null keys add one row.
+    By default it replaces each stored row of its key that is strictly older, nulls and all,
+    and is inserted if its key isn't stored. A null version on either side replaces nothing. A
+    null key never matches, so a batch's null keys add one row.
 
     Attributes:
         update: Replace stored rows.
@@ -67,66 +74,73 @@ def stage_batch(batch: DataFrame, rule: MergeRule) -> DataFrame:
     return winners
 
 
-def match_stored(stored: DataFrame, winners: DataFrame, rule: MergeRule, how: str) -> DataFrame:
-    """Give stored rows their key's ``WINNER`` as a struct, and say if they are ``SUPERSEDED``."""
-    values = F.struct(*(name for name in winners.columns if name != rule.key))
-    matched = lookup_join(stored, winners.select(rule.key, values.alias(WINNER)), rule.key, how)
-    return matched.withColumn(SUPERSEDED, rule.supersedes(F.col(WINNER)))
+def find_matches(stored: DataFrame, winners: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored rows that have a winner, which is their ``REPLACEMENT`` if it supersedes them."""
+    matched = _beside_winner(stored, winners, rule, "inner")
+    replacement = F.when(F.col(_SUPERSEDED), F.col(_WINNER))
+    return matched.select(*stored.columns, replacement.alias(REPLACEMENT))
 
 
-def apply_updates(stored: DataFrame, winners: DataFrame, rule: MergeRule) -> DataFrame:
-    """Every stored row, holding its winner's values if that supersedes it."""
-    values = {
-        name: F.when(F.col(SUPERSEDED), F.col(WINNER)[name]).otherwise(F.col(name))
-        for name in stored.columns
-        if name != rule.key
-    }
-    return match_stored(stored, winners, rule, "left").withColumns(values).select(*stored.columns)
+def unchanged_rows(stored: DataFrame, winners: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored rows that no winner supersedes."""
+    judged = _beside_winner(stored, winners.select(*rule.deciding_columns), rule, "left")
+    return judged.where(~F.col(_SUPERSEDED)).select(*stored.columns)
 
 
-def find_inserts(stored: DataFrame, winners: DataFrame, rule: MergeRule) -> DataFrame:
-    """The winners to add, given the stored rows or just their keys."""
-    if not rule.insert:
-        return winners.limit(0)
-    if not rule.insert_null_key:
-        winners = winners.where(F.col(rule.key).isNotNull())
-    absent = winners.join(stored.select(rule.key).distinct(), rule.key, "left_anti")
-    return absent.select(*winners.columns)
+def new_rows(matches: DataFrame, winners: DataFrame, rule: MergeRule) -> DataFrame:
+    """The replacements in the result of ``find_matches``, and the winners to insert."""
+    replacements = matches.dropna(subset=REPLACEMENT).select(rule.key, f"{REPLACEMENT}.*")
+    stored_keys = matches.select(rule.key).distinct()
+    inserts = winners.where(_may_insert(rule)).join(stored_keys, rule.key, "left_anti")
+    return replacements.unionByName(inserts)
 
 
 def preview_actions(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """Say of each winner whether a merge would ``insert`` it, ``update`` with it or ``ignore`` it.
+    """Say of each key whether a merge would ``insert`` it, ``update`` it or ``ignore`` it.
 
-    ``stored_rows`` counts the stored rows of its key and ``older_rows`` those it would replace.
+    The arrival columns identify the key's winner. ``stored_rows`` counts the stored rows of the
+    key, and ``older_rows`` those that the winner would replace.
     """
-    winners = stage_batch(batch, rule)
+    winners = _stage_without_payload(batch, rule)
     counts = (
-        match_stored(stored, winners, rule, "inner")
+        _beside_winner(stored, winners, rule, "inner")
         .groupBy(rule.key)
-        .agg(F.count("*").alias("stored_rows"), F.count_if(SUPERSEDED).alias("older_rows"))
+        .agg(F.count("*").alias("stored_rows"), F.count_if(_SUPERSEDED).alias("older_rows"))
     )
-    is_admitted = F.lit(rule.insert) & (F.col(rule.key).isNotNull() | rule.insert_null_key)
     action = (
-        F.when((F.col("stored_rows") == 0) & is_admitted, "insert")
+        F.when((F.col("stored_rows") == 0) & _may_insert(rule), "insert")
         .when(F.col("older_rows") > 0, "update")
         .otherwise("ignore")
     )
     return (
         winners.join(counts, rule.key, "left")
         .fillna(0, ["stored_rows", "older_rows"])
-        .select(*batch.columns, "stored_rows", "older_rows", action.alias("action"))
+        .select(rule.key, *rule.arrival, "stored_rows", "older_rows", action.alias("action"))
     )
 
 
 def preview_day_moves(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     """Count the stored rows and keys that a merge would move between each two UTC days."""
-    winners = stage_batch(batch.select(rule.key, rule.version, *rule.arrival), rule)
     return (
-        match_stored(stored, winners, rule, "inner")
-        .where(SUPERSEDED)
+        _beside_winner(stored, _stage_without_payload(batch, rule), rule, "inner")
+        .where(_SUPERSEDED)
         .groupBy(
             utc_day(rule.version).alias("from_day"),
-            utc_day(F.col(WINNER)[rule.version]).alias("to_day"),
+            utc_day(F.col(_WINNER)[rule.version]).alias("to_day"),
         )
         .agg(F.count("*").alias("row_count"), F.count_distinct(rule.key).alias("key_count"))
     )
+
+
+def _beside_winner(stored: DataFrame, winners: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+    values = F.struct(*(name for name in winners.columns if name != rule.key))
+    matched = lookup_join(stored, winners.select(rule.key, values.alias(_WINNER)), rule.key, how)
+    return matched.withColumn(_SUPERSEDED, rule.supersedes(F.col(_WINNER)))
+
+
+def _stage_without_payload(batch: DataFrame, rule: MergeRule) -> DataFrame:
+    return stage_batch(batch.select(*rule.columns), rule).drop(RECEIVED)
+
+
+def _may_insert(rule: MergeRule) -> Column:
+    return F.lit(rule.insert) & (F.col(rule.key).isNotNull() | rule.insert_null_key)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,8 +24,10 @@ def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add ``PAYLOAD``: the declared fields as sent, or null if the value is no JSON object."""
     text = payloads.utf8_text(F.col("msg_value"))
     document = payloads.parse_document(text, payloads.raw_schema(schema))
-    parsed = with_computed_once(messages, PAYLOAD, document)
-    return parsed.withColumn(PAYLOAD, payloads.sole_object(F.col(PAYLOAD)))
+    # Catalyst pushes a filter through a projection by copying expressions, which would parse a
+    # payload again for each field that the filter mentions. It can't do so through a generator.
+    parsed_once = messages.select("*", F.explode_outer(F.array(document)).alias(PAYLOAD))
+    return parsed_once.withColumn(PAYLOAD, payloads.sole_object(F.col(PAYLOAD)))
 
 
 def with_typed_fields(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -38,16 +40,7 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add the declared fields of each message's payload as columns. No message makes this fail.
 
     A field that is missing or has the wrong type is null, and all are null when the value is
-    no JSON object. Unknown fields are ignored, and of repeated ones the last counts. The
-    message key is never read.
+    no JSON object. Of repeated fields the last counts. Undeclared fields are skipped, which is
+    cheap, so declare only those that are needed. The message key is never read.
     """
     return with_typed_fields(parse_messages(messages, schema), schema).drop(PAYLOAD)
-
-
-def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row, however it is used later.
-
-    Catalyst pushes filters through projections by copying their expressions, which would
-    parse a payload again for each field a filter mentions. It can't do so through a generator.
-    """
-    return rows.select("*", F.explode_outer(F.array(costly)).alias(name))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshtable.operators.joins import broadcast_if_few, lookup_join
+from freshtable.operators.joins import broadcast_if_small, lookup_join
 
 
 def committed_ranges(batch_offsets: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def pending_messages(messages: DataFrame, points: DataFrame) -> DataFrame:
     """The messages at or beyond their partition's resume point, and all where it has none."""
     resume_offset = F.col("resume_offset")
     return (
-        lookup_join(messages, broadcast_if_few(points), "msg_partition", "left")
+        lookup_join(messages, broadcast_if_small(points), "msg_partition", "left")
         .where(resume_offset.isNull() | (F.col("msg_offset") >= resume_offset))
         .select(*messages.columns)
     )

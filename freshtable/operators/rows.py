@@ -1,15 +1,29 @@
-"""Filters, previews and comparisons of whole rows."""
+"""Projections, filters, previews and comparisons of whole rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PREVIEW_ROWS = 20
 
 Condition = Column | str
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows with exactly a schema's columns and types.
+
+    Only hidden columns, whose names start with ``_``, may be missing; they become null.
+    """
+    given = rows.columns
+
+    def source(name: str) -> Column:
+        return F.lit(None) if name.startswith("_") and name not in given else F.col(name)
+
+    return rows.select(*(source(f.name).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def holds(condition: Condition) -> Column:
     """True where a condition, given as a column or SQL text, is true; false also for null."""
     return F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))

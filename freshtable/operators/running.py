@@ -45,7 +45,8 @@ def with_preceding(
     sliced = _with_slices(placed, descending)
 
     # Only keys with a cut have several slices, so there are at most two totals per cut.
-    totals = sliced.where("_is_cut").groupBy("_key", "_slice").agg(fold.aggregate(value).alias(name))
+    of_cut_keys = sliced.where("_is_cut")
+    totals = of_cut_keys.groupBy("_key", "_slice").agg(fold.aggregate(value).alias(name))
     earlier_slices = _preceding(Window.partitionBy("_key").orderBy("_slice"))
     carried = totals.select(
         "_key", "_slice", fold.aggregate(name).over(earlier_slices).alias("_carried")

@@ -2,27 +2,39 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freshtable import profiles
 from freshtable.functions import payloads
 from freshtable.functions.timestamps import recover_timestamp
-from freshtable.operators.messages import PAYLOAD, parse_messages, with_typed_fields
+from freshtable.operators.messages import (
+    PAYLOAD,
+    decode_messages,
+    parse_messages,
+    with_typed_fields,
+)
+from freshtable.operators.rows import holds
 from freshtable.sources.parquet import write_and_reread
 from freshtable.sources.topics import POSITION
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
-    """Add the profile fields, and ``reason``: the first fault found, null if there is none."""
+def validate_messages(messages: DataFrame, schema: StructType = profiles.SCHEMA) -> DataFrame:
+    """Decode messages and add ``reason``: the first fault found, null if there is none.
+
+    ``schema`` holds the profile fields and maybe more. Only faulty messages keep their bytes.
+    """
     reason = (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "no_value")
         .when(F.col(PAYLOAD).isNull(), "not_object")
         .when(F.col("id").isNull(), "no_id")
         .when(~_is_given("signup_ts"), "no_timestamp")
-        .when(F.col("signup_ts").isNull(), "bad_timestamp")
-        .when(_is_given("age") & F.col("age").isNull(), "bad_age")
+        .when(_is_unreadable("signup_ts"), "bad_timestamp")
+        .when(_is_unreadable("age"), "bad_age")
         .when(F.expr(profiles.INVALID), "negative_age")
     )
-    return _decode_keeping_payload(messages).withColumn("reason", reason).drop(PAYLOAD)
+    judged = _decode_keeping_payload(messages, schema).withColumn("reason", reason).drop(PAYLOAD)
+    is_faulty = F.col("reason").isNotNull()
+    return judged.withColumns({c: F.when(is_faulty, F.col(c)) for c in ("msg_key", "msg_value")})
 
 
 def quarantine_messages(messages: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
@@ -31,14 +43,8 @@ def quarantine_messages(messages: DataFrame, location: str) -> tuple[DataFrame,
     One write fills both folders, so no message can be in both or in neither. Returns the sound
     records, and the quarantined messages with their reason and original bytes.
     """
-    is_faulty = F.col("reason").isNotNull()
-    judged = validate_messages(messages.distinct()).withColumns(
-        {
-            "msg_key": F.when(is_faulty, F.col("msg_key")),
-            "msg_value": F.when(is_faulty, F.col("msg_value")),
-            "verdict": F.when(is_faulty, "quarantined").otherwise("sound"),
-        }
-    )
+    verdict = F.when(F.col("reason").isNull(), "sound").otherwise("quarantined")
+    judged = validate_messages(messages.distinct()).withColumn("verdict", verdict)
     written = write_and_reread(judged, location, partition_by=["verdict"])
     sound = written.where(F.col("verdict") == "sound").select(*POSITION, *profiles.FIELDS)
     return sound, written.where(F.col("verdict") == "quarantined").drop("verdict")
@@ -46,12 +52,18 @@ def quarantine_messages(messages: DataFrame, location: str) -> tuple[DataFrame,
 
 def recover_versions(messages: DataFrame) -> DataFrame:
     """The messages whose ``signup_text`` the decoder rejects, with a lenient reading of it."""
+    recovered = _with_recovered_version(messages, profiles.schema_of("id", "signup_ts"))
+    return recovered.select(*POSITION, "id", "signup_text", "recovered_ts").distinct()
+
+
+def salvage_records(quarantined: DataFrame) -> DataFrame:
+    """The records of messages whose only fault is a timestamp that a lenient reading recovers."""
+    has_other_fault = F.col("id").isNull() | _is_unreadable("age") | holds(profiles.INVALID)
     return (
-        _decode_keeping_payload(messages)
-        .where(_is_given("signup_ts") & F.col("signup_ts").isNull())
-        .select(*POSITION, "id", F.col(PAYLOAD)["signup_ts"].alias("signup_text"))
-        .distinct()
-        .withColumn("recovered_ts", recover_timestamp(F.col("signup_text")))
+        _with_recovered_version(quarantined.select(*POSITION, "msg_value"), profiles.SCHEMA)
+        .where(F.col("recovered_ts").isNotNull() & ~has_other_fault)
+        .withColumn("signup_ts", F.col("recovered_ts"))
+        .select(*POSITION, *profiles.FIELDS)
     )
 
 
@@ -64,16 +76,29 @@ def key_mismatches(messages: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return (
-        _decode_keeping_payload(messages)
+        decode_messages(messages, profiles.schema_of("id"))
         .where(~key.eqNullSafe(expected))
         .select(*POSITION, "id", F.hex(key).alias("key_hex"), problem.alias("problem"))
         .distinct()
     )
 
 
-def _decode_keeping_payload(messages: DataFrame) -> DataFrame:
-    return with_typed_fields(parse_messages(messages, profiles.SCHEMA), profiles.SCHEMA)
+def _with_recovered_version(messages: DataFrame, schema: StructType) -> DataFrame:
+    return (
+        _decode_keeping_payload(messages, schema)
+        .where(_is_unreadable("signup_ts"))
+        .withColumn("signup_text", F.col(PAYLOAD)["signup_ts"])
+        .withColumn("recovered_ts", recover_timestamp(F.col("signup_text")))
+    )
+
+
+def _decode_keeping_payload(messages: DataFrame, schema: StructType) -> DataFrame:
+    return with_typed_fields(parse_messages(messages, schema), schema)
 
 
 def _is_given(name: str) -> Column:
     return payloads.is_given(F.col(PAYLOAD), profiles.SCHEMA[name])
+
+
+def _is_unreadable(name: str) -> Column:
+    return _is_given(name) & F.col(name).isNull()

@@ -27,6 +27,11 @@ class Versioning:
         if not (self.version or self.arrival):
             raise ValueError("Records need a version column or arrival columns to be ordered")
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that group and order records."""
+        return [name for name in (self.key, self.version, *self.arrival) if name]
+
     def recency(self) -> Column:
         """A value that is greatest for the newest record."""
         version = [F.col(self.version)] if self.version else []

@@ -65,14 +65,16 @@ def rewrite_groups(live_files: DataFrame, target_bytes: int = TARGET_FILE_BYTES)
     slotted = materialize(_with_slots(small, target_bytes), "slots")
 
     is_heavy = F.col("bytes") * 2 > target_bytes
+    heavy_below_class = [
+        F.count_if(is_heavy & (F.col("size_class") < size_class))
+        for size_class in range(len(_SIZE_CLASSES) + 1)
+    ]
     summary = (
         slotted.groupBy("partition", "size_class", "slot")
         .agg(F.sum("file_size").alias("bytes"))
         .groupBy("partition")
         .agg(
-            F.array(
-                *(F.count_if(is_heavy & (F.col("size_class") < n)) for n in range(len(_SIZE_CLASSES) + 1))
-            ).alias("heavy_before"),
+            F.array(*heavy_below_class).alias("heavy_before"),
             F.sum(F.when(~is_heavy, F.col("bytes"))).alias("light_bytes"),
             F.min(F.when(is_heavy, F.struct("bytes", "size_class", "slot"))).alias("lightest"),
         )

@@ -36,7 +36,10 @@ def freed_files(snapshots: DataFrame, files: DataFrame) -> DataFrame:
         "file_path", "committed_at", "expires", F.lit(False).alias("is_list")
     )
     list_uses = snapshots.dropna(subset="list_path").select(
-        F.col("list_path").alias("file_path"), "committed_at", "expires", F.lit(True).alias("is_list")
+        F.col("list_path").alias("file_path"),
+        "committed_at",
+        "expires",
+        F.lit(True).alias("is_list"),
     )
     return (
         data_uses.unionByName(list_uses)

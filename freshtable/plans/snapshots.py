@@ -38,7 +38,9 @@ def file_churn(snapshots: DataFrame, files: DataFrame) -> DataFrame:
     parent's files are never copied once for every child.
     """
     parent_files = files.select(
-        F.col("snapshot_id").alias("parent_id"), "file_path", F.col("file_size").alias("size_before")
+        F.col("snapshot_id").alias("parent_id"),
+        "file_path",
+        F.col("file_size").alias("size_before"),
     )
     kept = (
         lookup_join(files, snapshots.select("snapshot_id", "parent_id"), "snapshot_id")

@@ -33,3 +33,8 @@ MESSAGE_RULE = MergeRule(KEY, VERSION, arrival=POSITION)
 ORDER_FREE_RULE = replace(
     MESSAGE_RULE, undated_is_oldest=True, remember_arrival=True, insert_null_key=False
 )
+
+
+def schema_of(*names: str) -> StructType:
+    """Some of the profile fields, for jobs that need not decode the others."""
+    return StructType([SCHEMA[name] for name in names])

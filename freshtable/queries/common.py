@@ -54,9 +54,11 @@ def new_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(spark, scratch_location(spark, "topic")).create()
 
 
-def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``user_messages`` with the profile fields of their payloads."""
-    return decode_messages(load(spark, data_dir, "user_messages"), profiles.SCHEMA)
+def decoded_messages(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = profiles.FIELDS
+) -> DataFrame:
+    """``user_messages`` with these profile fields of their payloads."""
+    return decode_messages(load(spark, data_dir, "user_messages"), profiles.schema_of(*fields))
 
 
 def record_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:

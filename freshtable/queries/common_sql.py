@@ -52,6 +52,7 @@ FROM ({MESSAGE_TEXTS}) LEFT JOIN (
            max(content) FILTER (field_name = 'name') AS name,
            max(content) FILTER (field_name = 'email') AS email,
            max(content) FILTER (field_name = 'signup_ts') AS signup_text,
+           max(content) FILTER (field_name = 'age') AS age_text,
            max(json) FILTER (field_name = 'age') AS age_json
     FROM ({PAYLOAD_FIELDS}) GROUP BY ALL
 ) USING ({POSITION})

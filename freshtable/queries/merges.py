@@ -33,8 +33,7 @@ def dedup_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: whether each incoming id would be inserted, update the table or be ignored."""
-    actions = preview_actions(*_profiles_and_records(spark, data_dir), RECORD_RULE)
-    return actions.select("id", "record_id", "stored_rows", "older_rows", "action")
+    return preview_actions(*_profiles_and_records(spark, data_dir), RECORD_RULE)
 
 
 def merge_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:

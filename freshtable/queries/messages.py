@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from freshtable import profiles
 from freshtable.functions import payloads
 from freshtable.functions.timestamps import parse_wire_timestamp
 from freshtable.operators import validation
-from freshtable.operators.messages import PAYLOAD, encode_records, parse_messages
+from freshtable.operators.messages import PAYLOAD, decode_messages, encode_records, parse_messages
 from freshtable.queries.common import decoded_messages, new_topic
 from freshtable.sources.datasets import load
 from freshtable.sources.scratch import scratch_location
@@ -65,9 +66,10 @@ def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared fields of every payload as text columns, before their types are enforced."""
-    flat = _parsed_messages(spark, data_dir).select(*POSITION, f"{PAYLOAD}.*")
-    return flat.withColumn("age", F.to_json("age")).withColumnsRenamed(
-        {"signup_ts": "signup_text", "age": "age_json"}
+    as_text = StructType([StructField(name, StringType()) for name in profiles.FIELDS])
+    flat = decode_messages(load(spark, data_dir, "user_messages"), as_text)
+    return flat.select(*POSITION, *profiles.FIELDS).withColumnsRenamed(
+        {"signup_ts": "signup_text", "age": "age_text"}
     )
 
 

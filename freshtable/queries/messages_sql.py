@@ -28,7 +28,7 @@ SELECT {POSITION}, is_object, concat_ws(
 FROM ({DECODED})
 """
 
-FIELDS_AS_SENT = f"SELECT {POSITION}, id, name, email, signup_text, age_json FROM ({DECODED})"
+FIELDS_AS_SENT = f"SELECT {POSITION}, id, name, email, signup_text, age_text FROM ({DECODED})"
 
 PARSED_VERSIONS = f"SELECT {POSITION}, signup_text, signup_ts FROM ({DECODED})"
 

@@ -39,7 +39,9 @@ TABLE_AFTER_RESTART = _newest_profiles(f"""
 _IS_WIDE = "msg_ts >= TIMESTAMPTZ '2025-03-10 00:00:00Z'"
 
 TABLE_AFTER_WIDENING = _newest_profiles(f"""
-    SELECT * REPLACE (if({_IS_WIDE}, signup_ts, NULL) AS signup_ts, if({_IS_WIDE}, age, NULL) AS age)
+    SELECT * REPLACE (
+        if({_IS_WIDE}, signup_ts, NULL) AS signup_ts, if({_IS_WIDE}, age, NULL) AS age
+    )
     FROM ({DECODED})
 """)
 
@@ -67,10 +69,12 @@ _PENDING_WINNERS = newest(f"({DECODED}) m WHERE {IS_PENDING}", POSITION)
 TABLE_AFTER_CATCH_UP = merged("user_profiles", _PENDING_WINNERS)
 
 TWO_CATCH_UPS = f"""
-SELECT attempt,
-       if(attempt = 1, (SELECT count(*) FROM user_messages m WHERE {IS_PENDING}), 0) AS received,
-       received > 0 AS committed, (SELECT count(*) FROM ({_PENDING_WINNERS})) AS table_rows
-FROM (VALUES (1), (2)) AS attempts(attempt)
+SELECT *, received > 0 AS committed, (SELECT count(*) FROM ({_PENDING_WINNERS})) AS table_rows
+FROM (
+    SELECT 1 AS attempt, count(*) AS received FROM user_messages m WHERE {IS_PENDING}
+    UNION ALL
+    SELECT 2, 0
+)
 """
 
 _RECORDED_WINNERS = newest(

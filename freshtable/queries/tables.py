@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable import profiles
-from freshtable.operators.rows import preview
+from freshtable.operators.rows import conform, preview
 from freshtable.profiles import RECORD_RULE
 from freshtable.queries.common import stored_legacy_profiles, stored_profiles
 from freshtable.sources.datasets import load
@@ -16,7 +16,7 @@ from freshtable.sources.scratch import scratch_location
 from freshtable.tables import definition, reads
 from freshtable.tables.deletes import delete_where
 from freshtable.tables.layout import BUCKET
-from freshtable.tables.table import Table, conform
+from freshtable.tables.table import Table
 from freshtable.tables.writes import append, merge
 
 SIGNUP_RANGE = (datetime(2025, 3, 4, 18, tzinfo=UTC), datetime(2025, 3, 7, tzinfo=UTC))

@@ -25,7 +25,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many updates came after a newer or equal version, and how far behind."""
-    return topic.arrival_order(decoded_messages(spark, data_dir), KEY, VERSION)
+    return topic.arrival_order(decoded_messages(spark, data_dir, [KEY, VERSION]), KEY, VERSION)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded micro-batch's size before and after deduplication."""
     ranges = load(spark, data_dir, "batch_offsets")
-    return consumer.batch_sizes(decoded_messages(spark, data_dir), ranges, KEY)
+    return consumer.batch_sizes(decoded_messages(spark, data_dir, [KEY]), ranges, KEY)
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +71,18 @@ def restore_last_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users per day and so far, to foresee merge sizes and the table's growth."""
-    estimates = traffic.distinct_keys_by_day(decoded_messages(spark, data_dir), KEY)
+    estimates = traffic.distinct_keys_by_day(decoded_messages(spark, data_dir, [KEY]), KEY)
     return estimates.withColumnsRenamed({"day_keys": "day_users", "keys_so_far": "users_so_far"})
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few users who each send a hundredth of the messages or more."""
-    return traffic.hot_keys(decoded_messages(spark, data_dir), KEY, share=0.01)
+    return traffic.hot_keys(decoded_messages(spark, data_dir, [KEY]), KEY, share=0.01)
 
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long after their version time records reach the topic."""
-    return traffic.lateness_quantiles(decoded_messages(spark, data_dir), VERSION)
+    return traffic.lateness_quantiles(decoded_messages(spark, data_dir, [VERSION]), VERSION)
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

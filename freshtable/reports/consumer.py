@@ -31,8 +31,11 @@ def backlog(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
     points = resume_points(batch_offsets)
     sized = messages.select(*POSITION, "msg_ts", F.octet_length("msg_value").alias("bytes"))
     pending = pending_messages(sized, points)
+    # Every pending message passes this filter, which lets the scan skip the payloads of old ones.
+    is_recent = F.col("msg_ts") >= pending.agg(F.min("msg_ts")).scalar()
     totals = (
-        pending.distinct()
+        pending.where(is_recent)
+        .distinct()
         .groupBy("msg_partition")
         .agg(
             F.count("*").alias("pending_count"),

@@ -79,7 +79,8 @@ def reconcile(stored: DataFrame, records: DataFrame, versioning: Versioning) ->
         .when(F.col("stored_values") == F.col("topic_values"), "same")
         .otherwise("conflict")
     )
-    return topic.join(table, key, "full").select(key, "topic_ts", "stored_ts", status.alias("status"))
+    both = topic.join(table, key, "full")
+    return both.select(key, "topic_ts", "stored_ts", status.alias("status"))
 
 
 def last_valid_records(records: DataFrame, versioning: Versioning, invalid: Condition) -> DataFrame:
@@ -104,7 +105,8 @@ def linked_accounts(accounts: DataFrame) -> DataFrame:
     """
     accounts = accounts.dropna(subset="id")
     email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
-    uses = accounts.where(F.col("email").contains("@")).select("id", email.alias("email")).distinct()
+    with_address = accounts.where(F.col("email").contains("@"))
+    uses = with_address.select("id", email.alias("email")).distinct()
     shared = (
         uses.groupBy("email")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("ids"))

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshtable.functions import payloads
 from freshtable.functions.timestamps import millis_between, utc_day
 from freshtable.operators import running
-from freshtable.operators.messages import with_computed_once
 from freshtable.sources.scratch import materialize
 from freshtable.sources.topics import POSITION
 
@@ -77,20 +76,27 @@ def arrival_order(records: DataFrame, key: str, version: str) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame, declared: Sequence[str]) -> DataFrame:
-    """Which top-level fields and JSON types the payloads use, how often and since when."""
-    document = payloads.parse_untyped_document(payloads.utf8_text(F.col("msg_value")))
-    # Most messages share a few shapes, so count those before taking them apart.
-    shapes = (
-        with_computed_once(messages.select(*POSITION, "msg_ts", "msg_value").distinct(), "document", document)
-        .groupBy(payloads.field_types(F.col("document")).alias("fields"))
+    """Which top-level fields and JSON types the payloads use, how often and since when.
+
+    Messages are counted by their outline first, so that only the distinct outlines are parsed.
+    """
+    outline = payloads.outline(payloads.utf8_text(F.col("msg_value")))
+    outlines = (
+        messages.select(*POSITION, "msg_ts", outline.alias("outline"))
+        .distinct()
+        .groupBy("outline")
         .agg(
             F.count("*").alias("messages"),
             F.min("msg_ts").alias("first_seen"),
             F.max("msg_ts").alias("last_seen"),
         )
     )
+    fields = F.posexplode(payloads.parse_outline(F.col("outline")))
+    type_of_last = F.max_by(payloads.json_type(F.col("value")), "place")
     return (
-        shapes.select("*", F.inline(_last_of_each_name(F.col("fields"))))
+        outlines.select("*", fields.alias("place", "field_name", "value"))
+        .groupBy(*outlines.columns, "field_name")
+        .agg(type_of_last.alias("json_type"))
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("messages").alias("message_count"),
@@ -120,12 +126,3 @@ def _join_runs(runs: DataFrame, within: Sequence[str]) -> DataFrame:
         (F.sum("gap_count") + F.count_if("is_after_gap")).alias("gap_count"),
         (F.sum("clock_reversals") + F.count_if("is_reversal")).alias("clock_reversals"),
     )
-
-
-def _last_of_each_name(fields: Column) -> Column:
-    names, count = fields["field_name"], F.size(fields)
-    last_ones = F.filter(
-        fields,
-        lambda field, index: ~F.array_contains(F.slice(names, index + 2, count), field["field_name"]),
-    )
-    return F.when(F.size(F.array_distinct(names)) == count, fields).otherwise(last_ones)

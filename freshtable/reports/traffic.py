@@ -80,7 +80,7 @@ def forecast_day(messages: DataFrame, day_start: datetime, history_days: int = 6
 
     The day's total follows a damped linear trend. It is shared out by each clock hour's mean
     without its highest and lowest day, so an outage and the burst after it don't recur.
-    ``baseline`` is the hour's plain mean, and ``actual`` its count, to judge the forecast by.
+    ``baseline`` is the hour's plain mean, and ``actual`` its count, to measure the forecast by.
     """
     if history_days < 3:
         raise ValueError("A forecast needs at least three days of history")
@@ -97,8 +97,9 @@ def forecast_day(messages: DataFrame, day_start: datetime, history_days: int = 6
     expected = F.col("baseline") + _TREND_DAMPING * (F.col("on_trend") - F.col("baseline"))
     total = F.greatest(F.sum(expected).over(whole_day), F.lit(0.0))
     share = F.try_divide("weight", F.sum("weight").over(whole_day))
+    first_second = F.unix_seconds(F.lit(day_start)) + F.col("hour") * SECONDS_PER_HOUR
     return hours.select(
-        F.timestamp_seconds(F.unix_seconds(F.lit(day_start)) + F.col("hour") * SECONDS_PER_HOUR).alias("hour_start"),
+        F.timestamp_seconds(first_second).alias("hour_start"),
         "actual",
         "baseline",
         F.round(F.coalesce(total * share, "baseline"), 3).alias("forecast"),

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -11,8 +11,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session, leaving the master to ``spark-submit`` unless one is given."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Start or join a session, leaving the master to ``spark-submit`` unless one is given.
+
+    Spark's web page stays off unless ``settings`` ask for it.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -34,3 +38,12 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

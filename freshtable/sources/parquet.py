@@ -9,13 +9,15 @@ from pyspark.sql.types import StructType
 from freshtable.session import scoped_settings
 from freshtable.sources.storage import escape_glob
 
-# Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
-TIMESTAMP_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+TIMESTAMP_SETTINGS = {
+    # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A sender's mistaken date may lie before 1900, which a session can be set to refuse.
+    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+}
 
 
-def write_and_reread(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def write_and_reread(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a location that doesn't exist yet, and return them as read from there."""
     spark = rows.sparkSession
     with scoped_settings(spark, TIMESTAMP_SETTINGS):
@@ -23,6 +25,13 @@ def write_and_reread(
     return spark.read.schema(rows.schema).parquet(escape_glob(location)).select(*rows.columns)
 
 
+def fill_folder(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows into a folder that was just made, leaving nothing but data files in it."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    with scoped_settings(rows.sparkSession, TIMESTAMP_SETTINGS):
+        writer.partitionBy(*partition_by).mode("append").parquet(location)
+
+
 def read_files(
     spark: SparkSession,
     paths: Iterable[str],
@@ -34,8 +43,9 @@ def read_files(
     # Spark would otherwise start one listing task per path.
     tasks = str(spark.sparkContext.defaultParallelism)
     settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    reader = spark.read.options(recursiveFileLookup=True, **options)
     with scoped_settings(spark, settings):
-        return spark.read.load(list(paths), file_format, schema, recursiveFileLookup=True, **options)
+        return reader.load(list(paths), file_format, schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freshtable.session import scoped_settings
-from freshtable.sources.parquet import TIMESTAMP_SETTINGS, read_files
+from freshtable.sources.parquet import fill_folder, read_files
 from freshtable.sources.storage import Storage, escape_glob
 
 MESSAGE_SCHEMA = (
@@ -55,8 +54,7 @@ class FolderTopic:
         """Add rows in the topic's schema as they are. Consumers see all of them or none."""
         storage = Storage(self.spark, self.location)
         hidden = storage.new_folder("_delivery-")
-        with scoped_settings(rows.sparkSession, TIMESTAMP_SETTINGS):
-            rows.write.mode("append").parquet(storage.url(hidden))
+        fill_folder(rows, storage.url(hidden))
         storage.publish(hidden, hidden.removeprefix("_"))
 
     def publish(self, messages: DataFrame) -> None:

@@ -1,5 +1,9 @@
 """Side streams of a topic: a raw archive, a feed without resends, and hourly health figures."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +15,7 @@ from freshtable.operators.messages import decode_messages
 from freshtable.session import scoped_settings
 from freshtable.sources.parquet import TIMESTAMP_SETTINGS
 from freshtable.sources.storage import escape_glob
-from freshtable.sources.topics import MESSAGE_SCHEMA, POSITION, Topic
+from freshtable.sources.topics import MESSAGE_SCHEMA, Topic
 from freshtable.streaming.sinks import MicroBatch, start_batches, start_stream
 from freshtable.tables.layout import Layout
 from freshtable.tables.table import Table
@@ -23,11 +27,13 @@ HEALTH_SCHEMA = (
 )
 HEALTH_LAYOUT = Layout(time_column="hour_start", period="month")
 
+_DIGEST = "_digest"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,18 +53,16 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
 
 
 def start_resend_filter(
-    topic: Topic, location: str, checkpoint: str, interval: str | None = None, lanes: int = 256
+    topic: Topic, location: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Write each distinct pair of key and value once, however much later a copy arrives.
 
-    The state holds a digest per pair, not its bytes, and lives on the executors' disks. Copies
-    are first dropped within ``lanes`` groups, so a flood of one pair doesn't reach a single task.
+    The state holds a digest per pair, not its bytes, and lives on the executors' disks with a
+    copy in the checkpoint. The result can be read as a ``FolderTopic``.
     """
-    identified = topic.stream().withColumns(
-        {"_digest": _pair_digest(), "_lane": F.pmod(F.xxhash64(*POSITION), F.lit(lanes))}
-    )
-    distinct = identified.dropDuplicates(["_digest", "_lane"]).dropDuplicates(["_digest"])
-    writer = distinct.drop("_digest", "_lane").writeStream.format("parquet").option("path", location)
+    identified = topic.stream().withColumn(_DIGEST, _pair_digest())
+    distinct = _without_nearby_copies(identified).dropDuplicates([_DIGEST]).drop(_DIGEST)
+    writer = distinct.writeStream.format("parquet").option("path", location)
     with scoped_settings(topic.spark, {**TIMESTAMP_SETTINGS, **_STATE_ON_DISK}):
         return start_stream(writer, checkpoint, interval)
 
@@ -93,6 +97,21 @@ def start_health_monitor(
         return start_batches(hourly_health(topic.stream()), store, checkpoint, interval, "update")
 
 
+def _without_nearby_copies(identified: DataFrame) -> DataFrame:
+    """Keep one row per digest from each Arrow batch.
+
+    On a stream, ``dropDuplicates`` shuffles every row. Thinning them out first keeps a flood of
+    one message from landing on a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[_DIGEST].dictionary_encode().indices.to_numpy()
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return identified.mapInArrow(first_copies, identified.schema)
+
+
 def _pair_digest() -> Column:
     """SHA-256 of key and value. Their lengths go first, to tell null, empty and shifted apart."""
     parts = [F.col("msg_key"), F.col("msg_value")]

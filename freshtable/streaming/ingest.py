@@ -12,15 +12,17 @@ from freshtable import profiles
 from freshtable.operators.merge import MergeRule
 from freshtable.operators.messages import decode_messages
 from freshtable.operators.validation import validate_messages
+from freshtable.session import cached
 from freshtable.sources.topics import MESSAGE_SCHEMA, Topic
 from freshtable.streaming.progress import observe_arrivals
 from freshtable.streaming.sinks import MicroBatch, start_batches
+from freshtable.tables.commits import CommitConflict, transact
 from freshtable.tables.compaction import compact
 from freshtable.tables.layout import Layout
 from freshtable.tables.log import Snapshot
 from freshtable.tables.retention import DEFAULT_RETENTION, expire_history, expire_snapshots
-from freshtable.tables.table import CommitConflict, Table
-from freshtable.tables.writes import MergeResult, append, cached, merge_into_snapshot
+from freshtable.tables.table import Table
+from freshtable.tables.writes import MergeResult, append, merge_into_snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -54,24 +56,20 @@ def start_ingest(
         interval: The time between micro-batches; without it the ingest ends when it has
             caught up.
     """
-    table.current()
 
-    def merge_messages(batch: MicroBatch, messages: DataFrame) -> None:
-        def records(base: Snapshot) -> DataFrame:
-            return decode_messages(messages, base.schema).where(admit)
+    def merge_all(target: Table, base: Snapshot, batch: MicroBatch) -> MergeResult:
+        records = decode_messages(batch.rows, base.schema)
+        return merge_into_snapshot(target, base, records.where(admit), rule, batch.progress)
 
-        _merge_batch(batch, records, table, rule, after_batch)
+    def merge_sound(target: Table, base: Snapshot, batch: MicroBatch) -> MergeResult:
+        is_sound = F.col("reason").isNull()
+        with cached(validate_messages(batch.rows, base.schema)) as judged:
+            append(quarantine.in_session(target.spark), judged.where(~is_sound), batch.progress)
+            records = judged.where(is_sound)
+            return merge_into_snapshot(target, base, records.where(admit), rule, batch.progress)
 
-    def handle(batch: MicroBatch) -> None:
-        if quarantine is None:
-            merge_messages(batch, batch.rows)
-            return
-        with cached(validate_messages(batch.rows).select(*batch.rows.columns, "reason")) as judged:
-            is_sound = F.col("reason").isNull()
-            append(quarantine.in_session(judged.sparkSession), judged.where(~is_sound), batch.progress)
-            merge_messages(batch, judged.where(is_sound).drop("reason"))
-
-    return start_batches(observe_arrivals(topic.stream()), handle, checkpoint, interval)
+    step = merge_sound if quarantine else merge_all
+    return _start(observe_arrivals(topic.stream()), step, table, checkpoint, after_batch, interval)
 
 
 def start_merge(
@@ -84,16 +82,17 @@ def start_merge(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Like ``start_ingest``, for a stream of records that already have the table's columns."""
-    table.current()
 
-    def handle(batch: MicroBatch) -> None:
-        _merge_batch(batch, lambda _: batch.rows, table, rule, after_batch)
+    def merge_all(target: Table, base: Snapshot, batch: MicroBatch) -> MergeResult:
+        return merge_into_snapshot(target, base, batch.rows, rule, batch.progress)
 
-    return start_batches(records, handle, checkpoint, interval)
+    return _start(records, merge_all, table, checkpoint, after_batch, interval)
 
 
 def maintain_every(batches: int, retention: timedelta | None = DEFAULT_RETENTION) -> AfterBatch:
     """An ``after_batch`` step that compacts and expires; no retention keeps only the newest."""
+    if batches < 1:
+        raise ValueError("Maintenance runs after one micro-batch or more")
 
     def maintain(table: Table, batch_id: int, _: MergeResult) -> None:
         if (batch_id + 1) % batches:
@@ -110,23 +109,28 @@ def maintain_every(batches: int, retention: timedelta | None = DEFAULT_RETENTION
     return maintain
 
 
-def _merge_batch(
-    batch: MicroBatch,
-    records: Callable[[Snapshot], DataFrame],
+def _start(
+    stream: DataFrame,
+    step: Callable[[Table, Snapshot, MicroBatch], MergeResult],
     table: Table,
-    rule: MergeRule,
+    checkpoint: str,
     after_batch: AfterBatch | None,
-) -> None:
-    table = table.in_session(batch.rows.sparkSession)
-    result = table.transact(
-        lambda base: merge_into_snapshot(table, base, records(base), rule, batch.progress)
-    )
-    logger.info(
-        "Batch %d: %d records, %d after deduplication, %d files rewritten",
-        batch.batch_id,
-        result.received,
-        result.staged,
-        result.files_rewritten,
-    )
-    if after_batch:
-        after_batch(table, batch.batch_id, result)
+    interval: str | None,
+) -> StreamingQuery:
+    logger.info("Merging into %s from snapshot %d on", table.location, table.current().snapshot_id)
+
+    def handle(batch: MicroBatch) -> None:
+        target = table.in_session(batch.rows.sparkSession)
+        result = transact(target, lambda base: step(target, base, batch))
+        logger.info(
+            "Batch %d: %d records, %d after deduplication, %d stored rows replaced in %d files",
+            batch.batch_id,
+            result.received,
+            result.staged,
+            result.rows_replaced,
+            result.files_rewritten,
+        )
+        if after_batch:
+            after_batch(target, batch.batch_id, result)
+
+    return start_batches(stream, handle, checkpoint, interval)

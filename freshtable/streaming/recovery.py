@@ -1,18 +1,20 @@
 """Batch jobs that stand in for a consumer after an outage or a lost table."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshtable.operators.joins import join_offset_ranges
+from freshtable.operators.joins import join_offset_ranges, lookup_join
 from freshtable.operators.merge import MergeRule
 from freshtable.operators.merge_series import replay_batches
 from freshtable.operators.messages import decode_messages
 from freshtable.operators.offsets import committed_ranges, pending_messages, resume_points
 from freshtable.operators.versions import Versioning
 from freshtable.sources.topics import POSITION
+from freshtable.tables.commits import Change, commit, transact
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import Change, Table
+from freshtable.tables.table import Table
 from freshtable.tables.writes import MergeResult, merge_into_snapshot
 
 _PARTITION_MARK = "partition:"
@@ -23,24 +25,24 @@ def catch_up(
 ) -> MergeResult:
     """Merge everything a stopped consumer had not finished, as one batch.
 
-    The new resume points are committed with the rows. A second run starts from those, and
-    writes nothing unless more messages have arrived.
+    A first pass over the positions fixes the batch, so messages that arrive meanwhile wait for
+    the next run, and the payloads of old ones are not read. The new resume points are committed
+    with the rows. A second run starts from those, and writes nothing unless more has arrived.
     """
 
     def merge_pending(base: Snapshot) -> MergeResult:
-        points = (
-            resume_points(batch_offsets)
-            .unionByName(_recorded_points(table, base))
-            .groupBy("msg_partition")
-            .agg(F.max("resume_offset").alias("resume_offset"))
-        )
-        pending = pending_messages(messages, points)
-        ends = pending.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect()
-        progress = {f"{_PARTITION_MARK}{partition}": end for partition, end in ends}
-        records = decode_messages(pending, base.schema)
+        points = resume_points(batch_offsets).unionByName(_recorded_points(table, base))
+        spans = _pending_spans(messages, points)
+        if not spans:
+            return MergeResult()
+        progress = {
+            f"{_PARTITION_MARK}{span['msg_partition']}": span["last_offset"] + 1
+            for span in spans.to_pylist()
+        }
+        records = decode_messages(_messages_in(messages, spans), base.schema)
         return merge_into_snapshot(table, base, records, rule, progress)
 
-    return table.transact(merge_pending)
+    return transact(table, merge_pending)
 
 
 def recorded_resume_points(table: Table) -> DataFrame:
@@ -59,9 +61,34 @@ def rebuild(
         records = decode_messages(messages, base.schema).select(*POSITION, *base.schema.names)
         batched = join_offset_ranges(records, committed_ranges(batch_offsets))
         rows = replay_batches(batched.select("batch_id", *records.columns), versioning, "batch_id")
-        return table.commit(base, Change("append", rows, unaffected_by=()))
+        return commit(table, base, Change("append", rows, unaffected_by=()))
+
+    return transact(table, fill)
+
+
+def _pending_spans(messages: DataFrame, points: DataFrame) -> pa.Table:
+    """One row for each topic partition with messages beyond its furthest resume point."""
+    furthest = points.groupBy("msg_partition").agg(F.max("resume_offset").alias("resume_offset"))
+    return (
+        pending_messages(messages, furthest)
+        .groupBy("msg_partition")
+        .agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.min(F.unix_micros("msg_ts")).alias("earliest_micros"),
+        )
+        .toArrow()
+    )
 
-    return table.transact(fill)
+
+def _messages_in(messages: DataFrame, spans: pa.Table) -> DataFrame:
+    earliest = F.timestamp_micros(F.lit(pc.min(spans["earliest_micros"]).as_py()))
+    recent = messages.where(F.col("msg_ts") >= earliest)
+    return (
+        lookup_join(recent, messages.sparkSession.createDataFrame(spans), "msg_partition")
+        .where(F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")))
+        .select(*messages.columns)
+    )
 
 
 def _recorded_points(table: Table, snapshot: Snapshot) -> DataFrame:

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshtable.operators.joins import broadcast_if_few
+from freshtable.operators.joins import broadcast_if_small
 from freshtable.plans.compaction import TARGET_FILE_BYTES, files_to_compact
+from freshtable.tables.commits import Change, commit, transact
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import FILE, Change, Table
+from freshtable.tables.table import FILE, Table
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
         raise ValueError("The target file size must be positive")
     replaced = 0
     # Rows compress better together, so the new files can turn out small enough to merge again.
-    while count := table.transact(lambda base: _compact_once(table, base, target_bytes)):
+    while count := transact(table, lambda base: _compact_once(table, base, target_bytes)):
         replaced += count
     logger.info("Compacted %d files of %s", replaced, table.location)
     return replaced
@@ -38,7 +39,7 @@ def _compact_once(table: Table, base: Snapshot, target_bytes: int) -> int:
     cores = table.spark.sparkContext.defaultParallelism
     tasks = max(sum(size_by_path.values()) // target_bytes + 1, min(cores, len(paths)))
     rows = _deal_to_tasks(table.scan(base, paths), plan, tasks)
-    table.commit(base, Change("compact", rows, replaces=paths, is_distributed=True))
+    commit(table, base, Change("compact", placed_rows=rows, replaces=paths))
     return len(paths)
 
 
@@ -55,6 +56,6 @@ def _deal_to_tasks(rows: DataFrame, plan: DataFrame, tasks: int) -> DataFrame:
     ).dropDuplicates(["_file_hash"])
     dealt = rows.withColumns(
         {"_file_hash": F.xxhash64(FILE), "_draw": F.xxhash64(FILE, "_metadata.row_index")}
-    ).join(broadcast_if_few(shares), "_file_hash")
+    ).join(broadcast_if_small(shares), "_file_hash")
     task = F.pmod(F.col("_first_task") + F.pmod("_draw", "_shares"), F.lit(tasks))
     return dealt.repartitionById(tasks, task.cast("int"))

@@ -1,22 +1,22 @@
 """Remove rows from a table. Each job is one change, and rewrites only the files it affects."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from freshtable.operators.joins import lookup_join
-from freshtable.operators.rows import PREVIEW_ROWS, Condition, holds, one_row_per_key
+from freshtable.operators.joins import fits_broadcast, lookup_join, total_bytes
+from freshtable.operators.rows import PREVIEW_ROWS, Condition, conform, holds, one_row_per_key
+from freshtable.session import cached
 from freshtable.sources.scratch import materialize
+from freshtable.tables.commits import Change, commit, transact
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import FILE, Change, Table, conform, path_list
+from freshtable.tables.table import FILE, Table, rows_per_file
 
 logger = logging.getLogger(__name__)
 
-Selection = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Refinement:
@@ -29,29 +29,55 @@ class Refinement:
 
 
 def delete_where(table: Table, condition: Condition) -> int:
-    """Delete the rows for which a condition is true, not null, and return their number."""
-    return _delete(
-        table,
-        doomed=lambda rows: rows.where(condition),
-        kept=lambda rows: rows.where(~holds(condition)),
-    )
+    """Delete the rows for which a condition is true, not null, and return their number.
+
+    The rows that stay keep their partition, so each task writes back what it read, unshuffled.
+    """
+
+    def delete(base: Snapshot) -> int:
+        doomed = rows_per_file(table.scan(base, table.paths(base)).where(condition))
+        if doomed:
+            kept = table.scan(base, doomed).where(~holds(condition))
+            commit(table, base, Change("delete", placed_rows=kept, replaces=doomed))
+        return sum(doomed.values())
+
+    return transact(table, delete)
 
 
 def delete_keys(table: Table, keys: DataFrame, key: str) -> int:
-    """Delete the rows whose ``key`` is on a list of any length, and return their number."""
-    listed = keys.select(key).distinct()
-    return _delete(
-        table,
-        doomed=lambda rows: lookup_join(rows, _typed_like(listed, rows), key, "left_semi"),
-        kept=lambda rows: lookup_join(rows, _typed_like(listed, rows), key, "left_anti"),
-    )
+    """Delete the rows whose ``key`` is on a list of any length, and return their number.
+
+    Only the list's buckets are read, and nothing is shuffled if the list can be broadcast.
+    """
+
+    def delete(base: Snapshot) -> int:
+        with cached(conform(keys, StructType([base.schema[key]])).distinct()) as listed:
+            bucket = base.layout.bucket_of(F.col(key))
+            size, buckets = listed.agg(total_bytes(listed.schema), F.collect_set(bucket)).first()
+            is_short = fits_broadcast(size)
+            lookup = F.broadcast(listed) if is_short else listed
+
+            stored = table.scan(base, table.paths(base, base.layout.may_hold(key, buckets)))
+            doomed = rows_per_file(lookup_join(stored, lookup, key, "left_semi"))
+            if doomed:
+                kept = lookup_join(table.scan(base, doomed), lookup, key, "left_anti")
+                rows, placed_rows = (None, kept) if is_short else (kept, None)
+                commit(table, base, Change("delete", rows, placed_rows, replaces=doomed))
+            return sum(doomed.values())
+
+    return transact(table, delete)
 
 
 def refine(table: Table, invalid: Condition) -> Refinement:
     """List and count a table's invalid rows, and delete them if there are any."""
     before = table.read()
     examples = before.where(invalid).limit(PREVIEW_ROWS).collect()
-    invalid_count = delete_where(table, invalid) if examples else 0
+    if not examples:
+        logger.info("No row of %s is invalid", table.location)
+        return Refinement(before, 0, examples, before)
+    for example in examples:
+        logger.info("Invalid: %s", example)
+    invalid_count = delete_where(table, invalid)
     logger.info("Deleted %d invalid rows from %s", invalid_count, table.location)
     return Refinement(before, invalid_count, examples, table.read())
 
@@ -61,35 +87,20 @@ def repair_duplicate_keys(table: Table, key: str, version: str) -> DataFrame:
 
     Returns each key that lost rows, null included, with their number in ``removed_rows``.
     """
+    has_key = F.col(key).isNotNull()
 
     def repair(base: Snapshot) -> DataFrame:
         stored = table.scan(base, table.paths(base))
-        surplus = F.count("*") - F.col(key).isNotNull().cast("int")
+        surplus = F.count("*") - has_key.cast("int")
         counts = stored.groupBy(key).agg(surplus.alias("removed_rows"))
         losses = materialize(counts.where(F.col("removed_rows") > 0), "duplicates")
 
-        affected = lookup_join(stored, losses, key, "left_semi").select(FILE)
-        keyless = stored.where(F.col(key).isNull()).select(FILE)
-        paths = path_list(affected.union(keyless).distinct(), FILE)
-        if paths:
-            keyed = table.scan(base, paths).drop(FILE).where(F.col(key).isNotNull())
+        marked = lookup_join(stored.select(key, FILE), losses, key, "left")
+        affected = rows_per_file(marked.where(~has_key | F.col("removed_rows").isNotNull()))
+        if affected:
+            keyed = table.scan(base, affected).drop(FILE).where(has_key)
             repaired = one_row_per_key(keyed, key, version)
-            table.commit(base, Change("delete", repaired, replaces=paths))
+            commit(table, base, Change("delete", repaired, replaces=affected))
         return losses
 
-    return table.transact(repair)
-
-
-def _delete(table: Table, doomed: Selection, kept: Selection) -> int:
-    def delete(base: Snapshot) -> int:
-        stored = table.scan(base, table.paths(base))
-        rows_by_path = dict(doomed(stored).groupBy(FILE).count().collect())
-        if paths := list(rows_by_path):
-            table.commit(base, Change("delete", kept(table.scan(base, paths)), replaces=paths))
-        return sum(rows_by_path.values())
-
-    return table.transact(delete)
-
-
-def _typed_like(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    return conform(keys, rows.select(*keys.columns).schema)
+    return transact(table, repair)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from freshtable.operators.joins import lookup_join
+from freshtable.plans.snapshots import file_churn
 from freshtable.sources.parquet import no_rows, read_files
 from freshtable.tables.log import ENTRY_FILE, ENTRY_FOLDERS, LOG, Snapshot
-from freshtable.tables.table import DATA, FILE_LIST_SCHEMA, LISTS, Table, path_list
+from freshtable.tables.table import DATA, FILE_LIST_SCHEMA, LISTS, Table
 
 _ENTRY_SCHEMA = (
     "entry BIGINT, snapshot_id BIGINT, parent_id BIGINT, committed_at TIMESTAMP,"
@@ -37,7 +38,7 @@ def snapshots(table: Table, as_of: Snapshot | None = None) -> DataFrame:
 
 def snapshot_files(table: Table, of_snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and data file that is live in it."""
-    lists = path_list(of_snapshots.select("list_path").dropna().distinct(), "list_path")
+    lists = {row.list_path for row in of_snapshots.select("list_path").dropna().collect()}
     if not lists:
         schema = StructType([StructField("snapshot_id", LongType()), *FILE_LIST_SCHEMA])
         return no_rows(table.spark, schema)
@@ -47,9 +48,22 @@ def snapshot_files(table: Table, of_snapshots: DataFrame) -> DataFrame:
     return files.select("snapshot_id", *FILE_LIST_SCHEMA.names)
 
 
+def history(table: Table) -> DataFrame:
+    """The retained snapshots, each with its size and with the files that it added and removed."""
+    retained = snapshots(table)
+    files = snapshot_files(table, retained)
+    sizes = files.groupBy("snapshot_id").agg(F.sum("record_count").alias("row_count"))
+    return (
+        retained.select("snapshot_id", "parent_id", "committed_at")
+        .join(file_churn(retained, files).drop("table_name"), "snapshot_id")
+        .join(sizes, "snapshot_id", "left")
+        .fillna({"row_count": 0})
+    )
+
+
 def storage_objects(table: Table) -> DataFrame:
     """The data files, file lists and log entries in the table's folder, committed or not."""
-    folders = [table.storage.pattern(name) for name in (DATA, LISTS, LOG) if table.storage.exists(name)]
+    folders = map(table.storage.pattern, filter(table.storage.exists, (DATA, LISTS, LOG)))
     path = F.regexp_extract("path", f"^.*/(({DATA}|{LISTS}|{LOG})/.+)$", 1)
     return read_files(table.spark, folders, None, "binaryFile", ignoreMissingFiles=True).select(
         path.alias("file_path"),

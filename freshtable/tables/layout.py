@@ -1,5 +1,6 @@
 """How a table's rows are divided into folders."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -57,6 +58,10 @@ class Layout:
     def bucket_of(self, key: Column) -> Column:
         return hash_bucket(key, self.buckets)
 
+    def may_hold(self, column: str, buckets: Collection[int | Column]) -> Column:
+        """Whether a file can hold a row whose ``column`` hashes to one of these buckets."""
+        return F.col(BUCKET).isin(list(buckets)) if column == self.key else F.lit(True)
+
     def partition_of_row(self) -> dict[str, Column]:
         """The partition columns, computed from a row's values."""
         instant = F.col(self.time_column) if self.time_column else F.lit(None).cast("timestamp")

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.operators.rows import count_differences
+from freshtable.tables import inventory
 from freshtable.tables.layout import BUCKET
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import FILE, Table, path_list
+from freshtable.tables.table import FILE, Table
 
 
 def read_between(table: Table, start: datetime, end: datetime) -> DataFrame:
@@ -30,10 +31,19 @@ def look_up(table: Table, keys: Collection) -> DataFrame:
     if not layout.key:
         raise ValueError(f"{table.location} is not partitioned by key")
     wanted = [F.lit(key).cast(snapshot.schema[layout.key].dataType) for key in keys]
-    buckets = F.col(BUCKET).isin([layout.bucket_of(key) for key in wanted])
+    buckets = layout.may_hold(layout.key, [layout.bucket_of(key) for key in wanted])
     return _read(table, snapshot, buckets).where(F.col(layout.key).isin(wanted))
 
 
+def read_as_of(table: Table, instant: datetime) -> DataFrame:
+    """The table as it stood at an instant; raises ``LookupError`` if that state isn't retained."""
+    committed = inventory.snapshots(table).where(F.col("committed_at") <= F.lit(instant))
+    (snapshot_id,) = committed.agg(F.max("snapshot_id")).first()
+    if snapshot_id is None:
+        raise LookupError(f"{table.location} retains no snapshot as old as {instant}")
+    return table.read(snapshot_id)
+
+
 def read_with_partitions(table: Table) -> DataFrame:
     """The current rows, each with the partition whose folder it was found in."""
     snapshot = table.current()
@@ -53,7 +63,7 @@ def compare_snapshots(table: Table, old_id: int, new_id: int) -> DataFrame:
 
     def changed_rows(snapshot: Snapshot) -> DataFrame:
         files = table.files(snapshot).select("file_path", partition)
-        paths = path_list(files.join(changed, "partition", "left_semi"))
+        paths = [file.file_path for file in files.join(changed, "partition", "left_semi").collect()]
         return table.scan(snapshot, paths).select(*snapshot.schema.names)
 
     return count_differences(changed_rows(old), changed_rows(new))

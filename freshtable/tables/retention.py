@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshtable.plans.retention import expiry_decisions, freed_files, unreferenced_objects
-from freshtable.sources.parquet import read_files
+from freshtable.sources.parquet import fill_folder, read_files
 from freshtable.sources.storage import Storage
 from freshtable.tables import inventory
+from freshtable.tables.commits import commit_entry, transact
 from freshtable.tables.deletes import delete_keys
 from freshtable.tables.log import LOG, Snapshot, entry_folder
 from freshtable.tables.table import DATA, Table
@@ -68,8 +69,8 @@ def purge_unreferenced_files(table: Table, grace: timedelta = DEFAULT_GRACE) ->
     unit = F.when(path.startswith(f"{DATA}/"), path).otherwise(F.substring_index(path, "/", 2))
     units = listing.groupBy(unit.alias("file_path")).agg(F.max("modified_at").alias("modified_at"))
     is_retained_entry = path.startswith(f"{LOG}/") & (path >= entry_folder(head.oldest_retained))
-    files = inventory.snapshot_files(table, snapshots)
-    return _free(table, unreferenced_objects(units.where(~is_retained_entry), snapshots, files, cutoff))
+    candidates, files = units.where(~is_retained_entry), inventory.snapshot_files(table, snapshots)
+    return _free(table, unreferenced_objects(candidates, snapshots, files, cutoff))
 
 
 def erase_keys(table: Table, keys: DataFrame, key: str) -> Cleanup:
@@ -87,11 +88,11 @@ def _expire(table: Table, cutoff: datetime | None) -> Cleanup:
             oldest = kept.agg(F.min("snapshot_id")).first()[0]
         if oldest == base.oldest_retained:
             return None
-        table.commit_entry(replace(base, entry=base.entry + 1, oldest_retained=oldest))
+        commit_entry(table, replace(base, entry=base.entry + 1, oldest_retained=oldest))
         return snapshots.withColumn("expires", F.col("snapshot_id") < oldest)
 
     # The expiry is committed first, so that nobody can roll back to files about to be removed.
-    snapshots = table.transact(record_expiry)
+    snapshots = transact(table, record_expiry)
     if snapshots is None:
         return Cleanup()
     return _free(table, freed_files(snapshots, inventory.snapshot_files(table, snapshots)))
@@ -100,7 +101,7 @@ def _expire(table: Table, cutoff: datetime | None) -> Cleanup:
 def _free(table: Table, files: DataFrame) -> Cleanup:
     storage = table.storage
     folder = storage.new_folder(f"{DELETIONS}/")
-    table.write_dataset(files.select("file_path"), folder)
+    fill_folder(files.select("file_path"), storage.url(folder))
     listed = read_files(table.spark, [storage.pattern(folder)], "file_path STRING")
     removed, waiting = _remove_own(storage, listed)
     logger.info("Removed %d unused paths from %s", removed, table.location)

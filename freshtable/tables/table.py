@@ -4,35 +4,26 @@
     <location>/lists/<list>/*.parquet                               one row per live data file
     <location>/log/<entry>/entry.json                               names the current list
 
-A job writes new data files and the next file list with Spark, and then appends a log entry.
-Readers follow the newest entry, so whatever a failed job leaves behind stays invisible.
+A job writes new data files and the next file list with Spark, and then appends a log entry (see
+``freshtable.tables.commits``). Readers follow the newest entry, so whatever a failed job leaves
+behind stays invisible.
 """
 
-import logging
-import random
-import time
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
-from typing import TypeVar
 
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
-from freshtable.session import scoped_settings
-from freshtable.sources.parquet import TIMESTAMP_SETTINGS, no_rows, read_files
+from freshtable.sources.parquet import no_rows, read_files
 from freshtable.sources.storage import Storage
-from freshtable.tables.layout import Layout
 from freshtable.tables.log import CommitLog, Snapshot
 
-logger = logging.getLogger(__name__)
-
 DATA = "data"
 LISTS = "lists"
+
+# The column in which ``Table.scan`` gives the path of each row's file.
 FILE = "_file"
 
 # ts_day is the first day of a file's period, whichever period the layout has.
@@ -45,58 +36,13 @@ FILE_LIST_SCHEMA = (
     .add("key_bucket", IntegerType())
 )
 
-_ATTEMPTS = 12
-_JOB_SETTINGS = {
-    # Skew handling rests on adaptive execution, which streaming sessions may switch off.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-_WRITE_SETTINGS = {
-    **_JOB_SETTINGS,
-    **TIMESTAMP_SETTINGS,
-    # Shuffled rows shrink to about half in Parquet, so this aims at files of 128 MiB.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    # A small write spends its time on opening files, which is worth spreading over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
 Clock = Callable[[], datetime]
-Result = TypeVar("Result")
 
 
 def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
-class CommitConflict(RuntimeError):
-    """Another writer has committed something that a change would have had to see."""
-
-
-@dataclass(frozen=True)
-class Change:
-    """What a job wants to commit.
-
-    Attributes:
-        operation: The name of the change in the table's history.
-        rows: Rows to write to new files.
-        replaces: Paths of the files that leave the table.
-        progress: Marks that keep this change from being applied twice.
-        stored_schema, layout: Given when the change sets new ones.
-        unaffected_by: Operations of other writers that don't make this change wrong, as long
-            as the files it replaces are still in the table.
-        is_distributed: The rows are already spread over the tasks that should write them.
-    """
-
-    operation: str
-    rows: DataFrame
-    replaces: Sequence[str] = ()
-    progress: Mapping[str, int] | None = None
-    stored_schema: StructType | None = None
-    layout: Layout | None = None
-    unaffected_by: Collection[str] = ("append", "merge", "delete", "compact")
-    is_distributed: bool = False
-
-
 class Table:
     """A handle on the table at a location. It caches nothing, so every read is current."""
 
@@ -114,6 +60,7 @@ class Table:
         return Table(spark, self.location, self.clock)
 
     def current(self) -> Snapshot:
+        """The newest snapshot; raises ``FileNotFoundError`` if there is no table."""
         snapshot = self.log.latest()
         if snapshot is None:
             raise FileNotFoundError(f"There is no table at {self.location}")
@@ -141,150 +88,34 @@ class Table:
 
     def paths(self, snapshot: Snapshot, where: Column | None = None) -> list[str]:
         """The paths of a snapshot's data files that meet a condition on its file list."""
+        return list(self.file_sizes(snapshot, where))
+
+    def file_sizes(self, snapshot: Snapshot, where: Column | None = None) -> dict[str, int]:
+        """Like ``paths``, with each file's size.
+
+        Spark plans any file scan from one list of paths, so paths are fetched here. Rows never are.
+        """
         if snapshot.list_path is None:
-            return []
-        files = self.files(snapshot)
-        return path_list(files if where is None else files.where(where))
+            return {}
+        files = self.files(snapshot) if where is None else self.files(snapshot).where(where)
+        return dict(files.select("file_path", "file_size").collect())
 
-    def scan(self, snapshot: Snapshot, paths: Sequence[str]) -> DataFrame:
+    def scan(self, snapshot: Snapshot, paths: Collection[str]) -> DataFrame:
         """The rows of some data files, with hidden columns and with their path in ``FILE``."""
         if not paths:
             return no_rows(self.spark, snapshot.stored_schema).withColumn(FILE, F.lit(""))
-        patterns = [self.storage.pattern(path) for path in paths]
-        rows = read_files(self.spark, patterns, snapshot.stored_schema)
-        return rows.withColumn(FILE, _data_file_path())
-
-    def transact(self, job: Callable[[Snapshot], Result]) -> Result:
-        """Run a job on the current snapshot, and again whenever another writer gets in its way."""
-        for attempt in range(_ATTEMPTS):
-            base = self.current()
-            try:
-                with scoped_settings(self.spark, _JOB_SETTINGS):
-                    return job(base)
-            except CommitConflict:
-                logger.info("Snapshot %d was overtaken; trying again", base.snapshot_id)
-            except (PySparkException, Py4JJavaError):
-                if base.snapshot_id >= self.current().oldest_retained:
-                    raise
-                logger.info("Snapshot %d expired while in use; trying again", base.snapshot_id)
-            time.sleep(random.uniform(0, 0.1 * attempt))
-        raise CommitConflict(f"Other writers overtook {_ATTEMPTS} attempts on {self.location}")
-
-    def commit(self, base: Snapshot, change: Change) -> Snapshot:
-        """Write a change that was worked out from ``base``, and make it visible in one step."""
-        schema, layout = change.stored_schema or base.stored_schema, change.layout or base.layout
-        written = self.write_files(conform(change.rows, schema), layout, change.is_distributed)
-        while self._still_holds(change, base, head := self.current()):
-            list_path = self._write_file_list(head, change.replaces, written, layout)
-            snapshot = head.followed_by(
-                change.operation,
-                self.clock(),
-                stored_schema=schema,
-                layout=layout,
-                list_path=list_path,
-                progress={**head.progress, **(change.progress or {})},
-            )
-            if self.log.append(snapshot):
-                return snapshot
-            if list_path != head.list_path:
-                self.storage.remove(list_path)
-        if written:
-            self.storage.remove(written)
-        raise CommitConflict(f"{self.location} has changed since snapshot {base.snapshot_id}")
-
-    def commit_entry(self, snapshot: Snapshot) -> Snapshot:
-        """Commit a state that needs no new files. It must directly follow the newest entry."""
-        if not self.log.append(snapshot):
-            raise CommitConflict(f"Another writer took entry {snapshot.entry} of {self.location}")
-        return snapshot
-
-    def write_files(
-        self, rows: DataFrame, layout: Layout, is_distributed: bool = False
-    ) -> str | None:
-        """Write rows to a new data folder without committing them; None if there were none.
-
-        Rebalancing gives a small partition one file and splits a large or hot one over as many
-        tasks as its size needs. Sorting by key lets lookups skip most of a file.
-        """
-        partition = layout.partition_of_row()
-        placed = rows.withColumns(partition)
-        if not is_distributed:
-            placed = placed.hint("rebalance", *partition)
-        ordered = placed.sortWithinPartitions(*partition, *([layout.key] if layout.key else []))
-        folder = self.storage.new_folder(f"{DATA}/")
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            self.write_dataset(ordered, folder, list(partition))
-        if self.storage.holds_files(folder):
-            return folder
-        self.storage.remove(folder)
-        return None
-
-    def write_dataset(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        """Fill a folder from ``storage.new_folder``. The log, not a marker, says it's complete."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*partition_by).mode("append").parquet(self.storage.url(folder))
-
-    def _write_file_list(
-        self, head: Snapshot, replaced: Sequence[str], written: str | None, layout: Layout
-    ) -> str | None:
-        if not (replaced or written):
-            return head.list_path
-        files = self.files(head)
-        if replaced:
-            files = files.join(self._path_table(replaced), "file_path", "left_anti")
-        if written:
-            files = files.unionByName(self._describe_files(written, layout))
-        folder = self.storage.new_folder(f"{LISTS}/")
-        self.write_dataset(files.hint("rebalance"), folder)
-        return folder
-
-    def _describe_files(self, folder: str, layout: Layout) -> DataFrame:
-        """The files of a data folder in ``FILE_LIST_SCHEMA``. Only their footers are read."""
-        period, bucket = layout.partition_of_file(F.col("file_path")).values()
-        return (
-            read_files(self.spark, [self.storage.pattern(folder)], StructType())
-            .groupBy(_data_file_path().alias("file_path"), "_metadata.file_size")
-            .agg(F.count("*").alias("record_count"))
-            .withColumns({"ts_day": period, "key_bucket": bucket})
-        )
-
-    def _still_holds(self, change: Change, base: Snapshot, head: Snapshot) -> bool:
-        """Whether a change worked out from ``base`` is also right on top of ``head``."""
-        if head.snapshot_id == base.snapshot_id:
-            return True
-        since = map(self.log.read, range(base.entry + 1, head.entry + 1))
-        operations = {other.operation for other in since if other.snapshot_id != base.snapshot_id}
-        return (
-            operations <= set(change.unaffected_by)
-            and head.stored_schema == base.stored_schema
-            and not head.has_applied(change.progress)
-            and self._path_table(change.replaces)
-            .join(self.files(head), "file_path", "left_anti")
-            .isEmpty()
-        )
-
-    def _path_table(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+        rows = read_files(self.spark, map(self.storage.pattern, paths), snapshot.stored_schema)
+        return rows.withColumn(FILE, data_file_path())
 
 
-def path_list(files: DataFrame, column: str = "file_path") -> list[str]:
-    """Fetch file paths in order to plan a scan, which Spark does in one place for any table."""
-    return [row[0] for row in files.select(column).collect()]
+def data_file_path() -> Column:
+    """The path of the data file being scanned, from the table's location.
 
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows with exactly a schema's columns and types. Only hidden columns may be missing."""
-    given = rows.columns
-
-    def source(name: str) -> Column:
-        return F.lit(None) if name.startswith("_") and name not in given else F.col(name)
-
-    return rows.select(*(source(f.name).cast(f.dataType).alias(f.name) for f in schema))
-
-
-def _data_file_path() -> Column:
-    """The scanned file's path from the table's location.
-
-    Spark reports it URL-encoded, but these five segments never hold a character to encode.
+    Spark reports paths URL-encoded, but these five segments never hold a character to encode.
     """
     return F.substring_index("_metadata.file_path", "/", -5)
+
+
+def rows_per_file(scanned: DataFrame) -> dict[str, int]:
+    """How many of some rows from ``Table.scan`` lie in each file that holds any."""
+    return dict(scanned.groupBy(FILE).count().collect())

@@ -1,40 +1,51 @@
 """Append rows to a table, or merge a batch of versioned records into it."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from freshtable.operators import joins
+from freshtable.operators.joins import fits_broadcast, total_bytes
 from freshtable.operators.merge import (
     ARRIVAL,
     RECEIVED,
-    SUPERSEDED,
+    REPLACEMENT,
     MergeRule,
-    apply_updates,
-    find_inserts,
-    match_stored,
+    find_matches,
+    new_rows,
     stage_batch,
+    unchanged_rows,
 )
-from freshtable.tables.layout import BUCKET
+from freshtable.operators.rows import conform
+from freshtable.plans.compaction import TARGET_FILE_BYTES
+from freshtable.session import cached
+from freshtable.tables.commits import Change, commit, transact
+from freshtable.tables.layout import Layout
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import FILE, Change, Table, conform, path_list
+from freshtable.tables.table import FILE, Table, rows_per_file
 
 logger = logging.getLogger(__name__)
 
+# A merge writes what is left of a smaller file together with its partition's new rows.
+LARGE_FILE_BYTES = TARGET_FILE_BYTES // 2
+
 Progress = Mapping[str, int] | None
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    """A batch's size before and after deduplication; ``snapshot`` is None if it was skipped."""
+    """A batch's size before and after deduplication, and what it replaced in the table.
+
+    ``snapshot`` is None if nothing was committed, because the batch was empty or a repeat.
+    """
 
     received: int = 0
     staged: int = 0
+    rows_replaced: int = 0
     files_rewritten: int = 0
     snapshot: Snapshot | None = None
 
@@ -45,9 +56,9 @@ def append(table: Table, rows: DataFrame, progress: Progress = None) -> Snapshot
     def add(base: Snapshot) -> Snapshot:
         if base.has_applied(progress):
             return base
-        return table.commit(base, Change("append", rows, progress=progress))
+        return commit(table, base, Change("append", rows, progress=progress))
 
-    return table.transact(add)
+    return transact(table, add)
 
 
 def merge(
@@ -58,63 +69,69 @@ def merge(
     An empty batch writes nothing. ``progress`` marks are committed together with the rows, and
     a batch whose marks the table has reached is skipped; so it takes effect exactly once.
     """
-    return table.transact(lambda base: merge_into_snapshot(table, base, batch, rule, progress))
+    return transact(table, lambda base: merge_into_snapshot(table, base, batch, rule, progress))
 
 
 def merge_into_snapshot(
     table: Table, base: Snapshot, batch: DataFrame, rule: MergeRule, progress: Progress = None
 ) -> MergeResult:
-    """One attempt at ``merge``, for callers whose batch depends on the table's state."""
+    """One attempt at ``merge``, for callers whose batch depends on the table's state.
+
+    A stored row may lie on any day, so only the batch's buckets narrow the search for it, which
+    reads just key and version. If the winners are small enough to broadcast, neither that search
+    nor the rewrite of a large file shuffles any stored row. Otherwise both are shuffled joins.
+    """
     if base.has_applied(progress):
         logger.info("Skipping a batch that is already in %s: %s", table.location, progress)
         return MergeResult()
-    for name in filter(None, (rule.key, rule.version)):
-        if name not in base.schema.names:
-            raise ValueError(f"The merge needs {name!r}, which is no column of {table.location}")
-
-    typed = batch.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in base.schema})
-    needed = dict.fromkeys([*base.schema.names, *rule.arrival])
-    with cached(stage_batch(typed.select(*needed), rule)) as winners:
-        size = winners.agg(
-            F.sum(RECEIVED).alias("received"),
-            F.count("*").alias("staged"),
-            F.collect_set(base.layout.bucket_of(F.col(rule.key))).alias("buckets"),
-        ).first()
-        if not size.staged:
-            return MergeResult()
+    target = _with_arrival_column(base) if rule.remember_arrival else base
 
-        target = _with_arrival_column(base) if rule.remember_arrival else base
-        with cached(_find_matches(table, target, winners, rule, size)) as matches:
-            stale = path_list(matches.select(FILE).dropna().distinct(), FILE)
-            incoming = conform(winners, target.stored_schema)
-            rewritten = apply_updates(table.scan(target, stale).drop(FILE), incoming, rule)
+    with cached(stage_batch(_typed_for(base, batch, rule), rule)) as staged:
+        summary = _summarize(staged, base.layout, rule)
+        if not summary.staged:
+            return MergeResult()
+        winners, is_small = conform(staged, target.stored_schema), fits_broadcast(summary.bytes)
+        lookup = F.broadcast(winners) if is_small else winners
+
+        def unchanged_in(paths: set[str]) -> DataFrame:
+            return unchanged_rows(table.scan(target, paths).drop(FILE), lookup, rule)
+
+        sizes = table.file_sizes(base, base.layout.may_hold(rule.key, summary.buckets))
+        stored = table.scan(target, sizes).select(*rule.deciding_columns, FILE)
+        matches = find_matches(stored, lookup, rule)
+        # Uncached, the optimizer sees that an empty table has no matches, and drops the joins.
+        with cached(matches) if sizes else nullcontext():
+            stale = rows_per_file(matches.dropna(subset=REPLACEMENT))
+            large = {path for path in stale if is_small and sizes[path] >= LARGE_FILE_BYTES}
             change = Change(
                 "merge",
-                rewritten.unionByName(find_inserts(matches, incoming, rule)),
+                rows=new_rows(matches, winners, rule).unionByName(unchanged_in(set(stale) - large)),
+                placed_rows=unchanged_in(large) if large else None,
                 replaces=stale,
                 progress=progress,
                 stored_schema=target.stored_schema,
                 unaffected_by=["compact"],
             )
-            return MergeResult(size.received, size.staged, len(stale), table.commit(base, change))
+            snapshot = commit(table, base, change)
+    return MergeResult(summary.received, summary.staged, sum(stale.values()), len(stale), snapshot)
 
 
-def _find_matches(
-    table: Table, snapshot: Snapshot, winners: DataFrame, rule: MergeRule, size: Row
-) -> DataFrame:
-    """The winners' keys that are stored, with each ``FILE`` where they replace a row, else null.
+def _summarize(staged: DataFrame, layout: Layout, rule: MergeRule) -> Row:
+    return staged.agg(
+        F.sum(RECEIVED).alias("received"),
+        F.count("*").alias("staged"),
+        total_bytes(staged.schema).alias("bytes"),
+        F.collect_set(layout.bucket_of(F.col(rule.key))).alias("buckets"),
+    ).first()
 
-    A stored row may lie on any day, so only the batch's buckets narrow the search, and only
-    the deciding columns are read. If the batch is small enough to broadcast the hashes of its
-    keys, other rows are dropped during the scan and the table is never shuffled.
-    """
-    in_buckets = F.col(BUCKET).isin(size.buckets) if snapshot.layout.key == rule.key else None
-    stored = table.scan(snapshot, table.paths(snapshot, in_buckets))
-    if size.staged <= joins.BROADCAST_ROWS:
-        hashes = F.broadcast(winners.select(F.xxhash64(rule.key).alias("_hash")))
-        stored = stored.join(hashes, F.xxhash64(rule.key) == F.col("_hash"), "left_semi")
-    matched = match_stored(stored, winners.select(*rule.deciding_columns), rule, "inner")
-    return matched.select(rule.key, F.when(F.col(SUPERSEDED), F.col(FILE)).alias(FILE)).distinct()
+
+def _typed_for(snapshot: Snapshot, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """The batch's columns that the merge needs, in the types that the table gives them."""
+    for name in filter(None, (rule.key, rule.version)):
+        if name not in snapshot.schema.names:
+            raise ValueError(f"The merge needs {name!r}, which is no column of the table")
+    arrival = [batch.schema[name] for name in rule.arrival if name not in snapshot.schema.names]
+    return conform(batch, StructType([*snapshot.schema, *arrival]))
 
 
 def _with_arrival_column(snapshot: Snapshot) -> Snapshot:
@@ -122,11 +139,3 @@ def _with_arrival_column(snapshot: Snapshot) -> Snapshot:
         return snapshot
     arrival = StructField(ARRIVAL, ArrayType(LongType()))
     return replace(snapshot, stored_schema=StructType([*snapshot.stored_schema, arrival]))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

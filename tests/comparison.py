@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB's, through Arrow so that no time zone comes into play."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,28 +11,32 @@ from pyspark.sql import DataFrame
 
 from freshtable.sources.datasets import SCHEMAS
 
+Result = DataFrame | pa.Table
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples, with instants as UTC datetimes."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(_in_utc(column).to_pylist() for column in table.columns)))
 
 
-def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
+def assert_rows(actual: Result, expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order."""
     found, wanted = Counter(rows_of(actual)), Counter(expected)
-    missing, surplus = list((wanted - found).items()), list((found - wanted).items())
+    missing, surplus = list((wanted - found).elements()), list((found - wanted).elements())
     assert not (missing or surplus), (
-        f"{len(missing)} missing, such as {missing[:3]}; {len(surplus)} surplus, such as {surplus[:3]}"
+        f"{len(missing)} missing, such as {missing[:3]}; "
+        f"{len(surplus)} surplus, such as {surplus[:3]}"
     )
 
 
