@@ -7,29 +7,33 @@ pass is smaller than the one before. No node's neighbours are ever gathered in o
 """
 
 from collections.abc import Iterator
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshtable.operators.joins import lookup_join
 from freshtable.sources.scratch import materialize
 
+# Half a million links, at Spark's default of 10,000 rows per Arrow batch.
+_BATCHES_IN_MEMORY = 50
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give a ``component`` label to each ``node`` that links ``a`` to a different ``b``."""
-    edges = materialize(_distinct_edges(links), "edges")
+    """Give a ``component`` label to each ``node`` in a link from ``a`` to a different ``b``."""
     passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        stars = materialize(_flatten_within_tasks(edges, seed=len(passes)), "stars")
-        leaders = materialize(_choose_leaders(stars, seed=len(passes)), "leaders")
-        contracted = _relabel(_relabel(stars, "a", leaders), "b", leaders)
-        edges = materialize(_distinct_edges(contracted), "edges")
+    for seed in count():
+        stars = materialize(_flatten_within_tasks(_distinct_edges(links), seed), "stars")
+        if stars.isEmpty():
+            break
+        leaders = materialize(_choose_leaders(stars, seed), "leaders")
+        links = _relabel(_relabel(stars, "a", leaders), "b", leaders)
         passes.append(leaders)
 
-    labels = edges.toDF("node", "component").limit(0)
+    labels = stars.toDF("node", "component").limit(0)
     for leaders in reversed(passes):
         labels = _relabel(leaders, "component", labels)
     return labels
@@ -40,9 +44,13 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
+def _rank(end: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), end)
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    """For each node, whichever of itself and its neighbours ranks first."""
+    ends = [F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("node")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
@@ -53,16 +61,16 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _flatten_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """Replace each Arrow batch of edges by stars that connect the same nodes.
+    """Replace each bounded run of a task's edges by stars that connect the same nodes.
 
-    Each star is centred on its node of least hash, so the pass that follows contracts it whole.
+    Each star is centred on its first-ranked node, so the pass that follows contracts it whole.
     This saves the many cheap passes that would otherwise end the work.
     """
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = pa.concat_arrays([batch["a"], batch["b"]])
-            ranks = pa.concat_arrays([batch["a_rank"], batch["b_rank"]])
+        for run in map(pa.concat_batches, batched(batches, _BATCHES_IN_MEMORY)):
+            ends = pa.concat_arrays([run["a"], run["b"]])
+            ranks = pa.concat_arrays([run["a_rank"], run["b_rank"]])
             nodes = pc.unique(ends.take(pc.sort_indices(ranks)))
             a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
             root = np.arange(len(nodes))
@@ -73,5 +81,5 @@ def _flatten_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"a": nodes.take(root[leaves]), "b": nodes.take(leaves)})
 
-    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    ranked = edges.withColumns({f"{end}_rank": _rank(end, seed) for end in "ab"})
     return ranked.mapInArrow(to_stars, edges.schema)

@@ -6,11 +6,14 @@ undated row never changes. So the outcome of any number of batches takes a fixed
 shuffles. Batches are told apart by an integer column and applied in its ascending order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshtable.operators.joins import lookup_join
 from freshtable.operators.versions import Versioning, latest_per_key
+from freshtable.sources.scratch import materialize
 
 
 def replay_batches(records: DataFrame, versioning: Versioning, batch: str) -> DataFrame:
@@ -31,21 +34,22 @@ def batch_metrics(
 ) -> DataFrame:
     """Per batch: records received, winners, what became of them, and the table's size after."""
     key, version = versioning.key, versioning.version
-    narrow = records.select(batch, key, version, *versioning.arrival)
+    narrow = records.select(batch, *versioning.columns)
     stored_keys = stored.groupBy(key).agg(
         F.min(version).alias("_oldest"), F.count("*").alias("_stored_rows")
     )
     is_stored = F.col("_stored_rows").isNotNull()
     starting_version = F.when(is_stored, F.col("_oldest")).otherwise(F.col("_first_version"))
+    is_update = F.col("_is_peak") & (F.col("_new")[version] > starting_version)
     counts = (
-        _winners_in_sequence(narrow, versioning, batch)
+        _winners_in_sequence(narrow, versioning, batch, [version])
         .join(stored_keys, key, "left")
         .groupBy(batch)
         .agg(
             F.sum("_received").alias("received"),
             F.count("*").alias("winners"),
             F.count_if(F.col("_is_first") & ~is_stored).alias("inserted"),
-            F.count_if(F.col("_is_peak") & (F.col(version) > starting_version)).alias("updated"),
+            F.count_if(is_update).alias("updated"),
         )
     )
     inserted_so_far = F.sum("inserted").over(Window.orderBy(batch))
@@ -62,42 +66,49 @@ def change_feed(
     """One row per table row that a batch inserts or replaces, with its ``old_`` values."""
     key, version = versioning.key, versioning.version
     values = [name for name in stored.columns if name != key]
-    winners = _winners_in_sequence(records, versioning, batch)
-    inserted = winners.where("_is_first").join(stored.select(key).distinct(), key, "left_anti")
-
-    peaks = winners.where("_is_peak").select(key, batch, "_peak", F.struct(*values).alias("_new"))
-    starting_rows = stored.unionByName(inserted.select(*stored.columns))
-    replaced = lookup_join(starting_rows, peaks, key).where(F.col("_new")[version] > F.col(version))
-    was_replaced_before = F.col("_peak")[version] > F.col(version)
+    sequence = _winners_in_sequence(records, versioning, batch, values)
+    winners = materialize(sequence.where("_is_first OR _is_peak"), "winners")
+    is_first, peak = F.col("_is_first"), F.col("_peak")
 
-    def old(name: str) -> Column:
-        return F.when(was_replaced_before, F.col("_peak")[name]).otherwise(F.col(name))
+    def changes(rows: DataFrame, change_type: Column, old: Column) -> DataFrame:
+        old_values = (old[name].alias(f"old_{name}") for name in values)
+        return rows.select(batch, change_type.alias("change_type"), key, "_new.*", *old_values)
 
-    updates = replaced.select(
-        batch,
-        F.lit("update").alias("change_type"),
-        key,
-        "_new.*",
-        *(old(name).alias(f"old_{name}") for name in values),
+    # A new key's first winner is inserted. Unless that is undated, each later peak replaces it.
+    of_new_keys = winners.join(stored.select(key).distinct(), key, "left_anti").where(
+        is_first | F.col("_first_version").isNotNull()
+    )
+    # A stored row is replaced by each peak that is newer than the row was at the start.
+    of_stored_rows = lookup_join(stored, winners.where("_is_peak"), key).where(
+        F.col("_new")[version] > F.col(version)
+    )
+    stored_before = F.when(peak[version] > F.col(version), peak).otherwise(F.struct(*values))
+    return changes(of_new_keys, F.when(is_first, "insert").otherwise("update"), peak).union(
+        changes(of_stored_rows, F.lit("update"), stored_before)
     )
-    inserts = inserted.select(batch, F.lit("insert").alias("change_type"), key, *values)
-    return updates.unionByName(inserts, allowMissingColumns=True)
 
 
-def _winners_in_sequence(records: DataFrame, versioning: Versioning, batch: str) -> DataFrame:
-    """Each batch's winners, set against their key's winners in earlier batches.
+def _winners_in_sequence(
+    records: DataFrame, versioning: Versioning, batch: str, values: Sequence[str]
+) -> DataFrame:
+    """Each batch's winners, with ``values`` in ``_new``, set against their key's earlier ones.
 
     ``_peak`` is the newest of those, the earliest among equals, and ``_is_peak`` says that this
     winner is newer still. A window holds one row per batch, however busy its key is.
     """
     key, version = F.col(versioning.key), F.col(versioning.version)
     sequence = Window.partitionBy(key).orderBy(batch)
-    peak = F.max_by(F.struct(*records.columns), F.struct(version, F.bitwise_not(batch)))
+    earlier = sequence.rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.max_by(F.struct(*values), F.struct(version, F.bitwise_not(batch)))
     winners = latest_per_key(records, versioning, within=[batch], count_as="_received").select(
-        "*",
+        key,
+        batch,
+        "_received",
+        F.struct(*values).alias("_new"),
         (key.isNull() | (F.row_number().over(sequence) == 1)).alias("_is_first"),
         F.first(version).over(sequence).alias("_first_version"),
-        peak.over(sequence.rowsBetween(Window.unboundedPreceding, -1)).alias("_peak"),
+        F.when(key.isNotNull(), peak.over(earlier)).alias("_peak"),
     )
-    is_newer = F.coalesce(version > F.col("_peak")[versioning.version], version.isNotNull())
+    new_version, peak_version = (F.col(name)[versioning.version] for name in ("_new", "_peak"))
+    is_newer = F.coalesce(new_version > peak_version, new_version.isNotNull())
     return winners.withColumn("_is_peak", key.isNotNull() & is_newer)

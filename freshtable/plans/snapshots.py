@@ -88,7 +88,6 @@ def ancestry(snapshots: DataFrame) -> DataFrame:
     )
     chain = lookup_join(mark_current(snapshots), known_parents, "parent_id", "left").select(
         "snapshot_id",
-        "table_name",
         F.when(F.col("parent_table") == F.col("table_name"), F.col("parent_id")).alias("link"),
         F.when(F.col("is_current"), F.lit(0).cast("bigint")).alias("steps_back"),
     )
@@ -97,7 +96,7 @@ def ancestry(snapshots: DataFrame) -> DataFrame:
     while not chain.where(F.col("steps_back") == link_length - 1).isEmpty():
         chain = materialize(_follow_and_double_links(chain, link_length), "ancestry")
         link_length *= 2
-    return chain.select(
+    return snapshots.join(chain.dropna(subset="steps_back"), "snapshot_id", "left").select(
         "snapshot_id",
         "table_name",
         "steps_back",
@@ -106,17 +105,18 @@ def ancestry(snapshots: DataFrame) -> DataFrame:
 
 
 def _follow_and_double_links(chain: DataFrame, link_length: int) -> DataFrame:
-    reached = (
-        chain.dropna(subset=["link", "steps_back"])
-        .groupBy(F.col("link").alias("snapshot_id"))
-        .agg((F.min("steps_back") + link_length).alias("reached_after"))
-    )
+    """Mark what the known ancestors link to, and link every snapshot to its link's link.
+
+    A snapshot with neither link nor mark is left out, so short histories soon cost little.
+    """
     onward = chain.select(F.col("snapshot_id").alias("link"), F.col("link").alias("next_link"))
-    return lookup_join(
-        chain.join(reached, "snapshot_id", "left"), onward.dropna(), "link", "left"
-    ).select(
-        "snapshot_id",
-        "table_name",
-        F.col("next_link").alias("link"),
-        F.coalesce("steps_back", "reached_after").alias("steps_back"),
+    doubled = lookup_join(chain, onward.dropna(), "link", "left").select(
+        "snapshot_id", F.col("next_link").alias("link"), "steps_back"
+    )
+    reached = chain.dropna().select("link", F.lit(None), F.col("steps_back") + link_length)
+    return (
+        doubled.dropna("all", subset=["link", "steps_back"])
+        .union(reached)
+        .groupBy("snapshot_id")
+        .agg(F.max("link").alias("link"), F.min("steps_back").alias("steps_back"))
     )

@@ -1,5 +1,7 @@
 """Finding and removing the stored profiles that shouldn't be there."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from freshtable.reports import quality
 from freshtable.sources.datasets import load
 from freshtable.tables import deletes, inventory, retention
 
+logger = logging.getLogger(__name__)
+
 OUT_OF_RETENTION = "signup_ts < TIMESTAMP '2025-03-03 12:00:00Z' OR age > 120"
 
 
@@ -33,7 +37,10 @@ def invalid_profiles_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after its invalid profiles have been listed, counted and deleted."""
-    return deletes.refine(stored_profiles(spark, data_dir), profiles.INVALID).after
+    refinement = deletes.refine(stored_profiles(spark, data_dir), profiles.INVALID)
+    for example in refinement.examples:
+        logger.info("One of %d invalid profiles: %s", refinement.invalid_count, example)
+    return refinement.after
 
 
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:

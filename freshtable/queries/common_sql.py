@@ -85,6 +85,10 @@ def utc_day(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))::DATE"
 
 
+def utc_hour(instant: str) -> str:
+    return f"make_timestamptz(epoch_us(date_trunc('hour', make_timestamp(epoch_us({instant})))))"
+
+
 def newest(records: str, arrival: str = "record_id", key: str = "id") -> str:
     """The newest of the records for each key."""
     return f"""

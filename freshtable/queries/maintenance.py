@@ -15,7 +15,7 @@ from freshtable.sources.topics import FolderTopic
 from freshtable.streaming.ingest import start_ingest
 from freshtable.tables import inventory, retention
 from freshtable.tables.compaction import compact
-from freshtable.tables.definition import create_table
+from freshtable.tables.definition import checkpoint_location, create_table
 from freshtable.tables.deletes import refine
 from freshtable.tables.reads import read_with_partitions
 from freshtable.tables.writes import append, merge
@@ -82,7 +82,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_location(spark, "warehouse")
     table = create_table(spark, warehouse, profiles.TABLE_NAME, profiles.SCHEMA, profiles.LAYOUT)
     topic = FolderTopic(spark, f"{warehouse}/topics/users")
-    checkpoint = f"{warehouse}/checkpoints/{profiles.TABLE_NAME}"
+    checkpoint = checkpoint_location(warehouse, profiles.TABLE_NAME)
     for batch in record_batches(spark, data_dir):
         topic.publish(encode_records(batch, profiles.FIELDS, profiles.KEY, "record_id"))
         start_ingest(topic, table, checkpoint, profiles.MESSAGE_RULE).awaitTermination()

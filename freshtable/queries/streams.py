@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable import profiles
+from freshtable.operators.validation import salvage_records
 from freshtable.queries.common import (
     message_waves,
     new_table,
@@ -27,7 +28,8 @@ from freshtable.tables.definition import add_columns
 from freshtable.tables.deletes import delete_where, refine
 from freshtable.tables.layout import Layout
 from freshtable.tables.retention import expire_history
-from freshtable.tables.writes import append
+from freshtable.tables.table import Table
+from freshtable.tables.writes import append, merge
 
 MARCH_10, MARCH_11, MARCH_12, MARCH_13 = (
     datetime(2025, 3, day, tzinfo=UTC) for day in (10, 11, 12, 13)
@@ -57,9 +59,14 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine faulty messages on the way in, so each user keeps their newest sound profile."""
-    table, topic = new_table(spark), user_topic(spark, data_dir)
-    rejects = new_table(spark, ingest.QUARANTINE_SCHEMA, ingest.QUARANTINE_LAYOUT, "db.quarantine")
-    start_ingest(topic, table, _new_checkpoint(spark), quarantine=rejects).awaitTermination()
+    table, _ = _ingest_with_quarantine(spark, data_dir)
+    return table.read()
+
+
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a validated ingest, merge the quarantined messages whose version can be recovered."""
+    table, quarantine = _ingest_with_quarantine(spark, data_dir)
+    merge(table, salvage_records(quarantine.read()), profiles.ORDER_FREE_RULE)
     return table.read()
 
 
@@ -213,6 +220,13 @@ def replay_recorded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _ingest_with_quarantine(spark: SparkSession, data_dir: str) -> tuple[Table, Table]:
+    table, topic = new_table(spark), user_topic(spark, data_dir)
+    rejects = new_table(spark, ingest.QUARANTINE_SCHEMA, ingest.QUARANTINE_LAYOUT, "db.quarantine")
+    start_ingest(topic, table, _new_checkpoint(spark), quarantine=rejects).awaitTermination()
+    return table, rejects
+
+
 def _new_checkpoint(spark: SparkSession) -> str:
     return scratch_location(spark, "checkpoint")
 

@@ -12,7 +12,9 @@ from freshtable.queries.common_sql import (
     newest,
     states_after_each_batch,
     utc_day,
+    utc_hour,
 )
+from freshtable.queries.messages_sql import RECOVERED_VERSIONS
 
 
 def _newest_profiles(records: str) -> str:
@@ -23,6 +25,13 @@ NEWEST_PROFILES = _newest_profiles(DECODED)
 
 NEWEST_SOUND_PROFILES = _newest_profiles(f"FROM ({DECODED}) WHERE {FAULT} IS NULL")
 
+NEWEST_SOUND_OR_SALVAGED_PROFILES = _newest_profiles(f"""
+    FROM (
+        SELECT m.* REPLACE (coalesce(signup_ts, recovered_ts) AS signup_ts)
+        FROM ({DECODED}) m LEFT JOIN ({RECOVERED_VERSIONS}) USING ({POSITION})
+    ) WHERE {FAULT} IS NULL
+""")
+
 TABLE_AFTER_LATE_RECORDS = merged(
     "user_profiles",
     newest(f"({DECODED}) WHERE id IS NOT NULL AND signup_ts IS NOT NULL", POSITION),
@@ -56,8 +65,7 @@ FROM user_messages
 """
 
 HOURLY_HEALTH = f"""
-SELECT make_timestamptz(epoch_us(date_trunc('hour', make_timestamp(epoch_us(msg_ts)))))
-           AS hour_start,
+SELECT {utc_hour("msg_ts")} AS hour_start,
        count(*) AS row_count, sum(coalesce(octet_length(msg_value), 0))::BIGINT AS value_bytes,
        count(*) - count(id) AS no_id_count, count(*) - count(signup_ts) AS undated_count,
        count(*) FILTER (age < 0) AS invalid_count

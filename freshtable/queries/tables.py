@@ -13,7 +13,7 @@ from freshtable.profiles import RECORD_RULE
 from freshtable.queries.common import stored_legacy_profiles, stored_profiles
 from freshtable.sources.datasets import load
 from freshtable.sources.scratch import scratch_location
-from freshtable.tables import definition, reads
+from freshtable.tables import definition, inventory, reads
 from freshtable.tables.deletes import delete_where
 from freshtable.tables.layout import BUCKET
 from freshtable.tables.table import Table
@@ -146,6 +146,15 @@ def table_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's snapshots and their sizes after a load, a refinement and a rollback of that."""
+    table = stored_profiles(spark, data_dir)
+    loaded = table.current().snapshot_id
+    delete_where(table, profiles.INVALID)
+    definition.roll_back(table, loaded)
+    return inventory.history(table).select("snapshot_id", "parent_id", "operation", "row_count")
+
+
 def _rows_per_partition(rows: DataFrame, column: str) -> DataFrame:
     partition = profiles.LAYOUT.partition_of_row()[column]
     return rows.groupBy(partition.alias(column)).agg(F.count("*").alias("row_count"))

@@ -63,3 +63,15 @@ FROM (
 )
 GROUP BY ALL HAVING old_copies <> new_copies
 """
+
+# A delete that finds no row makes no snapshot.
+HISTORY_OF_AN_UNDONE_REFINEMENT = """
+SELECT row_number() OVER (ORDER BY step) - 1 AS snapshot_id, * EXCLUDE (step)
+FROM (
+    SELECT 0 AS step, NULL::BIGINT AS parent_id, 'create' AS operation, 0 AS row_count
+    UNION ALL SELECT 1, 0, 'append', count(*) FROM user_profiles
+    UNION ALL SELECT 2, 1, 'delete', count(*) FILTER ((age < 0) IS NOT TRUE) FROM user_profiles
+              HAVING min(age) < 0
+    UNION ALL SELECT 3, 1, 'rollback', count(*) FROM user_profiles
+)
+"""

@@ -45,6 +45,18 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.backlog(load(spark, data_dir, "user_messages"), ranges)
 
 
+def consumer_read_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the consumer's claim to have read every message exactly once."""
+    ranges = load(spark, data_dir, "batch_offsets")
+    return consumer.read_counts(load(spark, data_dir, "user_messages"), ranges)
+
+
+def consumer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By the hour, how long it took from sending a message until the table had it."""
+    ranges = load(spark, data_dir, "batch_offsets")
+    return consumer.freshness(load(spark, data_dir, "user_messages"), ranges)
+
+
 def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare table and topic user by user, to find missed, stale and conflicting profiles."""
     stored = load(spark, data_dir, "user_profiles")

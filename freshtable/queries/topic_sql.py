@@ -8,6 +8,7 @@ from freshtable.queries.common_sql import (
     POSITION,
     newest,
     utc_day,
+    utc_hour,
 )
 
 OFFSET_AUDIT = f"""
@@ -78,6 +79,32 @@ LEFT JOIN (
 GROUP BY ALL
 """
 
+_COMMITS_PER_MESSAGE = f"""
+SELECT m.*, count(batch_id) AS times_read, min(committed_at) AS committed_at
+FROM (SELECT DISTINCT {POSITION}, msg_ts FROM user_messages) m
+LEFT JOIN (FROM batch_offsets WHERE committed_at IS NOT NULL) b ON {IN_RANGE}
+GROUP BY ALL
+"""
+
+READ_COUNTS = f"""
+SELECT msg_partition, count(*) FILTER (times_read = 1) AS read_once,
+       count(*) FILTER (times_read > 1) AS read_again,
+       count(*) FILTER (times_read = 0 AND NOT is_pending) AS skipped,
+       count(*) FILTER (is_pending) AS pending
+FROM (SELECT *, {IS_PENDING} AS is_pending FROM ({_COMMITS_PER_MESSAGE}) m)
+GROUP BY ALL
+"""
+
+HOURLY_WAITS = f"""
+SELECT {utc_hour("msg_ts")} AS hour_start, count(*) AS message_count,
+       avg(wait_ms) AS mean_wait_ms, max(wait_ms) AS max_wait_ms
+FROM (
+    SELECT msg_ts, floor((epoch_us(committed_at) - epoch_us(msg_ts)) / 1000)::BIGINT AS wait_ms
+    FROM ({_COMMITS_PER_MESSAGE}) WHERE times_read > 0
+)
+GROUP BY ALL
+"""
+
 _KEYED = f"({DECODED}) WHERE id IS NOT NULL"
 
 RECONCILIATION = f"""

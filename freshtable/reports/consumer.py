@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshtable.operators.joins import join_offset_ranges
-from freshtable.operators.offsets import pending_messages, resume_points
+from freshtable.functions.timestamps import millis_between, utc_hour
+from freshtable.operators.joins import broadcast_if_small, join_offset_ranges, lookup_join
+from freshtable.operators.offsets import committed_ranges, pending_messages, resume_points
+from freshtable.operators.rows import holds
 from freshtable.sources.topics import POSITION
 
 
@@ -64,3 +66,43 @@ def backlog(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
             "oldest_pending_ts",
         )
     )
+
+
+def read_counts(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
+    """Per partition, whether the finished batches read each message exactly once.
+
+    A message that none of them read is ``skipped`` if the consumer has moved past it, else
+    ``pending``. The others were ``read_once`` or ``read_again``.
+    """
+    positions = messages.select(*POSITION).distinct()
+    reads = join_offset_ranges(positions, committed_ranges(batch_offsets)).select(*POSITION)
+    tallies = positions.union(reads).groupBy(*POSITION).agg((F.count("*") - 1).alias("times_read"))
+    points = broadcast_if_small(resume_points(batch_offsets))
+    times_read, is_passed = F.col("times_read"), holds("msg_offset < resume_offset")
+    return (
+        lookup_join(tallies, points, "msg_partition", "left")
+        .groupBy("msg_partition")
+        .agg(
+            F.count_if(times_read == 1).alias("read_once"),
+            F.count_if(times_read > 1).alias("read_again"),
+            F.count_if((times_read == 0) & is_passed).alias("skipped"),
+            F.count_if(~is_passed).alias("pending"),
+        )
+    )
+
+
+def freshness(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
+    """Per UTC hour of sending, how long messages waited for the first commit that held them."""
+    sent = messages.select(*POSITION, "msg_ts")
+    wait = millis_between("msg_ts", "committed_at")
+    return (
+        join_offset_ranges(sent, committed_ranges(batch_offsets))
+        .groupBy(*sent.columns)
+        .agg(F.min("committed_at").alias("committed_at"))
+        .groupBy(utc_hour("msg_ts").alias("hour_start"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.avg(wait).alias("mean_wait_ms"),
+            F.max(wait).alias("max_wait_ms"),
+        )
+    )

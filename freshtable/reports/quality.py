@@ -105,12 +105,11 @@ def linked_accounts(accounts: DataFrame) -> DataFrame:
     """
     accounts = accounts.dropna(subset="id")
     email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
-    with_address = accounts.where(F.col("email").contains("@"))
-    uses = with_address.select("id", email.alias("email")).distinct()
+    uses = accounts.where(F.col("email").contains("@")).select("id", email.alias("email"))
     shared = (
         uses.groupBy("email")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("ids"))
-        .where(F.col("ids") > 1)
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .where(F.col("first_id") != F.col("last_id"))
     )
     links = lookup_join(uses, shared, "email").select("first_id", "id").toDF("a", "b")
 

@@ -25,18 +25,18 @@ from freshtable.session import scoped_settings
 from freshtable.sources.parquet import fill_folder, read_files
 from freshtable.tables.layout import Layout
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import DATA, LISTS, Table, data_file_path
+from freshtable.tables.table import DATA, LISTS, Table, relative_path
 
 logger = logging.getLogger(__name__)
 
 _ATTEMPTS = 12
-_JOB_SETTINGS = {
+JOB_SETTINGS = {
     # Skew handling rests on adaptive execution, which streaming sessions may switch off.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
-_WRITE_SETTINGS = {
-    **_JOB_SETTINGS,
+WRITE_SETTINGS = {
+    **JOB_SETTINGS,
     # Shuffled rows shrink to about half in Parquet, so this aims at files of 128 MiB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # A small write spends its time on opening files, which is worth spreading over all cores.
@@ -80,7 +80,7 @@ def transact(table: Table, job: Callable[[Snapshot], Result]) -> Result:
     for attempt in range(_ATTEMPTS):
         base = table.current()
         try:
-            with scoped_settings(table.spark, _JOB_SETTINGS):
+            with scoped_settings(table.spark, JOB_SETTINGS):
                 return job(base)
         except CommitConflict:
             logger.info("Snapshot %d was overtaken; trying again", base.snapshot_id)
@@ -140,7 +140,7 @@ def write_data_files(table: Table, base: Snapshot, change: Change) -> str | None
     ordered = reduce(DataFrame.union, parts).sortWithinPartitions(*order)
 
     folder = table.storage.new_folder(f"{DATA}/")
-    with scoped_settings(ordered.sparkSession, _WRITE_SETTINGS):
+    with scoped_settings(ordered.sparkSession, WRITE_SETTINGS):
         fill_folder(ordered, table.storage.url(folder), list(partition))
     if table.storage.holds_files(folder):
         return folder
@@ -168,8 +168,9 @@ def _describe_files(table: Table, folder: str, layout: Layout) -> DataFrame:
     period, bucket = layout.partition_of_file(F.col("file_path")).values()
     return (
         read_files(table.spark, [table.storage.pattern(folder)], StructType())
-        .groupBy(data_file_path().alias("file_path"), "_metadata.file_size")
+        .groupBy("_metadata.file_path", "_metadata.file_size")
         .agg(F.count("*").alias("record_count"))
+        .withColumn("file_path", relative_path("file_path"))
         .withColumns({"ts_day": period, "key_bucket": bucket})
     )
 

@@ -75,8 +75,6 @@ def refine(table: Table, invalid: Condition) -> Refinement:
     if not examples:
         logger.info("No row of %s is invalid", table.location)
         return Refinement(before, 0, examples, before)
-    for example in examples:
-        logger.info("Invalid: %s", example)
     invalid_count = delete_where(table, invalid)
     logger.info("Deleted %d invalid rows from %s", invalid_count, table.location)
     return Refinement(before, invalid_count, examples, table.read())

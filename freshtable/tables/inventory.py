@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from freshtable.operators.joins import lookup_join
 from freshtable.plans.snapshots import file_churn
+from freshtable.plans.storage import broken_files
 from freshtable.sources.parquet import no_rows, read_files
 from freshtable.tables.log import ENTRY_FILE, ENTRY_FOLDERS, LOG, Snapshot
 from freshtable.tables.table import DATA, FILE_LIST_SCHEMA, LISTS, Table
@@ -72,6 +73,13 @@ def storage_objects(table: Table) -> DataFrame:
     )
 
 
+def damaged_files(table: Table) -> DataFrame:
+    """The data files that a retained snapshot lists, but storage lacks or has in another size."""
+    retained = snapshots(table)
+    files = snapshot_files(table, retained)
+    return broken_files(retained, files, storage_objects(table)).drop("table_name")
+
+
 def rows_on_disk(table: Table) -> DataFrame:
     """The rows of every data file in the table's folder, to verify that deleted ones are gone."""
     schema = table.current().schema

@@ -36,7 +36,10 @@ _REMOVAL_BATCH = 1000
 
 @dataclass(frozen=True)
 class Cleanup:
-    """How many free paths were removed, and how many of other runs wait in ``deletion_list``."""
+    """How many free paths were removed, and how many of other runs are still in storage.
+
+    ``deletion_list`` is then a Parquet dataset with the ``url`` of each free file or folder.
+    """
 
     removed: int = 0
     waiting: int = 0
@@ -101,7 +104,8 @@ def _expire(table: Table, cutoff: datetime | None) -> Cleanup:
 def _free(table: Table, files: DataFrame) -> Cleanup:
     storage = table.storage
     folder = storage.new_folder(f"{DELETIONS}/")
-    fill_folder(files.select("file_path"), storage.url(folder))
+    url = F.concat(F.lit(storage.url("")), "file_path").alias("url")
+    fill_folder(files.select("file_path", url), storage.url(folder))
     listed = read_files(table.spark, [storage.pattern(folder)], "file_path STRING")
     removed, waiting = _remove_own(storage, listed)
     logger.info("Removed %d unused paths from %s", removed, table.location)

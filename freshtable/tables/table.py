@@ -105,15 +105,15 @@ class Table:
         if not paths:
             return no_rows(self.spark, snapshot.stored_schema).withColumn(FILE, F.lit(""))
         rows = read_files(self.spark, map(self.storage.pattern, paths), snapshot.stored_schema)
-        return rows.withColumn(FILE, data_file_path())
+        return rows.withColumn(FILE, relative_path("_metadata.file_path"))
 
 
-def data_file_path() -> Column:
-    """The path of the data file being scanned, from the table's location.
+def relative_path(data_file_url: str) -> Column:
+    """A column of data files' addresses as paths from their table's location.
 
-    Spark reports paths URL-encoded, but these five segments never hold a character to encode.
+    Spark reports addresses URL-encoded, but these five segments hold no character to encode.
     """
-    return F.substring_index("_metadata.file_path", "/", -5)
+    return F.substring_index(data_file_url, "/", -5)
 
 
 def rows_per_file(scanned: DataFrame) -> dict[str, int]:
