@@ -12,7 +12,7 @@ from freshtable import profiles
 from freshtable.operators.messages import decode_messages
 from freshtable.sources.datasets import dataset_location, load
 from freshtable.sources.scratch import scratch_location
-from freshtable.sources.topics import FolderTopic
+from freshtable.sources.topics import FolderTopic, spread_over_cores
 from freshtable.tables.definition import create_table
 from freshtable.tables.layout import Layout
 from freshtable.tables.table import Clock, Table, utc_now
@@ -54,11 +54,16 @@ def new_topic(spark: SparkSession) -> FolderTopic:
     return FolderTopic(spark, scratch_location(spark, "topic")).create()
 
 
+def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_messages``, for a query that reads their payloads."""
+    return spread_over_cores(load(spark, data_dir, "user_messages"))
+
+
 def decoded_messages(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = profiles.FIELDS
 ) -> DataFrame:
     """``user_messages`` with these profile fields of their payloads."""
-    return decode_messages(load(spark, data_dir, "user_messages"), profiles.schema_of(*fields))
+    return decode_messages(messages_to_parse(spark, data_dir), profiles.schema_of(*fields))
 
 
 def record_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:

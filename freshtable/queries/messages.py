@@ -9,7 +9,7 @@ from freshtable.functions import payloads
 from freshtable.functions.timestamps import parse_wire_timestamp
 from freshtable.operators import validation
 from freshtable.operators.messages import PAYLOAD, decode_messages, encode_records, parse_messages
-from freshtable.queries.common import decoded_messages, new_topic
+from freshtable.queries.common import decoded_messages, messages_to_parse, new_topic
 from freshtable.sources.datasets import load
 from freshtable.sources.scratch import scratch_location
 from freshtable.sources.topics import POSITION
@@ -67,7 +67,7 @@ def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared fields of every payload as text columns, before their types are enforced."""
     as_text = StructType([StructField(name, StringType()) for name in profiles.FIELDS])
-    flat = decode_messages(load(spark, data_dir, "user_messages"), as_text)
+    flat = decode_messages(messages_to_parse(spark, data_dir), as_text)
     return flat.select(*POSITION, *profiles.FIELDS).withColumnsRenamed(
         {"signup_ts": "signup_text", "age": "age_text"}
     )
@@ -95,12 +95,12 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the strict pattern rejects, read leniently so they can still be merged."""
-    return validation.recover_versions(load(spark, data_dir, "user_messages"))
+    return validation.recover_versions(messages_to_parse(spark, data_dir))
 
 
 def message_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose key disagrees with their payload's id."""
-    return validation.key_mismatches(load(spark, data_dir, "user_messages"))
+    return validation.key_mismatches(messages_to_parse(spark, data_dir))
 
 
 def _encoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +109,4 @@ def _encoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_messages(load(spark, data_dir, "user_messages"), profiles.SCHEMA)
+    return parse_messages(messages_to_parse(spark, data_dir), profiles.SCHEMA)

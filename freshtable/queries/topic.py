@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freshtable import profiles
 from freshtable.operators.versions import version_history
 from freshtable.profiles import KEY, MESSAGE_RULE, VERSION
-from freshtable.queries.common import decoded_messages
+from freshtable.queries.common import decoded_messages, messages_to_parse
 from freshtable.reports import consumer, quality, topic, traffic
 from freshtable.sources.datasets import load
 from freshtable.sources.parquet import write_and_reread
@@ -30,7 +30,7 @@ def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use, to decide on schema changes."""
-    return topic.schema_drift(load(spark, data_dir, "user_messages"), profiles.FIELDS)
+    return topic.schema_drift(messages_to_parse(spark, data_dir), profiles.FIELDS)
 
 
 def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

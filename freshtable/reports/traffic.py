@@ -13,10 +13,8 @@ _HLL_BITS = 14
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
-# Sketches of frequent keys are merged in this many tasks before one task merges the results.
-_MERGE_TASKS = 64
-# The share of a fitted daily trend that is trusted to continue.
-_TREND_DAMPING = 0.8
+# The tasks' sketches of frequent keys are merged into this many, so that none merges them all.
+_SKETCH_LANES = 64
 
 
 def distinct_keys_by_day(records: DataFrame, key: str) -> DataFrame:
@@ -38,25 +36,24 @@ def distinct_keys_by_day(records: DataFrame, key: str) -> DataFrame:
 def hot_keys(records: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Every key with at least ``share`` of the keyed rows, and none with less than half of it.
 
-    One pass with a frequent-items sketch, whose counts are off by under a fifth of ``share``.
+    One pass fills a fixed number of frequent-items sketches, whose counts are then added up.
+    They are off by under a fifth of ``share``.
     """
-    tracked, reported = int(20 / share), int(2 / share)
-    sketches = (
+    tracked = int(20 / share)
+    lanes = (
         records.dropna(subset=key)
-        .select(F.col(key).alias("key"), (F.spark_partition_id() % _MERGE_TASKS).alias("lane"))
+        .select(F.col(key).alias("key"), (F.spark_partition_id() % _SKETCH_LANES).alias("lane"))
         .groupBy("lane")
         .agg(
-            F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"),
+            F.expr(f"approx_top_k(key, {tracked}, {tracked})").alias("frequent"),
             F.count("*").alias("rows"),
         )
-    )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("rows").alias("total_rows"),
+        .withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
     )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_rows")
-        .toDF(key, "estimated_rows", "total_rows")
+        lanes.select(F.inline("frequent"), "total_rows")
+        .groupBy(F.col("item").alias(key))
+        .agg(F.sum("count").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
 
@@ -78,24 +75,30 @@ def lateness_quantiles(records: DataFrame, version: str) -> DataFrame:
 def forecast_day(messages: DataFrame, day_start: datetime, history_days: int = 6) -> DataFrame:
     """Forecast the messages of each of the 24 hours from ``day_start``, from earlier ones only.
 
-    The day's total follows a damped linear trend. It is shared out by each clock hour's mean
-    without its highest and lowest day, so an outage and the burst after it don't recur.
-    ``baseline`` is the hour's plain mean, and ``actual`` its count, to measure the forecast by.
+    Each clock hour's highest and lowest count are first replaced by the next ones, so that one
+    outage or burst doesn't recur. The day's total then follows the linear trend, and is shared
+    out by the hours' means. ``baseline`` is an hour's plain mean and ``actual`` its count, to
+    measure the forecast by.
     """
     if history_days < 3:
         raise ValueError("A forecast needs at least three days of history")
-    counts = _hourly_counts(messages, day_start, history_days)
-    day, count = F.floor(F.col("hour") / 24), F.col("count")
+    day, clock_hour, count = F.floor(F.col("hour") / 24), F.pmod("hour", F.lit(24)), F.col("count")
     past = F.when(day < 0, count)
-    hours = counts.groupBy(F.pmod("hour", F.lit(24)).alias("hour")).agg(
-        F.sum(F.when(day == 0, count)).alias("actual"),
-        F.avg(past).alias("baseline"),
-        F.regr_intercept(past, day).alias("on_trend"),
-        (F.sum(past) - F.max(past) - F.min(past)).alias("weight"),
+    ranked = F.sort_array(F.collect_list(past).over(Window.partitionBy(clock_hour)))
+    clipped = F.least(F.greatest(count, F.element_at(ranked, 2)), F.element_at(ranked, -2))
+    hours = (
+        _hourly_counts(messages, day_start, history_days)
+        .withColumn("usual", F.when(day < 0, clipped))
+        .groupBy(clock_hour.alias("hour"))
+        .agg(
+            F.sum(F.when(day == 0, count)).alias("actual"),
+            F.avg(past).alias("baseline"),
+            F.regr_intercept("usual", day).alias("on_trend"),
+            F.sum("usual").alias("weight"),
+        )
     )
     whole_day = Window.partitionBy()
-    expected = F.col("baseline") + _TREND_DAMPING * (F.col("on_trend") - F.col("baseline"))
-    total = F.greatest(F.sum(expected).over(whole_day), F.lit(0.0))
+    total = F.greatest(F.sum("on_trend").over(whole_day), F.lit(0.0))
     share = F.try_divide("weight", F.sum("weight").over(whole_day))
     first_second = F.unix_seconds(F.lit(day_start)) + F.col("hour") * SECONDS_PER_HOUR
     return hours.select(

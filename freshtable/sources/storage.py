@@ -47,10 +47,8 @@ class Storage:
         """Whether there is a file at any depth below a folder."""
         return self._fs.listFiles(self._path(folder), True).hasNext()
 
-    def last_name(self, glob: str) -> str | None:
-        """The name of the match that sorts last."""
-        matches = self._fs.globStatus(self._hadoop_path(self.pattern(glob)))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has_match(self, glob: str) -> bool:
+        return bool(self._fs.globStatus(self._hadoop_path(self.pattern(glob))))
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -90,21 +88,19 @@ class Storage:
             if not self.exists(name):
                 raise OSError(f"Could not rename {self.url(folder)} to {self.url(name)}")
             return False
-        nested = f"{name}/{PurePosixPath(folder).name}"
-        won = not self.exists(nested)
         _own_folders.discard(self.url(folder))
-        _own_folders.add(self.url(name if won else nested))
-        if not won:
-            self.remove(nested)
-        return won
-
-    def own_folder_of(self, path: str) -> str | None:
-        """The folder made by this process that is or holds ``path``, if there is one."""
+        nested = f"{name}/{PurePosixPath(folder).name}"
+        if not self.exists(nested):
+            return True
+        _own_folders.add(self.url(nested))
+        self.remove(nested)
+        return False
+
+    def is_own(self, path: str) -> bool:
+        """Whether a path is, or lies in, a folder that this process made with ``new_folder``."""
         parts = path.split("/")
-        if ".." in parts:
-            return None
         folders = ("/".join(parts[:depth]) for depth in range(1, len(parts) + 1))
-        return next((folder for folder in folders if self.url(folder) in _own_folders), None)
+        return ".." not in parts and any(self.url(folder) in _own_folders for folder in folders)
 
     def remove(self, path: str) -> None:
         """Remove a file or folder that this process made; refuses anything else."""
@@ -114,7 +110,7 @@ class Storage:
         _own_folders.discard(self.url(path))
 
     def _require_own(self, path: str) -> None:
-        if self.own_folder_of(path) is None:
+        if not self.is_own(path):
             raise PermissionError(f"{self.url(path)} was not made by this process")
 
     def _path(self, path: str):

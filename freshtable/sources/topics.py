@@ -107,6 +107,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            # Otherwise one task reads and decodes all of a partition, however busy it is.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
@@ -122,6 +124,15 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def spread_over_cores(messages: DataFrame) -> DataFrame:
+    """Messages as read, or dealt to all cores if most of those would otherwise stand idle.
+
+    Decoding costs several times as much as a shuffle, so that pays for a few large files.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores) if 4 * messages.rdd.getNumPartitions() <= cores else messages
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in ``MESSAGE_SCHEMA``."""
     return records.select(

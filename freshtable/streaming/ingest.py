@@ -13,7 +13,7 @@ from freshtable.operators.merge import MergeRule
 from freshtable.operators.messages import decode_messages
 from freshtable.operators.validation import validate_messages
 from freshtable.session import cached
-from freshtable.sources.topics import MESSAGE_SCHEMA, Topic
+from freshtable.sources.topics import MESSAGE_SCHEMA, Topic, spread_over_cores
 from freshtable.streaming.progress import observe_arrivals
 from freshtable.streaming.sinks import MicroBatch, start_batches
 from freshtable.tables.commits import CommitConflict, transact
@@ -58,12 +58,12 @@ def start_ingest(
     """
 
     def merge_all(target: Table, base: Snapshot, batch: MicroBatch) -> MergeResult:
-        records = decode_messages(batch.rows, base.schema)
+        records = decode_messages(spread_over_cores(batch.rows), base.schema)
         return merge_into_snapshot(target, base, records.where(admit), rule, batch.progress)
 
     def merge_sound(target: Table, base: Snapshot, batch: MicroBatch) -> MergeResult:
         is_sound = F.col("reason").isNull()
-        with cached(validate_messages(batch.rows, base.schema)) as judged:
+        with cached(validate_messages(spread_over_cores(batch.rows), base.schema)) as judged:
             append(quarantine.in_session(target.spark), judged.where(~is_sound), batch.progress)
             records = judged.where(is_sound)
             return merge_into_snapshot(target, base, records.where(admit), rule, batch.progress)

@@ -8,7 +8,7 @@ from freshtable.operators.joins import lookup_join
 from freshtable.plans.snapshots import file_churn
 from freshtable.plans.storage import broken_files
 from freshtable.sources.parquet import no_rows, read_files
-from freshtable.tables.log import ENTRY_FILE, ENTRY_FOLDERS, LOG, Snapshot
+from freshtable.tables.log import Snapshot, entry_path
 from freshtable.tables.table import DATA, FILE_LIST_SCHEMA, LISTS, Table
 
 _ENTRY_SCHEMA = (
@@ -16,16 +16,18 @@ _ENTRY_SCHEMA = (
     " operation STRING, list_path STRING"
 )
 
+# A killed job leaves its files in hidden folders, which Spark lists only when they are named.
+_UNFINISHED = f"{{{DATA},{LISTS}}}/*/_temporary/*"
+_WRITTEN_FOLDERS = (DATA, LISTS, _UNFINISHED, f"{_UNFINISHED}/_temporary/*")
+
 
 def snapshots(table: Table, as_of: Snapshot | None = None) -> DataFrame:
     """The retained snapshots, now or when ``as_of`` was the newest log entry."""
     as_of = as_of or table.current()
-    entries = [table.storage.pattern(f"{ENTRY_FOLDERS}/{ENTRY_FILE}")]
-    snapshot_id = F.col("snapshot_id")
+    entries = map(entry_path, range(as_of.oldest_retained, as_of.snapshot_id + 1))
     return (
-        read_files(table.spark, entries, _ENTRY_SCHEMA, "json", ignoreMissingFiles=True)
-        .where(snapshot_id.between(as_of.oldest_retained, as_of.snapshot_id))
-        .where(snapshot_id == F.col("entry"))
+        read_files(table.spark, map(table.storage.pattern, entries), _ENTRY_SCHEMA, "json")
+        .where(F.col("snapshot_id") == F.col("entry"))
         .select(
             "snapshot_id",
             F.lit(table.location.rpartition("/")[2]).alias("table_name"),
@@ -63,9 +65,9 @@ def history(table: Table) -> DataFrame:
 
 
 def storage_objects(table: Table) -> DataFrame:
-    """The data files, file lists and log entries in the table's folder, committed or not."""
-    folders = map(table.storage.pattern, filter(table.storage.exists, (DATA, LISTS, LOG)))
-    path = F.regexp_extract("path", f"^.*/(({DATA}|{LISTS}|{LOG})/.+)$", 1)
+    """The data files and file lists in the table's folder, committed or not."""
+    folders = map(table.storage.pattern, filter(table.storage.has_match, _WRITTEN_FOLDERS))
+    path = F.regexp_extract("path", f"^.*/(({DATA}|{LISTS})/.+)$", 1)
     return read_files(table.spark, folders, None, "binaryFile", ignoreMissingFiles=True).select(
         path.alias("file_path"),
         F.col("length").alias("file_size"),

@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 from freshtable.sources.storage import Storage
 from freshtable.tables.layout import Layout
 
-LOG = "log"
-ENTRY_FOLDERS = f"{LOG}/[0-9]*"
-ENTRY_FILE = "entry.json"
+_LOG = "log"
+_ENTRY_FILE = "entry.json"
 
 
 @dataclass(frozen=True)
@@ -65,17 +64,29 @@ class Snapshot:
 
 
 class CommitLog:
-    """Reads and appends entries. Each number can be taken once, which orders all writers."""
+    """Reads and appends entries.
+
+    Entries are numbered from 0 without gaps and are never removed. So each number can be taken
+    only once, which orders all writers.
+    """
 
     def __init__(self, storage: Storage):
         self._storage = storage
+        self._last_seen = -1
 
     def latest(self) -> Snapshot | None:
-        name = self._storage.last_name(ENTRY_FOLDERS)
-        return self.read(int(name)) if name else None
+        """The newest entry, found with a few probes rather than by listing a long history."""
+        entry, stride = self._last_seen, 1
+        while stride:
+            if self._storage.exists(entry_path(entry + stride)):
+                entry, stride = entry + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = entry
+        return self.read(entry) if entry >= 0 else None
 
     def read(self, entry: int) -> Snapshot:
-        fields = json.loads(self._storage.read_text(f"{entry_folder(entry)}/{ENTRY_FILE}"))
+        fields = json.loads(self._storage.read_text(entry_path(entry)))
         return Snapshot(
             committed_at=datetime.fromisoformat(fields.pop("committed_at")),
             stored_schema=StructType.fromJson(fields.pop("stored_schema")),
@@ -89,10 +100,14 @@ class CommitLog:
             "committed_at": snapshot.committed_at.isoformat(),
             "stored_schema": snapshot.stored_schema.jsonValue(),
         }
-        draft = self._storage.new_folder(f"{LOG}/_draft-")
-        self._storage.write_text(f"{draft}/{ENTRY_FILE}", json.dumps(fields))
-        return self._storage.publish(draft, entry_folder(snapshot.entry))
+        draft = self._storage.new_folder(f"{_LOG}/_draft-")
+        self._storage.write_text(f"{draft}/{_ENTRY_FILE}", json.dumps(fields))
+        return self._storage.publish(draft, _entry_folder(snapshot.entry))
+
+
+def entry_path(entry: int) -> str:
+    return f"{_entry_folder(entry)}/{_ENTRY_FILE}"
 
 
-def entry_folder(entry: int) -> str:
-    return f"{LOG}/{entry:012d}"
+def _entry_folder(entry: int) -> str:
+    return f"{_LOG}/{entry:012d}"

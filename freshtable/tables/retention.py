@@ -15,14 +15,15 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshtable.operators.joins import lookup_join
 from freshtable.plans.retention import expiry_decisions, freed_files, unreferenced_objects
 from freshtable.sources.parquet import fill_folder, read_files
 from freshtable.sources.storage import Storage
 from freshtable.tables import inventory
 from freshtable.tables.commits import commit_entry, transact
 from freshtable.tables.deletes import delete_keys
-from freshtable.tables.log import LOG, Snapshot, entry_folder
-from freshtable.tables.table import DATA, Table
+from freshtable.tables.log import Snapshot
+from freshtable.tables.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -59,20 +60,18 @@ def expire_history(table: Table) -> Cleanup:
 def purge_unreferenced_files(table: Table, grace: timedelta = DEFAULT_GRACE) -> Cleanup:
     """Free whatever no retained snapshot uses and is older than ``grace``.
 
-    That is what failed jobs left behind, and the log entries of expired snapshots. The files
-    of a running job look no different, so ``grace`` must exceed the longest job.
+    That is mostly what failed jobs left behind. The files of a running job look no different,
+    so ``grace`` must exceed the longest job.
     """
     # List first: a commit that lands in between then only makes more files referenced.
     cutoff, listing = table.clock() - grace, inventory.storage_objects(table)
-    head = table.current()
-    snapshots = inventory.snapshots(table, head)
-
-    # A file list or a log entry is a folder, which stays or goes as a whole.
-    path = F.col("file_path")
-    unit = F.when(path.startswith(f"{DATA}/"), path).otherwise(F.substring_index(path, "/", 2))
-    units = listing.groupBy(unit.alias("file_path")).agg(F.max("modified_at").alias("modified_at"))
-    is_retained_entry = path.startswith(f"{LOG}/") & (path >= entry_folder(head.oldest_retained))
-    candidates, files = units.where(~is_retained_entry), inventory.snapshot_files(table, snapshots)
+    snapshots = inventory.snapshots(table)
+    files = inventory.snapshot_files(table, snapshots)
+    candidates = (
+        _widen_to_unused_folders(listing, files)
+        .groupBy("file_path")
+        .agg(F.max("modified_at").alias("modified_at"))
+    )
     return _free(table, unreferenced_objects(candidates, snapshots, files, cutoff))
 
 
@@ -98,7 +97,22 @@ def _expire(table: Table, cutoff: datetime | None) -> Cleanup:
     snapshots = transact(table, record_expiry)
     if snapshots is None:
         return Cleanup()
-    return _free(table, freed_files(snapshots, inventory.snapshot_files(table, snapshots)))
+    files = inventory.snapshot_files(table, snapshots)
+    in_use = lookup_join(files, snapshots.where("NOT expires"), "snapshot_id", "left_semi")
+    freed = freed_files(snapshots, files).select("file_path")
+    return _free(table, _widen_to_unused_folders(freed, in_use).distinct())
+
+
+def _widen_to_unused_folders(files: DataFrame, in_use: DataFrame) -> DataFrame:
+    """Give a file the path of its whole write instead, if no data file of that is in use.
+
+    Storage removes one folder much faster than the many files in it one by one.
+    """
+    folder = F.substring_index("file_path", "/", 2).alias("folder")
+    used = in_use.select(folder, F.lit(True).alias("is_used")).distinct()
+    path = F.when(F.col("is_used"), F.col("file_path")).otherwise(F.col("folder"))
+    marked = lookup_join(files.select("*", folder), used, "folder", "left")
+    return marked.withColumn("file_path", path).select(*files.columns)
 
 
 def _free(table: Table, files: DataFrame) -> Cleanup:
@@ -118,15 +132,11 @@ def _free(table: Table, files: DataFrame) -> Cleanup:
 
 def _remove_own(storage: Storage, listed: DataFrame) -> tuple[int, int]:
     """Remove the listed paths that this process made; count them and the others."""
-    removed, waiting, thinned_folders = 0, 0, set()
+    removed, waiting = 0, 0
     with ThreadPoolExecutor(_REMOVAL_THREADS) as pool:
         for rows in batched(listed.toLocalIterator(), _REMOVAL_BATCH):
-            own = {path: folder for (path,) in rows if (folder := storage.own_folder_of(path))}
+            own = [path for (path,) in rows if storage.is_own(path)]
             list(pool.map(storage.remove, own))
-            thinned_folders.update(folder for path, folder in own.items() if path != folder)
             removed += len(own)
             waiting += len(rows) - len(own)
-    for folder in thinned_folders:
-        if not storage.holds_files(folder):
-            storage.remove(folder)
     return removed, waiting

@@ -44,7 +44,7 @@ def utc_now() -> datetime:
 
 
 class Table:
-    """A handle on the table at a location. It caches nothing, so every read is current."""
+    """A handle on the table at a location. Every read sees the commits made until then."""
 
     def __init__(self, spark: SparkSession, location: str, clock: Clock = utc_now):
         if not location:

@@ -104,6 +104,22 @@ def test_abandoned_files_are_purged_only_after_the_grace_period(spark, table, af
     assert_rows(table.read(), [user("live", 1)])
 
 
+def test_a_purge_finds_what_a_killed_job_left_in_hidden_folders(spark, table, after):
+    assert retention.purge_unreferenced_files(table) == Cleanup()
+    for hidden in ("_temporary/0/task_1", "_temporary/0/_temporary/attempt_1"):
+        folder = f"{table.storage.new_folder('data/')}/{hidden}"
+        profiles_frame(spark, [user("lost", 1)]).write.parquet(table.storage.url(folder))
+    assert retention.purge_unreferenced_files(after(days=4)) == Cleanup(removed=2)
+    assert not paths_on_disk(table)
+
+
+def test_expiry_frees_single_files_of_a_write_that_is_still_in_use(spark, table):
+    append(table, profiles_frame(spark, [user("a", 1), user("b", 2, -1)]))
+    delete_where(table, profiles.INVALID)
+    retention.expire_history(table)
+    assert_rows(inventory.rows_on_disk(table), [user("a", 1)])
+
+
 def test_erased_users_are_in_no_file_afterwards(spark, table):
     append(table, profiles_frame(spark, [user("gone", 1), user("stays", 1)]))
     merge(table, records_frame(spark, [user("gone", 2)]), profiles.RECORD_RULE)
@@ -120,7 +136,7 @@ def test_files_of_another_run_are_listed_and_not_removed(spark, table, tmp_path)
     cleanup = retention.expire_history(foreign)
     assert (cleanup.removed, cleanup.waiting) == (0, 2)
     listed = dict(rows_of(spark.read.parquet(escape_glob(cleanup.deletion_list))))
-    assert paths_on_disk(foreign) < set(listed)
+    assert all(path.startswith(tuple(listed)) for path in paths_on_disk(foreign))
     assert all(Path(url.removeprefix("file:")).exists() for url in listed.values())
 
 

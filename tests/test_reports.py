@@ -36,9 +36,18 @@ def test_sketches_stay_accurate_far_beyond_their_size(spark):
     assert keys == pytest.approx(size - hot - blank + 2, rel=0.05)
 
 
-def test_a_forecast_ignores_its_own_day_and_a_past_outage(spark):
+def test_estimates_cope_with_a_day_without_keys_or_versions(spark):
+    schema = "id STRING, signup_ts TIMESTAMP, msg_ts TIMESTAMP"
+    records = frame(spark, schema, [(None, None, day(1))])
+    assert_rows(traffic.hot_keys(records, "id"), [])
+    assert_rows(traffic.lateness_quantiles(records, "signup_ts"), [])
+    assert_rows(traffic.distinct_keys_by_day(records, "id"), [(day(1).date(), 1, 0, 0)])
+
+
+def test_a_forecast_ignores_its_own_day_and_past_outages_and_bursts(spark):
     def forecast(sent_on_the_day: int) -> list[float]:
-        counts = dict.fromkeys(range(6 * 24), 5) | {50: 0, 51: 10, 6 * 24: sent_on_the_day}
+        unusual = {50: 0, 51: 10, 140: 900, 6 * 24: sent_on_the_day}
+        counts = dict.fromkeys(range(6 * 24), 5) | unusual
         times = [day(1) + timedelta(hours=hour) for hour in counts for _ in range(counts[hour])]
         messages = frame(spark, SENT, [(0, *message) for message in enumerate(times)])
         return [row[-1] for row in rows_of(traffic.forecast_day(messages, day(7)))]

@@ -42,6 +42,7 @@ def test_a_kafka_topic_is_read_from_its_start_unless_told_otherwise(spark):
         "kafka.bootstrap.servers": server,
         "subscribe": "users",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
     latest = KafkaTopic(spark, server, "users", {"startingOffsets": "latest"})
     assert latest.consumer_options()["startingOffsets"] == "latest"
