@@ -18,6 +18,9 @@ from freshtable.tables.layout import Layout
 from freshtable.tables.table import Clock, Table, utc_now
 from freshtable.tables.writes import append
 
+# The pace of a stream that runs while a query delivers its input.
+LIVE_INTERVAL = "50 milliseconds"
+
 
 def new_table(
     spark: SparkSession,

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from freshtable import profiles
 from freshtable.operators.messages import encode_records
 from freshtable.plans.compaction import TARGET_FILE_BYTES
-from freshtable.queries.common import new_table, record_batches
+from freshtable.queries.common import LIVE_INTERVAL, new_table, record_batches
 from freshtable.sources.scratch import scratch_location
 from freshtable.sources.topics import FolderTopic
 from freshtable.streaming.ingest import start_ingest
+from freshtable.streaming.sinks import running
 from freshtable.tables import inventory, retention
 from freshtable.tables.compaction import compact
 from freshtable.tables.definition import checkpoint_location, create_table
@@ -81,11 +82,13 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All jobs in one warehouse: create, publish, ingest, refine, compact, expire and read."""
     warehouse = scratch_location(spark, "warehouse")
     table = create_table(spark, warehouse, profiles.TABLE_NAME, profiles.SCHEMA, profiles.LAYOUT)
-    topic = FolderTopic(spark, f"{warehouse}/topics/users")
+    topic = FolderTopic(spark, f"{warehouse}/topics/users").create()
     checkpoint = checkpoint_location(warehouse, profiles.TABLE_NAME)
-    for batch in record_batches(spark, data_dir):
-        topic.publish(encode_records(batch, profiles.FIELDS, profiles.KEY, "record_id"))
-        start_ingest(topic, table, checkpoint, profiles.MESSAGE_RULE).awaitTermination()
+    ingest = start_ingest(topic, table, checkpoint, profiles.MESSAGE_RULE, interval=LIVE_INTERVAL)
+    with running(ingest):
+        for batch in record_batches(spark, data_dir):
+            topic.publish(encode_records(batch, profiles.FIELDS, profiles.KEY, "record_id"))
+            ingest.processAllAvailable()
     refine(table, profiles.INVALID)
     compact(table)
     retention.expire_history(table)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from freshtable import profiles
 from freshtable.operators.validation import salvage_records
 from freshtable.queries.common import (
+    LIVE_INTERVAL,
     message_waves,
     new_table,
     new_topic,
@@ -34,7 +35,6 @@ from freshtable.tables.writes import append, merge
 MARCH_10, MARCH_11, MARCH_12, MARCH_13 = (
     datetime(2025, 3, day, tzinfo=UTC) for day in (10, 11, 12, 13)
 )
-LIVE_INTERVAL = "50 milliseconds"
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +32,18 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
 
 def _compact_once(table: Table, base: Snapshot, target_bytes: int) -> int:
-    plan = files_to_compact(table.files(base), target_bytes // 2, target_bytes)
-    size_by_path = dict(plan.select("file_path", "file_size").collect())
-    if not size_by_path:
-        return 0
-    paths = list(size_by_path)
-    cores = table.spark.sparkContext.defaultParallelism
-    tasks = max(sum(size_by_path.values()) // target_bytes + 1, min(cores, len(paths)))
-    rows = _deal_to_tasks(table.scan(base, paths), plan, tasks)
-    commit(table, base, Change("compact", placed_rows=rows, replaces=paths))
+    small_files = files_to_compact(table.files(base), target_bytes // 2, target_bytes)
+    plan = small_files.select(
+        F.col("file_path").alias(FILE),
+        F.col("file_size").alias("_bytes"),
+        F.col("target_files").alias("_shares"),
+        F.hash("partition").alias("_first_task"),
+    ).toArrow()
+    if paths := plan[FILE].to_pylist():
+        cores = table.spark.sparkContext.defaultParallelism
+        tasks = max(pc.sum(plan["_bytes"]).as_py() // target_bytes + 1, min(cores, len(paths)))
+        rows = _deal_to_tasks(table.scan(base, paths), table.spark.createDataFrame(plan), tasks)
+        commit(table, base, Change("compact", placed_rows=rows, replaces=paths))
     return len(paths)
 
 
@@ -49,13 +53,6 @@ def _deal_to_tasks(rows: DataFrame, plan: DataFrame, tasks: int) -> DataFrame:
     A row is dealt by its place in its file, which spreads equal rows too and is the same when
     a task runs again. A partition takes consecutive tasks, so no two of its shares meet.
     """
-    shares = plan.select(
-        F.xxhash64("file_path").alias("_file_hash"),
-        F.col("target_files").alias("_shares"),
-        F.hash("ts_day", "key_bucket").alias("_first_task"),
-    ).dropDuplicates(["_file_hash"])
-    dealt = rows.withColumns(
-        {"_file_hash": F.xxhash64(FILE), "_draw": F.xxhash64(FILE, "_metadata.row_index")}
-    ).join(broadcast_if_small(shares), "_file_hash")
+    drawn = rows.withColumn("_draw", F.xxhash64(FILE, "_metadata.row_index"))
     task = F.pmod(F.col("_first_task") + F.pmod("_draw", "_shares"), F.lit(tasks))
-    return dealt.repartitionById(tasks, task.cast("int"))
+    return drawn.join(broadcast_if_small(plan), FILE).repartitionById(tasks, task.cast("int"))

@@ -33,15 +33,7 @@ def delete_where(table: Table, condition: Condition) -> int:
 
     The rows that stay keep their partition, so each task writes back what it read, unshuffled.
     """
-
-    def delete(base: Snapshot) -> int:
-        doomed = rows_per_file(table.scan(base, table.paths(base)).where(condition))
-        if doomed:
-            kept = table.scan(base, doomed).where(~holds(condition))
-            commit(table, base, Change("delete", placed_rows=kept, replaces=doomed))
-        return sum(doomed.values())
-
-    return transact(table, delete)
+    return transact(table, lambda base: _delete_from(table, base, table.scan(base), condition))
 
 
 def delete_keys(table: Table, keys: DataFrame, key: str) -> int:
@@ -70,14 +62,16 @@ def delete_keys(table: Table, keys: DataFrame, key: str) -> int:
 
 def refine(table: Table, invalid: Condition) -> Refinement:
     """List and count a table's invalid rows, and delete them if there are any."""
-    before = table.read()
-    examples = before.where(invalid).limit(PREVIEW_ROWS).collect()
-    if not examples:
-        logger.info("No row of %s is invalid", table.location)
-        return Refinement(before, 0, examples, before)
-    invalid_count = delete_where(table, invalid)
+
+    def list_and_delete(base: Snapshot) -> tuple[DataFrame, int, list[Row]]:
+        stored = table.scan(base)
+        before = stored.select(*base.schema.names)
+        examples = before.where(invalid).take(PREVIEW_ROWS)
+        return before, _delete_from(table, base, stored, invalid) if examples else 0, examples
+
+    before, invalid_count, examples = transact(table, list_and_delete)
     logger.info("Deleted %d invalid rows from %s", invalid_count, table.location)
-    return Refinement(before, invalid_count, examples, table.read())
+    return Refinement(before, invalid_count, examples, transact(table, lambda _: table.read()))
 
 
 def repair_duplicate_keys(table: Table, key: str, version: str) -> DataFrame:
@@ -88,7 +82,7 @@ def repair_duplicate_keys(table: Table, key: str, version: str) -> DataFrame:
     has_key = F.col(key).isNotNull()
 
     def repair(base: Snapshot) -> DataFrame:
-        stored = table.scan(base, table.paths(base))
+        stored = table.scan(base)
         surplus = F.count("*") - has_key.cast("int")
         counts = stored.groupBy(key).agg(surplus.alias("removed_rows"))
         losses = materialize(counts.where(F.col("removed_rows") > 0), "duplicates")
@@ -102,3 +96,11 @@ def repair_duplicate_keys(table: Table, key: str, version: str) -> DataFrame:
         return losses
 
     return transact(table, repair)
+
+
+def _delete_from(table: Table, base: Snapshot, stored: DataFrame, condition: Condition) -> int:
+    doomed = rows_per_file(stored.where(condition))
+    if doomed:
+        kept = table.scan(base, doomed).where(~holds(condition))
+        commit(table, base, Change("delete", placed_rows=kept, replaces=doomed))
+    return sum(doomed.values())

@@ -40,6 +40,8 @@ class Layout:
         """Raise ``ValueError`` unless a table with this schema can have this layout."""
         names = [name.lower() for name in schema.names]
         for name in names:
+            if not name.isidentifier():
+                raise ValueError(f"The column name {name!r} is not a plain word")
             if name.startswith("_") or name in (self.period_column, BUCKET):
                 raise ValueError(f"The column name {name!r} is reserved")
             if names.count(name) > 1:

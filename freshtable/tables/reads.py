@@ -48,8 +48,7 @@ def read_with_partitions(table: Table) -> DataFrame:
     """The current rows, each with the partition whose folder it was found in."""
     snapshot = table.current()
     partition = snapshot.layout.partition_of_file(F.col(FILE))
-    rows = table.scan(snapshot, table.paths(snapshot))
-    return rows.withColumns(partition).select(*snapshot.schema.names, *partition)
+    return table.scan(snapshot).withColumns(partition).select(*snapshot.schema.names, *partition)
 
 
 def compare_snapshots(table: Table, old_id: int, new_id: int) -> DataFrame:

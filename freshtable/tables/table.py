@@ -78,7 +78,7 @@ class Table:
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The table's rows, now or as of a retained snapshot."""
         snapshot = self.current() if snapshot_id is None else self.snapshot(snapshot_id)
-        return self.scan(snapshot, self.paths(snapshot)).select(*snapshot.schema.names)
+        return self.scan(snapshot).select(*snapshot.schema.names)
 
     def files(self, snapshot: Snapshot) -> DataFrame:
         """A snapshot's data files, in ``FILE_LIST_SCHEMA``."""
@@ -100,8 +100,10 @@ class Table:
         files = self.files(snapshot) if where is None else self.files(snapshot).where(where)
         return dict(files.select("file_path", "file_size").collect())
 
-    def scan(self, snapshot: Snapshot, paths: Collection[str]) -> DataFrame:
-        """The rows of some data files, with hidden columns and with their path in ``FILE``."""
+    def scan(self, snapshot: Snapshot, paths: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or some of a snapshot's files, with hidden columns and ``FILE``."""
+        if paths is None:
+            paths = self.paths(snapshot)
         if not paths:
             return no_rows(self.spark, snapshot.stored_schema).withColumn(FILE, F.lit(""))
         rows = read_files(self.spark, map(self.storage.pattern, paths), snapshot.stored_schema)

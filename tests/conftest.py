@@ -35,7 +35,8 @@ def spark(tmp_path_factory):
         # Far from UTC, with summer time starting on 2025-03-09: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("freshtable tests", "local[*]", settings)
+    # Eight cores, and two attempts for each task.
+    session = build_session("freshtable tests", "local[8,2]", settings)
     yield session
     session.stop()
 

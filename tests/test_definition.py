@@ -56,6 +56,7 @@ def test_reading_where_there_is_no_table_fails(spark, warehouse):
         ("id STRING", Layout(key="sku"), "not a column"),
         ("id STRING", Layout(time_column="id"), "TIMESTAMP"),
         ("id STRING, ID INT", Layout(), "twice"),
+        ("`a.b` INT", Layout(), "plain word"),
         ("key_bucket INT", Layout(), "reserved"),
         ("_file STRING", Layout(), "reserved"),
     ],
