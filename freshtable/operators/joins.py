@@ -30,6 +30,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     send all rows of the hot key to one task. Joining on the key's hash as well makes both sides
     shuffle. Spark still broadcasts a lookup that it finds small enough.
     """
+    key_types = {side.schema[key].dataType.simpleString() for side in (rows, lookup)}
+    if len(key_types) > 1:
+        raise TypeError(f"{key!r} needs one type to hash alike, not {sorted(key_types)}")
     key_hash = F.xxhash64(key).alias("_key_hash")
     joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), ["_key_hash", key], how)
     return joined.drop("_key_hash")

@@ -12,16 +12,15 @@ Condition = Column | str
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows with exactly a schema's columns and types.
+    """Rows with exactly a schema's columns, converted by the rules of a SQL ``INSERT``.
 
     Only hidden columns, whose names start with ``_``, may be missing; they become null.
     """
-    given = rows.columns
-
-    def source(name: str) -> Column:
-        return F.lit(None) if name.startswith("_") and name not in given else F.col(name)
-
-    return rows.select(*(source(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    for name in set(schema.names) - set(rows.columns):
+        if not name.startswith("_"):
+            raise ValueError(f"The rows lack the column {name!r}")
+        rows = rows.withColumn(name, F.lit(None).cast(schema[name].dataType))
+    return rows.to(schema)
 
 
 def holds(condition: Condition) -> Column:

@@ -11,30 +11,31 @@ from freshtable.operators import running
 from freshtable.sources.scratch import materialize
 from freshtable.sources.topics import POSITION
 
-_BLOCK_BITS = 18
+_BLOCK_BITS = 16
 
 
-def offset_audit(messages: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:
+def offset_audit(messages: DataFrame) -> DataFrame:
     """Count each partition's redeliveries, offset gaps and reversals of the sender's clock.
 
-    Neighbours are compared within blocks of ``2 ** block_bits`` offsets, and then across the
-    blocks' borders, so no task has to sort a whole partition.
+    Neighbours are compared within blocks of 65,536 offsets, then across the borders of 65,536
+    such blocks, and so on. So no window holds more rows than that, however large a partition is.
     """
     distinct = messages.groupBy(*POSITION).agg(
         F.min("msg_ts").alias("msg_ts"), F.count("*").alias("rows")
     )
-    one_message_runs = distinct.select(
+    runs = distinct.select(
         "msg_partition",
-        F.shiftright("msg_offset", block_bits).alias("block"),
         F.lit(1).alias("message_count"),
         (F.col("rows") - 1).alias("redelivered"),
         *(F.col("msg_offset").alias(name) for name in ("first_offset", "last_offset")),
         *(F.col("msg_ts").alias(name) for name in ("first_ts", "last_ts")),
         *(F.lit(0).alias(name) for name in ("gap_count", "clock_reversals")),
     )
-    blocks = _join_runs(one_message_runs, ["msg_partition", "block"])
+    for bits in range(_BLOCK_BITS, 64, _BLOCK_BITS):
+        in_blocks = runs.withColumn("block", F.shiftright("first_offset", bits))
+        runs = _join_runs(in_blocks, ["msg_partition", "block"])
     span = F.col("last_offset") - F.col("first_offset")
-    return _join_runs(blocks, ["msg_partition"]).select(
+    return _join_runs(runs, ["msg_partition"]).select(
         "msg_partition",
         "message_count",
         "redelivered",

@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # An ingest plans the same queries for every micro-batch. These spare it compiling their
+    # code again, and recording a Python call site for each expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "freshtable",
@@ -16,7 +24,7 @@ def build_session(
     Spark's web page stays off unless ``settings`` ask for it.
     """
     builder = SparkSession.builder.appName(app_name)
-    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

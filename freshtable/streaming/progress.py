@@ -19,7 +19,10 @@ _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 class BatchProgress(NamedTuple):
-    """A finished micro-batch. ``lag_ms`` is the age of its newest message when it ended."""
+    """A finished micro-batch. ``lag_ms`` is the age of its newest message when it ended.
+
+    The sizes count what was read, so they are higher for a batch that had to be read again.
+    """
 
     batch_id: int
     message_count: int

@@ -76,7 +76,10 @@ def purge_unreferenced_files(table: Table, grace: timedelta = DEFAULT_GRACE) ->
 
 
 def erase_keys(table: Table, keys: DataFrame, key: str) -> Cleanup:
-    """Delete the rows of the listed keys, and drop all history that could still show them."""
+    """Delete the rows of the listed keys, and drop all history that could still show them.
+
+    Files that failed jobs left behind may hold such rows too; only a purge frees those.
+    """
     delete_keys(table, keys, key)
     return expire_history(table)
 

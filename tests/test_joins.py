@@ -32,6 +32,11 @@ def test_a_hot_key_is_joined_to_an_aggregate_by_many_tasks(spark, hot_key):
     assert max(tasks.values()) < size / 10
 
 
+def test_keys_of_different_types_are_refused_rather_than_missed(spark):
+    with pytest.raises(TypeError, match="one type"):
+        joins.lookup_join(spark.range(3), frame(spark, "id INT", [(1,)]), "id")
+
+
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (2000, False)])
 def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(
     spark, monkeypatch, capsys, length, is_broadcast

@@ -2,6 +2,7 @@ from dataclasses import replace
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from freshtable.operators import joins
 from freshtable.operators.merge import MergeRule, preview_actions, preview_day_moves
@@ -123,6 +124,15 @@ def test_any_key_version_and_payload_can_be_merged(spark, warehouse):
     assert rows_of(look_up(table, [1, 2]).orderBy("sku")) == [(1, 2, [("b", 2)]), (2, 5, None)]
 
 
+def test_rows_that_do_not_fit_the_table_are_refused(spark, table):
+    records, created = records_frame(spark, INCOMING), table.current()
+    with pytest.raises(ValueError, match="lack the column 'email'"):
+        merge(table, records.drop("email"), RECORD_RULE)
+    with pytest.raises(AnalysisException, match="age"):
+        append(table, records.withColumn("age", records.name))
+    assert table.current() == created
+
+
 def test_an_unknown_version_column_is_refused(spark, table):
     with pytest.raises(ValueError, match="'updated_at'"):
         merge(table, records_frame(spark, INCOMING), MergeRule("id", "updated_at"))

@@ -12,13 +12,14 @@ from tests.comparison import assert_rows, rows_of
 SENT = "msg_partition BIGINT, msg_offset BIGINT, msg_ts TIMESTAMP"
 
 
-@pytest.mark.parametrize("block_bits", [0, 2, 18])
-def test_the_offset_audit_does_not_depend_on_its_blocks(spark, block_bits):
+@pytest.mark.parametrize("shift", [0, 2**16 - 4, 2**32 - 8, 2**48 - 2])
+def test_the_offset_audit_does_not_depend_on_where_its_blocks_end(spark, shift):
     days_sent = {-1: 1, 0: 2, 3: 3, 4: 2, 5: 2, 8: 1, 100: 4}
-    rows = [(0, offset, day(sent)) for offset, sent in days_sent.items()] + [(1, 7, day(1))] * 3
+    rows = [(0, offset + shift, day(sent)) for offset, sent in days_sent.items()]
+    rows += [(1, 7, day(1))] * 3
     assert_rows(
-        offset_audit(frame(spark, SENT, rows), block_bits),
-        [(0, 7, 0, -1, 100, 3, 95, 2), (1, 1, 2, 7, 7, 0, 0, 0)],
+        offset_audit(frame(spark, SENT, rows)),
+        [(0, 7, 0, shift - 1, shift + 100, 3, 95, 2), (1, 1, 2, 7, 7, 0, 0, 0)],
     )
 
 
