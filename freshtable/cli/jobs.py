@@ -135,8 +135,10 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Merge, as one batch, all messages that a stopped consumer had not finished."""
     messages, offsets = _topic(spark, args).read(), spark.read.parquet(args.offsets)
-    rule = _for_columns(profiles.MESSAGE_RULE, args)
-    _report_merge(recovery.catch_up(_table(spark, args), messages, offsets, rule))
+    table, rule = _table(spark, args), _for_columns(profiles.MESSAGE_RULE, args)
+    _report_merge(recovery.catch_up(table, messages, offsets, rule))
+    for partition, offset in sorted(recovery.recorded_resume_points(table).collect()):
+        print(f"Partition {partition} resumes at offset {offset}")
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:

@@ -42,5 +42,8 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     A field that is missing or has the wrong type is null, and all are null when the value is
     no JSON object. Of repeated fields the last counts. Undeclared fields are skipped, which is
     cheap, so declare only those that are needed. The message key is never read.
+
+    Spark's parser also rejects a payload for a number or a nesting over 1,000 long, and for an
+    object with repeated names in a field that is declared as neither text nor timestamp.
     """
     return with_typed_fields(parse_messages(messages, schema), schema).drop(PAYLOAD)

@@ -98,8 +98,8 @@ def test_a_lost_table_is_rebuilt_and_caught_up(spark, run, result_of, saved, top
     topic.deliver(messages_frame(spark, USERS))
     offsets = saved(frame(spark, SCHEMAS["batch_offsets"], [(0, 0, 0, 1, day(1), day(1))]))
     run("create")
-    for job in ("rebuild", "catch-up"):
-        run(job, "--topic", topic.location, "--offsets", offsets)
+    run("rebuild", "--topic", topic.location, "--offsets", offsets)
+    assert "resumes at offset 4" in run("catch-up", "--topic", topic.location, "--offsets", offsets)
     assert_rows(result_of("read"), USERS[1:])
 
 

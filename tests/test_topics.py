@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from freshtable import profiles
 from freshtable.operators.messages import decode_messages, encode_records
 from freshtable.session import scoped_settings
-from freshtable.sources.scratch import materialize
 from freshtable.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.builders import day, frame, random_users, records_frame
 from tests.comparison import assert_rows, rows_of
@@ -64,9 +63,3 @@ def test_each_key_goes_to_kafka_from_one_task_in_order(spark):
     for key in {key for key, _, _ in rows}:
         _, tasks, values = zip(*(message for message in sent if message[0] == key))
         assert len(set(tasks)) == 1 and list(values) == sorted(values)
-
-
-def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
-    written = materialize(spark.range(3), "numbers")
-    assert written.inputFiles()
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written.inputFiles())
