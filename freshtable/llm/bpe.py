@@ -79,10 +79,10 @@ class _Codec:
         self._ranks = ranks
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._queue = RankQueue(len(self._tokens))
-        self._words = WordCache(self._encode_word)
+        self._words = WordCache(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [self._words.encode(text) for text in texts.to_pylist()]
+        encoded = self._words.encode(texts).to_pylist()
         offsets = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
 
@@ -93,14 +93,11 @@ class _Codec:
         offsets = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
-    def _encode_word(self, word: str) -> bytes:
-        pre_tokens = _PRE_TOKEN.findall(word)
-        if len(pre_tokens) != 1:
-            return b"".join(map(self._words.__getitem__, pre_tokens))
-        data = word.encode()
-        if data in self._ranks:
-            return pack_ids([self._ranks[data]])
-        return pack_ids(merge_pairs(data, self._ranks, self._queue))
+    def _encode_word(self, word: bytes) -> bytes:
+        ids, ranks = [], self._ranks
+        for data in map(str.encode, _PRE_TOKEN.findall(word.decode())):
+            ids += [ranks[data]] if data in ranks else merge_pairs(data, ranks, self._queue)
+        return pack_ids(ids)
 
 
 @lru_cache(maxsize=1)

@@ -8,9 +8,11 @@ among the pieces of its length. Ids are held as little-endian unsigned 32-bit in
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched, pairwise
 from math import ceil
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from freshtable.workers import ship_library
 
 CAPACITY = 2048
 
+_WORDS_PER_CALL = 1000
 _PIECE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -59,9 +62,9 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_cache(definition)
         for batch in small_slices(batches):
-            pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = words.encode(text) + end
+            pieces, encoded = [], words.encode(batch["text"]).to_pylist()
+            for doc_id, of_text in zip(batch["doc_id"].to_pylist(), encoded):
+                ids = of_text + end
                 total = len(ids) // ID_BYTES
                 for start in range(0, total, capacity):
                     piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
@@ -72,7 +75,7 @@ def cut_pieces(
     return texts.mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, bins: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, bins: int = 512) -> DataFrame:
     """Add each piece's ``sequence_id`` and ``offset``, both gapless from 0.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Their other columns
@@ -146,13 +149,33 @@ def _word_cache(definition: str) -> WordCache:
     tokenizer.encode_special_tokens = True
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return WordCache(lambda word: pack_ids(tokenizer.encode(word, add_special_tokens=False).ids))
+    # In a byte-level vocabulary, each character of a token's name stands for one byte.
+    names = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+    token_bytes = np.array([len(name or "") for name in names])
+
+    def encode_words(words: list[bytes]) -> Iterator[bytes]:
+        for some in batched(words, _WORDS_PER_CALL):
+            (encoding,) = tokenizer.encode_batch_fast(
+                [list(map(bytes.decode, some))], is_pretokenized=True, add_special_tokens=False
+            )
+            ids = np.array(encoding.ids, "<u4")
+            word_ends = np.cumsum([0, *map(len, some)])
+            ends = np.cumsum(token_bytes[ids]).searchsorted(word_ends, side="right") * ID_BYTES
+            packed = ids.tobytes()
+            yield from [packed[start:end] for start, end in pairwise(ends.tolist())]
+
+    return WordCache(encode_words)
 
 
 def _require_byte_level(tokenizer: Tokenizer) -> None:
     """Refuse a tokenizer that could give a word other ids on its own than within its text."""
     splitter = tokenizer.pre_tokenizer
-    splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex
-    adds_words = any(not token.special for token in tokenizer.get_added_tokens_decoder().values())
-    if not splits_words or splitter.add_prefix_space or tokenizer.normalizer or adds_words:
+    if not (
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    ):
         raise ValueError("Packing needs a plain byte-level BPE tokenizer")

@@ -1,44 +1,79 @@
 """Tokenising each distinct word once.
 
-The split pattern of byte-level BPE never joins a character to the white space after it. A text
-can therefore be cut wherever white space begins, and its words encoded one by one.
+The split pattern of byte-level BPE never joins a letter to a sign after it, nor any other
+character to white space after it. Texts can therefore be cut there into words, whose ids are the
+same wherever they stand. Cutting, and gathering the ids again, is done on whole arrays.
 """
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 ID_BYTES = 4
 
-# The characters with Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]*")
+# Together these hold a cache to about 200 MB.
+_MOST_WORDS = 1_000_000
+_LONGEST_WORD = 32
+
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+# The last two bytes, in UTF-8, of the white space beyond ASCII.
+_WIDE_SPACE_ENDS = [
+    int.from_bytes(sign.encode()[-2:]) for sign in map(chr, range(0x80, 0x3001)) if sign.isspace()
+]
+
+
+class WordCache:
+    """Encodes texts, calling ``encode_words`` only for words that it hasn't seen lately.
+
+    Words are UTF-8, and ids are packed as little-endian unsigned 32-bit integers.
+    """
+
+    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]]):
+        self._encode_words = encode_words
+        self._known: dict[bytes, bytes] = {}
 
-# Together these hold a cache to about 100 MB.
-_MOST_WORDS = 600_000
-_LONGEST_WORD = 40
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        words = split_words(texts)
+        coded = words.values.dictionary_encode()
+        ids = pa.array(self._look_up(coded.dictionary.to_numpy(False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
 
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        missing = [index for index, ids in enumerate(found) if ids is None]
+        for index, ids in zip(missing, self._encode_words([words[index] for index in missing])):
+            found[index] = ids
+            if len(words[index]) <= _LONGEST_WORD:
+                self._known[words[index]] = ids
+        if len(self._known) > _MOST_WORDS:
+            # Frequent words turn up early, so the later ones are those to forget.
+            self._known = dict(islice(self._known.items(), _MOST_WORDS * 2 // 3))
+        return found
 
-class WordCache(dict[str, bytes]):
-    """The token ids of words, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        super().__init__()
-        self._encode_word = encode_word
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text as a list of words that, joined, give its bytes."""
+    encoded = texts.cast(pa.binary()).to_pylist()
+    joined, text_starts = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+    data = np.frombuffer(joined, np.uint8)
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD.findall(text)))
+    signs = np.flatnonzero(data[2:] < ord("A")) + 2
+    previous = data[signs - 1]
+    previous_two = data[signs - 2].astype(np.uint16) << 8 | previous
+    after_space = _IS_SPACE[previous] | np.isin(previous_two, _WIDE_SPACE_ENDS, kind="table")
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    is_cut[signs] = _IS_LETTER[previous] | _IS_SPACE[data[signs]] & ~after_space
+    is_cut[text_starts] = True
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
-        if len(self) >= _MOST_WORDS:
-            # Frequent words turn up early, so the later half is the one to forget.
-            for rare in list(islice(self, _MOST_WORDS // 2, None)):
-                del self[rare]
-        if len(word) <= _LONGEST_WORD:
-            self[word] = ids
-        return ids
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+    return pa.ListArray.from_arrays(cuts.searchsorted(text_starts), words)
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
