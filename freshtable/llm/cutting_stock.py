@@ -4,13 +4,14 @@ The method is that of Gilmore and Gomory, "A linear programming approach to the
 problem" (1961). Its cost depends on the number of distinct widths, not on the number of pieces.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-_GAP = 2e-4
-_MOST_PRICINGS = 400
+_GAP = 5e-4
+_MOST_PRICINGS = 200
+_POOL_PER_WIDTH = 3
 _EPSILON = 1e-7
 
 
@@ -31,20 +32,13 @@ def choose_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern
         return []
     widths = np.array(sorted(histogram))
     unplaced = np.array([histogram[width] for width in widths], dtype=np.int64)
-    patterns = []
-
-    def place(column: np.ndarray, most_bins: float) -> None:
-        used = np.flatnonzero(column)
-        bins = int(min(most_bins, (unplaced[used] // column[used]).min()))
-        if bins > 0:
-            unplaced[used] -= bins * column[used]
-            patterns.append(Pattern(dict(zip(widths[used].tolist(), column[used].tolist())), bins))
-
-    for column, amount in zip(*solve_relaxation(widths, unplaced, capacity)):
-        place(column, amount + _EPSILON)
-    while unplaced.any():
-        place(_widest_first(widths, unplaced, capacity), np.inf)
-    return patterns
+    columns, amounts = solve_relaxation(widths, unplaced, capacity)
+    rounded = [(column, _take(unplaced, column, bins)) for column, bins in zip(columns, amounts)]
+    return [
+        Pattern(dict(zip(widths[column > 0].tolist(), column[column > 0].tolist())), bins)
+        for column, bins in [*rounded, *_widest_first(widths, unplaced, capacity)]
+        if bins
+    ]
 
 
 def solve_relaxation(
@@ -52,22 +46,21 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and fractional amounts of them that meet the demand exactly.
 
-    Pricing stops once the bins used are within 0.02% of a proven lower bound.
+    The program is solved over a pool of patterns, and its dual prices then let a knapsack find
+    better ones. That ends once the bins used are within 0.05% of a proven lower bound.
     """
     basis = _Basis(capacity // widths, demand)
+    pool = np.array([column for column, _ in _widest_first(widths, demand, capacity)], dtype=float)
     lower_bound = float(widths @ demand) / capacity
     for _ in range(_MOST_PRICINGS):
-        columns = _price_columns(widths, basis.prices, capacity)
+        priced = _price_columns(widths, basis.prices, capacity)
         bins = basis.amounts.sum()
-        best_gain = (columns @ basis.prices).max() - 1
-        lower_bound = max(lower_bound, bins / (1 + best_gain))
+        lower_bound = max(lower_bound, bins / (priced @ basis.prices).max())
         if bins <= lower_bound * (1 + _GAP):
             break
-        for _ in widths:
-            gains = columns @ basis.prices - 1
-            if gains.max() < best_gain / 4:
-                break
-            basis.bring_in(columns[gains.argmax()])
+        promising = np.argsort(pool @ basis.prices)[-_POOL_PER_WIDTH * len(widths) :]
+        pool = np.vstack([pool[promising], priced])
+        basis.optimize(pool)
     return basis.columns, basis.amounts
 
 
@@ -80,7 +73,15 @@ class _Basis:
         self.prices = 1 / per_bin
         self._inverse = np.diag(1 / per_bin)
 
-    def bring_in(self, column: np.ndarray) -> None:
+    def optimize(self, pool: np.ndarray) -> None:
+        """Pivot until no pattern of the pool is worth more than the one bin that it costs."""
+        for _ in range(2 * len(pool)):
+            values = pool @ self.prices
+            if values.max() <= 1 + _GAP / 2:
+                return
+            self._bring_in(pool[values.argmax()])
+
+    def _bring_in(self, column: np.ndarray) -> None:
         used = np.flatnonzero(column)
         direction = self._inverse[:, used] @ column[used]
         shrinking = np.flatnonzero(direction > _EPSILON)
@@ -113,9 +114,22 @@ def _price_columns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.
     return content[capacity - widths] + np.eye(len(widths))
 
 
-def _widest_first(widths: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
-    column = np.zeros_like(available)
-    for index in np.flatnonzero(available)[::-1]:
-        column[index] = min(available[index], capacity // widths[index])
-        capacity -= column[index] * widths[index]
-    return column
+def _widest_first(
+    widths: np.ndarray, demand: np.ndarray, capacity: int
+) -> Iterator[tuple[np.ndarray, int]]:
+    """The patterns of first-fit decreasing, each with its number of bins."""
+    unplaced = demand.copy()
+    while unplaced.any():
+        column, room = np.zeros_like(unplaced), capacity
+        while len(fitting := np.flatnonzero((widths <= room) & (column < unplaced))):
+            widest = fitting[-1]
+            column[widest] = min(unplaced[widest], room // widths[widest])
+            room -= column[widest] * widths[widest]
+        yield column, _take(unplaced, column, np.inf)
+
+
+def _take(unplaced: np.ndarray, column: np.ndarray, most_bins: float) -> int:
+    """Fill as many whole bins by a pattern as allowed, and take their pieces from ``unplaced``."""
+    bins = int(min(most_bins + _EPSILON, (unplaced[column > 0] // column[column > 0]).min()))
+    unplaced -= bins * column
+    return bins
