@@ -37,7 +37,7 @@ class _Detector(NamedTuple):
 
 
 # URL schemes whose addresses can hold a login.
-_SCHEMES = "amqp ftp ftps http https imap ldap mongodb mysql postgres postgresql redis sftp smtp ssh"
+_SCHEMES = "amqp ftp http https imap ldap mongodb mysql postgres postgresql redis sftp smtp ssh"
 
 # Anchors match in any case. Spans with the same start are listed in this order.
 _DETECTORS = (
@@ -49,12 +49,8 @@ _DETECTORS = (
     _Detector("login", parsers.url_login, [f"{scheme}://" for scheme in _SCHEMES.split()]),
     _Detector("ipv6", parsers.ipv6, ["http://[", "https://[", "inet6", "ip address", "ipv6"]),
     _Detector("iban", parsers.iban, ["iban"]),
-    _Detector("ssn", parsers.social_security, ["social security number", "ssn"]),
-    _Detector(
-        "account",
-        parsers.account,
-        ["account", "account no", "account number", "acct", "customer id", "passport number"],
-    ),
+    _Detector("ssn", parsers.social_security, ["social security", "ssn"]),
+    _Detector("account", parsers.account, ["account", "acct", "customer", "passport"]),
 )
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})

@@ -18,6 +18,7 @@ _URL_USER = _ALPHANUMERIC | set("-._~%!$&'()*+,;=:")
 _PHONE = _DIGITS | set(" ().-")
 _IBAN = frozenset(ascii_uppercase + digits)
 _IPV6 = frozenset(hexdigits + ":.")
+_CUE_ENDINGS = ("", " id", " no", " number")
 _AFTER_CUE = frozenset(" \t:=#.")
 
 
@@ -118,6 +119,8 @@ def account(text: str, cue: int, after: int, floor: int) -> Candidate | None:
 
 def _value_after_cue(text: str, cue: int, after: int) -> int | None:
     """Where the value begins, unless the cue is only a part of a longer word."""
+    following = text[after : after + 10].lower()
+    after += max(len(ending) for ending in _CUE_ENDINGS if following.startswith(ending))
     continues = text[after - 1].isalnum() and text[after : after + 1].isalnum()
     return None if continues or text[cue - 1 : cue].isalnum() else _skip(text, after, _AFTER_CUE)
 
