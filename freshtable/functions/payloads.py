@@ -1,6 +1,7 @@
 """Expressions that read and write the keys and JSON payloads of messages."""
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from freshtable.functions.exact_json import STRING_BODY, exact_fields
 from freshtable.functions.timestamps import WIRE_FORMAT, parse_wire_timestamp
 
-# The field names of the wrapper in ``parse_document``, chosen so that no payload has them.
-_VALUES, _END, _CORRUPT = "_wrapped_values", "_end_of_text", "_unreadable_text"
+# The field names of the wrapper in ``parse_document``. They are random, so none can forge them.
+_VALUES, _END, _CORRUPT = (f"_{role}_{token_hex(8)}" for role in ("values", "end", "corrupt"))
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -27,8 +29,9 @@ _STRICT_JSON = {
 }
 _WIRE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": WIRE_FORMAT}
 
-# What may stand between the quotes of a JSON string.
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+# How a value begins that Spark's parser may have rewritten: a fraction, a zero that may have had a
+# sign, an infinite number, which it quotes, or a nested value that may hold any of these.
+_MAYBE_REWRITTEN = r'(?:\A|\n)(?:-?\d++\.\d|0$|0\n|["\[{])'
 
 
 def encode_key(key: Column) -> Column:
@@ -81,6 +84,29 @@ def sole_object(document: Column) -> Column:
     return F.when(is_sole, F.get(values, 0))
 
 
+def reread_if_doubtful(text: Column, payload: Column, schema: StructType) -> Column:
+    """``exact_fields`` of a text whose ``payload`` Spark's parser may have got wrong, else null."""
+    texts = [payload[field.name] for field in schema if _is_sent_as_text(field)]
+    is_altered = F.concat_ws("\n", *texts).rlike(_MAYBE_REWRITTEN)
+    is_doubtful = F.when(payload.isNull(), _is_in_braces(text)).otherwise(is_altered)
+    others = {field.name for field in schema if not _is_sent_as_text(field)}
+    return exact_fields(F.when(is_doubtful, text), keep_json=others)
+
+
+def corrected(payload: Column, reread: Column, schema: StructType) -> Column:
+    """A payload in ``raw_schema``, taken from ``reread_if_doubtful`` wherever that has one."""
+
+    def raw(field: StructField) -> Column:
+        value = reread[field.name]
+        if _is_sent_as_text(field):
+            return value
+        of_no_type = F.parse_json(F.lit('"unreadable"'))
+        return F.when(value.isNotNull(), F.coalesce(F.try_parse_json(value), of_no_type))
+
+    fields = F.struct(*(raw(field).alias(field.name) for field in schema))
+    return F.when(reread.isNotNull(), fields).otherwise(payload.dropFields(_END))
+
+
 def typed_field(payload: Column, field: StructField) -> Column:
     """A field of a payload in ``raw_schema`` as its declared type, or null if it isn't one."""
     raw = payload[field.name]
@@ -106,15 +132,16 @@ def outline(text: Column) -> Column:
 
     Field names, types and any faults stay, so most payloads of a topic share a few outlines.
     """
-    field_name, string_value = rf'("{_STRING_BODY}"\s*:)', f'("){_STRING_BODY}(")'
+    field_name, string_value = rf'("{STRING_BODY}"\s*:)', f'("){STRING_BODY}(")'
     digits, rest_from_broken_string = r"([1-9])\d*", '(".*)'
     pattern = "|".join([field_name, string_value, digits, rest_from_broken_string])
     return F.regexp_replace(text, f"(?s){pattern}", "$1$2$3$4$5")
 
 
 def parse_outline(text: Column) -> Column:
-    """An outline's top-level fields as a map, repeated names included; null if it's no object."""
-    return sole_object(parse_document(text, MapType(StringType(), StringType())))
+    """An outline's top-level fields as a map, which may repeat names; null if it's no object."""
+    fields = sole_object(parse_document(text, MapType(StringType(), StringType())))
+    return F.coalesce(fields, exact_fields(F.when(fields.isNull() & _is_in_braces(text), text)))
 
 
 def json_type(value: Column) -> Column:
@@ -130,5 +157,9 @@ def json_type(value: Column) -> Column:
     )
 
 
+def _is_in_braces(text: Column) -> Column:
+    return text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+
+
 def _is_sent_as_text(field: StructField) -> bool:
     return isinstance(field.dataType, (StringType, TimestampType))

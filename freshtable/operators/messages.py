@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshtable.functions import payloads
+from freshtable.workers import ship_library
 
 PAYLOAD = "_payload"
 
@@ -21,13 +22,21 @@ def encode_records(records: DataFrame, columns: Sequence[str], key: str, order:
 
 
 def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``PAYLOAD``: the declared fields as sent, or null if the value is no JSON object."""
-    text = payloads.utf8_text(F.col("msg_value"))
+    """Add ``PAYLOAD``: the declared fields as sent, or null if the value is no JSON object.
+
+    Ordinary payloads stay in the JVM. Only those that its parser rejects, or whose declared text
+    fields it may have rewritten, are read again in Python.
+    """
+    ship_library(messages.sparkSession)
+    text, payload = payloads.utf8_text(F.col("msg_value")), F.col(PAYLOAD)
     document = payloads.parse_document(text, payloads.raw_schema(schema))
-    # Catalyst pushes a filter through a projection by copying expressions, which would parse a
-    # payload again for each field that the filter mentions. It can't do so through a generator.
-    parsed_once = messages.select("*", F.explode_outer(F.array(document)).alias(PAYLOAD))
-    return parsed_once.withColumn(PAYLOAD, payloads.sole_object(F.col(PAYLOAD)))
+    return (
+        messages.withColumn(PAYLOAD, _computed_once(document))
+        .withColumn(PAYLOAD, payloads.sole_object(payload))
+        .withColumn("_reread", _computed_once(payloads.reread_if_doubtful(text, payload, schema)))
+        .withColumn(PAYLOAD, payloads.corrected(payload, F.col("_reread"), schema))
+        .drop("_reread")
+    )
 
 
 def with_typed_fields(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -42,8 +51,12 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     A field that is missing or has the wrong type is null, and all are null when the value is
     no JSON object. Of repeated fields the last counts. Undeclared fields are skipped, which is
     cheap, so declare only those that are needed. The message key is never read.
-
-    Spark's parser also rejects a payload for a number or a nesting over 1,000 long, and for an
-    object with repeated names in a field that is declared as neither text nor timestamp.
     """
     return with_typed_fields(parse_messages(messages, schema), schema).drop(PAYLOAD)
+
+
+def _computed_once(value: Column) -> Column:
+    """Catalyst pushes a filter through a projection by copying expressions, which would parse a
+    payload again for each field that the filter mentions. It can't do so through a generator.
+    """
+    return F.explode_outer(F.array(value))

@@ -10,6 +10,7 @@ from freshtable.functions.timestamps import millis_between, utc_day
 from freshtable.operators import running
 from freshtable.sources.scratch import materialize
 from freshtable.sources.topics import POSITION
+from freshtable.workers import ship_library
 
 _BLOCK_BITS = 16
 
@@ -81,6 +82,7 @@ def schema_drift(messages: DataFrame, declared: Sequence[str]) -> DataFrame:
 
     Messages are counted by their outline first, so that only the distinct outlines are parsed.
     """
+    ship_library(messages.sparkSession)
     outline = payloads.outline(payloads.utf8_text(F.col("msg_value")))
     outlines = (
         messages.select(*POSITION, "msg_ts", outline.alias("outline"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshtable import profiles
+from freshtable.functions.exact_json import split_object
 from freshtable.functions.timestamps import millis_between, recover_timestamp, utc_day, utc_hour
 from freshtable.operators.messages import decode_messages, encode_records
+from freshtable.operators.validation import recover_versions, validate_messages
 from freshtable.reports.topic import schema_drift
 from tests import models
 from tests.builders import Profile, day, frame, messages_frame, payload, records_frame, user
@@ -36,6 +38,9 @@ NOT_OBJECTS = [
     b'{"id": "a"}{"id": "b"}',
     b'{"id": "a"}, {"id": "b"}',
     b'{"id": "a"}, null]} trailing',
+    b'{"id": "a"},{"_end_of_text":""}]} garbage',
+    b'{"id": "a"}],"_wrapped_values":[{"id": "b"}',
+    b'{"id": "a", "deep": ' + b"[" * 2000 + b"]" * 1999 + b"}}",
     b'{"id": "a", "age": NaN}',
     b'{"id": "a", "age": 007}',
     b'{"id": "a", "name": "bad \\q escape"}',
@@ -72,6 +77,19 @@ ODD_OBJECTS = [
     ),
 ]
 
+# Valid values beyond the limits of Spark's parser, each with its JSON type.
+EXTREME_VALUES = [
+    ("9" * 5000, "integer"),
+    ("[" * 100_000 + "]" * 100_000, "array"),
+    ('{"x":1,"x":2}', "object"),
+    (f'{{"{"n" * 50_001}":1.50}}', "object"),
+]
+
+
+def with_field(name: str, json_text: str) -> bytes:
+    """A sound payload with a field added at its end, where it overrides one of the same name."""
+    return payload(ANN)[:-1] + f', "{name}": {json_text}}}'.encode()
+
 
 def damaged_payloads(count: int) -> list[bytes]:
     """A sound payload with one or two bytes inserted, dropped or changed."""
@@ -100,6 +118,44 @@ def test_a_bad_field_leaves_the_others_alone(spark):
     assert decoded(spark, values) == [ANN, ANN._replace(age=None), ANN._replace(signup_ts=None)]
 
 
+def test_an_extreme_value_disturbs_no_other_field(spark):
+    cases = [(with_field("n" * 50_001, "1"), ANN, None)]
+    for text, _ in EXTREME_VALUES:
+        cases += [
+            (with_field("unknown", text), ANN, None),
+            (with_field("name", text), ANN._replace(name=text), None),
+            (with_field("age", text), ANN._replace(age=None), "bad_age"),
+        ]
+    judged = validate_messages(messages_frame(spark, [value for value, _, _ in cases]))
+    assert_rows(
+        judged.select("msg_offset", *profiles.FIELDS, "reason"),
+        [(offset, *profile, reason) for offset, (_, profile, reason) in enumerate(cases)],
+    )
+
+
+def test_numbers_in_text_fields_stay_as_they_were_sent(spark):
+    numbers = ["1e3", "1e400", "-1E400", "-0", "0.10", "12345678901234567890.5", '[1e3,{"a":-0}]']
+    values = [with_field("id", number.replace(",", " , ")) for number in numbers]
+    assert decoded(spark, values) == [ANN._replace(id=number) for number in numbers]
+
+    recovered = recover_versions(messages_frame(spark, [with_field("signup_ts", "1741487400.120")]))
+    assert_rows(recovered.select("signup_text"), [("1741487400.120",)])
+
+
+def test_schema_drift_sees_extreme_values(spark):
+    values = [f'{{"field": {text}}}'.encode() for text, _ in EXTREME_VALUES]
+    drift = schema_drift(messages_frame(spark, values), declared=["id"])
+    expected = Counter(json_type for _, json_type in EXTREME_VALUES).items()
+    assert_rows(drift.select("json_type", "message_count"), expected)
+
+
+def test_the_exact_reading_agrees_with_pythons_parser():
+    for value in filter(None, NOT_OBJECTS + ODD_OBJECTS + damaged_payloads(3000)):
+        fields = split_object(value.decode(errors="replace"))
+        parsed = fields and {name: json.loads(text) for name, text in fields.items()}
+        assert parsed == models.json_object(value)
+
+
 def test_decoding_agrees_with_pythons_parser(spark):
     values = ODD_OBJECTS + damaged_payloads(3000)
     assert dict(zip(values, decoded(spark, values))) == {v: models.decode(v) for v in values}
