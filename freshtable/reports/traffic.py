@@ -15,6 +15,7 @@ _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # The tasks' sketches of frequent keys are merged into this many, so that none merges them all.
 _SKETCH_LANES = 64
+_FEWEST_TREND_DAYS = 3
 
 
 def distinct_keys_by_day(records: DataFrame, key: str) -> DataFrame:
@@ -72,52 +73,74 @@ def lateness_quantiles(records: DataFrame, version: str) -> DataFrame:
     )
 
 
-def forecast_day(messages: DataFrame, day_start: datetime, history_days: int = 6) -> DataFrame:
-    """Forecast the messages of each of the 24 hours from ``day_start``, from earlier ones only.
+def forecast_day(messages: DataFrame, day_start: datetime, baseline_days: int = 6) -> DataFrame:
+    """Forecast the messages of each of the 24 hours from ``day_start``, from all earlier ones.
 
     Each clock hour's highest and lowest count are first replaced by the next ones, so that one
-    outage or burst doesn't recur. The day's total then follows the linear trend, and is shared
-    out by the hours' means. ``baseline`` is an hour's plain mean and ``actual`` its count, to
-    measure the forecast by.
+    outage or burst doesn't recur. The forecast starts from each hour's recent mean, and moves
+    towards the trend of the whole history only as far as a back-test supports. ``baseline`` is an
+    hour's plain mean over ``baseline_days`` and ``actual`` its count, to measure the forecast by.
     """
-    if history_days < 3:
+    if baseline_days < _FEWEST_TREND_DAYS:
         raise ValueError("A forecast needs at least three days of history")
-    day, clock_hour, count = F.floor(F.col("hour") / 24), F.pmod("hour", F.lit(24)), F.col("count")
-    past = F.when(day < 0, count)
-    ranked = F.sort_array(F.collect_list(past).over(Window.partitionBy(clock_hour)))
-    clipped = F.least(F.greatest(count, F.element_at(ranked, 2)), F.element_at(ranked, -2))
-    hours = (
-        _hourly_counts(messages, day_start, history_days)
-        .withColumn("usual", F.when(day < 0, clipped))
-        .groupBy(clock_hour.alias("hour"))
-        .agg(
-            F.sum(F.when(day == 0, count)).alias("actual"),
-            F.avg(past).alias("baseline"),
-            F.regr_intercept("usual", day).alias("on_trend"),
-            F.sum("usual").alias("weight"),
-        )
-    )
-    whole_day = Window.partitionBy()
-    total = F.greatest(F.sum("on_trend").over(whole_day), F.lit(0.0))
-    share = F.try_divide("weight", F.sum("weight").over(whole_day))
+    hours = _with_predictions(_hourly_counts(messages, day_start, baseline_days), baseline_days)
+    move, outcome = F.col("on_trend") - F.col("level"), F.col("count") - F.col("level")
+
+    # For each earlier day, the share of the predicted move that came true; then their median.
+    day = Window.partitionBy("day")
+    came_true = F.sum(move * outcome).over(day) / (F.sum(move * move).over(day) + 1)
+    is_tested = (F.col("day") < 0) & (F.col("days_seen") >= _FEWEST_TREND_DAYS)
+    median = F.percentile_approx(F.when(is_tested, F.col("came_true")), 0.5)
+    trust = F.least(F.greatest(median.over(Window.partitionBy("hour")), F.lit(0.0)), F.lit(1.0))
+    tested = hours.withColumn("came_true", came_true).withColumn("trust", trust)
+
     first_second = F.unix_seconds(F.lit(day_start)) + F.col("hour") * SECONDS_PER_HOUR
-    return hours.select(
+    return tested.where("day = 0").select(
         F.timestamp_seconds(first_second).alias("hour_start"),
-        "actual",
+        F.col("count").alias("actual"),
         "baseline",
-        F.round(F.coalesce(total * share, "baseline"), 3).alias("forecast"),
+        F.round(F.col("level") + F.col("trust") * move, 3).alias("forecast"),
+    )
+
+
+def _with_predictions(counts: DataFrame, baseline_days: int) -> DataFrame:
+    """Add to every hour what the days before it suggest: its ``level``, and its value ``on_trend``.
+
+    The day's total follows the linear trend, and is shared out by the hours' means.
+    """
+    same_hour, count = Window.partitionBy("hour"), F.col("count")
+    earlier = same_hour.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    recent = same_hour.orderBy("day").rangeBetween(-baseline_days, -1)
+    ranked = F.sort_array(F.collect_list(F.when(F.col("day") < 0, count)).over(same_hour))
+    usual = F.least(F.greatest(count, F.element_at(ranked, 2)), F.element_at(ranked, -2))
+    at_zero, slope = (fit("usual", "day").over(earlier) for fit in (F.regr_intercept, F.regr_slope))
+    fitted = counts.withColumn("usual", usual).withColumns(
+        {
+            "baseline": F.avg(count).over(recent),
+            "level": F.avg("usual").over(recent),
+            "days_seen": F.count("*").over(earlier),
+            "weight": F.sum("usual").over(earlier),
+            "on_line": at_zero + slope * F.col("day"),
+        }
     )
+    day = Window.partitionBy("day")
+    total = F.greatest(F.sum("on_line").over(day), F.lit(0.0))
+    share = F.try_divide("weight", F.sum("weight").over(day))
+    return fitted.withColumn("on_trend", F.coalesce(total * share, "level"))
+
 
+def _hourly_counts(messages: DataFrame, day_start: datetime, baseline_days: int) -> DataFrame:
+    """Distinct messages per ``day``, counted from ``day_start``, and clock ``hour``.
 
-def _hourly_counts(messages: DataFrame, day_start: datetime, history_days: int) -> DataFrame:
-    """Distinct messages per ``hour``, counted from ``day_start``; hours without any count 0."""
-    first_hour = -24 * history_days
-    seconds = F.unix_seconds("msg_ts") - F.unix_seconds(F.lit(day_start))
+    Every hour is there for day 0, the baseline's days, and each earlier day that has a message.
+    """
+    hour = F.floor((F.unix_seconds("msg_ts") - F.unix_seconds(F.lit(day_start))) / SECONDS_PER_HOUR)
     counted = (
-        messages.where(F.col("msg_ts") >= F.lit(day_start - timedelta(days=history_days)))
-        .where(F.col("msg_ts") < F.lit(day_start + timedelta(days=1)))
-        .groupBy(F.floor(seconds / SECONDS_PER_HOUR).alias("hour"))
+        messages.where(F.col("msg_ts") < F.lit(day_start + timedelta(days=1)))
+        .groupBy(F.floor(hour / 24).alias("day"), F.pmod(hour, F.lit(24)).alias("hour"))
         .agg(F.count_distinct(*POSITION).alias("count"))
     )
-    all_hours = messages.sparkSession.range(first_hour, 24, numPartitions=1).toDF("hour")
-    return all_hours.join(counted, "hour", "left").fillna(0)
+    wanted_days = messages.sparkSession.range(-baseline_days, 1, numPartitions=1).toDF("day")
+    of_hours = [F.zeroifnull(F.sum(F.when(F.col("hour") == n, F.col("count")))) for n in range(24)]
+    days = counted.unionByName(wanted_days, allowMissingColumns=True).groupBy("day")
+    return days.agg(F.posexplode(F.array(*of_hours)).alias("hour", "count"))

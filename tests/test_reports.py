@@ -56,6 +56,19 @@ def test_a_forecast_ignores_its_own_day_and_past_outages_and_bursts(spark):
     assert forecast(0) == forecast(500) == [5.0] * 24
 
 
+@pytest.mark.parametrize(
+    ("levels", "lowest", "highest"),
+    [([10, 10, 10, 10, 20, 20], 13, 14), (list(range(10, 40, 2)), 39, 41), ([], 0, 0)],
+    ids=["a step", "a long trend", "no messages"],
+)
+def test_a_forecast_follows_a_trend_only_if_that_has_held(spark, levels, lowest, highest):
+    times = [day(n) + timedelta(hours=hour) for n in range(len(levels)) for hour in range(24)]
+    sent = [time for place, time in enumerate(times) for _ in range(levels[place // 24])]
+    messages = frame(spark, SENT, [(0, *message) for message in enumerate(sent)])
+    forecast = [row[-1] for row in rows_of(traffic.forecast_day(messages, day(len(levels))))]
+    assert len(forecast) == 24 and all(lowest <= value <= highest for value in forecast)
+
+
 def test_a_table_without_rows_still_has_a_profile_of_each_column(spark):
     assert_rows(
         profile_columns(frame(spark, "name STRING, age INT", [])),
