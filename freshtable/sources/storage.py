@@ -47,6 +47,12 @@ class Storage:
         """Whether there is a file at any depth below a folder."""
         return self._fs.listFiles(self._path(folder), True).hasNext()
 
+    def children(self, folder: str = "", only_folders: bool = False) -> list[str]:
+        """The names directly within a folder, without those that Spark takes as hidden."""
+        entries = self._fs.listStatus(self._path(folder))
+        names = (e.getPath().getName() for e in entries if not only_folders or e.isDirectory())
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def has_match(self, glob: str) -> bool:
         return bool(self._fs.globStatus(self._hadoop_path(self.pattern(glob))))
 

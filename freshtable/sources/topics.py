@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freshtable.operators.running import SUM, with_preceding
 from freshtable.sources.parquet import fill_folder, read_files
 from freshtable.sources.storage import Storage, escape_glob
 
@@ -19,16 +20,28 @@ MESSAGE_SCHEMA = (
 )
 POSITION = ("msg_partition", "msg_offset")
 
+# By default a backlog is worked off in micro-batches of this size, so a failure repeats only one.
+BATCH_BYTES = 8 * 1024**3
+BATCH_MESSAGES = 100_000_000
+
+# A publication's folder is named for the offset at which the next one starts.
+_PUBLISHED = "published-before-"
+_WIDEST_SPAN = 2**40
+
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. ``options`` go to Spark's file stream source."""
+    """A topic kept as Parquet files. ``options`` go to Spark's file stream source.
+
+    Unless they say otherwise, a micro-batch takes files up to ``batch_bytes``; None takes all.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType | str = MESSAGE_SCHEMA
     partitions: int = 12
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_bytes: int | None = BATCH_BYTES
 
     def __post_init__(self):
         if not self.location:
@@ -47,34 +60,56 @@ class FolderTopic:
         """The topic as a stream, from its first message unless a checkpoint says otherwise."""
         if not Storage(self.spark, self.location).exists():
             raise FileNotFoundError(f"There is no topic at {self.location}")
-        reader = self.spark.readStream.schema(self.schema).options(**self.options)
+        reader = self.spark.readStream.schema(self.schema).options(**self.consumer_options())
         return reader.parquet(escape_glob(self.location), recursiveFileLookup=True)
 
-    def deliver(self, rows: DataFrame) -> None:
+    def consumer_options(self) -> dict[str, str]:
+        is_limited = any(name.lower().endswith("pertrigger") for name in self.options)
+        if is_limited or self.batch_bytes is None:
+            return dict(self.options)
+        return {"maxBytesPerTrigger": str(self.batch_bytes), **self.options}
+
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows in the topic's schema as they are. Consumers see all of them or none."""
         storage = Storage(self.spark, self.location)
         hidden = storage.new_folder("_delivery-")
         fill_folder(rows, storage.url(hidden))
-        storage.publish(hidden, hidden.removeprefix("_"))
+        if not storage.publish(hidden, name or hidden.removeprefix("_")):
+            raise FileExistsError(f"Another sender has delivered {name} to {self.location}")
 
     def publish(self, messages: DataFrame) -> None:
         """Give messages a position behind all earlier ones and store them; one sender at a time.
 
         A key always goes to the same partition, where offsets follow ``send_order``. Offsets
-        may have gaps, which spares a sort: a busy key is written by many tasks at once.
+        keep its gaps, which spares a sort, unless those are so wide that offsets could run out.
         """
-        last_offset = self.create().read().agg(F.max("msg_offset")).scalar()
-        first_sent = messages.agg(F.min("send_order")).scalar()
-        offset = F.coalesce(last_offset + 1, F.lit(0)) + (F.col("send_order") - first_sent)
-        self.deliver(
-            messages.select(
-                offset.alias("msg_offset"),
-                F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
-                F.current_timestamp().alias("msg_ts"),
-                "msg_key",
-                "msg_value",
-            )
+        start, order = self.create()._next_offset(), F.col("send_order")
+        first, last, count = messages.agg(F.min(order), F.max(order), F.count("*")).first()
+        if not count:
+            return
+        if last - first < _WIDEST_SPAN:
+            placed, end = messages.withColumn("place", order - first), start + last - first + 1
+        else:
+            placed = with_preceding(messages, "place", SUM, F.lit(1), key=F.lit(0), order=order)
+            end = start + count
+        positioned = placed.select(
+            (F.col("place") + start).alias("msg_offset"),
+            F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
+            F.current_timestamp().alias("msg_ts"),
+            "msg_key",
+            "msg_value",
         )
+        self.deliver(positioned, f"{_PUBLISHED}{end}")
+
+    def _next_offset(self) -> int:
+        """Earlier publications tell their end by their name; only other files need reading."""
+        storage = Storage(self.spark, self.location)
+        names = storage.children()
+        ends = [int(name.removeprefix(_PUBLISHED)) for name in names if name.startswith(_PUBLISHED)]
+        if others := [escape_glob(name) for name in names if not name.startswith(_PUBLISHED)]:
+            delivered = read_files(self.spark, map(storage.pattern, others), self.schema)
+            ends += delivered.agg(F.zeroifnull(F.max("msg_offset") + 1)).first()
+        return max(ends, default=0)
 
 
 @dataclass(frozen=True)
@@ -109,6 +144,7 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             # Otherwise one task reads and decodes all of a partition, however busy it is.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(BATCH_MESSAGES),
             **self.options,
         }
 

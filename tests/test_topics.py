@@ -7,7 +7,7 @@ from freshtable import profiles
 from freshtable.operators.messages import decode_messages, encode_records
 from freshtable.session import scoped_settings
 from freshtable.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
-from tests.builders import day, frame, random_users, records_frame
+from tests.builders import day, frame, messages_frame, random_users, records_frame
 from tests.comparison import assert_rows, rows_of
 
 
@@ -26,6 +26,15 @@ def test_a_key_keeps_its_partition_and_order_across_publications(spark, topic):
     assert len(places) == len(dict(places))
 
 
+def test_offsets_follow_earlier_deliveries_and_survive_the_widest_send_orders(spark, topic):
+    topic.deliver(messages_frame(spark, [b"old"], first_offset=41))
+    rows = [(None, b"last", 2**63 - 1), (None, b"first", -(2**63)), (None, b"middle", 0)]
+    for _ in range(2):
+        topic.publish(frame(spark, "msg_key BINARY, msg_value BINARY, send_order BIGINT", rows))
+    values = [b"old", *[b"first", b"middle", b"last"] * 2]
+    assert_rows(topic.read().select("msg_offset", "msg_value"), enumerate(values, 41))
+
+
 def test_a_missing_topic_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no topic"):
         FolderTopic(spark, str(tmp_path / "absent")).stream()
@@ -42,6 +51,7 @@ def test_a_kafka_topic_is_read_from_its_start_unless_told_otherwise(spark):
         "subscribe": "users",
         "startingOffsets": "earliest",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "maxOffsetsPerTrigger": "100000000",
     }
     latest = KafkaTopic(spark, server, "users", {"startingOffsets": "latest"})
     assert latest.consumer_options()["startingOffsets"] == "latest"
