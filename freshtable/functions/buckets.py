@@ -4,11 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def key_hash(key: Column) -> Column:
+    return F.xxhash64(key.cast("string"))
+
+
 def hash_bucket(key: Column, buckets: int) -> Column:
     """A number from 0 to ``buckets - 1`` that depends on the key's text alone; null for null.
 
     Spark's shuffles use Murmur3. Taking xxHash here keeps the two independent, so the keys of
     one bucket still spread over all tasks of a join.
     """
-    bucket = F.pmod(F.xxhash64(key.cast("string")), F.lit(buckets))
+    bucket = F.pmod(key_hash(key), F.lit(buckets))
     return F.when(key.isNotNull(), bucket.cast("int"))

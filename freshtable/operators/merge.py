@@ -87,10 +87,16 @@ def unchanged_rows(stored: DataFrame, winners: DataFrame, rule: MergeRule) -> Da
     return judged.where(~F.col(_SUPERSEDED)).select(*stored.columns)
 
 
-def new_rows(matches: DataFrame, winners: DataFrame, rule: MergeRule) -> DataFrame:
-    """The replacements in the result of ``find_matches``, and the winners to insert."""
+def new_rows(
+    matches: DataFrame, winners: DataFrame, rule: MergeRule, few_matches: bool = False
+) -> DataFrame:
+    """The replacements in the result of ``find_matches``, and the winners to insert.
+
+    ``few_matches`` says that the matches' keys were measured to be small enough to broadcast.
+    """
     replacements = matches.dropna(subset=REPLACEMENT).select(rule.key, f"{REPLACEMENT}.*")
-    stored_keys = matches.select(rule.key).distinct()
+    keys = matches.select(rule.key)
+    stored_keys = F.broadcast(keys) if few_matches else keys.distinct()
     inserts = winners.where(_may_insert(rule)).join(stored_keys, rule.key, "left_anti")
     return replacements.unionByName(inserts)
 

@@ -23,9 +23,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+def as_column(condition: Condition) -> Column:
+    return F.expr(condition) if isinstance(condition, str) else condition
+
+
 def holds(condition: Condition) -> Column:
     """True where a condition, given as a column or SQL text, is true; false also for null."""
-    return F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
+    return F.coalesce(as_column(condition), F.lit(False))
 
 
 def count_matching(rows: DataFrame, condition: Condition) -> DataFrame:

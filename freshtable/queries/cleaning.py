@@ -1,6 +1,7 @@
 """Finding and removing the stored profiles that shouldn't be there."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from freshtable import profiles
 from freshtable.operators.rows import count_matching, preview
 from freshtable.queries.common import stored_profiles
+from freshtable.queries.tables import SELECTED_IDS
 from freshtable.reports import quality
 from freshtable.sources.datasets import load
-from freshtable.tables import deletes, inventory, retention
+from freshtable.tables import deletes, inventory, retention, selections
 
 logger = logging.getLogger(__name__)
 
 OUT_OF_RETENTION = "signup_ts < TIMESTAMP '2025-03-03 12:00:00Z' OR age > 120"
+CUT_OFF = datetime(2025, 3, 4, 6, tzinfo=UTC)
 
 
 def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +53,14 @@ def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def delete_prune_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after deletes by ``CUT_OFF`` and by ids, which open only files that can match."""
+    table = stored_profiles(spark, data_dir)
+    deletes.delete_selection(table, selections.before(CUT_OFF))
+    deletes.delete_selection(table, selections.with_keys(SELECTED_IDS))
+    return table.read()
+
+
 def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the users in ``legacy_profiles`` for good, and show all that the files still hold."""
     table = stored_profiles(spark, data_dir)

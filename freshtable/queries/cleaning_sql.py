@@ -3,6 +3,7 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from freshtable.queries.common_sql import FIELDS
+from freshtable.queries.tables_sql import HAS_SELECTED_ID
 
 INVALID_PROFILES = f"SELECT {FIELDS} FROM user_profiles WHERE age < 0"
 
@@ -24,6 +25,11 @@ SELECT {FIELDS} FROM user_profiles
 WHERE (signup_ts < TIMESTAMPTZ '2025-03-03 12:00:00Z' OR age > 120) IS NOT TRUE
 """
 
+PROFILES_NEITHER_OLD_NOR_SELECTED = f"""
+SELECT {FIELDS} FROM user_profiles
+WHERE (signup_ts < TIMESTAMPTZ '2025-03-04 06:00:00Z' OR {HAS_SELECTED_ID}) IS NOT TRUE
+"""
+
 PROFILES_NOT_ERASED = f"SELECT {FIELDS} FROM user_profiles ANTI JOIN legacy_profiles USING (id)"
 
 REPAIRED_PROFILES = f"""

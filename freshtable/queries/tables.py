@@ -10,17 +10,26 @@ from pyspark.sql import functions as F
 from freshtable import profiles
 from freshtable.operators.rows import conform, preview
 from freshtable.profiles import RECORD_RULE
-from freshtable.queries.common import stored_legacy_profiles, stored_profiles
+from freshtable.queries.common import (
+    new_table,
+    record_batches,
+    stored_legacy_profiles,
+    stored_profiles,
+)
+from freshtable.reports.signups import REPORT_LAYOUT, REPORT_SCHEMA, refresh_report
 from freshtable.sources.datasets import load
 from freshtable.sources.scratch import scratch_location
 from freshtable.tables import definition, inventory, reads
 from freshtable.tables.deletes import delete_where
 from freshtable.tables.layout import BUCKET
+from freshtable.tables.selections import before, since, with_keys
 from freshtable.tables.table import Table
 from freshtable.tables.writes import append, merge
 
 SIGNUP_RANGE = (datetime(2025, 3, 4, 18, tzinfo=UTC), datetime(2025, 3, 7, tzinfo=UTC))
 LOOKUP_IDS = ("700001", "700003", "1000021", "1000103", "nobody")
+SELECTED_RANGE = (datetime(2025, 3, 3, 6, tzinfo=UTC), datetime(2025, 3, 8, tzinfo=UTC))
+SELECTED_IDS = (*LOOKUP_IDS, "700002", "700004", "700005")
 
 DAILY_SIGNUPS = """
 SELECT date_from_unix_date(CAST(floor(unix_seconds(signup_ts) / 86400) AS INT)) AS signup_day,
@@ -114,6 +123,36 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.run_sql(spark, DAILY_SIGNUPS, {"users": stored_profiles(spark, data_dir)})
 
 
+def sql_prune_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL over a time range, over some ids, over both and over either, each from its own files."""
+    users, (start, end) = {"users": stored_profiles(spark, data_dir)}, SELECTED_RANGE
+    timely, listed = since(start) & before(end), with_keys(SELECTED_IDS)
+    parts = {"range": timely, "ids": listed, "both": timely & listed, "either": timely | listed}
+    results = [
+        reads.run_sql(spark, f"SELECT '{name}' AS selection, * FROM users", users, within=part)
+        for name, part in parts.items()
+    ]
+    return reduce(DataFrame.union, results)
+
+
+def report_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored signup report after the first load, after each merge, and after a refinement."""
+    table, states = stored_profiles(spark, data_dir), []
+    report = new_table(spark, REPORT_SCHEMA, REPORT_LAYOUT, "db.signups")
+
+    def refresh() -> None:
+        refresh_report(table, report)
+        states.append(report.read().select(F.lit(len(states)).alias("step_no"), "*"))
+
+    refresh()
+    for batch in record_batches(spark, data_dir):
+        merge(table, batch, RECORD_RULE)
+        refresh()
+    delete_where(table, profiles.INVALID)
+    refresh()
+    return reduce(DataFrame.union, states)
+
+
 def table_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table as it stood after the first delivery, read after later merges and deletes."""
     table, records = stored_profiles(spark, data_dir), load(spark, data_dir, "user_records")

@@ -1,6 +1,12 @@
 """The results of ``freshtable.queries.tables`` in DuckDB's SQL."""
 
-from freshtable.queries.common_sql import FIELDS, merged, newest, utc_day
+from freshtable.queries.common_sql import (
+    FIELDS,
+    merged,
+    newest,
+    states_after_each_delivery,
+    utc_day,
+)
 
 CREATION_STAGES = """
 SELECT *, 'id,name,email,signup_ts,age' AS column_names
@@ -36,11 +42,40 @@ SELECT row_number() OVER (ORDER BY {FIELDS})::INT AS row_no, {FIELDS} FROM user_
 QUALIFY row_no <= 20
 """
 
-SIGNUPS_PER_DAY = f"""
-SELECT {utc_day("signup_ts")} AS signup_day, count(*) AS row_count,
-       count(DISTINCT id) AS user_count, count(*) FILTER (age < 0) AS invalid_count,
-       avg(age) FILTER (age >= 0) AS mean_age
-FROM user_profiles GROUP BY ALL
+_SIGNUP_COLUMNS = f"""
+{utc_day("signup_ts")} AS signup_day, count(*) AS row_count, count(DISTINCT id) AS user_count,
+count(*) FILTER (age < 0) AS invalid_count, avg(age) FILTER (age >= 0) AS mean_age
+"""
+
+SIGNUPS_PER_DAY = f"SELECT {_SIGNUP_COLUMNS} FROM user_profiles GROUP BY ALL"
+
+SIGNUPS_PER_STEP_AND_DAY = f"""
+WITH merged AS MATERIALIZED ({states_after_each_delivery("user_profiles")})
+SELECT step::INT AS step_no, {_SIGNUP_COLUMNS}
+FROM (
+    FROM merged
+    UNION ALL
+    SELECT * REPLACE (step + 1 AS step) FROM merged WHERE steps_left = 0 AND (age < 0) IS NOT TRUE
+)
+GROUP BY ALL
+"""
+
+HAS_SELECTED_ID = """
+id IN ('700001', '700002', '700003', '700004', '700005', '1000021', '1000103', 'nobody')
+"""
+
+_IN_SELECTED_RANGE = """
+(signup_ts >= TIMESTAMPTZ '2025-03-03 06:00:00Z' AND signup_ts < TIMESTAMPTZ '2025-03-08 00:00:00Z')
+"""
+
+PROFILES_BY_SELECTION = f"""
+SELECT 'range' AS selection, {FIELDS} FROM user_profiles WHERE {_IN_SELECTED_RANGE}
+UNION ALL
+SELECT 'ids', {FIELDS} FROM user_profiles WHERE {HAS_SELECTED_ID}
+UNION ALL
+SELECT 'both', {FIELDS} FROM user_profiles WHERE {_IN_SELECTED_RANGE} AND {HAS_SELECTED_ID}
+UNION ALL
+SELECT 'either', {FIELDS} FROM user_profiles WHERE {_IN_SELECTED_RANGE} OR {HAS_SELECTED_ID}
 """
 
 TABLE_AFTER_FIRST_DELIVERY = merged(

@@ -16,13 +16,18 @@ TIMESTAMP_SETTINGS = {
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
 }
 
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
+# These look up a thousand paths in less time than a job takes to start. Object stores don't.
+_QUICK_TO_LIST = ("file:", "hdfs:")
+
 
 def write_and_reread(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a location that doesn't exist yet, and return them as read from there."""
     spark = rows.sparkSession
     with scoped_settings(spark, TIMESTAMP_SETTINGS):
         rows.write.partitionBy(*partition_by).parquet(location)
-    return spark.read.schema(rows.schema).parquet(escape_glob(location)).select(*rows.columns)
+    written = spark.read.schema(rows.schema).parquet(escape_glob(location))
+    return written.select(*rows.columns) if partition_by else written
 
 
 def fill_folder(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
@@ -40,12 +45,20 @@ def read_files(
     **options,
 ) -> DataFrame:
     """Read the files at or below many paths, without taking columns from folder names."""
+    context, paths = spark.sparkContext, list(paths)
     # Spark would otherwise start one listing task per path.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    settings = {f"{_LISTING}.parallelism": str(context.defaultParallelism)}
+    if all(path.startswith(_QUICK_TO_LIST) for path in paths):
+        settings[f"{_LISTING}.threshold"] = "1000"
     reader = spark.read.options(recursiveFileLookup=True, **options)
     with scoped_settings(spark, settings):
-        return reader.load(list(paths), file_format, schema)
+        return reader.load(paths, file_format, schema)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that a plan reads, without running it; huge if Spark doesn't know."""
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -22,10 +21,10 @@ from pyspark.sql.types import StructType
 
 from freshtable.operators.rows import conform
 from freshtable.session import scoped_settings
-from freshtable.sources.parquet import fill_folder, read_files
+from freshtable.sources.parquet import fill_folder, input_bytes, read_files
 from freshtable.tables.layout import Layout
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import DATA, LISTS, Table, relative_path
+from freshtable.tables.table import DATA, FILE_LIST_SCHEMA, LISTS, Table, relative_path
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +36,6 @@ JOB_SETTINGS = {
 }
 WRITE_SETTINGS = {
     **JOB_SETTINGS,
-    # Shuffled rows shrink to about half in Parquet, so this aims at files of 128 MiB.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # A small write spends its time on opening files, which is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
@@ -58,7 +55,7 @@ class Change:
         operation: The name of the change in the table's history.
         rows: Rows to write, which are first shuffled to their partitions.
         placed_rows: Rows to write from the tasks that hold them, without a shuffle.
-        replaces: Paths of the files that leave the table.
+        replaces: Rows with the ``file_path`` of each file that leaves the table.
         progress: Marks that keep this change from being applied twice.
         stored_schema, layout: Given when the change sets new ones.
         unaffected_by: Operations of other writers that don't make this change wrong, as long
@@ -68,7 +65,7 @@ class Change:
     operation: str
     rows: DataFrame | None = None
     placed_rows: DataFrame | None = None
-    replaces: Collection[str] = ()
+    replaces: DataFrame | None = None
     progress: Mapping[str, int] | None = None
     stored_schema: StructType | None = None
     layout: Layout | None = None
@@ -94,14 +91,14 @@ def transact(table: Table, job: Callable[[Snapshot], Result]) -> Result:
 
 def commit(table: Table, base: Snapshot, change: Change) -> Snapshot:
     """Write and commit a change that was worked out from ``base``, within ``transact``."""
-    layout = change.layout or base.layout
+    schema, layout = change.stored_schema or base.stored_schema, change.layout or base.layout
     written = write_data_files(table, base, change)
     while _still_holds(table, change, base, head := table.current()):
-        list_path = _write_file_list(table, head, change.replaces, written, layout)
+        list_path = _write_file_list(table, head, change.replaces, written, schema, layout)
         snapshot = head.followed_by(
             change.operation,
             table.clock(),
-            stored_schema=change.stored_schema or base.stored_schema,
+            stored_schema=schema,
             layout=layout,
             list_path=list_path,
             progress={**head.progress, **(change.progress or {})},
@@ -125,22 +122,22 @@ def commit_entry(table: Table, snapshot: Snapshot) -> Snapshot:
 def write_data_files(table: Table, base: Snapshot, change: Change) -> str | None:
     """Write a change's rows to a new data folder without committing; None if there were none.
 
-    Rebalancing gives a small partition one file and splits a large or hot one over as many
-    tasks as its size needs. Sorting by key lets lookups skip most of a file.
+    Sorting by key lets lookups skip most of a file.
     """
     schema, layout = change.stored_schema or base.stored_schema, change.layout or base.layout
     partition = layout.partition_of_row()
     parts = []
     if change.rows is not None:
-        rows = conform(change.rows, schema).withColumns(partition)
-        parts.append(rows.hint("rebalance", *partition))
+        parts.append(_deal_to_files(conform(change.rows, schema).withColumns(partition), layout))
     if change.placed_rows is not None:
         parts.append(conform(change.placed_rows, schema).withColumns(partition))
     order = [*partition, layout.key] if layout.key else list(partition)
     ordered = reduce(DataFrame.union, parts).sortWithinPartitions(*order)
 
     folder = table.storage.new_folder(f"{DATA}/")
-    with scoped_settings(ordered.sparkSession, WRITE_SETTINGS):
+    # Shuffled rows shrink to about half in Parquet.
+    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * layout.file_bytes)}
+    with scoped_settings(ordered.sparkSession, WRITE_SETTINGS | task_size):
         fill_folder(ordered, table.storage.url(folder), list(partition))
     if table.storage.holds_files(folder):
         return folder
@@ -148,31 +145,59 @@ def write_data_files(table: Table, base: Snapshot, change: Change) -> str | None
     return None
 
 
+def _deal_to_files(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Give each partition of a small write one file, and each file of a large one a key range.
+
+    The rest of a row breaks ties, so a hot key still spans as many tasks as its size needs.
+    """
+    partition = list(layout.partition_of_row())
+    if not layout.key or input_bytes(rows) <= layout.file_bytes:
+        return rows.hint("rebalance", *partition)
+    tie = F.xxhash64(F.struct(*rows.columns).cast("string"))
+    return rows.repartitionByRange(*partition, layout.key_hash_of_row(), tie)
+
+
 def _write_file_list(
-    table: Table, head: Snapshot, replaced: Collection[str], written: str | None, layout: Layout
+    table: Table,
+    head: Snapshot,
+    replaced: DataFrame | None,
+    written: str | None,
+    schema: StructType,
+    layout: Layout,
 ) -> str | None:
-    if not (replaced or written):
+    """One aggregation by path drops the replaced files and describes the written ones."""
+    if replaced is None and not written:
         return head.list_path
-    files = table.files(head)
-    if replaced:
-        files = files.join(_as_file_list(table, replaced), "file_path", "left_anti")
+    mentions = table.files(head).withColumn("leaves", F.lit(False))
+    if replaced is not None:
+        leaving = replaced.select("file_path", F.lit(True).alias("leaves"))
+        mentions = mentions.unionByName(leaving, allowMissingColumns=True)
     if written:
-        files = files.unionByName(_describe_files(table, written, layout))
-    folder = table.storage.new_folder(f"{LISTS}/")
-    fill_folder(files.hint("rebalance"), table.storage.url(folder))
-    return folder
-
+        of_rows = read_files(table.spark, [table.storage.pattern(written)], schema).select(
+            relative_path("_metadata.file_path").alias("file_path"),
+            "_metadata.file_size",
+            F.lit(1).alias("record_count"),
+            layout.key_hash_of_row().alias("min_key_hash"),
+            layout.key_hash_of_row().alias("max_key_hash"),
+        )
+        mentions = mentions.unionByName(of_rows, allowMissingColumns=True)
 
-def _describe_files(table: Table, folder: str, layout: Layout) -> DataFrame:
-    """The files of a data folder as rows of a file list. Only their footers are read."""
     period, bucket = layout.partition_of_file(F.col("file_path")).values()
-    return (
-        read_files(table.spark, [table.storage.pattern(folder)], StructType())
-        .groupBy("_metadata.file_path", "_metadata.file_size")
-        .agg(F.count("*").alias("record_count"))
-        .withColumn("file_path", relative_path("file_path"))
+    files = (
+        mentions.groupBy("file_path")
+        .agg(
+            F.max("file_size").alias("file_size"),
+            F.sum("record_count").alias("record_count"),
+            F.min("min_key_hash").alias("min_key_hash"),
+            F.max("max_key_hash").alias("max_key_hash"),
+            F.count_if("leaves").alias("leaves"),
+        )
+        .where("leaves = 0")
         .withColumns({"ts_day": period, "key_bucket": bucket})
     )
+    folder = table.storage.new_folder(f"{LISTS}/")
+    fill_folder(files.select(*FILE_LIST_SCHEMA.names), table.storage.url(folder))
+    return folder
 
 
 def _still_holds(table: Table, change: Change, base: Snapshot, head: Snapshot) -> bool:
@@ -181,14 +206,12 @@ def _still_holds(table: Table, change: Change, base: Snapshot, head: Snapshot) -
         return True
     since = map(table.log.read, range(base.entry + 1, head.entry + 1))
     operations = {other.operation for other in since if other.snapshot_id != base.snapshot_id}
-    gone = _as_file_list(table, change.replaces).join(table.files(head), "file_path", "left_anti")
     return (
         operations <= set(change.unaffected_by)
         and head.stored_schema == base.stored_schema
         and not head.has_applied(change.progress)
-        and gone.isEmpty()
+        and (
+            change.replaces is None
+            or change.replaces.join(table.files(head), "file_path", "left_anti").isEmpty()
+        )
     )
-
-
-def _as_file_list(table: Table, paths: Collection[str]) -> DataFrame:
-    return table.spark.createDataFrame(pa.table({"file_path": pa.array(list(paths), pa.string())}))

@@ -2,25 +2,27 @@
 
 import logging
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshtable.operators.joins import broadcast_if_small
-from freshtable.plans.compaction import TARGET_FILE_BYTES, files_to_compact
+from freshtable.plans.compaction import files_to_compact
+from freshtable.session import cached
 from freshtable.tables.commits import Change, commit, transact
+from freshtable.tables.layout import Layout
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import FILE, Table
+from freshtable.tables.table import Table
 
 logger = logging.getLogger(__name__)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(table: Table, target_bytes: int | None = None) -> int:
     """Rewrite the files under half the target size, wherever a partition has several of them.
 
-    Rows and layout don't change, other files are kept, and a second run writes nothing.
-    Returns the number of files that were replaced.
+    The target is the layout's ``file_bytes`` unless given. Rows and layout don't change, other
+    files are kept, and a second run writes nothing. Returns the number of files replaced.
     """
+    if target_bytes is None:
+        target_bytes = table.current().layout.file_bytes
     if target_bytes < 1:
         raise ValueError("The target file size must be positive")
     replaced = 0
@@ -32,27 +34,28 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
 
 def _compact_once(table: Table, base: Snapshot, target_bytes: int) -> int:
-    small_files = files_to_compact(table.files(base), target_bytes // 2, target_bytes)
-    plan = small_files.select(
-        F.col("file_path").alias(FILE),
-        F.col("file_size").alias("_bytes"),
-        F.col("target_files").alias("_shares"),
-        F.hash("partition").alias("_first_task"),
-    ).toArrow()
-    if paths := plan[FILE].to_pylist():
+    with cached(files_to_compact(table.files(base), target_bytes // 2, target_bytes)) as plan:
+        files = plan.select("file_path", "file_size", "target_files").collect()
+        if not files:
+            return 0
+        whole = {path: size for path, size, targets in files if targets == 1}
         cores = table.spark.sparkContext.defaultParallelism
-        tasks = max(pc.sum(plan["_bytes"]).as_py() // target_bytes + 1, min(cores, len(paths)))
-        rows = _deal_to_tasks(table.scan(base, paths), table.spark.createDataFrame(plan), tasks)
-        commit(table, base, Change("compact", placed_rows=rows, replaces=paths))
-    return len(paths)
+        tasks = max(sum(whole.values()) // target_bytes + 1, min(cores, len(whole)))
+        rows = table.rows(base, whole).repartition(tasks, *base.layout.partition_of_row().values())
+        if split := [path for path, _, targets in files if targets > 1]:
+            rows = rows.union(_in_key_ranges(table.rows(base, split), plan, base.layout))
+        commit(table, base, Change("compact", placed_rows=rows, replaces=plan))
+    return len(files)
 
 
-def _deal_to_tasks(rows: DataFrame, plan: DataFrame, tasks: int) -> DataFrame:
-    """Deal each partition's rows evenly to as many tasks as it should have files.
+def _in_key_ranges(rows: DataFrame, plan: DataFrame, layout: Layout) -> DataFrame:
+    """Deal partitions that need several files to as many tasks, each with its own range of keys.
 
-    A row is dealt by its place in its file, which spreads equal rows too and is the same when
-    a task runs again. A partition takes consecutive tasks, so no two of its shares meet.
+    A row's place in its file breaks ties, which spreads equal rows too and is the same when a
+    task runs again.
     """
-    drawn = rows.withColumn("_draw", F.xxhash64(FILE, "_metadata.row_index"))
-    task = F.pmod(F.col("_first_task") + F.pmod("_draw", "_shares"), F.lit(tasks))
-    return drawn.join(broadcast_if_small(plan), FILE).repartitionById(tasks, task.cast("int"))
+    targets = plan.where("target_files > 1").select("partition", "target_files").distinct()
+    (tasks,) = targets.agg(F.sum("target_files")).first()
+    tie = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    order = (*layout.partition_of_row().values(), layout.key_hash_of_row(), "_tie")
+    return rows.withColumn("_tie", tie).repartitionByRange(tasks, *order).drop("_tie")

@@ -1,19 +1,30 @@
 """Remove rows from a table. Each job is one change, and rewrites only the files it affects."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshtable.operators.joins import fits_broadcast, lookup_join, total_bytes
-from freshtable.operators.rows import PREVIEW_ROWS, Condition, conform, holds, one_row_per_key
+from freshtable.operators.rows import (
+    PREVIEW_ROWS,
+    Condition,
+    as_column,
+    conform,
+    holds,
+    one_row_per_key,
+)
 from freshtable.session import cached
 from freshtable.sources.scratch import materialize
 from freshtable.tables.commits import Change, commit, transact
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import FILE, Table, rows_per_file
+from freshtable.tables.selections import EVERYTHING, Selection
+from freshtable.tables.table import FILE, Table
 
 logger = logging.getLogger(__name__)
 
@@ -28,18 +39,41 @@ class Refinement:
     after: DataFrame
 
 
-def delete_where(table: Table, condition: Condition) -> int:
+class _Affected(NamedTuple):
+    """The files that hold some rows, as a DataFrame and as paths to open, and the rows' number."""
+
+    files: DataFrame
+    paths: list[str]
+    row_count: int
+
+
+def delete_where(table: Table, condition: Condition, within: Selection = EVERYTHING) -> int:
     """Delete the rows for which a condition is true, not null, and return their number.
 
+    Only rows ``within`` a selection are considered, and only the files that it needs are opened.
     The rows that stay keep their partition, so each task writes back what it read, unshuffled.
     """
-    return transact(table, lambda base: _delete_from(table, base, table.scan(base), condition))
+
+    def delete(base: Snapshot) -> int:
+        selected, files = within.conditions(base)
+        doomed = selected & as_column(condition)
+        with _files_holding(table.scan(base, table.paths(base, files)).where(doomed)) as affected:
+            _rewrite_without(table, base, affected, doomed)
+        return affected.row_count
+
+    return transact(table, delete)
+
+
+def delete_selection(table: Table, selection: Selection) -> int:
+    """Delete a range of time or a few keys, and return the number of rows."""
+    return delete_where(table, "true", selection)
 
 
 def delete_keys(table: Table, keys: DataFrame, key: str) -> int:
     """Delete the rows whose ``key`` is on a list of any length, and return their number.
 
-    Only the list's buckets are read, and nothing is shuffled if the list can be broadcast.
+    Only the list's buckets are read. A list that can be broadcast narrows the search to files
+    whose key range holds one of its keys, and nothing is shuffled.
     """
 
     def delete(base: Snapshot) -> int:
@@ -49,13 +83,15 @@ def delete_keys(table: Table, keys: DataFrame, key: str) -> int:
             is_short = fits_broadcast(size)
             lookup = F.broadcast(listed) if is_short else listed
 
-            stored = table.scan(base, table.paths(base, base.layout.may_hold(key, buckets)))
-            doomed = rows_per_file(lookup_join(stored, lookup, key, "left_semi"))
-            if doomed:
-                kept = lookup_join(table.scan(base, doomed), lookup, key, "left_anti")
-                rows, placed_rows = (None, kept) if is_short else (kept, None)
-                commit(table, base, Change("delete", rows, placed_rows, replaces=doomed))
-            return sum(doomed.values())
+            in_buckets = base.layout.may_hold(key, buckets)
+            paths = table.file_sizes(base, in_buckets, listed if is_short else None)
+            doomed = lookup_join(table.scan(base, paths), lookup, key, "left_semi")
+            with _files_holding(doomed) as affected:
+                if affected.paths:
+                    kept = lookup_join(table.rows(base, affected.paths), lookup, key, "left_anti")
+                    rows, placed_rows = (None, kept) if is_short else (kept, None)
+                    commit(table, base, Change("delete", rows, placed_rows, affected.files))
+            return affected.row_count
 
     return transact(table, delete)
 
@@ -65,9 +101,11 @@ def refine(table: Table, invalid: Condition) -> Refinement:
 
     def list_and_delete(base: Snapshot) -> tuple[DataFrame, int, list[Row]]:
         stored = table.scan(base)
-        before = stored.select(*base.schema.names)
-        examples = before.where(invalid).take(PREVIEW_ROWS)
-        return before, _delete_from(table, base, stored, invalid) if examples else 0, examples
+        with _files_holding(stored.where(invalid)) as affected:
+            listed = table.rows(base, affected.paths).select(*base.schema.names).where(invalid)
+            examples = listed.take(PREVIEW_ROWS)
+            _rewrite_without(table, base, affected, as_column(invalid))
+        return stored.select(*base.schema.names), affected.row_count, examples
 
     before, invalid_count, examples = transact(table, list_and_delete)
     logger.info("Deleted %d invalid rows from %s", invalid_count, table.location)
@@ -88,19 +126,24 @@ def repair_duplicate_keys(table: Table, key: str, version: str) -> DataFrame:
         losses = materialize(counts.where(F.col("removed_rows") > 0), "duplicates")
 
         marked = lookup_join(stored.select(key, FILE), losses, key, "left")
-        affected = rows_per_file(marked.where(~has_key | F.col("removed_rows").isNotNull()))
-        if affected:
-            keyed = table.scan(base, affected).drop(FILE).where(has_key)
-            repaired = one_row_per_key(keyed, key, version)
-            commit(table, base, Change("delete", repaired, replaces=affected))
+        with _files_holding(marked.where(~has_key | F.isnotnull("removed_rows"))) as affected:
+            if affected.paths:
+                keyed = table.rows(base, affected.paths).where(has_key)
+                repaired = one_row_per_key(keyed, key, version)
+                commit(table, base, Change("delete", repaired, replaces=affected.files))
         return losses
 
     return transact(table, repair)
 
 
-def _delete_from(table: Table, base: Snapshot, stored: DataFrame, condition: Condition) -> int:
-    doomed = rows_per_file(stored.where(condition))
-    if doomed:
-        kept = table.scan(base, doomed).where(~holds(condition))
-        commit(table, base, Change("delete", placed_rows=kept, replaces=doomed))
-    return sum(doomed.values())
+@contextmanager
+def _files_holding(scanned: DataFrame) -> Iterator[_Affected]:
+    with cached(scanned.groupBy(F.col(FILE).alias("file_path")).count()) as files:
+        counts = dict(files.collect())
+        yield _Affected(files, list(counts), sum(counts.values()))
+
+
+def _rewrite_without(table: Table, base: Snapshot, affected: _Affected, doomed: Column) -> None:
+    if affected.paths:
+        kept = table.rows(base, affected.paths).where(~holds(doomed))
+        commit(table, base, Change("delete", placed_rows=kept, replaces=affected.files))

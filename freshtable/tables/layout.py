@@ -7,8 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from freshtable.functions.buckets import hash_bucket
+from freshtable.functions.buckets import hash_bucket, key_hash
 from freshtable.functions.timestamps import utc_day
+from freshtable.plans.compaction import TARGET_FILE_BYTES
 
 BUCKET = "key_bucket"
 PERIODS = ("day", "week", "month", "year")
@@ -19,12 +20,15 @@ class Layout:
     """Partition by the UTC ``period`` of a timestamp column and by hash buckets of a key.
 
     Either column may be left out. Its partition value is then null, as it is for null values.
+    A large partition is written as files of about ``file_bytes``, each with its own range of keys
+    in the order of their hashes.
     """
 
     time_column: str | None = None
     key: str | None = None
     buckets: int = 16
     period: str = "day"
+    file_bytes: int = TARGET_FILE_BYTES
 
     def __post_init__(self):
         if self.period not in PERIODS:
@@ -54,7 +58,9 @@ class Layout:
 
     def period_of(self, instant: Column) -> Column:
         """The first day of the period that holds an instant."""
-        day = utc_day(instant)
+        return self.period_of_day(utc_day(instant))
+
+    def period_of_day(self, day: Column) -> Column:
         return day if self.period == "day" else F.trunc(day, self.period)
 
     def bucket_of(self, key: Column) -> Column:
@@ -64,6 +70,14 @@ class Layout:
         """Whether a file can hold a row whose ``column`` hashes to one of these buckets."""
         return F.col(BUCKET).isin(list(buckets)) if column == self.key else F.lit(True)
 
+    def may_hold_key(self, key: Column) -> Column:
+        """Whether a file can hold a key, by its bucket and its range of hashes if it has one."""
+        in_range = key_hash(key).between(F.col("min_key_hash"), F.col("max_key_hash"))
+        return (F.col(BUCKET) == self.bucket_of(key)) & F.coalesce(in_range, F.lit(True))
+
+    def key_hash_of_row(self) -> Column:
+        return key_hash(F.col(self.key) if self.key else F.lit(None))
+
     def partition_of_row(self) -> dict[str, Column]:
         """The partition columns, computed from a row's values."""
         instant = F.col(self.time_column) if self.time_column else F.lit(None).cast("timestamp")

@@ -1,38 +1,35 @@
 """Reads that open only the files they need, and SQL over tables."""
 
 from collections.abc import Collection, Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.operators.rows import count_differences
 from freshtable.tables import inventory
 from freshtable.tables.layout import BUCKET
 from freshtable.tables.log import Snapshot
+from freshtable.tables.selections import EVERYTHING, Selection, before, since, with_keys
 from freshtable.tables.table import FILE, Table
 
 
+def read_selection(table: Table, selection: Selection) -> DataFrame:
+    """The selected rows, from only those files that can hold any."""
+    snapshot = table.current()
+    rows, files = selection.conditions(snapshot)
+    opened = table.rows(snapshot, table.paths(snapshot, files))
+    return opened.select(*snapshot.schema.names).where(rows)
+
+
 def read_between(table: Table, start: datetime, end: datetime) -> DataFrame:
     """The rows whose time column is at or after ``start`` and before ``end``."""
-    snapshot = table.current()
-    layout = snapshot.layout
-    if not layout.time_column:
-        raise ValueError(f"{table.location} is not partitioned by time")
-    first, last = F.lit(start), F.lit(end - timedelta(microseconds=1))
-    periods = F.col("ts_day").between(layout.period_of(first), layout.period_of(last))
-    return _read(table, snapshot, periods).where(F.col(layout.time_column).between(first, last))
+    return read_selection(table, since(start) & before(end))
 
 
 def look_up(table: Table, keys: Collection) -> DataFrame:
     """The rows with one of a few keys, from whatever day."""
-    snapshot = table.current()
-    layout = snapshot.layout
-    if not layout.key:
-        raise ValueError(f"{table.location} is not partitioned by key")
-    wanted = [F.lit(key).cast(snapshot.schema[layout.key].dataType) for key in keys]
-    buckets = layout.may_hold(layout.key, [layout.bucket_of(key) for key in wanted])
-    return _read(table, snapshot, buckets).where(F.col(layout.key).isin(wanted))
+    return read_selection(table, with_keys(keys))
 
 
 def read_as_of(table: Table, instant: datetime) -> DataFrame:
@@ -63,17 +60,18 @@ def compare_snapshots(table: Table, old_id: int, new_id: int) -> DataFrame:
     def changed_rows(snapshot: Snapshot) -> DataFrame:
         files = table.files(snapshot).select("file_path", partition)
         paths = [file.file_path for file in files.join(changed, "partition", "left_semi").collect()]
-        return table.scan(snapshot, paths).select(*snapshot.schema.names)
+        return table.rows(snapshot, paths).select(*snapshot.schema.names)
 
     return count_differences(changed_rows(old), changed_rows(new))
 
 
-def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, Table]) -> DataFrame:
-    """Expose the tables' current states as session views under these names, and run a query."""
+def run_sql(
+    spark: SparkSession, sql: str, tables: Mapping[str, Table], within: Selection = EVERYTHING
+) -> DataFrame:
+    """Expose the tables' current states as session views under these names, and run a query.
+
+    The views show only the rows ``within`` a selection, and open only the files that it needs.
+    """
     for name, table in tables.items():
-        table.in_session(spark).read().createOrReplaceTempView(name)
+        read_selection(table.in_session(spark), within).createOrReplaceTempView(name)
     return spark.sql(sql)
-
-
-def _read(table: Table, snapshot: Snapshot, files: Column) -> DataFrame:
-    return table.scan(snapshot, table.paths(snapshot, files)).select(*snapshot.schema.names)

@@ -34,6 +34,8 @@ FILE_LIST_SCHEMA = (
     .add("record_count", LongType())
     .add("ts_day", DateType())
     .add("key_bucket", IntegerType())
+    .add("min_key_hash", LongType())
+    .add("max_key_hash", LongType())
 )
 
 Clock = Callable[[], datetime]
@@ -78,7 +80,7 @@ class Table:
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The table's rows, now or as of a retained snapshot."""
         snapshot = self.current() if snapshot_id is None else self.snapshot(snapshot_id)
-        return self.scan(snapshot).select(*snapshot.schema.names)
+        return self.rows(snapshot).select(*snapshot.schema.names)
 
     def files(self, snapshot: Snapshot) -> DataFrame:
         """A snapshot's data files, in ``FILE_LIST_SCHEMA``."""
@@ -90,24 +92,38 @@ class Table:
         """The paths of a snapshot's data files that meet a condition on its file list."""
         return list(self.file_sizes(snapshot, where))
 
-    def file_sizes(self, snapshot: Snapshot, where: Column | None = None) -> dict[str, int]:
-        """Like ``paths``, with each file's size.
+    def file_sizes(
+        self, snapshot: Snapshot, where: Column | None = None, keys: DataFrame | None = None
+    ) -> dict[str, int]:
+        """Like ``paths``, with each file's size, and only files that can hold one of ``keys``.
 
-        Spark plans any file scan from one list of paths, so paths are fetched here. Rows never are.
+        ``keys`` is one column of the table, and must be small enough to broadcast. Spark plans any
+        file scan from one list of paths, so those that it will open are fetched here.
         """
         if snapshot.list_path is None:
             return {}
-        files = self.files(snapshot) if where is None else self.files(snapshot).where(where)
+        files, layout = self.files(snapshot), snapshot.layout
+        if where is not None:
+            files = files.where(where)
+        if keys is not None and keys.columns == [layout.key]:
+            wanted = F.broadcast(keys.toDF("_wanted"))
+            files = files.join(wanted, layout.may_hold_key(F.col("_wanted")), "left_semi")
         return dict(files.select("file_path", "file_size").collect())
 
-    def scan(self, snapshot: Snapshot, paths: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or some of a snapshot's files, with hidden columns and ``FILE``."""
+    def rows(self, snapshot: Snapshot, paths: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or some of a snapshot's files, with their hidden columns."""
         if paths is None:
             paths = self.paths(snapshot)
         if not paths:
-            return no_rows(self.spark, snapshot.stored_schema).withColumn(FILE, F.lit(""))
-        rows = read_files(self.spark, map(self.storage.pattern, paths), snapshot.stored_schema)
-        return rows.withColumn(FILE, relative_path("_metadata.file_path"))
+            return no_rows(self.spark, snapshot.stored_schema)
+        return read_files(self.spark, map(self.storage.pattern, paths), snapshot.stored_schema)
+
+    def scan(self, snapshot: Snapshot, paths: Collection[str] | None = None) -> DataFrame:
+        """Like ``rows``, with the path of each row's file in ``FILE``."""
+        if paths is None:
+            paths = self.paths(snapshot)
+        path = relative_path("_metadata.file_path") if paths else F.lit("")
+        return self.rows(snapshot, paths).withColumn(FILE, path)
 
 
 def relative_path(data_file_url: str) -> Column:
@@ -116,8 +132,3 @@ def relative_path(data_file_url: str) -> Column:
     Spark reports addresses URL-encoded, but these five segments hold no character to encode.
     """
     return F.substring_index(data_file_url, "/", -5)
-
-
-def rows_per_file(scanned: DataFrame) -> dict[str, int]:
-    """How many of some rows from ``Table.scan`` lie in each file that holds any."""
-    return dict(scanned.groupBy(FILE).count().collect())

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -22,11 +22,11 @@ from freshtable.operators.merge import (
 )
 from freshtable.operators.rows import conform
 from freshtable.plans.compaction import TARGET_FILE_BYTES
-from freshtable.session import cached
+from freshtable.session import cached, scoped_settings
 from freshtable.tables.commits import Change, commit, transact
 from freshtable.tables.layout import Layout
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import FILE, Table, rows_per_file
+from freshtable.tables.table import FILE, Table
 
 logger = logging.getLogger(__name__)
 
@@ -77,9 +77,10 @@ def merge_into_snapshot(
 ) -> MergeResult:
     """One attempt at ``merge``, for callers whose batch depends on the table's state.
 
-    A stored row may lie on any day, so only the batch's buckets narrow the search for it, which
-    reads just key and version. If the winners are small enough to broadcast, neither that search
-    nor the rewrite of a large file shuffles any stored row. Otherwise both are shuffled joins.
+    A stored row may lie on any day. If the winners are small enough to broadcast, the search for
+    it opens only files whose bucket and key range hold one of their keys, and neither that search
+    nor the rewrite of a large file shuffles any stored row. A larger batch searches its buckets
+    with shuffled joins. Either search reads just key and version.
     """
     if base.has_applied(progress):
         logger.info("Skipping a batch that is already in %s: %s", table.location, progress)
@@ -94,35 +95,55 @@ def merge_into_snapshot(
         lookup = F.broadcast(winners) if is_small else winners
 
         def unchanged_in(paths: set[str]) -> DataFrame:
-            return unchanged_rows(table.scan(target, paths).drop(FILE), lookup, rule)
+            return unchanged_rows(table.rows(target, paths), lookup, rule)
 
-        sizes = table.file_sizes(base, base.layout.may_hold(rule.key, summary.buckets))
+        in_buckets = base.layout.may_hold(rule.key, summary.buckets)
+        sizes = table.file_sizes(base, in_buckets, winners.select(rule.key) if is_small else None)
         stored = table.scan(target, sizes).select(*rule.deciding_columns, FILE)
         matches = find_matches(stored, lookup, rule)
         # Uncached, the optimizer sees that an empty table has no matches, and drops the joins.
         with cached(matches) if sizes else nullcontext():
-            stale = rows_per_file(matches.dropna(subset=REPLACEMENT))
+            found = _summarize_matches(matches, rule)
+            stale = set(found.stale_paths)
             large = {path for path in stale if is_small and sizes[path] >= LARGE_FILE_BYTES}
+            added = new_rows(matches, winners, rule, fits_broadcast(found.key_bytes))
+            superseded = matches.dropna(subset=REPLACEMENT).select(F.col(FILE).alias("file_path"))
             change = Change(
                 "merge",
-                rows=new_rows(matches, winners, rule).unionByName(unchanged_in(set(stale) - large)),
+                rows=added.unionByName(unchanged_in(stale - large)),
                 placed_rows=unchanged_in(large) if large else None,
-                replaces=stale,
+                replaces=superseded if stale else None,
                 progress=progress,
                 stored_schema=target.stored_schema,
                 unaffected_by=["compact"],
             )
             snapshot = commit(table, base, change)
-    return MergeResult(summary.received, summary.staged, sum(stale.values()), len(stale), snapshot)
+    return MergeResult(summary.received, summary.staged, found.replaced, len(stale), snapshot)
 
 
 def _summarize(staged: DataFrame, layout: Layout, rule: MergeRule) -> Row:
-    return staged.agg(
-        F.sum(RECEIVED).alias("received"),
-        F.count("*").alias("staged"),
-        total_bytes(staged.schema).alias("bytes"),
-        F.collect_set(layout.bucket_of(F.col(rule.key))).alias("buckets"),
-    ).first()
+    return _totals(
+        staged,
+        received=F.sum(RECEIVED),
+        staged=F.count("*"),
+        bytes=total_bytes(staged.schema),
+        buckets=F.collect_set(layout.bucket_of(F.col(rule.key))),
+    )
+
+
+def _summarize_matches(matches: DataFrame, rule: MergeRule) -> Row:
+    return _totals(
+        matches,
+        replaced=F.count(REPLACEMENT),
+        stale_paths=F.collect_set(F.when(F.isnotnull(REPLACEMENT), F.col(FILE))),
+        key_bytes=total_bytes(StructType([matches.schema[rule.key]])),
+    )
+
+
+def _totals(rows: DataFrame, **aggregates: Column) -> Row:
+    """Aggregates of cached rows. These leave nothing to adapt, and so can fill the cache too."""
+    with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
 def _typed_for(snapshot: Snapshot, batch: DataFrame, rule: MergeRule) -> DataFrame:
