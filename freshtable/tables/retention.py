@@ -3,7 +3,7 @@
 Spark works out which files are free and writes them to a deletion list in the table's folder.
 Those that the running process wrote itself are then removed, which keeps a long-running ingest
 tidy. Files of other runs are never removed here: their list is kept, to be reviewed and handed
-to the storage system's own bulk deletion.
+to the storage system's own bulk deletion. Until that is done, every clean-up reports them.
 """
 
 import logging
@@ -12,18 +12,19 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshtable.operators.joins import lookup_join
-from freshtable.plans.retention import expiry_decisions, freed_files, unreferenced_objects
+from freshtable.plans.retention import unreferenced_objects
+from freshtable.session import cached
 from freshtable.sources.parquet import fill_folder, read_files
 from freshtable.sources.storage import Storage
 from freshtable.tables import inventory
 from freshtable.tables.commits import commit_entry, transact
 from freshtable.tables.deletes import delete_keys
 from freshtable.tables.log import Snapshot
-from freshtable.tables.table import Table
+from freshtable.tables.table import DATA, Table
 
 logger = logging.getLogger(__name__)
 
@@ -33,18 +34,54 @@ DELETIONS = "deletions"
 
 _REMOVAL_THREADS = 8
 _REMOVAL_BATCH = 1000
+_NAMED_PATHS = 20
+_LIST_SCHEMA = "file_path STRING, data_files BIGINT, data_bytes BIGINT"
+
+
+class IncompleteCleanup(OSError):
+    """Files that should be gone are still in storage."""
 
 
 @dataclass(frozen=True)
 class Cleanup:
-    """How many free paths were removed, and how many of other runs are still in storage.
-
-    ``deletion_list`` is then a Parquet dataset with the ``url`` of each free file or folder.
+    """What a clean-up did, and what it had to leave undone.
+
+    Attributes:
+        expired: The snapshots dropped.
+        removed: The files and whole folders removed.
+        freed_files, freed_bytes: The data files in those, and their size.
+        waiting: Paths of other runs that this or an earlier clean-up found free, and that are
+            still in storage.
+        first_waiting: The addresses of the first twenty of them.
+        deletion_list: A folder of Parquet datasets with the ``url`` of each of them.
+        unused_files: After an erasure, the data files outside of the table, which may hold
+            erased rows: those that are waiting, and uncommitted ones within the grace period.
     """
 
+    expired: int = 0
     removed: int = 0
+    freed_files: int = 0
+    freed_bytes: int = 0
     waiting: int = 0
+    first_waiting: tuple[str, ...] = ()
     deletion_list: str | None = None
+    unused_files: int = 0
+
+    def then(self, later: "Cleanup") -> "Cleanup":
+        """The work of two clean-ups of one table, and what the later one left undone."""
+        work = ("expired", "removed", "freed_files", "freed_bytes")
+        return replace(later, **{name: getattr(self, name) + getattr(later, name) for name in work})
+
+    def outstanding(self) -> list[str]:
+        """Lines that name what is left undone; none if the clean-up is complete."""
+        lines = []
+        if self.waiting:
+            listed = f"all are listed below {self.deletion_list}"
+            lines += [f"{self.waiting} unused paths of other runs await deletion; {listed}"]
+            lines += self.first_waiting
+        if self.unused_files:
+            lines += [f"{self.unused_files} unused or uncommitted files may still hold erased rows"]
+        return lines
 
 
 def expire_snapshots(table: Table, retention: timedelta = DEFAULT_RETENTION) -> Cleanup:
@@ -67,79 +104,122 @@ def purge_unreferenced_files(table: Table, grace: timedelta = DEFAULT_GRACE) ->
     cutoff, listing = table.clock() - grace, inventory.storage_objects(table)
     snapshots = inventory.snapshots(table)
     files = inventory.snapshot_files(table, snapshots)
-    candidates = (
-        _widen_to_unused_folders(listing, files)
-        .groupBy("file_path")
-        .agg(F.max("modified_at").alias("modified_at"))
-    )
-    return _free(table, unreferenced_objects(candidates, snapshots, files, cutoff))
+    candidates = _widen_to_unused_folders(listing, files, F.max("modified_at").alias("modified_at"))
+    freed = _free(table, unreferenced_objects(candidates, snapshots, files, cutoff))
+    return freed.then(_still_waiting(table))
 
 
-def erase_keys(table: Table, keys: DataFrame, key: str) -> Cleanup:
-    """Delete the rows of the listed keys, and drop all history that could still show them.
+def erase_keys(
+    table: Table, keys: DataFrame, key: str, grace: timedelta = DEFAULT_GRACE
+) -> Cleanup:
+    """Delete the rows of the listed keys, drop all history, and purge what failed jobs left.
 
-    Files that failed jobs left behind may hold such rows too; only a purge frees those.
+    The erasure is complete only if the result has nothing ``outstanding``.
     """
     delete_keys(table, keys, key)
-    return expire_history(table)
+    cleanup = expire_history(table).then(purge_unreferenced_files(table, grace))
+    stored = inventory.storage_objects(table).where(_is_data_file())
+    unused = stored.join(table.files(table.current()), "file_path", "left_anti")
+    return replace(cleanup, unused_files=unused.count())
 
 
 def _expire(table: Table, cutoff: datetime | None) -> Cleanup:
-    def record_expiry(base: Snapshot) -> DataFrame | None:
+    def record_expiry(base: Snapshot) -> tuple[DataFrame, int]:
         snapshots = inventory.snapshots(table, base)
-        oldest = base.snapshot_id
+        stays = F.col("snapshot_id") == base.snapshot_id
         if cutoff is not None:
-            kept = expiry_decisions(snapshots, cutoff).where(F.col("decision") != "expire")
-            oldest = kept.agg(F.min("snapshot_id")).first()[0]
-        if oldest == base.oldest_retained:
-            return None
-        commit_entry(table, replace(base, entry=base.entry + 1, oldest_retained=oldest))
-        return snapshots.withColumn("expires", F.col("snapshot_id") < oldest)
+            stays |= F.col("committed_at") >= F.lit(cutoff)
+        oldest_kept = F.min(F.when(stays, F.col("snapshot_id")))
+        oldest, expired = snapshots.agg(oldest_kept, F.count_if(~stays)).first()
+        if expired:
+            commit_entry(table, replace(base, entry=base.entry + 1, oldest_retained=oldest))
+        return snapshots.withColumn("expires", F.col("snapshot_id") < oldest), expired
 
     # The expiry is committed first, so that nobody can roll back to files about to be removed.
-    snapshots = transact(table, record_expiry)
-    if snapshots is None:
-        return Cleanup()
-    files = inventory.snapshot_files(table, snapshots)
-    in_use = lookup_join(files, snapshots.where("NOT expires"), "snapshot_id", "left_semi")
-    freed = freed_files(snapshots, files).select("file_path")
-    return _free(table, _widen_to_unused_folders(freed, in_use).distinct())
+    snapshots, expired = transact(table, record_expiry)
+    if not expired:
+        return _still_waiting(table)
+    data_uses = lookup_join(inventory.snapshot_files(table, snapshots), snapshots, "snapshot_id")
+    list_uses = snapshots.dropna(subset="list_path").withColumn("file_path", F.col("list_path"))
+    by_path = data_uses.unionByName(list_uses, allowMissingColumns=True).groupBy("file_path")
+    size, is_free = F.max("file_size").alias("file_size"), F.bool_and("expires").alias("is_free")
+    with cached(by_path.agg(size, is_free)) as fates:
+        due = _widen_to_unused_folders(fates.where("is_free"), fates.where("NOT is_free"))
+        return Cleanup(expired).then(_free(table, due)).then(_still_waiting(table))
 
 
-def _widen_to_unused_folders(files: DataFrame, in_use: DataFrame) -> DataFrame:
-    """Give a file the path of its whole write instead, if no data file of that is in use.
+def _widen_to_unused_folders(files: DataFrame, in_use: DataFrame, *others: Column) -> DataFrame:
+    """Count and size files by path, or by their whole write if no data file of that is in use.
 
     Storage removes one folder much faster than the many files in it one by one.
     """
-    folder = F.substring_index("file_path", "/", 2).alias("folder")
+    folder = _write_folder().alias("folder")
     used = in_use.select(folder, F.lit(True).alias("is_used")).distinct()
     path = F.when(F.col("is_used"), F.col("file_path")).otherwise(F.col("folder"))
-    marked = lookup_join(files.select("*", folder), used, "folder", "left")
-    return marked.withColumn("file_path", path).select(*files.columns)
+    sized = files.select("*", folder, F.when(_is_data_file(), F.col("file_size")).alias("size"))
+    return (
+        lookup_join(sized, used, "folder", "left")
+        .groupBy(path.alias("file_path"))
+        .agg(F.count("size").alias("data_files"), F.sum("size").alias("data_bytes"), *others)
+        .fillna({"data_bytes": 0})
+    )
+
 
+def _write_folder() -> Column:
+    return F.substring_index("file_path", "/", 2)
 
-def _free(table: Table, files: DataFrame) -> Cleanup:
+
+def _is_data_file() -> Column:
+    return F.col("file_path").startswith(f"{DATA}/")
+
+
+def _free(table: Table, due: DataFrame) -> Cleanup:
+    """List the paths that no earlier list has, and remove those that this process made."""
     storage = table.storage
+    if (earlier := _listed(table, f"{DELETIONS}/*")) is not None:
+        due = due.join(earlier, "file_path", "left_anti")
     folder = storage.new_folder(f"{DELETIONS}/")
     url = F.concat(F.lit(storage.url("")), "file_path").alias("url")
-    fill_folder(files.select("file_path", url), storage.url(folder))
-    listed = read_files(table.spark, [storage.pattern(folder)], "file_path STRING")
-    removed, waiting = _remove_own(storage, listed)
-    logger.info("Removed %d unused paths from %s", removed, table.location)
-    if not waiting:
+    fill_folder(due.select("file_path", url, "data_files", "data_bytes"), storage.url(folder))
+    cleanup, others = _remove_own(storage, _listed(table, folder))
+    logger.info("Removed %d unused paths from %s", cleanup.removed, table.location)
+    if not others:
         storage.remove(folder)
-        return Cleanup(removed)
-    logger.warning("%d unused paths of other runs are listed in %s", waiting, storage.url(folder))
-    return Cleanup(removed, waiting, storage.url(folder))
+    return cleanup
+
+
+def _listed(table: Table, folders: str) -> DataFrame | None:
+    lists = f"{folders}/*.parquet"
+    if not table.storage.has_match(lists):
+        return None
+    pattern = table.storage.pattern(lists)
+    return read_files(table.spark, [pattern], _LIST_SCHEMA, ignoreMissingFiles=True)
+
+
+def _still_waiting(table: Table) -> Cleanup:
+    """The paths on any of the table's deletion lists that are still in storage."""
+    if (listed := _listed(table, f"{DELETIONS}/*")) is None:
+        return Cleanup()
+    names = F.explode(F.array("file_path", _write_folder())).alias("file_path")
+    stored = inventory.storage_objects(table).select(names).distinct()
+    with cached(stored.join(listed, "file_path", "left_semi")) as waiting:
+        count, first = waiting.count(), waiting.orderBy("file_path").take(_NAMED_PATHS)
+    if not count:
+        return Cleanup()
+    url = table.storage.url
+    logger.warning("%d unused paths of other runs are listed below %s", count, url(DELETIONS))
+    addresses = tuple(url(path) for (path,) in first)
+    return Cleanup(waiting=count, first_waiting=addresses, deletion_list=url(DELETIONS))
 
 
-def _remove_own(storage: Storage, listed: DataFrame) -> tuple[int, int]:
-    """Remove the listed paths that this process made; count them and the others."""
-    removed, waiting = 0, 0
+def _remove_own(storage: Storage, listed: DataFrame) -> tuple[Cleanup, int]:
+    """Remove the listed paths that this process made, and count the others."""
+    cleanup, others = Cleanup(), 0
     with ThreadPoolExecutor(_REMOVAL_THREADS) as pool:
         for rows in batched(listed.toLocalIterator(), _REMOVAL_BATCH):
-            own = [path for (path,) in rows if storage.is_own(path)]
-            list(pool.map(storage.remove, own))
-            removed += len(own)
-            waiting += len(rows) - len(own)
-    return removed, waiting
+            own = [row for row in rows if storage.is_own(row.file_path)]
+            list(pool.map(storage.remove, (row.file_path for row in own)))
+            files, size = sum(row.data_files for row in own), sum(row.data_bytes for row in own)
+            cleanup = cleanup.then(Cleanup(removed=len(own), freed_files=files, freed_bytes=size))
+            others += len(rows) - len(own)
+    return cleanup, others

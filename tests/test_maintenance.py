@@ -10,8 +10,9 @@ from freshtable.sources.storage import Storage, escape_glob
 from freshtable.tables import inventory, retention
 from freshtable.tables.commits import Change, write_data_files
 from freshtable.tables.compaction import compact
-from freshtable.tables.definition import roll_back
+from freshtable.tables.definition import create_table, roll_back
 from freshtable.tables.deletes import delete_where
+from freshtable.tables.housekeeping import keep_house
 from freshtable.tables.retention import Cleanup
 from freshtable.tables.table import Table
 from freshtable.tables.writes import append, merge
@@ -71,7 +72,9 @@ def test_expiry_keeps_recent_snapshots_and_their_files(spark, table, after):
         merge(after(seconds=20 * step), batch, profiles.RECORD_RULE, progress={"feed": step})
 
     assert retention.expire_snapshots(after(seconds=30)) == Cleanup()
-    assert retention.expire_snapshots(after(seconds=70)) == Cleanup(removed=3)
+    (size,) = table.file_sizes(table.snapshot(2), F.col("ts_day") == "2025-03-01").values()
+    freed = Cleanup(expired=3, removed=3, freed_files=1, freed_bytes=size)
+    assert retention.expire_snapshots(after(seconds=70)) == freed
     assert retained_ids(table) == [3, 4]
     assert_rows(table.read(3), [user("shared", 9), user("a", 2)])
     assert_rows(inventory.rows_on_disk(table), [user("shared", 9), user("a", 2), user("a", 3)])
@@ -109,7 +112,9 @@ def test_a_purge_finds_what_a_killed_job_left_in_hidden_folders(spark, table, af
     for hidden in ("_temporary/0/task_1", "_temporary/0/_temporary/attempt_1"):
         folder = f"{table.storage.new_folder('data/')}/{hidden}"
         profiles_frame(spark, [user("lost", 1)]).write.parquet(table.storage.url(folder))
-    assert retention.purge_unreferenced_files(after(days=4)) == Cleanup(removed=2)
+    size = sum((local_folder(table) / path).stat().st_size for path in paths_on_disk(table))
+    freed = Cleanup(removed=2, freed_files=2, freed_bytes=size)
+    assert retention.purge_unreferenced_files(after(days=4)) == freed
     assert not paths_on_disk(table)
 
 
@@ -124,10 +129,20 @@ def test_erased_users_are_in_no_file_afterwards(spark, table):
     append(table, profiles_frame(spark, [user("gone", 1), user("stays", 1)]))
     merge(table, records_frame(spark, [user("gone", 2)]), profiles.RECORD_RULE)
     cleanup = retention.erase_keys(table, frame(spark, "id STRING", [("gone",)]), "id")
-    assert cleanup.waiting == 0
+    assert not cleanup.outstanding()
     assert_rows(inventory.rows_on_disk(table), [user("stays", 1)])
 
 
+def test_an_erasure_purges_abandoned_writes_or_says_that_they_remain(spark, table, after):
+    rows, keys = profiles_frame(spark, [user("gone", 1)]), frame(spark, "id STRING", [("gone",)])
+    write_data_files(table, append(table, rows), Change("append", rows))
+
+    within_grace = retention.erase_keys(after(hours=1), keys, "id")
+    assert within_grace.unused_files == 1 and within_grace.outstanding()
+    assert not retention.erase_keys(after(days=10), keys, "id").outstanding()
+    assert not paths_on_disk(table)
+
+
 def test_files_of_another_run_are_listed_and_not_removed(spark, table, tmp_path):
     append(table, profiles_frame(spark, [user("a", 1, -1)]))
     delete_where(table, profiles.INVALID)
@@ -135,11 +150,27 @@ def test_files_of_another_run_are_listed_and_not_removed(spark, table, tmp_path)
 
     cleanup = retention.expire_history(foreign)
     assert (cleanup.removed, cleanup.waiting) == (0, 2)
-    listed = dict(rows_of(spark.read.parquet(escape_glob(cleanup.deletion_list))))
+    lists = spark.read.parquet(escape_glob(cleanup.deletion_list), recursiveFileLookup=True)
+    listed = dict(rows_of(lists.select("file_path", "url")))
+    assert set(cleanup.first_waiting) == set(listed.values())
     assert all(path.startswith(tuple(listed)) for path in paths_on_disk(foreign))
     assert all(Path(url.removeprefix("file:")).exists() for url in listed.values())
 
 
+def test_housekeeping_finds_every_table_and_then_rests(spark, warehouse, table):
+    other = create_table(spark, warehouse, "users_v2", profiles.SCHEMA, profiles.LAYOUT)
+    append(other, profiles_frame(spark, [user("a", 1), user("b", 2, -1)]))
+    delete_where(other, profiles.INVALID)
+    bystander = Path(warehouse, "db", "notes.txt")
+    bystander.write_text("keep")
+
+    done = keep_house(spark, warehouse, retention=timedelta(0), grace=timedelta(0))
+    work = {name: (cleanup.expired, cleanup.freed_files) for name, cleanup in done.items()}
+    assert work == {"db.users": (0, 0), "users_v2": (2, 1)}
+    assert paths_on_disk(other) == live_paths(other) and bystander.exists()
+    assert set(keep_house(spark, warehouse, timedelta(0), timedelta(0)).values()) == {Cleanup()}
+
+
 def test_storage_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
     (tmp_path / "precious").write_text("keep")
     storage = Storage(spark, str(tmp_path))
