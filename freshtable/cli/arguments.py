@@ -87,19 +87,22 @@ def _add_write_commands(command: Callable) -> None:
     option = command(jobs.refine, _table)
     option("--invalid", default=profiles.INVALID, help="SQL condition (default: %(default)s)")
 
-    option = command(jobs.delete, _table)
-    option("--where", required=True, help="SQL condition")
+    option = command(jobs.delete, _table, _part)
+    option("--where", help="SQL condition")
 
-    command(jobs.erase, _table, _source, _key)
+    command(jobs.erase, _table, _source, _key, _grace)
     command(jobs.repair, _table, _columns, _result)
 
 
 def _add_read_commands(command: Callable) -> None:
     command(jobs.read, _table, _selection, _result)
 
-    option = command(jobs.sql, _table, _result)
+    option = command(jobs.sql, _table, _part, _result)
     option("text", help="the query; the table db.users goes by the name users")
 
+    option = command(jobs.signups, _table, _result)
+    option("--report", default="db.signups", help="created if absent (default: %(default)s)")
+
     option = command(jobs.diff, _table, _result)
     option("old", type=int, help="a snapshot id")
     option("new", type=int, help="a snapshot id")
@@ -116,11 +119,9 @@ def _add_maintenance_commands(command: Callable) -> None:
     option = command(jobs.compact, _table)
     option("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="default: %(default)s")
 
-    option = command(jobs.expire, _table)
-    option("--retention", type=_seconds, default=DEFAULT_RETENTION, help="seconds (default: 30)")
-
-    option = command(jobs.purge, _table)
-    option("--grace", type=_seconds, default=DEFAULT_GRACE, help="seconds (default: three days)")
+    command(jobs.expire, _table, _retention)
+    command(jobs.purge, _table, _grace)
+    command(jobs.housekeep, _warehouse, _retention, _grace)
 
 
 def _spark(parser: ArgumentParser) -> None:
@@ -181,6 +182,23 @@ def _selection(parser: ArgumentParser) -> None:
     option("--between", type=_instant, nargs=2, metavar="TIME", help="only this span of versions")
 
 
+def _part(parser: ArgumentParser) -> None:
+    option = parser.add_argument_group("only the rows, and files, of a part").add_argument
+    option("--since", type=_instant, metavar="TIME", help="versions at or after this instant")
+    option("--before", type=_instant, metavar="TIME", help="versions before this instant")
+    option("--keys", nargs="+", metavar="KEY", help="these keys")
+
+
+def _retention(parser: ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--retention", type=_seconds, default=DEFAULT_RETENTION, help="seconds (default: 30)")
+
+
+def _grace(parser: ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--grace", type=_seconds, default=DEFAULT_GRACE, help="seconds (default: three days)")
+
+
 def _result(parser: ArgumentParser) -> None:
     option = parser.add_mutually_exclusive_group().add_argument
     option("--rows", type=int, default=PREVIEW_ROWS, help="rows to print (default: %(default)s)")

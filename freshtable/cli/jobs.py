@@ -1,7 +1,7 @@
 """What each subcommand does. A function's name and docstring are its command and help text."""
 
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from freshtable.operators.merge import MergeRule
 from freshtable.operators.messages import encode_records
 from freshtable.queries.catalog import QUERIES
 from freshtable.reports.quality import profile_columns
+from freshtable.reports.signups import REPORT_LAYOUT, REPORT_SCHEMA, refresh_report
 from freshtable.sources.parquet import write_and_reread
 from freshtable.sources.topics import FolderTopic, KafkaTopic, Topic
 from freshtable.streaming import feeds, recovery
@@ -20,10 +21,12 @@ from freshtable.streaming.ingest import (
     maintain_every,
     start_ingest,
 )
-from freshtable.streaming.progress import follow
+from freshtable.streaming.progress import recording
 from freshtable.streaming.sinks import running
 from freshtable.tables import compaction, definition, deletes, inventory, reads, retention, writes
+from freshtable.tables.housekeeping import keep_house
 from freshtable.tables.layout import Layout
+from freshtable.tables.selections import EVERYTHING, Selection, before, since, with_keys
 from freshtable.tables.table import Table
 
 ASPECTS: dict[str, Callable[[Table], DataFrame]] = {
@@ -77,19 +80,20 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         quarantine = definition.ensure_table(
             spark, args.warehouse, args.quarantine, QUARANTINE_SCHEMA, QUARANTINE_LAYOUT
         )
-    stream = start_ingest(
-        _topic(spark, args),
-        _table(spark, args),
-        _checkpoint(args),
-        _for_columns(rule, args),
-        quarantine=quarantine,
-        after_batch=maintain_every(args.maintain_every) if args.maintain_every else None,
-        interval=args.interval,
-    )
-    with running(stream):
-        for batch in follow(stream):
-            figures = f"{batch.message_count} messages, {batch.duration_ms} ms"
-            print(f"Batch {batch.batch_id}: {figures}, {batch.lag_ms} ms behind", flush=True)
+    with recording(spark) as log:
+        stream = start_ingest(
+            _topic(spark, args),
+            _table(spark, args),
+            _checkpoint(args),
+            _for_columns(rule, args),
+            quarantine=quarantine,
+            after_batch=maintain_every(args.maintain_every) if args.maintain_every else None,
+            interval=args.interval,
+        )
+        with running(stream):
+            for batch in log.follow(stream):
+                figures = f"{batch.message_count} messages, {batch.duration_ms} ms"
+                print(f"Batch {batch.batch_id}: {figures}, {batch.lag_ms} ms behind", flush=True)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -159,14 +163,18 @@ def refine(spark: SparkSession, args: Namespace) -> None:
 
 
 def delete(spark: SparkSession, args: Namespace) -> None:
-    """Delete the rows for which a condition is true."""
-    print(f"Deleted {deletes.delete_where(_table(spark, args), args.where)} rows")
+    """Delete the rows that meet all of the given condition, times and keys."""
+    selection = _selection(args)
+    if selection is EVERYTHING and not args.where:
+        raise ValueError("Say what to delete, with --where, --since, --before or --keys")
+    deleted = deletes.delete_where(_table(spark, args), args.where or "true", selection)
+    print(f"Deleted {deleted} rows")
 
 
 def erase(spark: SparkSession, args: Namespace) -> None:
-    """Delete the keys in a Parquet dataset, drop all history and list the files that held them."""
-    keys = spark.read.parquet(args.source)
-    _report_cleanup(retention.erase_keys(_table(spark, args), keys, args.key))
+    """Delete the keys in a Parquet dataset, expire and purge; fail while files may hold them."""
+    table, keys = _table(spark, args), spark.read.parquet(args.source)
+    _report_cleanups({args.table: retention.erase_keys(table, keys, args.key, args.grace)})
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -189,9 +197,18 @@ def read(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL query over the table's current state."""
+    """Run a SQL query over the table's current state, or over some times and keys of it."""
     view = args.table.rpartition(".")[2]
-    _deliver(reads.run_sql(spark, args.text, {view: _table(spark, args)}), args)
+    _deliver(reads.run_sql(spark, args.text, {view: _table(spark, args)}, _selection(args)), args)
+
+
+def signups(spark: SparkSession, args: Namespace) -> None:
+    """Bring the stored daily signup report up to date, and show it."""
+    report = definition.ensure_table(
+        spark, args.warehouse, args.report, REPORT_SCHEMA, REPORT_LAYOUT
+    )
+    refresh_report(_table(spark, args), report)
+    _deliver(report.read().orderBy("signup_day"), args)
 
 
 def diff(spark: SparkSession, args: Namespace) -> None:
@@ -216,13 +233,19 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
-    """Drop old snapshots, and list the files that only they used for deletion."""
-    _report_cleanup(retention.expire_snapshots(_table(spark, args), args.retention))
+    """Drop old snapshots and list the files that only they used; fail until those are gone."""
+    _report_cleanups({args.table: retention.expire_snapshots(_table(spark, args), args.retention)})
 
 
 def purge(spark: SparkSession, args: Namespace) -> None:
-    """List for deletion the old files that no retained snapshot uses."""
-    _report_cleanup(retention.purge_unreferenced_files(_table(spark, args), args.grace))
+    """List the old files that no retained snapshot uses; fail until those are gone."""
+    table = _table(spark, args)
+    _report_cleanups({args.table: retention.purge_unreferenced_files(table, args.grace)})
+
+
+def housekeep(spark: SparkSession, args: Namespace) -> None:
+    """Expire and purge every table of the warehouse."""
+    _report_cleanups(keep_house(spark, args.warehouse, args.retention, args.grace))
 
 
 def _table(spark: SparkSession, args: Namespace) -> Table:
@@ -236,6 +259,14 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
     return FolderTopic(spark, args.topic, options=options)
 
 
+def _selection(args: Namespace) -> Selection:
+    selection = EVERYTHING
+    for select, value in ((since, args.since), (before, args.before), (with_keys, args.keys)):
+        if value:
+            selection &= select(value)
+    return selection
+
+
 def _checkpoint(args: Namespace) -> str:
     return args.checkpoint or definition.checkpoint_location(args.warehouse, args.table)
 
@@ -258,7 +289,11 @@ def _report_merge(result: writes.MergeResult) -> None:
     )
 
 
-def _report_cleanup(cleanup: retention.Cleanup) -> None:
-    print(f"Removed {cleanup.removed} unused paths")
-    if cleanup.waiting:
-        print(f"{cleanup.waiting} more are still in storage, listed in {cleanup.deletion_list}")
+def _report_cleanups(cleanups: Mapping[str, retention.Cleanup]) -> None:
+    for name, done in cleanups.items():
+        print(
+            f"{name}: Expired {done.expired} snapshots. Removed {done.removed} unused paths,"
+            f" with {done.freed_files} data files of {done.freed_bytes} bytes."
+        )
+    if outstanding := [line for done in cleanups.values() for line in done.outstanding()]:
+        raise retention.IncompleteCleanup("\n".join(outstanding))

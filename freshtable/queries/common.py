@@ -1,7 +1,7 @@
 """Steps that many queries share."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime, time
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshtable import profiles
+from freshtable.functions.timestamps import utc_day
 from freshtable.operators.messages import decode_messages
 from freshtable.sources.datasets import dataset_location, load
 from freshtable.sources.scratch import scratch_location
@@ -54,7 +55,8 @@ def user_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 
 def new_topic(spark: SparkSession) -> FolderTopic:
-    return FolderTopic(spark, scratch_location(spark, "topic")).create()
+    """An empty topic, each delivery to which is read as one micro-batch however large it is."""
+    return FolderTopic(spark, scratch_location(spark, "topic"), batch_bytes=None).create()
 
 
 def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,13 @@ def record_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [records.where(F.col("batch_no") == number) for number in numbers]
 
 
+def daily_waves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """All of ``user_messages``, divided by the UTC dates on which any was sent."""
+    dates = load(spark, data_dir, "user_messages").select(utc_day("msg_ts")).distinct().collect()
+    midnights = sorted(datetime.combine(date, time(), UTC) for (date,) in dates)
+    return message_waves(spark, data_dir, midnights[1:])
+
+
 def message_waves(spark: SparkSession, data_dir: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """All of ``user_messages``, divided at some instants by the time they were sent."""
     messages, sent = load(spark, data_dir, "user_messages"), F.col("msg_ts")

@@ -82,7 +82,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All jobs in one warehouse: create, publish, ingest, refine, compact, expire and read."""
     warehouse = scratch_location(spark, "warehouse")
     table = create_table(spark, warehouse, profiles.TABLE_NAME, profiles.SCHEMA, profiles.LAYOUT)
-    topic = FolderTopic(spark, f"{warehouse}/topics/users").create()
+    topic = FolderTopic(spark, f"{warehouse}/topics/users", batch_bytes=None).create()
     checkpoint = checkpoint_location(warehouse, profiles.TABLE_NAME)
     ingest = start_ingest(topic, table, checkpoint, profiles.MESSAGE_RULE, interval=LIVE_INTERVAL)
     with running(ingest):

@@ -12,6 +12,7 @@ from freshtable import profiles
 from freshtable.operators.validation import salvage_records
 from freshtable.queries.common import (
     LIVE_INTERVAL,
+    daily_waves,
     message_waves,
     new_table,
     new_topic,
@@ -19,6 +20,7 @@ from freshtable.queries.common import (
     user_topic,
 )
 from freshtable.sources.datasets import load
+from freshtable.sources.parquet import no_rows
 from freshtable.sources.scratch import scratch_location
 from freshtable.sources.topics import MESSAGE_SCHEMA, POSITION
 from freshtable.streaming import feeds, ingest, progress, recovery
@@ -30,7 +32,7 @@ from freshtable.tables.deletes import delete_where, refine
 from freshtable.tables.layout import Layout
 from freshtable.tables.retention import expire_history
 from freshtable.tables.table import Table
-from freshtable.tables.writes import append, merge
+from freshtable.tables.writes import MergeResult, append, merge
 
 MARCH_10, MARCH_11, MARCH_12, MARCH_13 = (
     datetime(2025, 3, day, tzinfo=UTC) for day in (10, 11, 12, 13)
@@ -38,7 +40,22 @@ MARCH_10, MARCH_11, MARCH_12, MARCH_13 = (
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: stream the topic into an empty table of each user's newest profile."""
+    """The main job: stream the topic into an empty table, one micro-batch per UTC day.
+
+    A batch's newest record of a user replaces the stored row only if it is strictly newer, and
+    its records without an id add one row.
+    """
+    table, topic, checkpoint = new_table(spark), new_topic(spark), _new_checkpoint(spark)
+    query = start_ingest(topic, table, checkpoint, profiles.MESSAGE_RULE, interval=LIVE_INTERVAL)
+    with running(query):
+        for wave in daily_waves(spark, data_dir):
+            topic.deliver(wave)
+            query.processAllAvailable()
+    return table.read()
+
+
+def stream_upsert_order_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's newest profile from the stream, however that is cut into micro-batches."""
     table = new_table(spark)
     start_ingest(user_topic(spark, data_dir), table, _new_checkpoint(spark)).awaitTermination()
     return table.read()
@@ -146,15 +163,17 @@ def stream_concurrent_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's size, duration and lag, from an ingest that runs while waves arrive."""
     table, topic, checkpoint = new_table(spark), new_topic(spark), _new_checkpoint(spark)
-    with running(start_ingest(topic, table, checkpoint, interval=LIVE_INTERVAL)) as query:
-        for wave in message_waves(spark, data_dir, [MARCH_10, MARCH_13]):
-            topic.deliver(wave)
-            query.processAllAvailable()
-    return spark.createDataFrame(list(progress.follow(query)), progress.PROGRESS_SCHEMA)
+    with progress.recording(spark) as log:
+        with running(start_ingest(topic, table, checkpoint, interval=LIVE_INTERVAL)) as query:
+            for wave in message_waves(spark, data_dir, [MARCH_10, MARCH_13]):
+                topic.deliver(wave)
+                query.processAllAvailable()
+        return spark.createDataFrame(list(log.follow(query)), progress.PROGRESS_SCHEMA)
 
 
 def foreach_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each micro-batch through a function, and count the rows stored under each batch id."""
+    """Store three micro-batches through a function, restarting in between, and count their rows."""
+    topic, checkpoint = new_topic(spark), _new_checkpoint(spark)
     schema = f"{MESSAGE_SCHEMA}, batch_id BIGINT"
     table = new_table(spark, schema, Layout(time_column="msg_ts"), "db.messages")
 
@@ -162,8 +181,9 @@ def foreach_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = batch.rows.withColumn("batch_id", F.lit(batch.batch_id))
         append(table.in_session(rows.sparkSession), rows, batch.progress)
 
-    stream = user_topic(spark, data_dir).stream()
-    start_batches(stream, store, _new_checkpoint(spark)).awaitTermination()
+    for wave in message_waves(spark, data_dir, [MARCH_10, MARCH_12]):
+        topic.deliver(wave)
+        start_batches(topic.stream(), store, checkpoint).awaitTermination()
     return table.read().groupBy("batch_id", "msg_partition").agg(F.count("*").alias("row_count"))
 
 
@@ -197,20 +217,24 @@ def topic_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up twice in a row: the second batch is empty, and so commits nothing."""
-    table, attempts = new_table(spark), []
-    for attempt in (1, 2):
-        inputs = _messages_and_offsets(spark, data_dir)
-        result = recovery.catch_up(table, *inputs, profiles.MESSAGE_RULE)
-        attempts.append(
+    """Ingest the whole topic and then a micro-batch without messages, which commits nothing."""
+    table, topic, checkpoint = new_table(spark), new_topic(spark), _new_checkpoint(spark)
+    messages, batches = load(spark, data_dir, "user_messages"), []
+
+    def note(_: Table, batch_id: int, result: MergeResult) -> None:
+        batches.append(
             table.read().agg(
-                F.lit(attempt).alias("attempt"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
                 F.lit(result.received).cast("bigint").alias("received"),
                 F.lit(result.snapshot is not None).alias("committed"),
                 F.count("*").alias("table_rows"),
             )
         )
-    return reduce(DataFrame.union, attempts)
+
+    for delivery in (messages, no_rows(spark, messages.schema)):
+        topic.deliver(delivery)
+        start_ingest(topic, table, checkpoint, after_batch=note).awaitTermination()
+    return reduce(DataFrame.union, batches)
 
 
 def replay_recorded_batches(spark: SparkSession, data_dir: str) -> DataFrame:

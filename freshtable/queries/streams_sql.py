@@ -21,6 +21,15 @@ def _newest_profiles(records: str) -> str:
     return f"SELECT {FIELDS} FROM ({newest(f'({records})', POSITION)}) WHERE id IS NOT NULL"
 
 
+_DAILY_WINNERS = newest(
+    f"(SELECT *, {utc_day('msg_ts')} AS msg_day FROM ({DECODED}))", POSITION, key="msg_day, id"
+)
+
+TABLE_AFTER_DAILY_BATCHES = f"""
+SELECT {FIELDS} FROM ({states_after_each_batch(NO_PROFILES, _DAILY_WINNERS, "msg_day")})
+WHERE steps_left = 0
+"""
+
 NEWEST_PROFILES = _newest_profiles(DECODED)
 
 NEWEST_SOUND_PROFILES = _newest_profiles(f"FROM ({DECODED}) WHERE {FAULT} IS NULL")
@@ -54,8 +63,10 @@ TABLE_AFTER_WIDENING = _newest_profiles(f"""
     FROM ({DECODED})
 """)
 
-ROWS_PER_BATCH_AND_PARTITION = """
-SELECT 0::BIGINT AS batch_id, msg_partition, count(*) AS row_count FROM user_messages GROUP BY ALL
+ROWS_PER_BATCH_AND_PARTITION = f"""
+SELECT ({_IS_WIDE})::BIGINT + (msg_ts >= {_STOP})::BIGINT AS batch_id, msg_partition,
+       count(*) AS row_count
+FROM user_messages GROUP BY ALL
 """
 
 ARCHIVED_MESSAGES = f"""
@@ -76,13 +87,9 @@ _PENDING_WINNERS = newest(f"({DECODED}) m WHERE {IS_PENDING}", POSITION)
 
 TABLE_AFTER_CATCH_UP = merged("user_profiles", _PENDING_WINNERS)
 
-TWO_CATCH_UPS = f"""
-SELECT *, received > 0 AS committed, (SELECT count(*) FROM ({_PENDING_WINNERS})) AS table_rows
-FROM (
-    SELECT 1 AS attempt, count(*) AS received FROM user_messages m WHERE {IS_PENDING}
-    UNION ALL
-    SELECT 2, 0
-)
+FULL_AND_EMPTY_BATCH = f"""
+SELECT *, received > 0 AS committed, (SELECT count(DISTINCT id) FROM ({DECODED})) AS table_rows
+FROM (SELECT 0::BIGINT AS batch_id, count(*) AS received FROM user_messages UNION ALL SELECT 1, 0)
 """
 
 _RECORDED_WINNERS = newest(

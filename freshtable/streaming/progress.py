@@ -1,12 +1,14 @@
 """Follow a running ingest: how large, how slow and how far behind its micro-batches are."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from queue import SimpleQueue
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 PROGRESS_SCHEMA = (
@@ -33,7 +35,7 @@ class BatchProgress(NamedTuple):
 
 
 def observe_arrivals(messages: DataFrame) -> DataFrame:
-    """Measure a stream of messages as it is read, at no extra pass, for ``follow`` to report."""
+    """Measure a stream of messages as it is read, at no extra pass, for a ``ProgressLog``."""
     return messages.observe(
         _ARRIVALS,
         F.count("*").alias("messages"),
@@ -42,15 +44,47 @@ def observe_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
-def follow(query: StreamingQuery, poll_seconds: float = 1.0) -> Iterator[BatchProgress]:
-    """Yield each micro-batch that read messages, until the stream ends; raises if it fails."""
-    last_reported, has_ended = -1, False
-    while not has_ended:
-        has_ended = query.awaitTermination(poll_seconds)
-        for progress in query.recentProgress:
-            if progress.batchId > last_reported and progress.numInputRows:
-                last_reported = progress.batchId
-                yield _summarize(progress)
+class ProgressLog(StreamingQueryListener):
+    """Records each micro-batch as it ends, and holds it until it has been followed.
+
+    A stream's own ``recentProgress`` keeps only its last entries, idle ones included.
+    """
+
+    def __init__(self):
+        self._runs: dict[str, SimpleQueue[BatchProgress | None]] = {}
+
+    def follow(self, query: StreamingQuery) -> Iterator[BatchProgress]:
+        """Yield each micro-batch that read messages, until the stream ends; raises if it fails.
+
+        The stream must have been started while this log was recording.
+        """
+        yield from iter(self._batches_of(query.runId).get, None)
+        query.awaitTermination()
+
+    def onQueryStarted(self, event) -> None:
+        self._batches_of(event.runId)
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.numInputRows and _ARRIVALS in progress.observedMetrics:
+            self._batches_of(progress.runId).put(_summarize(progress))
+
+    def onQueryTerminated(self, event) -> None:
+        self._batches_of(event.runId).put(None)
+
+    def _batches_of(self, run_id) -> SimpleQueue[BatchProgress | None]:
+        return self._runs.setdefault(str(run_id), SimpleQueue())
+
+
+@contextmanager
+def recording(spark: SparkSession) -> Iterator[ProgressLog]:
+    """Record the progress of the ingests that a session starts within a block."""
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        yield log
+    finally:
+        spark.streams.removeListener(log)
 
 
 def _summarize(progress: StreamingQueryProgress) -> BatchProgress:

@@ -1,7 +1,12 @@
+import shutil
+import subprocess
+import sys
 from itertools import count
+from pathlib import Path
 
 import pytest
 
+import freshtable
 from freshtable.cli.main import main
 from freshtable.sources.datasets import SCHEMAS
 from tests.builders import day, frame, messages_frame, records_frame, user
@@ -61,6 +66,27 @@ def test_a_table_from_creation_to_expiry(spark, run, result_of, saved, topic):
     assert_rows(result_of("read", "--keys", "c", "d"), [user("c", 3)])
     assert_rows(result_of("read", "--between", "2025-03-02", "2025-03-03"), [user("a", 2)])
     assert_rows(result_of("sql", "SELECT max(id) FROM users"), [("c",)])
+    assert_rows(result_of("sql", "SELECT max(id) FROM users", "--before", "2025-03-03"), [("a",)])
+    assert "Deleted 1 rows" in run("delete", "--since", "2025-03-03", "--keys", "a", "c")
+    assert_rows(result_of("signups"), [(day(2).date(), 1, 1, 0, 30.0)])
+
+
+def test_cleaning_up_after_another_process_fails_until_its_files_are_gone(
+    spark, run, saved, warehouse, capsys
+):
+    run("create")
+    writer = ["append", "--warehouse", warehouse, "--source", saved(records_frame(spark, USERS))]
+    command = [sys.executable, "-m", "freshtable", *writer, "--master", "local[2]"]
+    subprocess.run(command, cwd=Path(freshtable.__file__).parents[1], check=True, timeout=300)
+
+    erase = ["erase", "--source", saved(frame(spark, "id STRING", [("a",)]))]
+    for job in (erase, ["expire"], ["housekeep"]):
+        assert main([*job, "--warehouse", warehouse]) == 1
+        named = [line for line in capsys.readouterr().err.splitlines() if line.startswith("file:")]
+        assert len(named) == 3
+    for path in (Path(url.removeprefix("file:")) for url in named):
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert "Removed 0 unused paths" in run(*erase)
 
 
 def test_batch_changes_and_their_history(spark, run, result_of, saved):
@@ -111,6 +137,8 @@ def test_a_ready_made_query_runs_by_name(spark, data_dir, capsys):
 def test_failures_are_explained_and_set_the_exit_code(spark, warehouse, capsys):
     assert main(["compact", "--warehouse", warehouse]) == 1
     assert "There is no table at" in capsys.readouterr().err
+    assert main(["delete", "--warehouse", warehouse]) == 1
+    assert "Say what to delete" in capsys.readouterr().err
     with pytest.raises(SystemExit):
         main(["create"])
     assert "--warehouse" in capsys.readouterr().err
