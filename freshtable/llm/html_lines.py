@@ -13,7 +13,7 @@ from typing import NamedTuple
 # Elements whose content is not markup, and elements that have no content.
 _RAW = frozenset("iframe noscript script style textarea title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that hold one block of text, that lay out the page, and that are never part of an article.
+# Elements that hold a block of text, that lay out the page, and that are no part of an article.
 _BLOCKS = frozenset(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr"
     " li ol p pre summary td th tr ul".split()

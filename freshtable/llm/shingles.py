@@ -116,7 +116,7 @@ class _BlockPasses:
     buckets: int
 
     def count(self, block: pa.Table) -> pa.Table:
-        """Per slot: the texts that hold it, counted up to 255, and the least first byte of a key."""
+        """Per slot: its holders, counted up to 255, and their least tag, a byte of the key."""
         keys = block["key"].to_pylist()
         tagged = [self._slots(found) << 8 | key[0] for key, found in zip(keys, self._sets(block))]
         postings = np.sort(np.concatenate(tagged))

@@ -64,7 +64,7 @@ def test_hostile_markup_takes_linear_time(unit):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > / <p> </p> <div> </div> <nav> <article> <a> a &".split() + [" "])))
+@given(st.lists(st.sampled_from("<|>|/|<p>|</p>|<div>|</div>|<nav>|<article>|a|&| ".split("|"))))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -65,7 +65,7 @@ def test_cues_find_identifiers_only_if_these_are_valid(text, found):
     assert [(kind, text[start:end]) for kind, start, end in find_spans(text)] == found
 
 
-@pytest.mark.parametrize("unit", ["a", "9", "9.", "a@", "+1", "account-", "tel.", "ssh://", "iban "])
+@pytest.mark.parametrize("unit", "a|9|9.|a@|+1|account-|tel.|ssh://|iban ".split("|"))
 def test_hostile_texts_take_linear_time(unit):
     assert find_spans(unit * 50_000 + " ; ann@example.com")[-1].kind == "email"
 
@@ -84,7 +84,8 @@ def test_masking_changes_only_rows_with_personal_data(spark):
     docs = documents(spark, [*clean, private], f"{DOCUMENTS}, n_chars BIGINT")
     masked = mask_personal_data(docs, length="n_chars")
     assert masked.dtypes == docs.dtypes
-    assert_rows(masked.select("doc_id", "text", "n_chars"), [*clean, (9, "é [EMAIL], [CARD].", 18)])
+    expected = [*clean, (9, "é [EMAIL], [CARD].", 18)]
+    assert_rows(masked.select("doc_id", "text", "n_chars"), expected)
 
 
 def test_the_query_agrees_with_regular_expressions(spark, larger_data_dir):

@@ -76,4 +76,5 @@ def test_no_documents_get_no_verdicts(spark):
 def test_the_query_keeps_every_sound_sample_document(spark, data_dir):
     found = [row[:8] for row in rows_of(queries.quality_verdicts(spark, data_dir))]
     texts = sample_rows(data_dir, "documents", "doc_id", "text")
-    assert sorted(found) == sorted((n, *measures(text), not measures(text)[-1]) for n, text in texts)
+    expected = [(doc_id, *measures(text), not measures(text)[-1]) for doc_id, text in texts]
+    assert sorted(found) == sorted(expected)
