@@ -1,8 +1,8 @@
 """Stripping a page's markup, leaving one line per block of text.
 
-Blank lines stand where the layout changes or page furniture was removed, so that the distance
-between two lines tells how closely they belong together. Broken markup never raises, and the
-time taken is linear in the length of the page.
+Blank lines stand where a box of the layout opens or closes, so that the distance between two lines
+tells how closely they belong together. Elements that call themselves page furniture are left out.
+Broken markup never raises, and the time taken is linear in the length of the page.
 """
 
 import re
@@ -21,6 +21,7 @@ _BLOCKS = frozenset(
 _LAYOUT = frozenset("article body center div main section table".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _WIDGETS = frozenset("audio button canvas label object select svg template video".split())
+_BREAKING = _BLOCKS | _LAYOUT | _FURNITURE
 # Elements whose end tag may be left out when the next of their kind begins.
 _SELF_ENDING = frozenset("a dd dt li p td th tr".split())
 # Words in a class, id or role that mark page furniture.
@@ -39,14 +40,16 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_LAYOUT_GAP = 2
+
+# The blank lines for each edge of a box, and of an article.
+BOX_GAP, _ARTICLE_GAP = 2, 6
 
 
 class Line(NamedTuple):
     text: str = ""
     link_chars: int = 0
     in_article: bool = False
-    is_heading: bool = False
+    is_headline: bool = False
 
 
 class _Element(NamedTuple):
@@ -89,42 +92,41 @@ class _Page:
                 self._link_chars += len(self._parts[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS and tag != "br" or tag in _LAYOUT or tag in _FURNITURE:
+        if tag in _BREAKING and tag != "br":
             self.close("p")
         if tag in _SELF_ENDING and self._stack[-1].tag == tag:
             self.close(tag)
-        self._mark_boundary(tag)
-        if tag in _VOID or attributes.endswith("/") and tag not in _LAYOUT and tag != "a":
-            return
         parent = self._stack[-1]
         hidden = parent.hidden or _is_furniture(tag, attributes, parent.in_article)
-        self._stack.append(_Element(tag, hidden, parent.in_article or tag == "article"))
-        self._open_tags[tag] += 1
+        element = _Element(tag, hidden, parent.in_article or tag == "article")
+        self._mark_edge(element)
+        closes_itself = attributes.endswith("/") and tag not in _LAYOUT and tag != "a"
+        if not (tag in _VOID or closes_itself):
+            self._stack.append(element)
+            self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
         """Close the innermost such element, and all that were left open inside it."""
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed = self._stack[-1].tag
-            self._mark_boundary(closed)
-            self._open_tags[self._stack.pop().tag] -= 1
+            self._mark_edge(self._stack[-1])
+            closed = self._stack.pop().tag
+            self._open_tags[closed] -= 1
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            is_heading = bool(self._open_tags["h1"] or self._open_tags["h2"])
-            self.lines.append(Line(text, self._link_chars, self._stack[-1].in_article, is_heading))
+            in_article, is_headline = self._stack[-1].in_article, self._open_tags["h1"] > 0
+            self.lines.append(Line(text, self._link_chars, in_article, is_headline))
         self._parts, self._link_chars = [], 0
 
-    def _mark_boundary(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self.end_line()
-        elif tag in _LAYOUT or tag in _FURNITURE:
+    def _mark_edge(self, element: _Element) -> None:
+        tag, hidden, in_article = element
+        if tag in _BREAKING:
             self.end_line()
-            around = self._stack[-1]
-            if tag == "article" and not around.hidden:
-                self.lines += [Line()] * 2 * _LAYOUT_GAP
-            elif not (around.hidden or around.in_article):
-                self.lines += [Line()] * _LAYOUT_GAP
+        if tag == "article" and not hidden:
+            self.lines += [Line()] * _ARTICLE_GAP
+        elif tag in _LAYOUT and not (hidden or in_article):
+            self.lines += [Line()] * BOX_GAP
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:

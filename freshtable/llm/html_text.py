@@ -13,17 +13,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from freshtable.llm.batches import decodable_text, with_computed
-from freshtable.llm.html_lines import Line, strip_markup
+from freshtable.llm.html_lines import BOX_GAP, Line, strip_markup
 
 _RESULT = pa.struct({"text": pa.string()})
 
+# What a page's own markup adds to the odds: text in an article, and a surge under the headline.
+_ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 8, 3
+
 
 class Thresholds(NamedTuple):
     # Lines in a window. A window without any text is a dive.
     window: int = 3
     # Characters in a window that make a surge. Where none has as many, the fullest is the surge.
     surge: int = 120
-    # A further surge belongs to the main text if it has this share of the largest one's text.
+    # A neighbouring surge continues the main one if it has this share of that one's text.
     min_share: float = 0.3
 
 
@@ -51,30 +54,43 @@ def extract_main_text(pages: DataFrame, thresholds: Thresholds = Thresholds()) -
 
 
 def main_text(html: str, thresholds: Thresholds = Thresholds()) -> str:
-    """The lines between the first sizeable surge of a page and the dive after the last."""
+    """The lines of a page's greatest surge, up to its dive, with any surges that continue it."""
     lines = strip_markup(html)
-    stretches = list(_surges(_text_lengths(lines), thresholds))
+    stretches = list(_surges(list(map(_text_length, lines)), thresholds))
     if not stretches:
         return ""
-    least = thresholds.min_share * max(stretch.chars for stretch in stretches)
-    sizeable = [stretch for stretch in stretches if stretch.chars >= least]
-    start, end = sizeable[0].start, sizeable[-1].end
-
-    before = next((line for line in reversed(lines[:start]) if line.text), Line())
-    headline = [before] if before.is_heading and not lines[start].is_heading else []
-    kept = (line for line in headline + lines[start:end] if line.text)
-    return "\n".join(line.text for line in kept if line.in_article == lines[start].in_article)
 
+    def odds(stretch: _Stretch) -> int:
+        return stretch.chars * (_HEADLINE_WEIGHT if lines[stretch.start].is_headline else 1)
 
-def _text_lengths(lines: Sequence[Line]) -> list[int]:
-    """What each line counts for.
+    main = max(stretches, key=odds)
+    near, least = _neighbourhood(lines, main.start), thresholds.min_share * main.chars
+    parts = [stretch for stretch in stretches if stretch.start in near and stretch.chars >= least]
+    start, end = parts[0].start, parts[-1].end
 
-    On a page that marks its article, text outside of it counts for nothing. On other pages, that
-    goes for lines that are mostly links.
-    """
-    if any(line.in_article for line in lines):
-        return [len(line.text) * line.in_article for line in lines]
-    return [len(line.text) * (2 * line.link_chars <= len(line.text)) for line in lines]
+    before = next((line for line in reversed(lines[:start]) if line.text), Line())
+    headline = [before] if before.is_headline and not lines[start].is_headline else []
+    return "\n".join(line.text for line in headline + lines[start:end] if line.text)
+
+
+def _text_length(line: Line) -> int:
+    """What a line counts for. Outside of an article, one that is mostly links is a menu entry."""
+    if line.in_article:
+        return _ARTICLE_WEIGHT * len(line.text)
+    return 0 if 2 * line.link_chars > len(line.text) else len(line.text)
+
+
+def _neighbourhood(lines: Sequence[Line], center: int) -> range:
+    """The lines around one, as far as no gap is wider than that between two adjacent boxes."""
+    start = position = 0
+    for is_blank, run in groupby(not line.text for line in lines):
+        length = len(list(run))
+        if is_blank and length > 2 * BOX_GAP:
+            if position > center:
+                break
+            start = position + length
+        position += length
+    return range(start, position)
 
 
 def _surges(lengths: list[int], thresholds: Thresholds) -> Iterator[_Stretch]:

@@ -24,6 +24,9 @@ LAYOUTS = {
     f"<div class='reader_comments'><p>{THIRD * 4}</p></div><div role=contentinfo>Legal</div>",
     "anonymous boxes": f"<div><ul>{MENU}</ul></div><div>We use cookies.</div><div>{ARTICLE}</div>"
     f"<div><div>Ann</div><p>{THIRD[:130]}</p></div><div>All rights reserved.</div>",
+    "anonymous comments": f"<div>{ARTICLE}</div><div>{f'<div><p>{THIRD * 3}</div>' * 9}</div>",
+    "continued": f"<div><h1>Headline</h1><p>{FIRST}<p>Short.</div><div class=ad>{THIRD}</div>"
+    f"<div><p>{SECOND}<p>End.</div><article>A teaser</article>",
     "tables": f"<table><tr><td>{MENU}</table><table><tr><td>{ARTICLE}</table><center>Legal",
     "boxed paragraphs": f"<div><h1>Headline</h1></div><div>{FIRST}</div><div>Short.</div>"
     f"<div>{SECOND}<br>End.</div><div>Legal</div>",
