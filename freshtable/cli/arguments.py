@@ -116,7 +116,7 @@ def _add_read_commands(command: Callable) -> None:
 
 
 def _add_maintenance_commands(command: Callable) -> None:
-    option = command(jobs.compact, _table)
+    option = command(jobs.compact, _table, _part)
     option("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="default: %(default)s")
 
     command(jobs.expire, _table, _retention)

@@ -229,7 +229,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the table's small files into larger ones."""
-    print(f"Replaced {compaction.compact(_table(spark, args), args.target_bytes)} small files")
+    replaced = compaction.compact(_table(spark, args), args.target_bytes, _selection(args))
+    print(f"Replaced {replaced} small files")
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:

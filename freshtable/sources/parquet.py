@@ -19,6 +19,7 @@ TIMESTAMP_SETTINGS = {
 _LISTING = "spark.sql.sources.parallelPartitionDiscovery"
 # These look up a thousand paths in less time than a job takes to start. Object stores don't.
 _QUICK_TO_LIST = ("file:", "hdfs:")
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def write_and_reread(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -55,10 +56,11 @@ def read_files(
         return reader.load(paths, file_format, schema)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that a plan reads, without running it; huge if Spark doesn't know."""
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of all that a plan reads, without running it; None if Spark doesn't know."""
     leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    size = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

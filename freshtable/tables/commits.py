@@ -39,6 +39,8 @@ WRITE_SETTINGS = {
     # A small write spends its time on opening files, which is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_FIRST_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 Result = TypeVar("Result")
 
@@ -126,18 +128,21 @@ def write_data_files(table: Table, base: Snapshot, change: Change) -> str | None
     """
     schema, layout = change.stored_schema or base.stored_schema, change.layout or base.layout
     partition = layout.partition_of_row()
-    parts = []
+    # Shuffled rows shrink to about half in Parquet.
+    settings, parts = {**WRITE_SETTINGS, _TASK_BYTES: str(2 * layout.file_bytes)}, []
     if change.rows is not None:
-        parts.append(_deal_to_files(conform(change.rows, schema).withColumns(partition), layout))
+        rows, size = conform(change.rows, schema).withColumns(partition), input_bytes(change.rows)
+        parts.append(_deal_to_files(rows, size, layout))
+        # Adaptive execution joins small ranges but splits no large one, so start with plenty.
+        width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        settings[_FIRST_TASKS] = str(max(width, 2 * (size or 0) // layout.file_bytes))
     if change.placed_rows is not None:
         parts.append(conform(change.placed_rows, schema).withColumns(partition))
     order = [*partition, layout.key] if layout.key else list(partition)
     ordered = reduce(DataFrame.union, parts).sortWithinPartitions(*order)
 
     folder = table.storage.new_folder(f"{DATA}/")
-    # Shuffled rows shrink to about half in Parquet.
-    task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * layout.file_bytes)}
-    with scoped_settings(ordered.sparkSession, WRITE_SETTINGS | task_size):
+    with scoped_settings(ordered.sparkSession, settings):
         fill_folder(ordered, table.storage.url(folder), list(partition))
     if table.storage.holds_files(folder):
         return folder
@@ -145,13 +150,13 @@ def write_data_files(table: Table, base: Snapshot, change: Change) -> str | None
     return None
 
 
-def _deal_to_files(rows: DataFrame, layout: Layout) -> DataFrame:
+def _deal_to_files(rows: DataFrame, size: int | None, layout: Layout) -> DataFrame:
     """Give each partition of a small write one file, and each file of a large one a key range.
 
     The rest of a row breaks ties, so a hot key still spans as many tasks as its size needs.
     """
     partition = list(layout.partition_of_row())
-    if not layout.key or input_bytes(rows) <= layout.file_bytes:
+    if not layout.key or (size is not None and size <= layout.file_bytes):
         return rows.hint("rebalance", *partition)
     tie = F.xxhash64(F.struct(*rows.columns).cast("string"))
     return rows.repartitionByRange(*partition, layout.key_hash_of_row(), tie)

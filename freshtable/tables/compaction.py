@@ -10,16 +10,20 @@ from freshtable.session import cached
 from freshtable.tables.commits import Change, commit, transact
 from freshtable.tables.layout import Layout
 from freshtable.tables.log import Snapshot
+from freshtable.tables.selections import EVERYTHING, Selection
 from freshtable.tables.table import Table
 
 logger = logging.getLogger(__name__)
 
 
-def compact(table: Table, target_bytes: int | None = None) -> int:
+def compact(table: Table, target_bytes: int | None = None, within: Selection = EVERYTHING) -> int:
     """Rewrite the files under half the target size, wherever a partition has several of them.
 
     The target is the layout's ``file_bytes`` unless given. Rows and layout don't change, other
     files are kept, and a second run writes nothing. Returns the number of files replaced.
+
+    A merge into any of the files discards the whole rewrite. So compact a busy table in parts,
+    each ``within`` a range of time.
     """
     if target_bytes is None:
         target_bytes = table.current().layout.file_bytes
@@ -27,14 +31,15 @@ def compact(table: Table, target_bytes: int | None = None) -> int:
         raise ValueError("The target file size must be positive")
     replaced = 0
     # Rows compress better together, so the new files can turn out small enough to merge again.
-    while count := transact(table, lambda base: _compact_once(table, base, target_bytes)):
+    while count := transact(table, lambda base: _compact_once(table, base, target_bytes, within)):
         replaced += count
     logger.info("Compacted %d files of %s", replaced, table.location)
     return replaced
 
 
-def _compact_once(table: Table, base: Snapshot, target_bytes: int) -> int:
-    with cached(files_to_compact(table.files(base), target_bytes // 2, target_bytes)) as plan:
+def _compact_once(table: Table, base: Snapshot, target_bytes: int, within: Selection) -> int:
+    candidates = table.files(base).where(within.conditions(base).files)
+    with cached(files_to_compact(candidates, target_bytes // 2, target_bytes)) as plan:
         files = plan.select("file_path", "file_size", "target_files").collect()
         if not files:
             return 0

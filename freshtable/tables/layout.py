@@ -35,6 +35,8 @@ class Layout:
             raise ValueError(f"The period must be one of {PERIODS}, not {self.period!r}")
         if self.buckets < 1:
             raise ValueError("A layout needs at least one bucket")
+        if self.file_bytes < 1:
+            raise ValueError("The size of a file must be positive")
 
     @property
     def period_column(self) -> str:
