@@ -4,7 +4,8 @@ Copies are combined in three stages, each grouped by the full content, so a dige
 joins different texts:
 
 1. Each task combines its own copies before the shuffle, as Spark's partial aggregation.
-2. The shuffle merges them by digest and salt. A digest gets salts in proportion to its rows.
+2. The shuffle merges them by digest and salt. A digest gets salts in proportion to its rows, and
+   all of a task's copies get the same one, so that they leave it as a single row.
 3. The winners of a digest's salts are combined. A digest with one salt has its winner already, so
    the bulk of the corpus is shuffled only once.
 
@@ -43,10 +44,11 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.xxhash64
 
     combined = groups.join(broadcast_if_small(_combine_salt_winners(groups)), "group", "left")
     winner = F.coalesce("overall_winner", "winner")
+    winning_place = F.array_position("claims", winner["claim"]) - 1
     decided = combined.select(
-        winner["row_key"]["doc_id"].alias("keep_id"),
+        winner["claim"]["row_key"]["doc_id"].alias("keep_id"),
         F.coalesce("overall_size", "size").alias("group_size"),
-        (F.array_position("claims", winner) - 1).alias("winning_place"),
+        F.when(winner["group"] == F.col("group"), winning_place).alias("winning_place"),
         "text_sha256",
         "claims",
     )
@@ -54,7 +56,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.xxhash64
         "claim.row_key.doc_id",
         "keep_id",
         "group_size",
-        (F.col("place") == F.col("winning_place")).alias("kept"),
+        F.col("place").eqNullSafe(F.col("winning_place")).alias("kept"),
         "text_sha256",
         "claim.row_key",
     )
@@ -74,17 +76,18 @@ def _with_salts(rows: DataFrame) -> DataFrame:
     salts = F.ceil(F.count("*") / rows_per_salt).alias("salts")
     crowded = rows.groupBy("digest").agg(salts).where("salts > 1")
     joined = rows.join(F.broadcast(crowded), "digest", "left")
-    return joined.withColumn("salt", F.pmod(F.xxhash64("claim"), "salts"))
+    return joined.withColumn("salt", F.spark_partition_id() % F.col("salts"))
 
 
 def _merge_salted_groups(salted: DataFrame) -> DataFrame:
     equal_texts = salted.groupBy("digest", "salt", "content")
-    return equal_texts.agg(F.collect_list("claim").alias("claims")).select(
-        F.monotonically_increasing_id().alias("group"),
+    merged = equal_texts.agg(F.collect_list("claim").alias("claims"))
+    return merged.withColumn("group", F.monotonically_increasing_id()).select(
+        "group",
         "digest",
         F.when(F.isnotnull("salt"), F.col("content")).alias("contested_content"),
         F.sha2("content", 256).alias("text_sha256"),
-        F.array_min("claims").alias("winner"),
+        F.struct(F.array_min("claims").alias("claim"), "group").alias("winner"),
         F.size("claims").cast("bigint").alias("size"),
         "claims",
     )

@@ -16,7 +16,7 @@ def crowded_corpus() -> list[tuple]:
     random = Random(1)
     hot = [(n, f"the{' ' * random.randint(0, 3)}same\ntext") for n in range(100, 300)]
     cold = [(n, f"text {random.randrange(300)}") for n in range(300, 700)]
-    return [*hot, *hot[:3], *cold, (700, "The same text"), (701, "the sametext")]
+    return [*hot, *cold, *hot[:9], (700, "The same text"), (701, "the sametext")]
 
 
 def groups_of(rows: list[tuple]) -> dict[str, list[tuple]]:
@@ -37,7 +37,8 @@ def test_groups_follow_the_content_whatever_the_digest(spark, digest):
         for content, group in groups_of(rows).items()
         for place, (doc_id, _) in enumerate(group)
     ]
-    assert_rows(find_copies(documents(spark, rows), digest).drop("row_key"), expected)
+    found = find_copies(documents(spark, rows).repartition(8), digest)
+    assert_rows(found.drop("row_key"), expected)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
