@@ -3,11 +3,12 @@
 In each pass every node joins the neighbour that a fresh hash ranks first, and the graph shrinks
 to the links between these groups (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). The expected number of passes is logarithmic even for long chains, and each
-pass is smaller than the one before. No node's neighbours are ever gathered in one task.
+pass is smaller than the one before, and takes only as many tasks as its links need. No task ever
+holds more than a fixed number of links, however many neighbours a node has.
 """
 
-from collections.abc import Iterator
-from itertools import batched, count
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +18,26 @@ from pyspark.sql import functions as F
 
 from freshtable.operators.joins import lookup_join
 from freshtable.sources.scratch import materialize
+from freshtable.workers import ship_library
 
-# Half a million links, at Spark's default of 10,000 rows per Arrow batch.
-_BATCHES_IN_MEMORY = 50
+_LINKS_IN_MEMORY = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give a ``component`` label to each ``node`` in a link from ``a`` to a different ``b``."""
     passes: list[DataFrame] = []
     for seed in count():
-        stars = materialize(_flatten_within_tasks(_distinct_edges(links), seed), "stars")
-        if stars.isEmpty():
+        edges = materialize(_distinct_edges(links), "edges")
+        tasks = edges.count() // _LINKS_IN_MEMORY + 1
+        stars = materialize(_flatten_within_tasks(edges.coalesce(tasks), seed), "stars")
+        if tasks == 1:
             break
         leaders = materialize(_choose_leaders(stars, seed), "leaders")
         links = _relabel(_relabel(stars, "a", leaders), "b", leaders)
         passes.append(leaders)
 
-    labels = stars.toDF("node", "component").limit(0)
+    # What is left of the graph fitted into memory at once, so each star is a whole component.
+    labels = stars.select(F.col("b").alias("node"), F.col("a").alias("component"))
     for leaders in reversed(passes):
         labels = _relabel(leaders, "component", labels)
     return labels
@@ -64,11 +68,13 @@ def _flatten_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """Replace each bounded run of a task's edges by stars that connect the same nodes.
 
     Each star is centred on its first-ranked node, so the pass that follows contracts it whole.
-    This saves the many cheap passes that would otherwise end the work.
+    The centre, ``a``, is linked to every node of its star, itself included.
     """
+    ship_library(edges.sparkSession)
+    most_links = _LINKS_IN_MEMORY
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in map(pa.concat_batches, batched(batches, _BATCHES_IN_MEMORY)):
+        for run in map(pa.concat_batches, _runs(batches, most_links)):
             ends = pa.concat_arrays([run["a"], run["b"]])
             ranks = pa.concat_arrays([run["a_rank"], run["b_rank"]])
             nodes = pc.unique(ends.take(pc.sort_indices(ranks)))
@@ -78,8 +84,20 @@ def _flatten_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root != root[root]).any():
                     root = root[root]
-            leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch({"a": nodes.take(root[leaves]), "b": nodes.take(leaves)})
+            yield pa.record_batch({"a": nodes.take(root), "b": nodes})
 
     ranked = edges.withColumns({f"{end}_rank": _rank(end, seed) for end in "ab"})
     return ranked.mapInArrow(to_stars, edges.schema)
+
+
+def _runs(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, gathered until they have this many rows."""
+    run, held = [], 0
+    for batch in batches:
+        run.append(batch)
+        held += len(batch)
+        if held >= rows:
+            yield run
+            run, held = [], 0
+    if run:
+        yield run
