@@ -4,8 +4,8 @@
    two similar sets share a group (``shingles``).
 2. A task stores the sets of a group in a prefix tree and joins them by traversing it
    (``prefix_tree``).
-3. A group too large for one tree is cut into cells that overlap at random. If it is a family of
-   near copies, these already connect nearly all of it, at a cost linear in its size.
+3. A group too large for one tree is cut into small cells that overlap at random. If it is a family
+   of near copies, these already connect nearly all of it, at a cost linear in its size.
 4. The strays, members of a cut group that are not yet connected to its main component, probe
    trees of the whole group, block by block. So no link between components is missed.
 
@@ -13,7 +13,7 @@ Words lie between ASCII white space, with A to Z in lower case. A text with fewe
 shingle has them all as its one shingle. A null or blank text has none and links with nothing.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -36,6 +36,11 @@ _LINKS = pa.schema({"a": pa.binary(), "b": pa.binary(), "similarity": pa.float64
 
 # Counting each set as at least this many shingles bounds the sets in a tree, too.
 _LEAST_LOAD = 500
+# A set's work grows with its cell, and a few dozen others suffice to connect it to its family.
+_CELLS_PER_TREE = 16
+
+# The indices of two sets in a cell, and their overlap.
+type _Link = tuple[int, int, int]
 
 
 class JoinSettings(NamedTuple):
@@ -57,8 +62,9 @@ def find_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
     grouped = _grouped(sets, settings)
     links = materialize(_join_cells(_overlapping_cells(grouped), settings, _spanning), "links")
     components = _components(links)
-    if not grouped.where("cells > 1").isEmpty():
-        cells = _block_cells(_with_strays(grouped.where("cells > 1"), components, settings), settings)
+    cut = grouped.where("trees > 1")
+    if not cut.isEmpty():
+        cells = _block_cells(_with_strays(cut, components, settings), settings)
         further = materialize(_join_cells(cells, settings, _spanning), "links")
         if not further.isEmpty():
             components = _components(components.toDF("a", "b").union(further.select("a", "b")))
@@ -81,7 +87,8 @@ def find_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The row with the smallest id of each component, once, with all its columns."""
-    return keep_winners(docs, find_near_copies(docs, settings).withColumnRenamed("is_first", "kept"))
+    found = find_near_copies(docs, settings)
+    return keep_winners(docs, found.withColumnRenamed("is_first", "kept"))
 
 
 def similar_texts(
@@ -116,11 +123,13 @@ def _members_and_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFram
 
 
 def _grouped(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row per set and ``group``, with the number of ``cells`` that the group is cut into."""
+    """A row per set and ``group``, with the ``trees`` and ``cells`` that the group fills."""
     load = F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
     rows = sets.select("key", "size", "shared", load, F.explode("groups").alias("group"))
+    trees, cells = (_trees_for(F.col("load") * scale, settings) for scale in (1, _CELLS_PER_TREE))
     groups = rows.groupBy("group").agg(
-        _trees_for(F.col("load"), settings).alias("cells"),
+        trees.alias("trees"),
+        F.when(trees > 1, cells).otherwise(1).alias("cells"),
         F.min("size").alias("smallest"),
         F.count("*").alias("members"),
     )
@@ -129,7 +138,7 @@ def _grouped(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _trees_for(load: Column, settings: JoinSettings) -> Column:
-    """An aggregate: the trees that sets fill, with at least four to a tree however long they are."""
+    """An aggregate: the trees that sets fill, with at least four in each, however long."""
     return F.ceil(F.least(F.sum(load) / settings.tree_shingles, F.count(load) / 4))
 
 
@@ -168,17 +177,22 @@ def _block_cells(members: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def places(stored: bool) -> Column:
         def place(other: Column) -> Column:
-            row, column = (other, _draw(2, "cells")) if stored else (_draw(3, "rows"), other)
+            row, column = (other, _draw(2, "trees")) if stored else (_draw(3, "rows"), other)
             roles = F.lit(stored).alias("stored"), F.lit(not stored).alias("probing")
             return F.struct(row.alias("row"), column.alias("column"), *roles)
 
-        return F.transform(F.sequence(F.lit(0), F.col("rows" if stored else "cells") - 1), place)
+        return F.transform(F.sequence(F.lit(0), F.col("rows" if stored else "trees") - 1), place)
 
-    in_grid = F.when(F.col("is_stray"), F.concat(places(True), places(False))).otherwise(places(True))
+    as_probe = F.when(F.col("is_stray"), places(stored=False)).otherwise(F.array())
+    in_grid = F.concat(places(stored=True), as_probe)
     return lookup_join(members, heights, "group").select("*", F.inline(in_grid))
 
 
-def _join_cells(cells: DataFrame, settings: JoinSettings, select_links) -> DataFrame:
+def _join_cells(
+    cells: DataFrame,
+    settings: JoinSettings,
+    select_links: Callable[[Iterable[Match], np.ndarray], Iterator[_Link]],
+) -> DataFrame:
     """Join the stored and the probing sets of each cell, and keep the selected links."""
 
     def join(cell: pa.Table) -> pa.Table:
@@ -197,7 +211,7 @@ def _join_cells(cells: DataFrame, settings: JoinSettings, select_links) -> DataF
     return needed.groupBy(*place).applyInArrow(join, from_arrow_schema(_LINKS))
 
 
-def _spanning(matches: Iterable[Match], components: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def _spanning(matches: Iterable[Match], components: np.ndarray) -> Iterator[_Link]:
     """Only the links that join two components, and so fewer than there are sets."""
     components = components.copy()
     for stored, probes, overlaps in matches:
@@ -207,7 +221,7 @@ def _spanning(matches: Iterable[Match], components: np.ndarray) -> Iterator[tupl
             components[components == components[probes[index]]] = components[stored]
 
 
-def _all_links(matches: Iterable[Match], components: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def _all_links(matches: Iterable[Match], components: np.ndarray) -> Iterator[_Link]:
     for stored, probes, overlaps in matches:
         yield from ((stored, probe, overlap) for probe, overlap in zip(probes, overlaps))
 
