@@ -1,7 +1,7 @@
 """An exact Jaccard join of documents on their word n-grams, by prefix trees.
 
-1. Equal texts become one set. The sets are put in a global order, and into groups such that any
-   two similar sets share a group (``shingles``).
+1. Equal texts become one set, and all sets are put in one global order (``shingles``). By their
+   prefixes in it, they go into groups such that any two similar sets share a group.
 2. A task stores the sets of a group in a prefix tree and joins them by traversing it
    (``prefix_tree``).
 3. A group too large for one tree is cut into small cells that overlap at random. If it is a family
@@ -122,19 +122,52 @@ def _members_and_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFram
     return members.drop("bytes"), materialize(sets, "sets")
 
 
+def group_by_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``key``, ``size`` and ``group``, such that any two similar sets share a group.
+
+    The first shingle that two similar sets have in common lies in a prefix of both, and in a
+    shorter one of the smaller set (Xiao and others, "Efficient similarity joins for near duplicate
+    detection", 2008). They also meet in the larger one's band of sizes, which grow by a factor of
+    four. A shingle's group within a band is named after the least of its holders. The shingles of
+    near copies mostly agree on that, so a set is in few groups, however long it is.
+    """
+    p, q = threshold.as_integer_ratio()
+
+    def prefix(numerator: int, denominator: int) -> Column:
+        overlap = F.expr(f"(size * {numerator} + {denominator - 1}) DIV {denominator}")
+        return (F.size("shared") - overlap + 1).cast("int")
+
+    bands = F.expr(f"sequence(length(bin(size)) DIV 2, length(bin(size * {q} DIV {p})) DIV 2)")
+    shingles = F.posexplode(F.slice("shared", 1, prefix(p, q))).alias("place", "shingle")
+    postings = (
+        sets.dropna(subset="shared")
+        .withColumn("band", F.explode(bands))
+        .select("key", "size", "band", prefix(2 * p, p + q).alias("short"), shingles)
+        .withColumn("signature", F.xxhash64("shingle", "band"))
+    )
+    leaders = postings.groupBy("signature").agg(
+        F.min(F.xxhash64("key")).alias("group"),
+        ((F.count("*") > 1) & F.bool_or(F.col("place") < F.col("short"))).alias("may_link"),
+    )
+    joined = lookup_join(postings, leaders.where("may_link"), "signature")
+    return joined.select("key", "size", "group").distinct()
+
+
 def _grouped(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """A row per set and ``group``, with the ``trees`` and ``cells`` that the group fills."""
-    load = F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
-    rows = sets.select("key", "size", "shared", load, F.explode("groups").alias("group"))
-    trees, cells = (_trees_for(F.col("load") * scale, settings) for scale in (1, _CELLS_PER_TREE))
-    groups = rows.groupBy("group").agg(
+    load = F.greatest("size", F.lit(_LEAST_LOAD))
+    entries = materialize(group_by_prefixes(sets, settings.threshold), "groups")
+    trees, cells = (_trees_for(load * scale, settings) for scale in (1, _CELLS_PER_TREE))
+    groups = entries.groupBy("group").agg(
         trees.alias("trees"),
         F.when(trees > 1, cells).otherwise(1).alias("cells"),
         F.min("size").alias("smallest"),
-        F.count("*").alias("members"),
     )
-    joinable = materialize(groups.where("members > 1").drop("members"), "groups")
-    return lookup_join(rows, broadcast_if_small(joinable), "group")
+    by_set = lookup_join(entries, groups, "group").groupBy("key")
+    route = F.struct("group", "trees", "cells", "smallest")
+    routes = materialize(by_set.agg(F.collect_list(route).alias("routes")), "routes")
+    routed = sets.dropna(subset="shared").join(broadcast_if_small(routes), "key")
+    return routed.select("key", "size", "shared", load.alias("load"), F.inline("routes"))
 
 
 def _trees_for(load: Column, settings: JoinSettings) -> Column:

@@ -28,43 +28,24 @@ from freshtable.llm.batches import mix, run_starts, small_slices
 from freshtable.llm.rows import shuffle_width
 
 _BLOCK_BYTES = 6 * 1024 * 1024
-_MOST_BUCKETS = 2**23
+_MOST_BUCKETS = 2**24
 _KEYS_REMEMBERED = 200_000
 _HASH_BITS = 58
 
 _TEXTS = pa.schema({"key": pa.binary(), "text": pa.binary()})
 _COUNTS = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "block": pa.int64(),
-        "fingerprints": pa.binary(),
-        "counts": pa.binary(),
-        "tags": pa.binary(),
-    }
-)
-_ANSWERS = pa.schema(
-    {"asker": pa.int64(), "slots": pa.binary(), "levels": pa.binary(), "leaders": pa.binary()}
-)
-_SETS = pa.schema(
-    {
-        "key": pa.binary(),
-        "size": pa.int64(),
-        "shared": pa.list_(pa.int64()),
-        "groups": pa.list_(pa.int64()),
-    }
+    {"bucket": pa.int64(), "block": pa.int64(), "fingerprints": pa.binary(), "counts": pa.binary()}
 )
+_ANSWERS = pa.schema({"asker": pa.int64(), "slots": pa.binary(), "levels": pa.binary()})
+_SETS = pa.schema({"key": pa.binary(), "size": pa.int64(), "shared": pa.list_(pa.int64())})
 
 
 def ordered_sets(texts: DataFrame, total_bytes: int, width: int, threshold: Fraction) -> DataFrame:
     """One row per distinct ``key`` of the rows (``key``, ``text``), which identifies the text.
 
-    - ``size``: the number of its distinct shingles of ``width`` words.
-    - ``shared``: those that other texts hold too, as integers that ascend in the global order.
-    - ``groups``: a few numbers, such that any two sets at least ``threshold`` alike have one in
-      common. Such sets share a shingle in their prefixes, and each shingle names a leader among
-      its holders. The shingles of near copies mostly agree on that leader.
-
-    The last two are null for a set with too many shingles of its own to be like any other.
+    ``size`` is the number of its distinct shingles of ``width`` words. ``shared`` lists those that
+    other texts hold too, as integers that ascend in the global order. It is null if they are too
+    few for the set to be ``threshold`` alike with any other.
     """
     blocks = max(shuffle_width(texts.sparkSession), ceil(total_bytes / _BLOCK_BYTES))
     passes = _BlockPasses(width, threshold, buckets=min(blocks, _MOST_BUCKETS))
@@ -116,18 +97,12 @@ class _BlockPasses:
     buckets: int
 
     def count(self, block: pa.Table) -> pa.Table:
-        """Per slot: its holders, counted up to 255, and their least tag, a byte of the key."""
-        keys = block["key"].to_pylist()
-        tagged = [self._slots(found) << 8 | key[0] for key, found in zip(keys, self._sets(block))]
-        postings = np.sort(np.concatenate(tagged))
-        starts = run_starts(postings >> 8)
-        firsts = postings[starts]
-        buckets, arrays = _packed(
-            firsts >> 40,
-            (firsts >> 8).astype(np.uint32),
-            np.minimum(np.diff(starts, append=len(postings)), 255).astype(np.uint8),
-            firsts.astype(np.uint8),
-        )
+        """How many of the block's texts hold each slot, up to 255, which orders them well enough."""
+        postings = np.sort(self._slots(np.concatenate(list(self._sets(block)))))
+        starts = run_starts(postings)
+        counts = np.minimum(np.diff(starts, append=len(postings)), 255).astype(np.uint8)
+        slots = postings[starts]
+        buckets, arrays = _packed(slots >> 32, slots.astype(np.uint32), counts)
         senders = pa.repeat(block["block"][0], len(buckets))
         return pa.table([buckets, senders, *arrays], schema=_COUNTS)
 
@@ -136,21 +111,16 @@ class _BlockPasses:
         by_slot = np.argsort(slots)
         slots = np.append(slots[by_slot], np.iinfo(np.int64).max)
         levels = _unpacked(answers["levels"], np.uint8)[by_slot].astype(np.int64)
-        leaders = _unpacked(answers["leaders"], np.int64)[by_slot]
 
-        sizes, shared, groups = [], [], []
-        for shingles in self._sets(block):
+        def described(shingles: np.ndarray) -> tuple[int, np.ndarray | None]:
             wanted = self._slots(shingles)
             places = slots.searchsorted(wanted)
-            is_shared = slots[places] == wanted
-            places = places[is_shared]
-            prefix = len(places) - max(ceil(self.threshold * len(shingles)), 1) + 1
-            ranks = levels[places] << _HASH_BITS | shingles[is_shared]
-            order = np.argsort(ranks)
-            sizes.append(len(shingles))
-            shared.append(ranks[order] if prefix > 0 else None)
-            groups.append(np.unique(leaders[places[order[:prefix]]]) if prefix > 0 else None)
-        return pa.table([block["key"], sizes, shared, groups], schema=_SETS)
+            shared = np.flatnonzero(slots[places] == wanted)
+            if len(shared) < max(self.threshold * len(shingles), 1):
+                return len(shingles), None
+            return len(shingles), np.sort(levels[places[shared]] << _HASH_BITS | shingles[shared])
+
+        return pa.table([block["key"], *zip(*map(described, self._sets(block)))], schema=_SETS)
 
     def _sets(self, block: pa.Table) -> Iterator[np.ndarray]:
         texts = map(ZstdDecompressor().decompress, block["text"].to_pylist())
@@ -174,34 +144,25 @@ def _compress_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _answer_bucket(parts: pa.Table) -> pa.Table:
-    """Tell each block which of its slots several texts hold, how many by order of magnitude, and
-    who leads them: the least pair of tag and block among the holders.
-    """
+    """Tell each block which of its slots several texts hold, and the logarithm of their number."""
     fingerprints = _unpacked(parts["fingerprints"], np.uint32).astype(np.int64)
     ordered = np.sort(fingerprints << 31 | np.arange(len(fingerprints)))
     order, starts = ordered & (2**31 - 1), run_starts(ordered >> 31)
-    totals = np.add.reduceat(_unpacked(parts["counts"], np.uint8)[order], starts, dtype=np.int64)
-    holders = np.diff(starts, append=len(order))
-
-    is_shared = totals > 1
-    order, holders = order[np.repeat(is_shared, holders)], holders[is_shared]
-    blocks = np.repeat(parts["block"].to_numpy(), pc.binary_length(parts["tags"]))[order]
-    claims = _unpacked(parts["tags"], np.uint8)[order].astype(np.int64) << 48 | blocks
-    leaders = np.minimum.reduceat(claims, np.cumsum(holders) - holders)
-    levels = np.minimum(np.log2(totals[is_shared] - 1), 31).astype(np.uint8)
+    sums = np.add.reduceat(_unpacked(parts["counts"], np.uint8)[order], starts, dtype=np.int64)
+    totals = np.empty_like(order)
+    totals[order] = np.repeat(sums, np.diff(starts, append=len(order)))
 
-    by_block = np.argsort(blocks, kind="stable")
+    shared = np.flatnonzero(totals > 1)
     askers, arrays = _packed(
-        blocks[by_block],
-        (parts["bucket"][0].as_py() << 32 | fingerprints[order])[by_block],
-        np.repeat(levels, holders)[by_block],
-        np.repeat(leaders, holders)[by_block],
+        np.repeat(parts["block"].to_numpy(), pc.binary_length(parts["counts"]))[shared],
+        parts["bucket"][0].as_py() << 32 | fingerprints[shared],
+        np.minimum(np.log2(totals[shared] - 1), 31).astype(np.uint8),
     )
     return pa.table([askers, *arrays], schema=_ANSWERS)
 
 
 def _packed(owners: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
-    """The distinct values of sorted ``owners``, and each one's stretch of every column as bytes."""
+    """The value of each run of equal ``owners``, and its stretch of every column as bytes."""
     starts = run_starts(owners)
     stretches = list(pairwise([*starts.tolist(), len(owners)]))
     return owners[starts], [[column[a:b].tobytes() for a, b in stretches] for column in columns]

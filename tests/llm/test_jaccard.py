@@ -1,3 +1,4 @@
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -6,8 +7,11 @@ import numpy as np
 import pytest
 
 from freshtable.llm import prefix_tree, queries, queries_sql
-from freshtable.llm.jaccard import JoinSettings, find_near_copies, similar_texts
+from freshtable.llm.jaccard import JoinSettings, find_near_copies, group_by_prefixes, similar_texts
 from freshtable.llm.prefix_tree import OrderedSet, similar_sets
+from freshtable.llm.shingles import ordered_sets
+from freshtable.workers import ship_library
+from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import (
     ascii_lower,
@@ -103,6 +107,17 @@ def test_groups_that_fill_many_trees_lose_no_link(spark, settings):
     assert_rows(found.drop("is_first", "row_key"), components_by_all_pairs(rows, settings))
 
 
+def test_each_family_has_its_own_groups_and_an_anthology_none(spark):
+    parts = [prose(seed, 40) for seed in range(200)]
+    texts = [(f"part {n}", text) for n, text in enumerate([*parts, " ".join(parts)])]
+    texts += [(f"{seed} {n}", f"{prose(seed, 80)} {n}") for seed in (301, 302) for n in range(500)]
+    keyed = frame(spark, "key BINARY, text STRING", [(key.encode(), text) for key, text in texts])
+    ship_library(spark)
+    sets = ordered_sets(keyed, total_bytes=0, width=5, threshold=Fraction(3, 4))
+    entries = rows_of(group_by_prefixes(sets, Fraction(3, 4)))
+    assert sorted(Counter(group for _, _, group in entries).values()) == [500, 500]
+
+
 def test_all_links_between_different_texts_can_be_listed(spark):
     rows = families(15)
     links, members = similar_texts(documents(spark, rows), JoinSettings(tree_shingles=4000))
