@@ -64,7 +64,9 @@ def drop_common_lines(
         "n_lines": n_lines.cast("bigint"),
         "n_dropped": F.size("surplus").cast("bigint"),
     }
-    return unwrap(probed.withColumn("lines", F.split(text, "\n")).withColumns(results), *results)
+    # Without a generator, a caller's filter would be pushed down and split the text once per line.
+    lines = F.explode_outer(F.array(F.split(text, "\n")))
+    return unwrap(probed.withColumn("lines", lines).withColumns(results), *results)
 
 
 def _probe_in_place(rows: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:

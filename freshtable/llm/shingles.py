@@ -97,7 +97,7 @@ class _BlockPasses:
     buckets: int
 
     def count(self, block: pa.Table) -> pa.Table:
-        """How many of the block's texts hold each slot, up to 255, which orders them well enough."""
+        """How many of the block's texts hold each slot; up to 255 is enough to order them."""
         postings = np.sort(self._slots(np.concatenate(list(self._sets(block)))))
         starts = run_starts(postings)
         counts = np.minimum(np.diff(starts, append=len(postings)), 255).astype(np.uint8)
