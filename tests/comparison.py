@@ -9,18 +9,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from freshtable.sources.datasets import SCHEMAS
-
 Result = DataFrame | pa.Table
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in (each for each in Path(data_dir).glob("*.parquet") if each.stem in sql):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
