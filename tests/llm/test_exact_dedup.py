@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from freshtable.llm import queries, queries_sql
 from freshtable.llm.exact_dedup import drop_copies, find_copies
-from tests.comparison import assert_rows
-from tests.llm.corpus import assert_equals_sql, documents, id_order, odd_documents, words_of
+from tests.comparison import assert_equals_sql, assert_rows
+from tests.llm.corpus import documents, id_order, odd_documents, words_of
 
 
 def crowded_corpus() -> list[tuple]:

@@ -12,16 +12,8 @@ from freshtable.llm.prefix_tree import OrderedSet, similar_sets
 from freshtable.llm.shingles import ordered_sets
 from freshtable.workers import ship_library
 from tests.builders import frame
-from tests.comparison import assert_rows, rows_of
-from tests.llm.corpus import (
-    ascii_lower,
-    assert_equals_sql,
-    documents,
-    id_order,
-    odd_documents,
-    prose,
-    words_of,
-)
+from tests.comparison import assert_equals_sql, assert_rows, rows_of
+from tests.llm.corpus import ascii_lower, documents, id_order, odd_documents, prose, words_of
 
 
 def shingles_of(text: str | None, width: int = 5) -> set[tuple]:

@@ -8,8 +8,8 @@ from freshtable.llm import line_dedup, queries, queries_sql
 from freshtable.llm.line_dedup import BROADCAST_INDEX_BYTES, drop_common_lines
 from freshtable.llm.line_index import build_line_index
 from freshtable.llm.perfect_hash import PerfectHash
-from tests.comparison import assert_rows
-from tests.llm.corpus import ascii_lower, assert_equals_sql, documents, id_order, odd_documents
+from tests.comparison import assert_equals_sql, assert_rows
+from tests.llm.corpus import ascii_lower, documents, id_order, odd_documents
 
 BOTH_PLANS = pytest.mark.parametrize("broadcast_bytes", [BROADCAST_INDEX_BYTES, -1])
 
