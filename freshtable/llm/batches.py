@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from freshtable.llm.rows import text_or_empty
+from freshtable.session import scoped_settings
+from freshtable.sources.scratch import materialize
 from freshtable.workers import ship_library
 
 _SLICE_BYTES = 2 * 1024 * 1024
+# Spark ends a batch only after it has passed its limit; this still fits into two slices.
+_BATCH_BYTES = 3_800_000
 
 
 def decodable_text(column: str = "text") -> Column:
@@ -29,6 +33,13 @@ def small_slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) ->
             yield batch
 
 
+def materialize_in_small_batches(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, with Arrow batches that need no large buffer on either side."""
+    batch_size = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+    with scoped_settings(rows.sparkSession, batch_size):
+        return materialize(rows, label)
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from freshtable.llm.batches import decodable_text
+from freshtable.llm.batches import decodable_text, materialize_in_small_batches
 from freshtable.llm.prefix_tree import Match, OrderedSet, similar_sets
 from freshtable.llm.rows import keep_winners, row_key
 from freshtable.llm.shingles import ordered_sets
@@ -119,7 +119,7 @@ def _members_and_sets(docs: DataFrame, settings: JoinSettings) -> tuple[DataFram
     sets = ordered_sets(
         texts.select("key", "text"), total_bytes, settings.words_per_shingle, settings.threshold
     )
-    return members.drop("bytes"), materialize(sets, "sets")
+    return members.drop("bytes"), materialize_in_small_batches(sets, "sets")
 
 
 def group_by_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -20,13 +20,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from freshtable.llm.batches import decodable_text, small_slices
+from freshtable.llm.batches import decodable_text, materialize_in_small_batches, small_slices
 from freshtable.llm.cutting_stock import Pattern, choose_patterns
 from freshtable.llm.rows import constant_table, unwrap, whole_row
 from freshtable.llm.word_cache import ID_BYTES, WordCache, pack_ids
 from freshtable.operators.running import SUM, with_preceding
 from freshtable.session import scoped_settings
-from freshtable.sources.scratch import materialize
 from freshtable.workers import ship_library
 
 CAPACITY = 2048
@@ -86,7 +85,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, bins: int = 512) ->
     spark = pieces.sparkSession
     numbered = pieces.select(whole_row(), F.monotonically_increasing_id().alias("n"))
     with scoped_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
-        stored = materialize(numbered, "pieces")
+        stored = materialize_in_small_batches(numbered, "pieces")
 
     step = ceil(capacity / bins)
     length, full_width = F.col("row.length"), capacity // step

@@ -6,7 +6,6 @@ same wherever they stand. Cutting, and gathering the ids again, is done on whole
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
 from struct import pack
 
 import numpy as np
@@ -15,9 +14,10 @@ import pyarrow.compute as pc
 
 ID_BYTES = 4
 
-# Together these hold a cache to about 200 MB.
-_MOST_WORDS = 1_000_000
-_LONGEST_WORD = 32
+# Room for about a million and a half words; as Python objects they would take four times as much.
+_CACHE_BYTES = 56 * 1024 * 1024
+_MOST_CHUNKS = 200
+_ENTRY = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
@@ -35,25 +35,29 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._known = _ENTRY.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         words = split_words(texts)
         coded = words.values.dictionary_encode()
-        ids = pa.array(self._look_up(coded.dictionary.to_numpy(False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._encode_words([words[index] for index in missing])):
-            found[index] = ids
-            if len(words[index]) <= _LONGEST_WORD:
-                self._known[words[index]] = ids
-        if len(self._known) > _MOST_WORDS:
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        if unseen := words.filter(pc.invert(pc.is_in(words, found["word"]))).to_pylist():
+            fresh = pa.table([unseen, list(self._encode_words(unseen))], schema=_ENTRY)
+            found = pa.concat_tables([found, fresh])
+            self._remember(fresh)
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _remember(self, fresh: pa.Table) -> None:
+        self._known = pa.concat_tables([self._known, fresh])
+        if self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        while self._known.nbytes > _CACHE_BYTES:
             # Frequent words turn up early, so the later ones are those to forget.
-            self._known = dict(islice(self._known.items(), _MOST_WORDS * 2 // 3))
-        return found
+            self._known = self._known[: len(self._known) * 2 // 3].combine_chunks()
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:

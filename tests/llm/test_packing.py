@@ -61,12 +61,12 @@ def test_priced_columns_reach_the_optimum_that_first_fit_misses():
 
 
 def test_a_full_word_cache_forgets_without_changing_results(monkeypatch):
-    monkeypatch.setattr(word_cache, "_MOST_WORDS", 30)
+    monkeypatch.setattr(word_cache, "_CACHE_BYTES", 1000)
     cache, texts = WordCache(lambda words: words), tricky_texts()
     for start in range(0, len(texts), 100):
         some = texts[start : start + 100]
         assert cache.encode(pa.array(some)).to_pylist() == [text.encode() for text in some]
-        assert len(cache._known) <= 30
+        assert cache._known.nbytes <= 1000
 
 
 def test_every_id_lands_once_in_a_padded_sequence(spark):
