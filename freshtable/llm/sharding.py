@@ -3,7 +3,7 @@
 Documents are ordered by a hash of their text, which shuffles the corpus but keeps equal texts
 next to each other. Quantiles of a size-weighted sample cut that order into ranges. The ranges
 are then measured exactly, and those that would overfill a task or a shard are sampled and cut
-again. A shard is a run of consecutive ranges, so no shard ever passes through a single task.
+again. Shards and tasks are both runs of consecutive ranges, so a large shard spans many tasks.
 
 The samples only place the cuts, and their size depends on the number of shards and tasks alone.
 They are drawn by hash, so a task that runs again draws the same. All work on rows is done with
@@ -65,16 +65,21 @@ def assign_shards(
     placed = docs.select(whole_row(), position, size.alias("size"))
     splitters, ranges = _find_ranges(materialize(placed.drop("row"), "sizes"), shards, tolerance)
 
-    fields = "range INT, shard INT, first_slot BIGINT"
-    homes = constant_table(docs.sparkSession, _deal_ranges(ranges, shards), fields)
-    place = F.row_number().over(Window.partitionBy("range").orderBy("position")) - 1
-    numbered = placed.withColumn("range", _range_of(splitters)).withColumn("place", place)
-    slotted = numbered.join(homes, "range").withColumn("slot", F.expr("first_slot + place"))
+    tasks = shuffle_width(docs.sparkSession)
+    fields = "range INT, task INT, shard INT, first_slot BIGINT"
+    homes = constant_table(docs.sparkSession, _deal_ranges(ranges, shards, tasks), fields)
+    place = F.row_number().over(Window.partitionBy("task", "range").orderBy("position")) - 1
+    slotted = (
+        placed.withColumn("range", _range_of(splitters))
+        .join(homes, "range")
+        .repartitionById(tasks, "task")
+        .withColumn("slot", F.col("first_slot") + place)
+    )
     return unwrap(slotted, "size", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, location: str, shards: int) -> None:
-    """Write one folder of Parquet files per shard, each file in slot order, to a new location."""
+    """Write one folder of Parquet files per shard to a new location, in slot order."""
     ordered = assign_shards(docs, shards).sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(location)
 
@@ -152,11 +157,12 @@ def _sample_quantiles(
     return sorted(map(tuple, quantiles.select("position.*").collect()))
 
 
-def _deal_ranges(ranges: list[_Range], shards: int) -> Iterator[dict]:
-    """Give each range to the shard in which its middle byte falls."""
+def _deal_ranges(ranges: list[_Range], shards: int, tasks: int) -> Iterator[dict]:
+    """Give each range to the shard, and to the task, in whose share its middle byte falls."""
     total = sum(each.size for each in ranges)
     filled = [0] * shards
     for each in ranges:
-        shard = (2 * each.size_before + each.size) * shards // (2 * total)
-        yield {"range": each.number, "shard": shard, "first_slot": filled[shard]}
+        middle = each.size_before + each.size // 2
+        shard, task = middle * shards // total, middle * tasks // total
+        yield {"range": each.number, "task": task, "shard": shard, "first_slot": filled[shard]}
         filled[shard] += each.rows

@@ -1,8 +1,10 @@
+import re
 from collections import Counter, defaultdict
 from random import Random
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from freshtable.llm import queries
 from freshtable.llm.sharding import assign_shards, write_shards
@@ -49,6 +51,15 @@ def test_odd_rows_all_get_a_place(spark, shards):
     assert_balanced(rows_of(dealt.select(["size", "shard", "slot"])), shards)
 
 
+def test_rows_are_shuffled_once_and_each_task_gets_consecutive_slots(spark, capsys):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+    dealt = assign_shards(docs, 2).select("shard", "slot", F.spark_partition_id())
+    dealt.explain()
+    assert len(re.findall(r"\bExchange ", capsys.readouterr().out)) == 1
+    tasks = [task for _, _, task in sorted(rows_of(dealt))]
+    assert tasks == sorted(tasks) and max(Counter(tasks).values()) < 1.5 * 4000 / 8
+
+
 def test_no_documents_fill_no_shard(spark):
     assert assign_shards(documents(spark, []), 4).isEmpty()
     with pytest.raises(ValueError):
