@@ -5,6 +5,7 @@ condemn small hosts by chance, so each is first shrunk towards a beta prior fitt
 Everything is computed with built-in functions, and only measures are shuffled, never words.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _WORD = f"[^{WHITE_SPACE}]+"
 _SYMBOL = "[#*$%&|<>]"
+_BREAKS = WHITE_SPACE.replace(" ", "")
+# Enough for any position in an array.
+_POSITION_BITS = 31
 
 # The prior counts for at least two documents, and for at most this many where hosts don't differ.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1000.0
@@ -117,22 +121,29 @@ def _failures(rules: Rules) -> tuple[Column, Column]:
 
 def _measure(docs: DataFrame, host: str) -> DataFrame:
     text = text_or_empty()
+    spaced = reduce(lambda rest, blank: F.replace(rest, F.lit(blank), F.lit(" ")), _BREAKS, text)
     split = docs.select(
         row_key(host).alias("row_key"),
         _host_name(F.col(host).cast("string")).alias("host"),
+        F.length(text).alias("chars"),
         F.regexp_count(text, F.lit(_SYMBOL)).alias("symbols"),
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.split(spaced, " ").alias("between_blanks"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
-    ).withColumn("windows", _sorted_windows(F.col("words")))
+    )
+    windowed = (
+        split.withColumn("words", F.array_remove("between_blanks", ""))
+        .withColumn("codes", _sorted_window_codes(F.col("words")))
+        .withColumn("windows", _windows_that_may_repeat(F.col("words"), F.col("codes")))
+    )
     values = (
         F.size("words"),
-        F.length(F.concat_ws("", "words")),
+        F.col("chars") - (F.size("between_blanks") - 1),
         F.col("symbols"),
         F.size("lines") - F.size(F.array_distinct("lines")),
         _words_in_repeats(F.col("windows")),
     )
     measures = [value.cast("bigint").alias(name) for name, value in zip(MEASURES, values)]
-    return split.select("row_key", "host", *measures)
+    return windowed.select("row_key", "host", *measures)
 
 
 def _host_name(origin: Column) -> Column:
@@ -140,16 +151,41 @@ def _host_name(origin: Column) -> Column:
     return F.nullif(F.regexp_replace(name, r"^www\.", ""), F.lit(""))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each run of three words with its position, sorted so that equal runs are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    triples = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
+def _window_at(words: Column, position: Column) -> list[Column]:
+    return [F.get(words, position), F.get(words, position + 1), F.get(words, position + 2)]
+
+
+def _sorted_window_codes(words: Column) -> Column:
+    """For each run of three words, one integer: a hash of the run, followed by its position.
+
+    Integers sort many times faster than words do.
+    """
+
+    def code(_: Column, position: Column) -> Column:
+        hashed = F.xxhash64(*_window_at(words, position))
+        return F.shiftleft(hashed, _POSITION_BITS).bitwiseOR(position)
+
+    starts = F.array_repeat(F.lit(0), F.size(words) - 2)
+    return F.sort_array(F.transform(starts, code))
+
+
+def _windows_that_may_repeat(words: Column, codes: Column) -> Column:
+    """The runs whose hash recurs, by their words and position, with equal runs as neighbours.
+
+    The words decide in the end, so a collision of hashes changes no count.
+    """
+
+    def recurs(code: Column, place: Column) -> Column:
+        around = F.get(codes, place - 1), code, F.get(codes, place + 1)
+        before, own, after = (F.shiftright(each, _POSITION_BITS) for each in around)
+        return (own == before) | (own == after)
 
-    def window(triple: Column, position: Column) -> Column:
-        joined = F.concat_ws(" ", triple["0"], triple["1"], triple["2"])
+    def window(code: Column) -> Column:
+        position = code.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        joined = F.concat_ws(" ", *_window_at(words, position))
         return F.struct(joined.alias("words"), position.alias("position"))
 
-    return F.sort_array(F.transform(triples, window))
+    return F.sort_array(F.transform(F.filter(codes, recurs), window))
 
 
 def _words_in_repeats(windows: Column) -> Column:

@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from freshtable.llm import queries
+from freshtable.llm import quality, queries
 from freshtable.llm.quality import MEASURES, drop_rejected, fit_prior, judge_documents
 from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
@@ -28,7 +28,9 @@ def measures(text: str | None) -> tuple:
     )
 
 
-def test_measures_agree_with_plain_counting(spark):
+@pytest.mark.parametrize("hash_bits", [33, 2])
+def test_measures_agree_with_plain_counting_however_hashes_collide(spark, monkeypatch, hash_bits):
+    monkeypatch.setattr(quality, "_POSITION_BITS", 64 - hash_bits)
     random = Random(1)
     noise = ["".join(random.choices("ab#é \n\r", k=random.randrange(400))) for _ in range(200)]
     half_repeated = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
