@@ -7,6 +7,7 @@ Broken markup never raises, and the time taken is linear in the length of the pa
 
 import re
 from collections import Counter
+from collections.abc import Set
 from html import unescape
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ _WIDGETS = frozenset("audio button canvas label object select svg template video
 _BREAKING = _BLOCKS | _LAYOUT | _FURNITURE
 # Elements whose end tag may be left out when the next of their kind begins.
 _SELF_ENDING = frozenset("a dd dt li p td th tr".split())
+# Elements that can wrap a whole page, whatever they call themselves.
+_WRAPPING = frozenset("article center div form section table td tr".split())
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
@@ -58,10 +61,19 @@ class _Element(NamedTuple):
     tag: str = ""
     hidden: bool = False
     in_article: bool = False
+    position: int = -1
 
 
-def strip_markup(html: str) -> list[Line]:
-    page, position = _Page(), 0
+class Stripped(NamedTuple):
+    """``wrappers`` has the positions of the boxes that hid the last ``main`` or ``h1``."""
+
+    lines: list[Line]
+    wrappers: Set[int]
+
+
+def strip_markup(html: str, spared: Set[int] = frozenset()) -> Stripped:
+    """A page's lines. The elements at the ``spared`` positions don't count as furniture."""
+    page, position = _Page(spared), 0
     while match := _MARKUP.search(html, position):
         page.add_text(html[position : match.start()])
         position = match.end()
@@ -71,15 +83,18 @@ def strip_markup(html: str) -> list[Line]:
         elif tag in _RAW and not attributes.endswith("/"):
             position = _RAW_ENDS[tag].search(html, position).end()
         elif tag:
-            page.open(tag, attributes)
+            page.open(tag, attributes, position)
     page.add_text(html[position:])
-    page.end_line()
-    return page.lines
+    return page.finish()
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, spared: Set[int]):
         self.lines: list[Line] = []
+        self._spared = spared
+        # Where the last main or h1 began, and which elements around it have closed since.
+        self._landmark = -1
+        self._closed_around: list[_Element] = []
         self._stack = [_Element()]
         self._open_tags = Counter()
         self._parts: list[str] = []
@@ -91,14 +106,18 @@ class _Page:
             if self._open_tags["a"]:
                 self._link_chars += len(self._parts[-1].strip())
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, position: int) -> None:
         if tag in _BREAKING and tag != "br":
             self.close("p")
         if tag in _SELF_ENDING and self._stack[-1].tag == tag:
             self.close(tag)
         parent = self._stack[-1]
-        hidden = parent.hidden or _is_furniture(tag, attributes, parent.in_article)
-        element = _Element(tag, hidden, parent.in_article or tag == "article")
+        hidden = parent.hidden or (
+            position not in self._spared and _is_furniture(tag, attributes, parent.in_article)
+        )
+        element = _Element(tag, hidden, parent.in_article or tag == "article", position)
+        if tag in ("main", "h1"):
+            self._landmark, self._closed_around = position, []
         self._mark_edge(element)
         closes_itself = attributes.endswith("/") and tag not in _LAYOUT and tag != "a"
         if not (tag in _VOID or closes_itself):
@@ -110,9 +129,17 @@ class _Page:
         closed = None
         while self._open_tags[tag] and closed != tag:
             self._mark_edge(self._stack[-1])
+            if self._stack[-1].position < self._landmark:
+                self._closed_around.append(self._stack[-1])
             closed = self._stack.pop().tag
             self._open_tags[closed] -= 1
 
+    def finish(self) -> Stripped:
+        self.end_line()
+        boxes = (each for each in self._closed_around + self._stack if each.tag in _WRAPPING)
+        wrappers = {box.position for box in boxes if box.hidden and box.position < self._landmark}
+        return Stripped(self.lines, wrappers)
+
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             in_article, is_headline = self._stack[-1].in_article, self._open_tags["h1"] > 0
@@ -120,7 +147,7 @@ class _Page:
         self._parts, self._link_chars = [], 0
 
     def _mark_edge(self, element: _Element) -> None:
-        tag, hidden, in_article = element
+        tag, hidden, in_article, _ = element
         if tag in _BREAKING:
             self.end_line()
         if tag == "article" and not hidden:

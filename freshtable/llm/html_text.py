@@ -54,8 +54,22 @@ def extract_main_text(pages: DataFrame, thresholds: Thresholds = Thresholds()) -
 
 
 def main_text(html: str, thresholds: Thresholds = Thresholds()) -> str:
-    """The lines of a page's greatest surge, up to its dive, with any surges that continue it."""
-    lines = strip_markup(html)
+    """One page's article.
+
+    Some sites wrap everything in a form, or in a box named after its sidebar. Where next to
+    nothing lies outside such a wrapper, and a surge lies inside, that is the article.
+    """
+    lines, wrappers = strip_markup(html)
+    text = _greatest_surge(lines, thresholds)
+    if wrappers and len(text) < thresholds.surge and not any(line.in_article for line in lines):
+        wrapped = _greatest_surge(strip_markup(html, spared=wrappers).lines, thresholds)
+        if len(wrapped) >= thresholds.surge:
+            return wrapped
+    return text
+
+
+def _greatest_surge(lines: list[Line], thresholds: Thresholds) -> str:
+    """The text of the greatest surge, up to its dive, with any surges that continue it."""
     stretches = list(_surges(list(map(_text_length, lines)), thresholds))
     if not stretches:
         return ""

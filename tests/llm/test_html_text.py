@@ -35,6 +35,12 @@ LAYOUTS = {
     f"<p hidden>Hidden<p>{SECOND}<p>End.<footer>Tags</footer></article>",
     "teasers": f'<div class="has-sidebar"><article>{ARTICLE}</article>'
     "<article><h3>Next</h3><p>Read on.</p></article></div>",
+    "page-wide form": f"<form><nav>{MENU}</nav><div>{ARTICLE}</div><div class=ad>{THIRD}</div>"
+    "</form><div>Legal</div>",
+    "misnamed wrappers": f'<div class="layout-sidebar"><main><article class="post comments-open">'
+    f'{ARTICLE}<div class="comments">{THIRD}</div></article></main><aside>{THIRD}</aside></div>',
+    "unclosed advert": f'<div class="ad">Buy now<article>{ARTICLE}</article>',
+    "headline in an advert": f'<div>{ARTICLE}</div><div class="ad"><h1>Sale</h1>{THIRD * 9}</div>',
     "unclosed": f"<head><title>{THIRD}</title><script>a = '</p><article>'</script><style>p{{}}"
     f"</style><!-- <p>{THIRD} --><BODY><NAV><b>{MENU}</NAV><ARTICLE>{ARTICLE}",
 }
@@ -54,6 +60,8 @@ def test_only_the_article_is_left(layout):
         ("<article><p><a href=/x/>Only a link</a></article>", "Only a link"),
         ("plain text", "plain text"),
         ("<nav>Menu</nav><footer>Legal</footer>", ""),
+        ("<div id=header><h1>Site</h1>A motto</div>", ""),
+        (f"<article>Brief</article><div class=comments><h1>Replies</h1>{THIRD}", "Brief"),
         ("<p>cut <a href='", "cut"),
     ],
 )
@@ -61,7 +69,9 @@ def test_blocks_are_decoded_and_trimmed(html, text):
     assert main_text(html) == text
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<div>", "</div>", "<b>x", "9"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", '<a b="', "<!--", "<div>", "</div>", "<b>x", "9", "<form><main>"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     assert main_text("<article>kept &#" + unit * 50_000).startswith("kept")
 
