@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from freshtable.llm import exact_dedup, jaccard, packing, pii, quality
 from freshtable.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, read_table, tokenizer_file
+from freshtable.llm.rows import spread_if_few_files
 from freshtable.sources.scratch import materialize
 
 
@@ -68,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet``, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_if_few_files(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

@@ -23,7 +23,7 @@ from freshtable.llm import (
     sharding,
     warc,
 )
-from freshtable.llm.rows import text_or_empty
+from freshtable.llm.rows import spread_if_few_files, text_or_empty
 from freshtable.sources.datasets import dataset_location
 from freshtable.sources.scratch import scratch_location
 from freshtable.sources.storage import escape_glob
@@ -47,7 +47,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 ids."""
-    docs = read_table(spark, folder, "documents")
+    docs = spread_if_few_files(read_table(spark, folder, "documents"))
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -86,7 +86,8 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, and whether it passes by itself and by its source."""
-    return quality.judge_documents(read_table(spark, folder, "documents")).drop("row_key")
+    docs = spread_if_few_files(read_table(spark, folder, "documents"))
+    return quality.judge_documents(docs).drop("row_key")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +123,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of what these decode to."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    return bpe.round_trip(read_table(spark, folder, "documents"), vocabulary).select(
+    docs = spread_if_few_files(read_table(spark, folder, "documents"))
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

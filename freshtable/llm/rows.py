@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.operators.joins import broadcast_if_small
+from freshtable.sources.parquet import input_bytes
 from freshtable.sources.scratch import materialize
 
 # ASCII white space, which separates words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# Parquet's usual row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -65,6 +69,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_if_few_files(rows: DataFrame) -> DataFrame:
+    """Rows as read, or dealt to all cores if their files would keep at most a quarter busy.
+
+    That pays before work which costs several times as much as a shuffle, such as tokenising.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    readers = cores // 4
+    if size is None or size > readers * _ROW_GROUP_BYTES or len(rows.inputFiles()) > readers:
+        return rows
+    return rows.repartition(cores)
+
+
 def constant_array(records: Iterable[Mapping], fields: str) -> Column:
     """Records as one constant array of structs, sent to the JVM in a single call."""
     return F.from_json(F.lit(json.dumps(list(records))), f"ARRAY<STRUCT<{fields}>>")
