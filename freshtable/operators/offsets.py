@@ -17,11 +17,14 @@ def resume_points(batch_offsets: DataFrame) -> DataFrame:
     return batch_offsets.groupBy("msg_partition").agg(F.max(finished_end).alias("resume_offset"))
 
 
-def pending_messages(messages: DataFrame, points: DataFrame) -> DataFrame:
-    """The messages at or beyond their partition's resume point, and all where it has none."""
+def mark_pending(messages: DataFrame, points: DataFrame) -> DataFrame:
+    """Add ``is_pending``: at or beyond the partition's resume point, or in one that has none."""
     resume_offset = F.col("resume_offset")
-    return (
-        lookup_join(messages, broadcast_if_small(points), "msg_partition", "left")
-        .where(resume_offset.isNull() | (F.col("msg_offset") >= resume_offset))
-        .select(*messages.columns)
-    )
+    is_pending = resume_offset.isNull() | (F.col("msg_offset") >= resume_offset)
+    joined = lookup_join(messages, broadcast_if_small(points), "msg_partition", "left")
+    return joined.select(*messages.columns, is_pending.alias("is_pending"))
+
+
+def pending_messages(messages: DataFrame, points: DataFrame) -> DataFrame:
+    """The messages that a consumer still has to read when it resumes at these points."""
+    return mark_pending(messages, points).where("is_pending").drop("is_pending")

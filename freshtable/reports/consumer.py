@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from freshtable.functions.timestamps import millis_between, utc_hour
 from freshtable.operators.joins import broadcast_if_small, join_offset_ranges, lookup_join
-from freshtable.operators.offsets import committed_ranges, pending_messages, resume_points
+from freshtable.operators.offsets import committed_ranges, mark_pending, resume_points
 from freshtable.operators.rows import holds
+from freshtable.sources.scratch import materialize
 from freshtable.sources.topics import POSITION
 
 
@@ -29,21 +30,22 @@ def batch_sizes(records: DataFrame, batch_offsets: DataFrame, key: str) -> DataF
 
 
 def backlog(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
-    """Per partition, the messages left to read, and how many of them an unfinished batch held."""
-    points = resume_points(batch_offsets)
+    """Per partition, the messages left to read, and how many of them an unfinished batch held.
+
+    The topic is scanned twice: its positions and times, and then the payloads of its recent part.
+    """
+    points = materialize(resume_points(batch_offsets), "resume-points")
     sized = messages.select(*POSITION, "msg_ts", F.octet_length("msg_value").alias("bytes"))
-    pending = pending_messages(sized, points)
+    marked = mark_pending(sized, points)
+    oldest = F.min(F.when(F.col("is_pending"), F.col("msg_ts"))).alias("oldest_pending_ts")
+    partitions = materialize(marked.groupBy("msg_partition").agg(oldest), "partitions")
+
     # Every pending message passes this filter, which lets the scan skip the payloads of old ones.
-    is_recent = F.col("msg_ts") >= pending.agg(F.min("msg_ts")).scalar()
-    totals = (
-        pending.where(is_recent)
-        .distinct()
-        .groupBy("msg_partition")
-        .agg(
-            F.count("*").alias("pending_count"),
-            F.sum("bytes").alias("pending_bytes"),
-            F.min("msg_ts").alias("oldest_pending_ts"),
-        )
+    is_recent = F.col("msg_ts") >= partitions.agg(F.min("oldest_pending_ts")).scalar()
+    recent = marked.where(is_recent | F.isnull("msg_ts"))
+    pending = materialize(recent.where("is_pending").distinct(), "pending")
+    totals = pending.groupBy("msg_partition").agg(
+        F.count("*").alias("pending_count"), F.sum("bytes").alias("pending_bytes")
     )
     in_flight = (
         join_offset_ranges(pending, batch_offsets.where(F.col("committed_at").isNull()))
@@ -51,9 +53,7 @@ def backlog(messages: DataFrame, batch_offsets: DataFrame) -> DataFrame:
         .agg(F.count_distinct("msg_offset").alias("in_flight_count"))
     )
     return (
-        messages.select("msg_partition")
-        .distinct()
-        .join(totals, "msg_partition", "left")
+        partitions.join(totals, "msg_partition", "left")
         .join(in_flight, "msg_partition", "left")
         .join(points, "msg_partition", "full")
         .select(
