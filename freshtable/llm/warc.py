@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from freshtable.llm.batches import small_slices
-from freshtable.llm.rows import text_or_empty
+from freshtable.llm.rows import shuffle_width, text_or_empty
 from freshtable.llm.warc_format import IDENTICAL_PAYLOAD, Chunk, read_chunks, write_record
 from freshtable.operators.joins import lookup_join
 from freshtable.sources.scratch import materialize
@@ -32,7 +32,10 @@ from freshtable.sources.storage import Storage
 from freshtable.workers import ship_library
 
 CHUNK_BYTES = 64 * 1024
+# About the most that an archive holds before compression. One task reads it back.
+ARCHIVE_BYTES = 4 * 1024**3
 
+_MOST_CROWDED_PAYLOADS = 100_000
 _BUFFER_BYTES = 1024 * 1024
 _ROW_OVERHEAD_BYTES = 512
 _HTTP_HEAD = (
@@ -59,6 +62,7 @@ def archive_pages(
     captured_at: datetime,
     min_revisit_bytes: int = 0,
     chunk_bytes: int = CHUNK_BYTES,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> int:
     """Write each page's ``html`` as a record in a new folder, and return the number of records.
 
@@ -76,22 +80,34 @@ def archive_pages(
         # Payloads are compared by SHA-256, since SHA-1 collisions can be made on purpose.
         F.sha2(payload, 256).alias("content"),
     ).withColumn("record_id", _uuid_of(F.to_json(F.struct("page_id", "url", "content"))))
+    measures = {"size": F.length("payload").cast("bigint"), "sha1": F.sha1("payload")}
+    captures = materialize(described.withColumns(measures).drop("payload").distinct(), "captures")
+    originals = materialize(_originals(captures, min_revisit_bytes), "originals")
 
     last_chunk = F.greatest(F.ceil(F.length("payload") / chunk_bytes) - 1, F.lit(0)).cast("int")
     data = F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes))
-    numbered = described.withColumn("chunk_no", F.explode_outer(F.sequence(F.lit(0), last_chunk)))
-    chunks = numbered.select("record_id", "chunk_no", data.alias("data"))
-    return write_archives(_headers(described, min_revisit_bytes), chunks, location, captured_at)
+    chunks = (
+        _without_crowded_revisits(described, originals)
+        .withColumn("chunk_no", F.explode_outer(F.sequence(F.lit(0), last_chunk)))
+        .select("record_id", "chunk_no", data.alias("data"))
+    )
+    headers = _headers(captures, originals)
+    return write_archives(headers, chunks, location, captured_at, archive_bytes)
 
 
 def write_archives(
-    headers: DataFrame, chunks: DataFrame, location: str, captured_at: datetime
+    headers: DataFrame,
+    chunks: DataFrame,
+    location: str,
+    captured_at: datetime,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> int:
     """Stream records into a new folder, one archive per task, and return their number.
 
     ``headers`` has a row per record: ``record_id``, ``page_id``, ``url``, the payload's ``size``
     and hexadecimal ``sha1``, and for a revisit the ``record_id`` and ``url`` of its ``original``.
-    An archive gets its name only when it is complete, and a task that runs again replaces it.
+    A revisit needs no chunks. There are enough tasks for each to write about ``archive_bytes`` at
+    most. An archive gets its name only when it is complete, and a task that runs again replaces it.
     """
     spark, date = headers.sparkSession, f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     storage = Storage(spark, location)
@@ -108,9 +124,11 @@ def write_archives(
             records = _write_file(root, name, chain([first], rows), date)
             yield pa.record_batch({"records": [records]})
 
+    record_bytes = F.when(F.isnull("original"), F.col("size")).otherwise(0) + _ROW_OVERHEAD_BYTES
+    (total_bytes,) = headers.agg(F.zeroifnull(F.sum(record_bytes))).first()
     written = (
         headers.unionByName(chunks, allowMissingColumns=True)
-        .repartition("record_id")
+        .repartition(_archive_count(spark, total_bytes, archive_bytes), "record_id")
         .sortWithinPartitions(F.xxhash64("record_id"), "record_id", F.asc_nulls_first("chunk_no"))
         .mapInArrow(write, "records BIGINT")
     )
@@ -177,19 +195,37 @@ def list_pages(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _headers(described: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    measures = {"size": F.length("payload").cast("bigint"), "sha1": F.sha1("payload")}
-    captures = materialize(described.withColumns(measures).drop("payload").distinct(), "captures")
+def _originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """For each payload with revisits, the record that holds it and the bytes of all its copies."""
     greatest = F.max(F.struct("page_id", "record_id", "url"))
-    originals = (
+    return (
         captures.where(F.col("size") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(greatest.alias("original"), F.count("*").alias("n"))
+        .agg(greatest.alias("original"), F.count("*").alias("n"), F.sum("size").alias("bytes"))
         .where("n > 1")
     )
+
+
+def _headers(captures: DataFrame, originals: DataFrame) -> DataFrame:
     is_revisit = F.col("original.record_id") != F.col("record_id")
-    matched = lookup_join(captures, originals, "content", "left").drop("content", "n")
-    return matched.withColumn("original", F.when(is_revisit, F.col("original")))
+    matched = lookup_join(captures, originals.select("content", "original"), "content", "left")
+    return matched.withColumn("original", F.when(is_revisit, F.col("original"))).drop("content")
+
+
+def _without_crowded_revisits(described: DataFrame, originals: DataFrame) -> DataFrame:
+    """Keep the copies that weigh most out of the shuffle. The writer passes over any others.
+
+    What is broadcast is a fixed number of digests and record ids.
+    """
+    heaviest = originals.orderBy(F.desc("bytes"), "content").limit(_MOST_CROWDED_PAYLOADS)
+    holders = F.broadcast(heaviest.select("content", F.col("original.record_id").alias("holder")))
+    return described.join(holders, "content", "left").where("holder IS NULL OR holder = record_id")
+
+
+def _archive_count(spark: SparkSession, total_bytes: int, archive_bytes: int) -> int:
+    """As many as their size requires, or as keeps the cluster busy without making tiny files."""
+    worth_a_task = min(shuffle_width(spark), total_bytes // _BUFFER_BYTES)
+    return max(total_bytes // archive_bytes + 1, worth_a_task)
 
 
 def _uuid_of(name: Column) -> Column:

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pytest
 
-from freshtable.llm import queries
+from freshtable.llm import queries, warc
 from freshtable.llm.warc import archive_pages, list_pages, read_archives
 from freshtable.llm.warc_format import read_chunks, write_record
 from tests.builders import day
@@ -41,8 +41,11 @@ def expected_pages(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tuple]
     return expected
 
 
-@pytest.mark.parametrize("min_revisit_bytes", [0, 4])
-def test_odd_pages_come_back_from_their_archives(spark, warehouse, min_revisit_bytes):
+@pytest.mark.parametrize(("min_revisit_bytes", "crowded"), [(0, 100), (0, 1), (4, 100)])
+def test_odd_pages_come_back_from_their_archives(
+    spark, warehouse, monkeypatch, min_revisit_bytes, crowded
+):
+    monkeypatch.setattr(warc, "_MOST_CROWDED_PAYLOADS", crowded)
     rows = [
         *((n, f"https://example.com/{n}", "<p>a third of all pages") for n in range(100, 105)),
         (1, None, None),
@@ -86,6 +89,21 @@ def test_a_record_is_laid_out_as_the_standard_says(spark, warehouse):
         archive_pages(documents(spark, [], PAGES), warehouse, day(1))
 
 
+def test_archives_grow_in_number_rather_than_size(spark, warehouse):
+    rows = [(n, None, prose(n, 500)) for n in range(600)]
+    archive_pages(documents(spark, rows, PAGES), warehouse, day(1), archive_bytes=100_000)
+    sizes = [len(gzip.decompress(path.read_bytes())) for path in Path(warehouse).iterdir()]
+    assert len(sizes) > 16 and max(sizes) < 200_000
+    assert_rows(list_pages(read_archives(spark, warehouse)).drop("url"), expected_pages(rows))
+
+
+def test_copies_of_a_common_payload_are_not_cut_into_chunks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warc, "write_archives", lambda headers, chunks, *_: chunks.select("data"))
+    rows = [(n, None, "common") for n in range(50)] + [(50, None, "rare")]
+    chunks = archive_pages(documents(spark, rows, PAGES), warehouse, day(1))
+    assert_rows(chunks, [(b"common",), (b"rare",)])
+
+
 def test_no_pages_give_an_empty_folder(spark, warehouse):
     assert archive_pages(documents(spark, [], PAGES), warehouse, day(1)) == 0
     assert list_pages(read_archives(spark, warehouse)).isEmpty()
