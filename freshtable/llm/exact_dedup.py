@@ -15,14 +15,16 @@ Everything is computed with built-in functions.
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshtable.llm.rows import WHITE_SPACE, keep_winners, row_key, shuffle_width, text_or_empty
-from freshtable.operators.joins import broadcast_if_small
+from freshtable.operators.joins import broadcast_if_small, lookup_join
 from freshtable.sources.scratch import materialize
 
 _SALTS_PER_TASK = 8
+# A salt lists its members in one row, which must stay small however large the corpus is.
+_MOST_ROWS_PER_SALT = 100_000
 
 
 def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
@@ -68,14 +70,11 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 
 def _with_salts(rows: DataFrame) -> DataFrame:
-    """Spread each digest that fills over an eighth of a task; the others get a null salt.
-
-    There can be at most eight such digests per task, which bounds the broadcast.
-    """
-    rows_per_salt = rows.count() // (_SALTS_PER_TASK * shuffle_width(rows.sparkSession)) + 1
-    salts = F.ceil(F.count("*") / rows_per_salt).alias("salts")
-    crowded = rows.groupBy("digest").agg(salts).where("salts > 1")
-    joined = rows.join(F.broadcast(crowded), "digest", "left")
+    """Spread each digest that overfills a list or an eighth of a task; others get a null salt."""
+    task_share = rows.count() // (_SALTS_PER_TASK * shuffle_width(rows.sparkSession)) + 1
+    salts = F.ceil(F.count("*") / min(task_share, _MOST_ROWS_PER_SALT)).alias("salts")
+    crowded = materialize(rows.groupBy("digest").agg(salts).where("salts > 1"), "crowded")
+    joined = lookup_join(rows, broadcast_if_small(crowded), "digest", "left")
     return joined.withColumn("salt", F.spark_partition_id() % F.col("salts"))
 
 
@@ -94,10 +93,14 @@ def _merge_salted_groups(salted: DataFrame) -> DataFrame:
 
 
 def _combine_salt_winners(groups: DataFrame) -> DataFrame:
-    """The window sees one row per salt, without the lists of members."""
-    equal_texts = Window.partitionBy("digest", "contested_content")
-    return groups.where(F.isnotnull("contested_content")).select(
-        "group",
-        F.min("winner").over(equal_texts).alias("overall_winner"),
-        F.sum("size").over(equal_texts).alias("overall_size"),
+    """This sees one row per salt, without the lists of members."""
+    combined = (
+        groups.where(F.isnotnull("contested_content"))
+        .groupBy("digest", "contested_content")
+        .agg(
+            F.min("winner").alias("overall_winner"),
+            F.sum("size").alias("overall_size"),
+            F.collect_list("group").alias("groups"),
+        )
     )
+    return combined.select(F.explode("groups").alias("group"), "overall_winner", "overall_size")
