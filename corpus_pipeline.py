@@ -3,15 +3,22 @@
 Each stage takes a session, the documents that its predecessor kept, and the folder of the input
 tables. All but the last return the documents' own columns, extra ones included. No documents in
 give no rows out.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshtable.llm import exact_dedup, jaccard, packing, pii, quality
 from freshtable.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, read_table, tokenizer_file
 from freshtable.llm.rows import spread_if_few_files
-from freshtable.sources.scratch import materialize
+from freshtable.session import build_session
+from freshtable.sources.parquet import fill_folder
+from freshtable.sources.scratch import scratch_location
+from freshtable.sources.storage import Storage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +74,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet``, writing each result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents.parquet``, and return the last one's result.
+
+    Each result is written to a folder of the stage's name in ``output``, by default a new place in
+    the shared scratch space. A folder gets its name only when it is complete. A run that finds it
+    there reuses it, so give each input its own ``output``, and the same one again after a failure.
+    """
+    storage = Storage(spark, output or scratch_location(spark, "corpus"))
     docs = spread_if_few_files(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not storage.exists(name):
+            unfinished = storage.new_folder(f"_{name}-")
+            fill_folder(stage(spark, docs, sf_dir), storage.url(unfinished))
+            storage.publish(unfinished, name)
+        docs = spark.read.parquet(storage.pattern(name))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder for the stages' results; finished ones are reused")
+    arguments = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), arguments.input, arguments.output)
+    tokens, last = pieces.agg(F.sum("length"), F.max("sequence_id")).first()
+    print(f"Packed {tokens} tokens into {last + 1} sequences" if tokens else "No document is left")
+
+
+if __name__ == "__main__":
+    main()

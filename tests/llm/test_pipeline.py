@@ -1,5 +1,10 @@
 """The e-mail address here is made up for the test."""
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from freshtable.sources.scratch import materialize
 from tests.builders import frame
@@ -45,3 +50,19 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     frame(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+def test_a_second_run_resumes_at_the_stage_that_failed(spark, tmp_path, warehouse, monkeypatch):
+    rows = [row(n, prose(n, 60)) for n in range(20)]
+    frame(spark, SCHEMA, rows * 2).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def failing(spark, docs, folder):
+        return docs.where(F.isnull(F.assert_true(F.col("doc_id") != 19)))
+
+    (first, sound_first), (second, sound_second) = corpus_pipeline.STAGES[:2]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, sound_first), (second, failing)])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        corpus_pipeline.run(spark, str(tmp_path), warehouse)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, failing), (second, sound_second)])
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path), warehouse), rows)
