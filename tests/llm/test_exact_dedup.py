@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from freshtable.llm import queries, queries_sql
+from freshtable.llm import exact_dedup, queries, queries_sql
 from freshtable.llm.exact_dedup import drop_copies, find_copies
 from tests.comparison import assert_equals_sql, assert_rows
 from tests.llm.corpus import documents, id_order, odd_documents, words_of
@@ -41,7 +41,9 @@ def test_groups_follow_the_content_whatever_the_digest(spark, digest):
     assert_rows(found.drop("row_key"), expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("rows_per_salt", [1, 100_000])
+def test_one_whole_row_of_each_group_stays(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(exact_dedup, "_MOST_ROWS_PER_SALT", rows_per_salt)
     rows = crowded_corpus() + odd_documents()
     docs = documents(spark, rows)
     kept = drop_copies(docs)
