@@ -45,7 +45,7 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # The blank lines for each edge of a box, and of an article.
-BOX_GAP, _ARTICLE_GAP = 2, 6
+_BOX_GAP, _ARTICLE_GAP = 2, 6
 
 
 class Line(NamedTuple):
@@ -53,6 +53,16 @@ class Line(NamedTuple):
     link_chars: int = 0
     in_article: bool = False
     is_headline: bool = False
+    # The innermost block or box around the text.
+    tag: str = ""
+
+
+class Box(NamedTuple):
+    """An element of the layout, from its first line of text to just after its last."""
+
+    tag: str
+    start: int
+    end: int
 
 
 class _Element(NamedTuple):
@@ -62,12 +72,18 @@ class _Element(NamedTuple):
     hidden: bool = False
     in_article: bool = False
     position: int = -1
+    block: str = ""
+    texts_before: int = 0
 
 
 class Stripped(NamedTuple):
-    """``wrappers`` has the positions of the boxes that hid the last ``main`` or ``h1``."""
+    """``wrappers`` has the positions of the boxes that hid the last ``main`` or ``h1``.
+
+    ``boxes`` has those with text in the order in which they close, and last the page itself.
+    """
 
     lines: list[Line]
+    boxes: list[Box]
     wrappers: Set[int]
 
 
@@ -91,6 +107,8 @@ def strip_markup(html: str, spared: Set[int] = frozenset()) -> Stripped:
 class _Page:
     def __init__(self, spared: Set[int]):
         self.lines: list[Line] = []
+        self._text_lines: list[int] = []
+        self._boxes: list[Box] = []
         self._spared = spared
         # Where the last main or h1 began, and which elements around it have closed since.
         self._landmark = -1
@@ -115,13 +133,14 @@ class _Page:
         hidden = parent.hidden or (
             position not in self._spared and _is_furniture(tag, attributes, parent.in_article)
         )
-        element = _Element(tag, hidden, parent.in_article or tag == "article", position)
+        in_article = parent.in_article or tag == "article"
         if tag in ("main", "h1"):
             self._landmark, self._closed_around = position, []
-        self._mark_edge(element)
+        self._mark_edge(_Element(tag, hidden, in_article))
         closes_itself = attributes.endswith("/") and tag not in _LAYOUT and tag != "a"
         if not (tag in _VOID or closes_itself):
-            self._stack.append(element)
+            block, texts_before = tag if tag in _BREAKING else parent.block, len(self._text_lines)
+            self._stack.append(_Element(tag, hidden, in_article, position, block, texts_before))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -129,6 +148,7 @@ class _Page:
         closed = None
         while self._open_tags[tag] and closed != tag:
             self._mark_edge(self._stack[-1])
+            self._end_box(self._stack[-1])
             if self._stack[-1].position < self._landmark:
                 self._closed_around.append(self._stack[-1])
             closed = self._stack.pop().tag
@@ -136,24 +156,32 @@ class _Page:
 
     def finish(self) -> Stripped:
         self.end_line()
+        for element in [*reversed(self._stack), _Element("body")]:
+            self._end_box(element)
         boxes = (each for each in self._closed_around + self._stack if each.tag in _WRAPPING)
         wrappers = {box.position for box in boxes if box.hidden and box.position < self._landmark}
-        return Stripped(self.lines, wrappers)
+        return Stripped(self.lines, self._boxes, wrappers)
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            in_article, is_headline = self._stack[-1].in_article, self._open_tags["h1"] > 0
-            self.lines.append(Line(text, self._link_chars, in_article, is_headline))
+            top, is_headline = self._stack[-1], self._open_tags["h1"] > 0
+            self._text_lines.append(len(self.lines))
+            self.lines.append(Line(text, self._link_chars, top.in_article, is_headline, top.block))
         self._parts, self._link_chars = [], 0
 
+    def _end_box(self, element: _Element) -> None:
+        if element.tag in _LAYOUT and element.texts_before < len(self._text_lines):
+            first, last = self._text_lines[element.texts_before], self._text_lines[-1]
+            self._boxes.append(Box(element.tag, first, last + 1))
+
     def _mark_edge(self, element: _Element) -> None:
-        tag, hidden, in_article, _ = element
+        tag, hidden, in_article = element[:3]
         if tag in _BREAKING:
             self.end_line()
         if tag == "article" and not hidden:
             self.lines += [Line()] * _ARTICLE_GAP
         elif tag in _LAYOUT and not (hidden or in_article):
-            self.lines += [Line()] * BOX_GAP
+            self.lines += [Line()] * _BOX_GAP
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:

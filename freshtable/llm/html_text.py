@@ -5,29 +5,33 @@ dives to nothing where it ends, while menus and notices make only low, short bum
 web page content extraction based on the line-block distribution function", 2010).
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from freshtable.llm.batches import decodable_text, with_computed
-from freshtable.llm.html_lines import BOX_GAP, Line, strip_markup
+from freshtable.llm.html_lines import Box, Line, Stripped, strip_markup
 
 _RESULT = pa.struct({"text": pa.string()})
 
 # What a page's own markup adds to the odds: text in an article, and a surge under the headline.
 _ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 8, 3
 
+# Boxes by which a page says where its content is, and blocks that it marks as running text.
+_DECLARED = frozenset(("article", "main"))
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_PROSE = _SUBHEADINGS | frozenset("blockquote dd dt figcaption h1 li p pre".split())
+
 
 class Thresholds(NamedTuple):
     # Lines in a window. A window without any text is a dive.
     window: int = 3
     # Characters in a window that make a surge. Where none has as many, the fullest is the surge.
     surge: int = 120
-    # A neighbouring surge continues the main one if it has this share of that one's text.
-    min_share: float = 0.3
 
 
 class _Stretch(NamedTuple):
@@ -59,28 +63,50 @@ def main_text(html: str, thresholds: Thresholds = Thresholds()) -> str:
     Some sites wrap everything in a form, or in a box named after its sidebar. Where next to
     nothing lies outside such a wrapper, and a surge lies inside, that is the article.
     """
-    lines, wrappers = strip_markup(html)
-    text = _greatest_surge(lines, thresholds)
+    lines, _, wrappers = page = strip_markup(html)
+    text = _article(page, thresholds)
     if wrappers and len(text) < thresholds.surge and not any(line.in_article for line in lines):
-        wrapped = _greatest_surge(strip_markup(html, spared=wrappers).lines, thresholds)
+        wrapped = _article(strip_markup(html, spared=wrappers), thresholds)
         if len(wrapped) >= thresholds.surge:
             return wrapped
     return text
 
 
-def _greatest_surge(lines: list[Line], thresholds: Thresholds) -> str:
-    """The text of the greatest surge, up to its dive, with any surges that continue it."""
-    stretches = list(_surges(list(map(_text_length, lines)), thresholds))
+def _article(page: Stripped, thresholds: Thresholds) -> str:
+    """The greatest surge, every other in its container, and the short blocks that go with them."""
+    lines, lengths = page.lines, list(map(_text_length, page.lines))
+    stretches = list(_surges(lengths, thresholds))
     if not stretches:
         return ""
 
     def odds(stretch: _Stretch) -> int:
         return stretch.chars * (_HEADLINE_WEIGHT if lines[stretch.start].is_headline else 1)
 
+    def peak(stretch: _Stretch) -> int:
+        return max(range(stretch.start, stretch.end), key=lengths.__getitem__)
+
     main = max(stretches, key=odds)
-    near, least = _neighbourhood(lines, main.start), thresholds.min_share * main.chars
-    parts = [stretch for stretch in stretches if stretch.start in near and stretch.chars >= least]
-    start, end = parts[0].start, parts[-1].end
+    center = peak(main)
+    around = [box for box in page.boxes if box.start <= center < box.end]
+    others = [box for box in page.boxes if not box.start <= center < box.end]
+    foreign = _lines_of(_outermost([box for box in others if box.tag == "article"]))
+
+    if home := next((box for box in around if box.tag in _DECLARED), None):
+        parts = [main]
+    else:
+        titled = _titled_box(lines, around, main, thresholds)
+        foreign |= _lines_of(_other_containers(lines, around, others, titled, main))
+        parts = [stretch for stretch in stretches if peak(stretch) not in foreign]
+        home = _common_box(lines, around, titled, parts)
+
+    # Loose words at either end of the whole page are its notices, not the article's paragraphs.
+    is_page = home.tag not in _DECLARED and _covers(home, around[-1])
+    kept = [
+        n
+        for n in range(home.start, home.end)
+        if lengths[n] and n not in foreign and (lines[n].tag in _PROSE or not is_page)
+    ]
+    start, end = min([parts[0].start, *kept]), max([parts[-1].end - 1, *kept]) + 1
 
     before = next((line for line in reversed(lines[:start]) if line.text), Line())
     headline = [before] if before.is_headline and not lines[start].is_headline else []
@@ -94,17 +120,81 @@ def _text_length(line: Line) -> int:
     return 0 if 2 * line.link_chars > len(line.text) else len(line.text)
 
 
-def _neighbourhood(lines: Sequence[Line], center: int) -> range:
-    """The lines around one, as far as no gap is wider than that between two adjacent boxes."""
-    start = position = 0
-    for is_blank, run in groupby(not line.text for line in lines):
-        length = len(list(run))
-        if is_blank and length > 2 * BOX_GAP:
-            if position > center:
-                break
-            start = position + length
-        position += length
-    return range(start, position)
+def _titled_box(
+    lines: Sequence[Line], around: Sequence[Box], main: _Stretch, thresholds: Thresholds
+) -> Box:
+    """The smallest box with the main surge, its headline and more than a lead; else the page."""
+    headline = max((n for n in range(main.end) if lines[n].is_headline), default=-1)
+    long = list(accumulate((len(line.text) >= thresholds.surge for line in lines), initial=0))
+    titled = (box for box in around if box.start <= headline and _covers(box, main))
+    return next((box for box in titled if long[box.end] - long[box.start] > 1), around[-1])
+
+
+def _other_containers(
+    lines: Sequence[Line], around: Sequence[Box], others: Sequence[Box], titled: Box, main: _Stretch
+) -> Iterator[Box]:
+    """The boxes outside the ``titled`` one that hold something else, such as unnamed comments.
+
+    A wide gap sets them off, and they lie beyond the container of the main surge's box or start
+    with a box of their own. A section or a subheading continues the article even so.
+    """
+    near = _neighbourhood(lines, [*around, *others], main.start)
+    first_end = {box.start: box.end for box in reversed(others)}
+    last_start = {box.end: box.start for box in [*reversed(around), *reversed(others)]}
+    sections = {box.start for box in others if box.tag == "section"}
+    own = next(box for box in around if _covers(box, main))
+    wider = (box for box in around if _covers(box, titled) and not _covers(own, box))
+    container = next((box for box in wider if last_start[box.end] > box.start), around[-1])
+    for box in _outermost(others):
+        is_near = _covers(titled, box) or box.start in near or box.end - 1 in near
+        if is_near or box.start in sections or lines[box.start].tag in _SUBHEADINGS:
+            continue
+        if first_end[box.start] < box.end or not _covers(container, box):
+            yield box
+
+
+def _neighbourhood(lines: Sequence[Line], boxes: Iterable[Box], center: int) -> range:
+    """The lines around one, as far as no gap is wider than that between two adjacent boxes.
+
+    Nested boxes around the same text count as one.
+    """
+    starts, ends = map(Counter, zip(*{(box.start, box.end) for box in boxes}))
+    texts = (n for n, line in enumerate(lines) if line.text)
+    after_gaps = [n for last, n in pairwise(texts) if ends[last + 1] + starts[n] > 2]
+    start = max((n for n in after_gaps if n <= center), default=0)
+    return range(start, min((n for n in after_gaps if n > center), default=len(lines)))
+
+
+def _common_box(
+    lines: Sequence[Line], around: Sequence[Box], titled: Box, parts: Sequence[_Stretch]
+) -> Box:
+    """The smallest box with all parts of an article that is more than a section or a paragraph."""
+    page = around[-1]
+    held = [parts[0], parts[-1]] if _covers(titled, page) else [parts[0], parts[-1], titled]
+    sections = {(box.start, box.end) for box in around if box.tag == "section"}
+    body = list(accumulate((bool(line.text) and not line.is_headline for line in lines), initial=0))
+    for box in around:
+        is_part = (box.start, box.end) in sections or body[box.end] - body[box.start] < 2
+        if not is_part and all(_covers(box, each) for each in held):
+            return box
+    return page
+
+
+def _covers(box: Box, other: Box | _Stretch) -> bool:
+    return box.start <= other.start and other.end <= box.end
+
+
+def _outermost(boxes: Sequence[Box]) -> Iterator[Box]:
+    """Of boxes in the order in which they close, those that lie in none of the others."""
+    outer = None
+    for box in reversed(boxes):
+        if not (outer and _covers(outer, box)):
+            outer = box
+            yield box
+
+
+def _lines_of(boxes: Iterable[Box]) -> set[int]:
+    return {n for box in boxes for n in range(box.start, box.end)}
 
 
 def _surges(lengths: list[int], thresholds: Thresholds) -> Iterator[_Stretch]:

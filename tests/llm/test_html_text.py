@@ -51,6 +51,55 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<!DOCTYPE html><html>{LAYOUTS[layout]}") == ARTICLE_TEXT
 
 
+CONTAINERS = {
+    "none": "{}",
+    "page": "<body><div>We use cookies.</div>{}<div>Legal</div></body>",
+    "main": f"<div><ul>{MENU}</ul></div><main>{{}}</main><div><p>{THIRD[:130]}</p></div>",
+    "box": f"<div><ul>{MENU}</ul></div><div>{{}}</div><div><p>{THIRD[:130]}</p></div>",
+    "unclosed": "<div>We use cookies.</div><div><div>{}",
+}
+
+
+@pytest.mark.parametrize("container", CONTAINERS)
+@pytest.mark.parametrize("depths", [(2, 2, 2, 2, 2), (1, 4, 2, 3, 5)])
+def test_wrapped_paragraphs_are_all_kept(container, depths):
+    texts = ["By a writer.", FIRST, "Short.", SECOND, "End."]
+    body = "".join(f"{'<div>' * n}<p>{text}</p>{'</div>' * n}" for n, text in zip(depths, texts))
+    html = CONTAINERS[container].format(f"<h1>Headline</h1>{body}")
+    assert main_text(html).split("\n") == ["Headline", *texts]
+
+
+@pytest.mark.parametrize("container", CONTAINERS)
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div><div><p>{}</p></div></div>"])
+@pytest.mark.parametrize("sizes", [(40, 1, 1), (1, 40, 1), (1, 1, 40)])
+def test_unequal_sections_are_all_kept(container, tag, paragraph, sizes):
+    body, expected = "", []
+    for heading, text, size in zip(("h1", "h2", "h2"), (FIRST, SECOND, THIRD), sizes):
+        body += f"<{tag}><{heading}>Title</{heading}>{paragraph.format(text) * size}</{tag}>"
+        expected += ["Title", *[text] * size]
+    assert main_text(CONTAINERS[container].format(body)).split("\n") == expected
+
+
+@pytest.mark.parametrize("texts", [[FIRST, SECOND * 20, THIRD], ["One.", "A longer one.", "Two."]])
+def test_wrapped_paragraphs_need_no_headline(texts):
+    html = "".join(f"<div><div><p>{text}</p></div></div>" for text in texts)
+    assert main_text(html).split("\n") == texts
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Title</h1><p>{}</div><div><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<div><h1>Title</h1><p>{}<p>{}</div><div><div><p>{}</div></div><div><div>{}</div></div>",
+        "<div><div><h1>Title</h1><p>{}</div><div>{}</div></div><p>{}<div><div>{}</div></div>",
+    ],
+)
+def test_an_article_goes_on_after_the_box_with_its_headline(layout):
+    texts = [FIRST * 9, SECOND, THIRD, FIRST]
+    assert main_text(layout.format(*texts)).split("\n") == ["Title", *texts]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
