@@ -36,6 +36,7 @@ CHUNK_BYTES = 64 * 1024
 ARCHIVE_BYTES = 4 * 1024**3
 
 _MOST_CROWDED_PAYLOADS = 100_000
+_REPEATS_PER_BLOCK = 10_000
 _BUFFER_BYTES = 1024 * 1024
 _ROW_OVERHEAD_BYTES = 512
 _HTTP_HEAD = (
@@ -69,8 +70,9 @@ def archive_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest
     ``page_id`` is the response, and the others are revisits of it; null ids rank lowest. The id
     goes in the field ``WARC-Page-ID``. A null html is an empty payload, and a null or empty
-    ``url`` is ``about:blank``. Rows that repeat id, url and html are one capture and get one
-    record. Other columns are ignored, and no pages give an empty folder.
+    ``url`` is ``about:blank``. Rows that repeat id, url and html each get a record by the same
+    rule, with an id derived from their occurrence number. Other columns are ignored, and no pages
+    give an empty folder.
     """
     payload = text_or_empty("html").cast("binary")
     described = pages.select(
@@ -81,17 +83,20 @@ def archive_pages(
         F.sha2(payload, 256).alias("content"),
     ).withColumn("record_id", _uuid_of(F.to_json(F.struct("page_id", "url", "content"))))
     measures = {"size": F.length("payload").cast("bigint"), "sha1": F.sha1("payload")}
-    captures = materialize(described.withColumns(measures).drop("payload").distinct(), "captures")
+    measured = described.withColumns(measures).drop("payload")
+    counted = measured.groupBy(*measured.columns).agg(F.count("*").alias("copies"))
+    captures = materialize(counted, "captures")
     originals = materialize(_originals(captures, min_revisit_bytes), "originals")
 
+    payloads = _without_crowded_revisits(described, originals).select("record_id", "payload")
+    if min_revisit_bytes:
+        payloads = payloads.union(_repeats_in_full(described, captures, min_revisit_bytes))
+
     last_chunk = F.greatest(F.ceil(F.length("payload") / chunk_bytes) - 1, F.lit(0)).cast("int")
     data = F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes))
-    chunks = (
-        _without_crowded_revisits(described, originals)
-        .withColumn("chunk_no", F.explode_outer(F.sequence(F.lit(0), last_chunk)))
-        .select("record_id", "chunk_no", data.alias("data"))
-    )
-    headers = _headers(captures, originals)
+    numbered = payloads.withColumn("chunk_no", F.explode_outer(F.sequence(F.lit(0), last_chunk)))
+    chunks = numbered.select("record_id", "chunk_no", data.alias("data"))
+    headers = _headers(captures.drop("copies").unionByName(_repeats(captures)), originals)
     return write_archives(headers, chunks, location, captured_at, archive_bytes)
 
 
@@ -198,14 +203,40 @@ def list_pages(chunks: DataFrame) -> DataFrame:
 def _originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """For each payload with revisits, the record that holds it and the bytes of all its copies."""
     greatest = F.max(F.struct("page_id", "record_id", "url"))
+    total_bytes = F.sum(F.col("size") * F.col("copies"))
     return (
         captures.where(F.col("size") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(greatest.alias("original"), F.count("*").alias("n"), F.sum("size").alias("bytes"))
+        .agg(greatest.alias("original"), F.sum("copies").alias("n"), total_bytes.alias("bytes"))
         .where("n > 1")
     )
 
 
+def _repeats(captures: DataFrame) -> DataFrame:
+    """A row for each occurrence of a capture after its first, with a ``record_id`` of its own.
+
+    They are numbered in blocks, so that a much repeated row fills neither one array nor one task.
+    """
+    firsts = F.sequence(F.lit(2), F.col("copies"), F.lit(_REPEATS_PER_BLOCK))
+    last = F.least(F.col("first") + _REPEATS_PER_BLOCK - 1, F.col("copies"))
+    return (
+        captures.where("copies > 1")
+        .withColumn("first", F.explode(firsts))
+        .repartition(shuffle_width(captures.sparkSession), "record_id", "first")
+        .withColumn("occurrence", F.explode(F.sequence(F.col("first"), last)))
+        .withColumn("record_id", _uuid_of(F.to_json(F.struct("record_id", "occurrence"))))
+        .drop("copies", "first", "occurrence")
+    )
+
+
+def _repeats_in_full(pages: DataFrame, captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The ``record_id`` and ``payload`` of each repeat that is too small to be a revisit."""
+    small = captures.where((F.col("size") < min_revisit_bytes) & (F.col("copies") > 1))
+    repeated = pages.join(small.select("record_id"), "record_id", "left_semi")
+    payloads = repeated.select("content", "payload").distinct()
+    return lookup_join(_repeats(small), payloads, "content").select("record_id", "payload")
+
+
 def _headers(captures: DataFrame, originals: DataFrame) -> DataFrame:
     is_revisit = F.col("original.record_id") != F.col("record_id")
     matched = lookup_join(captures, originals.select("content", "original"), "content", "left")

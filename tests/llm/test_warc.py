@@ -31,12 +31,14 @@ def digest(payload: bytes) -> str:
 
 
 def expected_pages(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tuple]:
-    captures = [(page_id, (html or "").encode()) for page_id, _, html in set(rows)]
-    expected = []
+    captures = [(page_id, (html or "").encode()) for page_id, _, html in rows]
+    expected, seen = [], set()
     for page_id, payload in captures:
         rivals = [n for n, other in captures if other == payload and n is not None]
         response = max(rivals, default=None) if len(payload) >= min_revisit_bytes else page_id
-        role = ("response", None) if response == page_id else ("revisit", response)
+        is_stored = len(payload) >= min_revisit_bytes and (page_id, payload) in seen
+        seen.add((page_id, payload))
+        role = ("revisit", response) if is_stored or response != page_id else ("response", None)
         expected.append((page_id, len(payload), digest(payload), *role, True))
     return expected
 
@@ -58,7 +60,7 @@ def test_odd_pages_come_back_from_their_archives(
         (None, "https://example.com/", "alone"),
     ]
     pages = documents(spark, rows, PAGES)
-    assert archive_pages(pages, warehouse, day(1), min_revisit_bytes, 1000) == len(rows) - 1
+    assert archive_pages(pages, warehouse, day(1), min_revisit_bytes, 1000) == len(rows)
 
     chunks = read_archives(spark, warehouse, chunk_bytes=777)
     expected = expected_pages(rows, min_revisit_bytes)
@@ -74,6 +76,20 @@ def test_odd_pages_come_back_from_their_archives(
     assert sum(map(len, payloads.values())) == stored
 
 
+@pytest.mark.parametrize("min_revisit_bytes", [0, 5])
+def test_each_repeat_of_a_row_gets_its_own_record(spark, warehouse, monkeypatch, min_revisit_bytes):
+    monkeypatch.setattr(warc, "_REPEATS_PER_BLOCK", 3)
+    url = "https://example.com/"
+    copies = {(1, url, "common"): 8, (2, url, "common"): 2, (3, url, "tiny"): 4, (None,) * 3: 2}
+    rows = [row for row, count in copies.items() for _ in range(count)]
+    pages = documents(spark, rows, PAGES)
+    assert archive_pages(pages, warehouse, day(1), min_revisit_bytes, 3) == len(rows)
+
+    chunks = read_archives(spark, warehouse)
+    assert chunks.select("record_id").distinct().count() == len(rows)
+    assert_rows(list_pages(chunks).drop("url"), expected_pages(rows, min_revisit_bytes))
+
+
 def test_a_record_is_laid_out_as_the_standard_says(spark, warehouse):
     archive_pages(documents(spark, [(7, "https://example.com/", "hé")], PAGES), warehouse, day(1))
     (archive,) = Path(warehouse).iterdir()
