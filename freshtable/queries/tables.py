@@ -186,12 +186,22 @@ def table_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's snapshots and their sizes after a load, a refinement and a rollback of that."""
+    """The table's snapshots and their sizes after a load, a refinement and a rollback of that.
+
+    Each size is counted from the rows that a reader of that snapshot gets.
+    """
     table = stored_profiles(spark, data_dir)
     loaded = table.current().snapshot_id
     delete_where(table, profiles.INVALID)
     definition.roll_back(table, loaded)
-    return inventory.history(table).select("snapshot_id", "parent_id", "operation", "row_count")
+    retained = inventory.snapshots(table).select("snapshot_id", "parent_id", "operation")
+    states = [
+        table.read(snapshot_id).select(F.lit(snapshot_id).cast("bigint").alias("snapshot_id"))
+        for (snapshot_id,) in retained.select("snapshot_id").collect()
+    ]
+    rows = reduce(DataFrame.union, states)
+    sizes = rows.groupBy("snapshot_id").agg(F.count("*").alias("row_count"))
+    return retained.join(sizes, "snapshot_id", "left").fillna({"row_count": 0})
 
 
 def _rows_per_partition(rows: DataFrame, column: str) -> DataFrame:

@@ -2,10 +2,13 @@ import shutil
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from freshtable import profiles
+from freshtable.queries import tables
 from freshtable.sources.storage import Storage, escape_glob
 from freshtable.tables import inventory, retention
 from freshtable.tables.commits import Change, write_data_files
@@ -190,3 +193,21 @@ def test_history_and_damage_reports_describe_a_stored_table(spark, table):
     (path,) = live_paths(table)
     (local_folder(table) / path).write_bytes(b"cut")
     assert_rows(inventory.damaged_files(table), [(path, "size_differs", 3, 2, True)])
+
+
+def test_the_history_query_counts_rows_whatever_the_file_lists_say(spark, table, monkeypatch):
+    append(table, profiles_frame(spark, [user("a", 1), user("b", 2, -1), user("c", 3)]))
+
+    def roll_back_and_miscount(*arguments) -> None:
+        roll_back(*arguments)
+        # These wrong counts are made up for the test.
+        for path in local_folder(table).glob("lists/*/*.parquet"):
+            files = pq.read_table(path).drop_columns("record_count")
+            pq.write_table(files.append_column("record_count", pa.repeat(99, len(files))), path)
+
+    monkeypatch.setattr(tables, "stored_profiles", lambda *_: table)
+    monkeypatch.setattr(tables.definition, "roll_back", roll_back_and_miscount)
+    assert_rows(
+        tables.table_history(spark, "unused"),
+        [(0, None, "create", 0), (1, 0, "append", 3), (2, 1, "delete", 2), (3, 1, "rollback", 3)],
+    )
