@@ -31,11 +31,13 @@ def write_and_reread(rows: DataFrame, location: str, partition_by: Sequence[str]
     return written.select(*rows.columns) if partition_by else written
 
 
-def fill_folder(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+def fill_folder(
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), **options
+) -> None:
     """Write rows into a folder that was just made, leaving nothing but data files in it."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     with scoped_settings(rows.sparkSession, TIMESTAMP_SETTINGS):
-        writer.partitionBy(*partition_by).mode("append").parquet(location)
+        writer.options(**options).partitionBy(*partition_by).mode("append").parquet(location)
 
 
 def read_files(

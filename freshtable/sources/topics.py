@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshtable.operators.running import SUM, with_preceding
-from freshtable.sources.parquet import fill_folder, read_files
+from freshtable.session import scoped_settings
+from freshtable.sources.parquet import fill_folder, input_bytes, read_files
 from freshtable.sources.storage import Storage, escape_glob
 
 MESSAGE_SCHEMA = (
@@ -28,6 +29,11 @@ BATCH_MESSAGES = 100_000_000
 _PUBLISHED = "published-before-"
 _WIDEST_SPAN = 2**40
 
+# However finely Spark cuts a Parquet file, one task reads all of a row group.
+_USUAL_ROW_GROUP_BYTES = 128 * 1024**2
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 * 1024**2)}
+_DELIVERY_TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -73,7 +79,10 @@ class FolderTopic:
         """Add rows in the topic's schema as they are. Consumers see all of them or none."""
         storage = Storage(self.spark, self.location)
         hidden = storage.new_folder("_delivery-")
-        fill_folder(rows, storage.url(hidden))
+        # A span of time lies in a small part of its source, which should still fill several tasks.
+        tasks = _DELIVERY_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        with scoped_settings(rows.sparkSession, {"spark.sql.files.minPartitionNum": str(tasks)}):
+            fill_folder(rows, storage.url(hidden), **_SMALL_ROW_GROUPS)
         if not storage.publish(hidden, name or hidden.removeprefix("_")):
             raise FileExistsError(f"Another sender has delivered {name} to {self.location}")
 
@@ -163,10 +172,15 @@ Topic = FolderTopic | KafkaTopic
 def spread_over_cores(messages: DataFrame) -> DataFrame:
     """Messages as read, or dealt to all cores if most of those would otherwise stand idle.
 
-    Decoding costs several times as much as a shuffle, so that pays for a few large files.
+    Decoding costs several times as much as a shuffle, so that pays for a few large files. Most
+    tasks of such a file get no rows, so only one counts for each file or row group of usual size.
+    A micro-batch doesn't name its files, and is judged by its size alone.
     """
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores) if 4 * messages.rdd.getNumPartitions() <= cores else messages
+    busy, size = messages.rdd.getNumPartitions(), input_bytes(messages)
+    if size is not None and (row_groups := size // _USUAL_ROW_GROUP_BYTES) < cores:
+        busy = min(busy, max(1, row_groups, len(messages.inputFiles())))
+    return messages.repartition(cores) if 2 * busy < cores else messages
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ JOB_SETTINGS = {
     # Skew handling rests on adaptive execution, which streaming sessions may switch off.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # At the default of 4 MiB, tasks get equally many small files, and one gets all the fullest.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 WRITE_SETTINGS = {
     **JOB_SETTINGS,
@@ -62,6 +64,7 @@ class Change:
         stored_schema, layout: Given when the change sets new ones.
         unaffected_by: Operations of other writers that don't make this change wrong, as long
             as the files it replaces are still in the table.
+        partition_bytes: About the most of ``rows`` that one partition gets, if the job knows.
     """
 
     operation: str
@@ -72,6 +75,7 @@ class Change:
     stored_schema: StructType | None = None
     layout: Layout | None = None
     unaffected_by: Collection[str] = ("append", "merge", "delete", "compact")
+    partition_bytes: int | None = None
 
 
 def transact(table: Table, job: Callable[[Snapshot], Result]) -> Result:
@@ -132,7 +136,8 @@ def write_data_files(table: Table, base: Snapshot, change: Change) -> str | None
     settings, parts = {**WRITE_SETTINGS, _TASK_BYTES: str(2 * layout.file_bytes)}, []
     if change.rows is not None:
         rows, size = conform(change.rows, schema).withColumns(partition), input_bytes(change.rows)
-        parts.append(_deal_to_files(rows, size, layout))
+        bounds = [bound for bound in (size, change.partition_bytes) if bound is not None]
+        parts.append(_deal_to_files(rows, min(bounds, default=None), layout))
         # Adaptive execution joins small ranges but splits no large one, so start with plenty.
         width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         settings[_FIRST_TASKS] = str(max(width, 2 * (size or 0) // layout.file_bytes))
@@ -150,13 +155,14 @@ def write_data_files(table: Table, base: Snapshot, change: Change) -> str | None
     return None
 
 
-def _deal_to_files(rows: DataFrame, size: int | None, layout: Layout) -> DataFrame:
-    """Give each partition of a small write one file, and each file of a large one a key range.
+def _deal_to_files(rows: DataFrame, partition_bytes: int | None, layout: Layout) -> DataFrame:
+    """Give each partition one file if that will hold it, and otherwise each file a key range.
 
-    The rest of a row breaks ties, so a hot key still spans as many tasks as its size needs.
+    Finding the ranges computes the rows once more. The rest of a row breaks ties, so a hot key
+    still spans as many tasks as its size needs.
     """
     partition = list(layout.partition_of_row())
-    if not layout.key or (size is not None and size <= layout.file_bytes):
+    if not layout.key or (partition_bytes is not None and partition_bytes <= layout.file_bytes):
         return rows.hint("rebalance", *partition)
     tie = F.xxhash64(F.struct(*rows.columns).cast("string"))
     return rows.repartitionByRange(*partition, layout.key_hash_of_row(), tie)

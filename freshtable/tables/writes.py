@@ -1,6 +1,7 @@
 """Append rows to a table, or merge a batch of versioned records into it."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
@@ -106,6 +107,7 @@ def merge_into_snapshot(
             found = _summarize_matches(matches, rule)
             stale = set(found.stale_paths)
             large = {path for path in stale if is_small and sizes[path] >= LARGE_FILE_BYTES}
+            shuffled = {path: sizes[path] for path in stale - large}
             added = new_rows(matches, winners, rule, fits_broadcast(found.key_bytes))
             superseded = matches.dropna(subset=REPLACEMENT).select(F.col(FILE).alias("file_path"))
             change = Change(
@@ -116,6 +118,7 @@ def merge_into_snapshot(
                 progress=progress,
                 stored_schema=target.stored_schema,
                 unaffected_by=["compact"],
+                partition_bytes=_fullest_partition_bytes(summary, shuffled, base.layout, rule),
             )
             snapshot = commit(table, base, change)
     return MergeResult(summary.received, summary.staged, found.replaced, len(stale), snapshot)
@@ -140,6 +143,18 @@ def _summarize_matches(matches: DataFrame, rule: MergeRule) -> Row:
     )
 
 
+def _fullest_partition_bytes(
+    summary: Row, rewritten: Mapping[str, int], layout: Layout, rule: MergeRule
+) -> int:
+    """The most that a partition's rewritten files hold, plus a whole bucket's share of winners."""
+    stored = Counter()
+    for path, size in rewritten.items():
+        *_, period, bucket, _ = path.split("/")
+        stored[period, bucket] += size
+    buckets = len(summary.buckets) if rule.key == layout.key else 1
+    return max(stored.values(), default=0) + summary.bytes // max(buckets, 1)
+
+
 def _totals(rows: DataFrame, **aggregates: Column) -> Row:
     """Aggregates of cached rows. These leave nothing to adapt, and so can fill the cache too."""
     with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
